@@ -13,6 +13,13 @@ from railclock.storage.scratch import materialize
 SNAPSHOTS_PER_HOUR = timedelta(hours=1) // CAPTURE_INTERVAL
 
 
+def stored_captures(history: DataFrame) -> DataFrame:
+    """The rows and distinct trips that the history holds of each capture."""
+    return history.groupBy("feed_id", "feed_generated_at_epoch", "ingested_at_utc").agg(
+        F.count("*").alias("row_count"), F.count_distinct("trip_id").alias("trip_count")
+    )
+
+
 def hourly_coverage(history: DataFrame, expected: int = SNAPSHOTS_PER_HOUR) -> DataFrame:
     """Snapshots per feed and UTC hour over the whole span of the history, empty hours included."""
     captured = materialize(

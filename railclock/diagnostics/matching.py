@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.frames import literal_frame, union_all
-from railclock.functions.ratios import rounded_percent
+from railclock.functions.numbers import rounded_percent
 from railclock.operators.delays import TRIP_KEY
 from railclock.operators.matching import with_id_ending
 from railclock.storage.scratch import materialize

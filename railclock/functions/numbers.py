@@ -1,4 +1,4 @@
-"""Exactly rounded quotients."""
+"""Exactly rounded quotients, and other arithmetic."""
 
 from decimal import Decimal
 
@@ -22,3 +22,8 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
 def rounded_percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``, rounded as by :func:`rounded_ratio`."""
     return rounded_ratio(part * 100, whole)
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """A value moved into the range from ``low`` to ``high``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

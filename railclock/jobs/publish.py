@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 from railclock.frames import literal_frame, union_all
 from railclock.quality.checks import Check, Tables
 from railclock.quality.declared import SUMMARY_SCHEMAS
-from railclock.quality.schema_guard import require_schema
+from railclock.quality.schema_guard import compare_schema, require_schema
 from railclock.quality.suite import run_checks
+from railclock.session import map_concurrently
 from railclock.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+VERDICTS_SCHEMA = (
+    "declaration string, column_name string, declared_type string, actual_type string,"
+    " status string, published boolean"
+)
+
 
 def publish(
     warehouse: Warehouse, name: str, rows: DataFrame, schema: Mapping[str, str] | None = None
@@ -30,6 +36,17 @@ def publish(
     return warehouse.model(name).replace(rows)
 
 
+def publish_declared(
+    warehouse: Warehouse, declared: Mapping[str, tuple[DataFrame, Mapping[str, str]]]
+) -> DataFrame:
+    """Publish each named pair of rows and schema that agree, and report on every column."""
+    verdicts = {name: compare_schema(*pair) for name, pair in declared.items()}
+    passing = [name for name in declared if all(v.status == "ok" for v in verdicts[name])]
+    map_concurrently(warehouse.spark, lambda name: publish(warehouse, name, *declared[name]), passing)
+    report = [(name, *verdict, name in passing) for name in declared for verdict in verdicts[name]]
+    return literal_frame(warehouse.spark, report, VERDICTS_SCHEMA)
+
+
 def record_checks(
     warehouse: Warehouse, tables: Tables, checks: Sequence[Check], as_of: datetime | None = None
 ) -> list[Row]:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railclock.functions.ratios import rounded_ratio
+from railclock.functions.numbers import rounded_ratio
 from railclock.functions.times import HOUR, seconds_between
 from railclock.operators.metrics import METRIC_COLUMNS
 from railclock.operators.summaries import ARRIVAL_DATE, ARRIVAL_HOUR, ARRIVAL_HOUR_START

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.functions.ratios import rounded_percent, rounded_ratio
+from railclock.functions.numbers import rounded_percent, rounded_ratio
 from railclock.operators.delays import DELAY
 from railclock.operators.histograms import count_where, histogram, summarize
 from railclock.settings import TOLERANCE_SECONDS

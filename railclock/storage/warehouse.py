@@ -27,6 +27,8 @@ class Warehouse(RawTables):
         models/<name>                the other models
         reports/<name>               check results, ingestion decisions, rejected deliveries
         streams/<name>               tables kept by streaming jobs
+        checkpoints/<name>           progress of streaming jobs
+        fitted/<name>                fitted statistical models
 
     A read-only ``source`` supplies the history up to now, and any timetable table or route
     list that has not been loaded here.
@@ -57,6 +59,10 @@ class Warehouse(RawTables):
         """A table that a streaming job keeps."""
         return Table(self.spark, f"{self.root}/streams/{name}", schema, partition_by)
 
+    def fitted(self, name: str) -> str:
+        """The folder for the fits of a statistical model."""
+        return f"{self.root}/fitted/{name}"
+
     def timetable_table(self, table: str, variant: str) -> Table:
         """A loaded raw timetable table."""
         schema = f"folder_id bigint, {schemas.timetable_schema(table)}"
