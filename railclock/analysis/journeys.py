@@ -24,7 +24,7 @@ def journeys_from_hub(
     reached on only one of the two clocks has a null on the other.
     """
     calls = materialize(on_both_clocks(with_station(latest, stops), *TRIP_KEY, "station_id"))
-    leave_at = service_instant(DATE, F.lit(leave_at_seconds))
+    leave_at = service_instant(DATE, str(leave_at_seconds))
     origin = F.lit(busiest_station(calls) if hub is None else hub).cast("string")
     days = calls.select("clock", DATE).distinct()
     starts = days.withColumns({"station_id": origin, "earliest": leave_at})

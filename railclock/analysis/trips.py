@@ -76,7 +76,7 @@ def stop_headways(latest: DataFrame) -> DataFrame:
     def wait_on(clock: str) -> Column:
         return F.try_divide(F.sum(F.pow(gap_on(clock), 2)), F.sum(gap_on(clock)) * 2)
 
-    trains = count_where(F.col("clock") == "predicted")
+    trains = count_where("clock = 'predicted'")
     return (
         gaps.groupBy(*key)
         .agg(

@@ -46,7 +46,7 @@ def match_rates(matches_by_variant: Mapping[str, DataFrame]) -> DataFrame:
         for variant, rows in matches_by_variant.items()
     )
     candidates = F.col("candidates")
-    matched = F.count_if(candidates > 0)
+    percent = rounded_percent("matched_trips", "trip_count").cast("decimal(5,2)")
     return (
         matches.groupBy("schedule_source", "route_id", *TRIP_KEY)
         .agg(F.count("static_trip_id").alias("candidates"))
@@ -54,10 +54,10 @@ def match_rates(matches_by_variant: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("schedule_source", "route_id", "service_date")
         .agg(
             F.count("*").alias("trip_count"),
-            matched.alias("matched_trips"),
+            F.count_if(candidates > 0).alias("matched_trips"),
             F.count_if(candidates > 1).alias("fanout_trips"),
-            rounded_percent(matched, F.count("*")).cast("decimal(5,2)").alias("pct_matched"),
         )
+        .withColumn("pct_matched", percent)
     )
 
 

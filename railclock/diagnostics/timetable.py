@@ -82,14 +82,15 @@ def cast_losses(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     for table in raw_tables:
         for column, cast in TEXT_CASTS[table].items():
             columns_by_cast.setdefault(cast, []).append(f"stage_{table}.{column}")
-    origin, value = F.concat_ws(".", "model", "column_name"), F.col("raw_value")
-    lost = F.coalesce(
-        *(F.when(origin.isin(names), F.isnull(cast(value))) for cast, names in columns_by_cast.items())
+    origin = F.concat_ws(".", "model", "column_name")
+    lost = (
+        F.when(origin.isin(columns), F.isnull(cast("raw_value")))
+        for cast, columns in columns_by_cast.items()
     )
     return (
-        values.where(value != "")
+        values.where("raw_value != ''")
         .groupBy("model", "column_name", "raw_value")
-        .agg(F.when(lost, F.count("*")).alias("row_count"))
+        .agg(F.when(F.coalesce(*lost), F.count("*")).alias("row_count"))
         .dropna(subset="row_count")
     )
 

@@ -1 +1,4 @@
-"""Column expressions. All run in the JVM, and none depends on the session time zone."""
+"""Column expressions. All run in the JVM, and none depends on the session time zone.
+
+An argument of type ``str`` is a column name or a SQL expression.
+"""

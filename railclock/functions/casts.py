@@ -17,30 +17,43 @@ FIRST_EPOCH = -62_135_596_800
 LAST_EPOCH = 253_402_300_799
 
 
-def to_integer(text: Column) -> Column:
+def to_integer(text: str) -> Column:
     """A 32-bit integer from an optional sign and digits, with spaces allowed around them."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))
+    return F.expr(f"if({text} RLIKE r'{INTEGER_TEXT}', try_cast({text} AS int), NULL)")
 
 
-def to_coordinate(text: Column) -> Column:
+def to_coordinate(text: str) -> Column:
     """Degrees rounded to six places; null from 1000 in size."""
-    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("decimal(9,6)"))
+    return F.expr(f"if({text} RLIKE r'{NUMBER_TEXT}', try_cast({text} AS decimal(9, 6)), NULL)")
 
 
-def to_service_date(text: Column) -> Column:
-    """The real day named by exactly eight digits, ``YYYYMMDD``."""
-    pieces = F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
-    return F.when(text.rlike(DATE_TEXT), F.concat_ws("-", *pieces).try_cast("date"))
+def to_service_date(text: str) -> Column:
+    """The real day named by exactly eight digits, ``YYYYMMDD``.
 
+    This runs on every row of the history, where arithmetic is several times faster than a
+    date parser. Eight bytes that read as ten million or more can only be eight digits.
+    """
+    number = f"if(octet_length({text}) = 8, try_cast({text} AS int), NULL)"
+    year, month, day = f"int({number} div 10000)", f"int({number} div 100 % 100)", f"{number} % 100"
+    return F.expr(f"""
+        CASE
+            WHEN {number} IS NULL OR {number} < 10000000 AND {text} NOT RLIKE r'{DATE_TEXT}' THEN NULL
+            WHEN {month} = 0 OR {month} > 12 OR {day} = 0 THEN NULL
+            WHEN {day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))
+            THEN make_date({year}, {month}, {day})
+        END
+    """)
 
-def iso_to_instant(text: Column) -> Column:
+
+def iso_to_instant(text: str) -> Column:
     """The instant named by ISO 8601 text. Without an offset the text is taken as UTC."""
-    with_time = F.regexp_replace(F.trim(text), r"^.{10}$", "$0T00:00")
-    with_seconds = F.regexp_replace(with_time, r"^.{16}(?!:)", "$0:00")
-    with_offset = F.regexp_replace(with_seconds, r"^.{19}[.\d]*$", "$0Z")
-    return F.when(text.rlike(ISO_TEXT), with_offset.try_cast("timestamp"))
+    with_time = f"regexp_replace(trim({text}), '^.{{10}}$', '$0T00:00')"
+    with_seconds = f"regexp_replace({with_time}, '^.{{16}}(?!:)', '$0:00')"
+    with_offset = f"regexp_replace({with_seconds}, '^.{{19}}[.0-9]*$', '$0Z')"
+    return F.expr(f"if({text} RLIKE r'{ISO_TEXT}', try_cast({with_offset} AS timestamp), NULL)")
 
 
-def epoch_to_instant(seconds: Column) -> Column:
+def epoch_to_instant(seconds: str) -> Column:
     """The instant of seconds since 1970 UTC; null outside the years 1 to 9999."""
-    return F.when(seconds.between(FIRST_EPOCH, LAST_EPOCH), F.timestamp_seconds(seconds))
+    in_range = f"{seconds} >= {FIRST_EPOCH} AND {seconds} <= {LAST_EPOCH}"
+    return F.expr(f"if({in_range}, timestamp_seconds({seconds}), NULL)")

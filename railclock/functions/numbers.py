@@ -1,27 +1,22 @@
 """Exactly rounded quotients, and other arithmetic."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def rounded_ratio(numerator: Column, denominator: Column) -> Column:
+def rounded_ratio(numerator: str, denominator: str) -> Column:
     """A quotient of integers to two places, halves away from zero; null if the denominator is 0.
 
     The arithmetic stays in integers. Doubles misplace halves, and decimal division rounds
     once on its own before the result can be rounded. The denominator must not be negative.
     """
-    top = numerator.cast("decimal(33,0)")
-    bottom = F.nullif(denominator, F.lit(0))
-    half = F.when(top < 0, -bottom).otherwise(bottom)
-    hundredths = F.call_function("div", top * 200 + half, bottom * 2)
-    return hundredths * F.lit(Decimal("0.01"))
+    top, bottom = f"CAST({numerator} AS decimal(33, 0))", f"nullif({denominator}, 0)"
+    return F.expr(f"({top} * 200 + if({top} < 0, -1, 1) * {bottom}) div (2 * {bottom}) * 0.01")
 
 
-def rounded_percent(part: Column, whole: Column) -> Column:
+def rounded_percent(part: str, whole: str) -> Column:
     """``part`` as a percentage of ``whole``, rounded as by :func:`rounded_ratio`."""
-    return rounded_ratio(part * 100, whole)
+    return rounded_ratio(f"100 * ({part})", whole)
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

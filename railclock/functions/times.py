@@ -3,56 +3,60 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from railclock.functions.casts import epoch_to_instant, to_integer
+from railclock.functions.casts import FIRST_EPOCH, LAST_EPOCH, epoch_to_instant, to_integer
 from railclock.settings import LOCAL_ZONE
 
 HOUR = 3600
 DAY = 24 * HOUR
 
 
-def service_seconds(text: Column | str) -> Column:
+def service_seconds(text: str) -> Column:
     """Seconds after midnight of a timetable's ``H:MM:SS``, whose hours may pass 24."""
-    hours, minutes, seconds = (
-        to_integer(F.split_part(text, F.lit(":"), F.lit(piece))).cast("bigint")
-        for piece in (1, 2, 3)
-    )
-    return hours * HOUR + minutes * 60 + seconds
+    hours, minutes, seconds = (to_integer(f"split_part({text}, ':', {n})") for n in (1, 2, 3))
+    return hours.cast("bigint") * HOUR + minutes.cast("bigint") * 60 + seconds
 
 
-def service_instant(service_date: Column | str, seconds: Column, zone: str = LOCAL_ZONE) -> Column:
+def service_instant(service_date: str, seconds: str, zone: str = LOCAL_ZONE) -> Column:
     """The instant at which the local wall clock shows ``seconds`` past the date's midnight.
 
     A reading that occurs twice takes its first occurrence; a skipped one moves forward.
+    The result is null outside the years 1 to 9999.
     """
-    wall_clock = epoch_to_instant(F.unix_date(service_date).cast("bigint") * DAY + seconds)
-    return epoch_to_instant(F.unix_seconds(F.to_utc_timestamp(wall_clock, zone)))
+    wall_clock = epoch_to_instant(f"(unix_date({service_date}) * {DAY}L + {seconds})")
+    instant = F.to_utc_timestamp(wall_clock, zone)
+    return F.when(F.unix_seconds(instant).between(FIRST_EPOCH, LAST_EPOCH), instant)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Elapsed seconds from ``start`` to ``end``, both cut to the whole second."""
+    """Elapsed seconds from the column ``start`` to ``end``, both cut to the whole second."""
     return F.unix_seconds(end) - F.unix_seconds(start)
 
 
-def epoch_hour(instant: Column | str) -> Column:
+def epoch_hour(instant: str) -> Column:
     """Whole hours since 1970 UTC."""
-    return F.floor(F.unix_seconds(instant) / HOUR)
+    return F.expr(f"floor(unix_seconds({instant}) / {HOUR})")
 
 
-def local_date(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
+def epoch_day(instant: str) -> Column:
+    """Whole days since 1970 UTC."""
+    return F.expr(f"floor(unix_seconds({instant}) / {DAY})")
+
+
+def local_date(instant: str, zone: str = LOCAL_ZONE) -> Column:
     """The local calendar date of an instant."""
-    return F.date_from_unix_date(F.floor(_wall_clock_seconds(instant, zone) / DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor({_wall_clock_seconds(instant, zone)} / {DAY})))")
 
 
-def local_hour(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
+def local_hour(instant: str, zone: str = LOCAL_ZONE) -> Column:
     """The local hour of day, 0 to 23."""
-    return (F.pmod(_wall_clock_seconds(instant, zone), DAY) / HOUR).cast("int")
+    return F.expr(f"int(pmod({_wall_clock_seconds(instant, zone)}, {DAY}) div {HOUR})")
 
 
-def local_hour_start(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
+def local_hour_start(instant: str, zone: str = LOCAL_ZONE) -> Column:
     """The instant at which the local hour began. An hour that occurs twice has two starts."""
-    into_hour = F.pmod(_wall_clock_seconds(instant, zone), HOUR)
-    return F.timestamp_seconds(F.unix_seconds(instant) - into_hour)
+    into_hour = f"pmod({_wall_clock_seconds(instant, zone)}, {HOUR})"
+    return F.expr(f"timestamp_seconds(unix_seconds({instant}) - {into_hour})")
 
 
-def _wall_clock_seconds(instant: Column | str, zone: str) -> Column:
-    return F.unix_seconds(F.from_utc_timestamp(instant, zone))
+def _wall_clock_seconds(instant: str, zone: str) -> str:
+    return f"unix_seconds(from_utc_timestamp({instant}, {zone!r}))"

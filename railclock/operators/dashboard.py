@@ -44,11 +44,11 @@ def most_delayed(summary: DataFrame, keys: Sequence[str], size: int = RANKING_SI
 
     Groups without a delay come last, and ties go to the smaller key.
     """
-    count = F.sum("prediction_count")
-    hundredths = (F.col(MEAN).cast("decimal(16,2)") * 100).cast("decimal(16,0)")
-    mean = rounded_ratio(F.sum(hundredths * F.col("prediction_count")), count * 100)
+    hundredths = f"CAST({MEAN} * 100 AS decimal(16, 0))"
+    mean = rounded_ratio(f"sum({hundredths} * prediction_count)", "100 * sum(prediction_count)")
     groups = summary.groupBy(*keys).agg(
-        count.alias("prediction_count"), mean.cast(METRIC_COLUMNS[MEAN]).alias(MEAN)
+        F.sum("prediction_count").alias("prediction_count"),
+        mean.cast(METRIC_COLUMNS[MEAN]).alias(MEAN),
     )
     order = [F.desc_nulls_last(MEAN), *keys]
     rank = F.row_number().over(Window.orderBy(*order))

@@ -39,7 +39,7 @@ def scheduled_calls(
         "arrival_time",
         service_seconds("arrival_time").alias("arrival_seconds"),
     )
-    instant = service_instant("service_date", F.col("arrival_seconds"), zone)
+    instant = service_instant("service_date", "arrival_seconds", zone)
     dated = dated_trips.join(calls, "trip_id")
     return dated.withColumn("scheduled_arrival_utc", instant).drop("arrival_seconds")
 

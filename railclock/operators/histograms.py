@@ -33,21 +33,20 @@ def summarize(cells: DataFrame, keys: Sequence[str], value: str, *more: Column)
     up_to_here = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     balance = F.sum(present).over(up_to_here) * 2 - F.sum(present).over(whole_group)
-    column, past_half = F.col(value), F.col("past_half")
-    lower_middle = F.min(F.when(past_half >= 0, column))
-    upper_middle = F.min(F.when(past_half > 0, column))
+    lower_middle = f"min({value}) FILTER (WHERE past_half >= 0)"
+    upper_middle = f"min({value}) FILTER (WHERE past_half > 0)"
     return (
         cells.withColumn("past_half", balance)
         .groupBy(*keys)
         .agg(
             F.sum(present).alias("count"),
-            F.sum(column.cast("decimal(14,0)") * F.col(FREQUENCY)).alias("total"),
-            ((lower_middle + upper_middle) / 2).alias("median"),
+            F.expr(f"sum(CAST({value} AS decimal(14, 0)) * {FREQUENCY}) AS total"),
+            F.expr(f"({lower_middle} + {upper_middle}) / 2 AS median"),
             *more,
         )
     )
 
 
-def count_where(condition: Column) -> Column:
-    """The aggregate number of rows behind the histogram cells that meet a condition."""
-    return F.sum(F.when(condition, F.col(FREQUENCY)).otherwise(0))
+def count_where(condition: str) -> Column:
+    """The aggregate number of rows behind the histogram cells that meet a SQL condition."""
+    return F.expr(f"sum(if({condition}, {FREQUENCY}, 0))")

@@ -30,22 +30,20 @@ def delay_metrics(
     """
     if tolerance < 0:
         raise ValueError(f"the tolerance must not be negative, got {tolerance}")
-    delay, count = F.col(DELAY), F.col("count")
     groups = summarize(
         histogram(rows, keys, DELAY),
         keys,
         DELAY,
-        count_where(delay > tolerance).alias("late"),
-        count_where(delay < -tolerance).alias("early"),
+        count_where(f"{DELAY} > {tolerance}").alias("late"),
+        count_where(f"{DELAY} < {-tolerance}").alias("early"),
     )
-    late, early = F.col("late"), F.col("early")
     metrics = (
-        count,
-        rounded_ratio(F.col("total"), count),
+        F.col("count"),
+        rounded_ratio("total", "count"),
         F.col("median"),
-        rounded_percent(late, count),
-        rounded_percent(early, count),
-        rounded_percent(count - late - early, count),
+        rounded_percent("late", "count"),
+        rounded_percent("early", "count"),
+        rounded_percent("count - late - early", "count"),
     )
     typed = (
         metric.cast(kind).alias(name)

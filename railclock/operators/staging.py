@@ -19,7 +19,7 @@ SERVICE_ADDED = 1
 SERVICE_REMOVED = 2
 
 # The text columns of each raw table that staging gives a type.
-TEXT_CASTS: Mapping[str, Mapping[str, Callable[[Column], Column]]] = {
+TEXT_CASTS: Mapping[str, Mapping[str, Callable[[str], Column]]] = {
     "routes": {
         "route_type": to_integer,
         "route_sort_order": to_integer,
@@ -87,7 +87,7 @@ def stage_calendar_dates(raw: DataFrame) -> DataFrame:
 def stage_stop_updates(raw: DataFrame) -> DataFrame:
     """Predictions with a parsed service date, and an instant in place of each epoch."""
     columns = [
-        epoch_to_instant(F.col(name)).alias(name.removesuffix("_epoch"))
+        epoch_to_instant(name).alias(name.removesuffix("_epoch"))
         if name.endswith("_epoch")
         else name
         for name in STOP_UPDATE_COLUMNS
@@ -101,4 +101,4 @@ def _stage(raw: DataFrame, table: str, columns: Sequence[str] | None = None) ->
 
 
 def _typed(raw: DataFrame, table: str) -> DataFrame:
-    return raw.withColumns({name: cast(F.col(name)) for name, cast in TEXT_CASTS[table].items()})
+    return raw.withColumns({name: cast(name) for name, cast in TEXT_CASTS[table].items()})

@@ -135,7 +135,7 @@ class Models(dict):
         history = self.raw("stop_updates")
         recent = history.where(F.col("ingested_at_utc") >= start)
         date_text = F.col("start_date")
-        dated = recent.where(to_service_date(date_text).isNotNull())
+        dated = recent.where(to_service_date("start_date").isNotNull())
         first, last = dated.agg(F.min(date_text), F.max(date_text)).first()
         reported = matching.realtime_trips(
             staging.stage_stop_updates(history.where(date_text.between(first, last)))

@@ -4,11 +4,10 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railclock.frames import ddl
-from railclock.functions.times import DAY
+from railclock.functions.times import epoch_day
 from railclock.jobs.publish import record_checks
 from railclock.jobs.refresh import just_after_capture
 from railclock.operators.delays import DELAY
@@ -60,7 +59,7 @@ def start_fact_refresh(
 
 def hourly_summary(warehouse: Warehouse) -> Table:
     """The table that :func:`start_hourly_summary` keeps, partitioned by UTC day."""
-    day = F.floor(F.unix_seconds(ARRIVAL_HOUR_START) / DAY)
+    day = epoch_day(ARRIVAL_HOUR_START)
     return warehouse.stream_table("route_delay_summary", ddl(ROUTE_SUMMARY_SCHEMA), day)
 
 
@@ -77,8 +76,7 @@ def start_hourly_summary(
     and the days that it touched are summarized again.
     """
     summary = hourly_summary(warehouse)
-    day = F.floor(F.unix_seconds(ARRIVAL) / DAY)
-    counts = warehouse.stream_table("route_delay_counts", COUNTS_SCHEMA, day)
+    counts = warehouse.stream_table("route_delay_counts", COUNTS_SCHEMA, epoch_day(ARRIVAL))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not counts.has_batch(batch_id):
