@@ -37,6 +37,8 @@ def latest_predictions(fact: DataFrame) -> DataFrame:
 
 def error_by_horizon(fact: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> DataFrame:
     """How far earlier predictions lie from the final one, by route and minutes ahead."""
+    # With the same filters on both sides, Spark shuffles the history once for the two.
+    fact = fact.where("ingested_at_utc IS NOT NULL")
     final = latest_predictions(fact).selectExpr(
         *CALL_KEY, "ingested_at_utc AS final_capture", "predicted_arrival_time AS final_arrival"
     )

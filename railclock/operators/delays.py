@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.functions.times import seconds_between, service_instant, service_seconds
+from railclock.operators.skew import salted_join
 from railclock.settings import LOCAL_ZONE
 
 DELAY = "predicted_delay_seconds"
@@ -56,12 +57,14 @@ def matched_calls(matches: DataFrame, stop_times: DataFrame, zone: str = LOCAL_Z
 
 def as_predictions(updates: DataFrame) -> DataFrame:
     """Staged updates under the column names of the fact."""
-    names = {
-        "trip_id": "realtime_trip_id",
-        "start_date": "realtime_trip_start_date",
-        "arrival_time": "predicted_arrival_time",
-    }
-    return updates.select(*names, "stop_id", "route_id", "ingested_at_utc").withColumnsRenamed(names)
+    return updates.selectExpr(
+        "trip_id AS realtime_trip_id",
+        "start_date AS realtime_trip_start_date",
+        "stop_id",
+        "route_id",
+        "ingested_at_utc",
+        "arrival_time AS predicted_arrival_time",
+    )
 
 
 def prediction_comparisons(
@@ -70,24 +73,23 @@ def prediction_comparisons(
     stop_times: DataFrame,
     zone: str = LOCAL_ZONE,
     own_route_only: bool = False,
+    hot_trips: DataFrame | None = None,
 ) -> DataFrame:
     """Put each predicted arrival beside the scheduled arrival of the same trip and stop.
 
     Updates of unmatched trips or unscheduled stops give no row; a trip that calls twice at
     a stop gives two. The timetable side is joined and dated first, so the history, by far
-    the largest input, goes through a single join on a fine-grained key.
+    the largest input, goes through a single join on a fine-grained key. Trips with a large
+    share of the updates can be named in ``hot_trips`` to have them salted.
 
     A trip reported under two routes normally lends the matches of both to all its updates.
     With ``own_route_only`` an update keeps to its own route and so depends on no other row,
     which is what a stream needs.
     """
-    predictions = as_predictions(updates)
+    key = (*CALL_KEY, "route_id") if own_route_only else CALL_KEY
+    predictions = as_predictions(updates).select(*key, "ingested_at_utc", "predicted_arrival_time")
     calls = matched_calls(matches, stop_times, zone)
-    if own_route_only:
-        compared = predictions.join(calls, [*CALL_KEY, "route_id"])
-    else:
-        compared = predictions.drop("route_id").join(calls, list(CALL_KEY))
-    return compared.select(*COMPARISON_COLUMNS)
+    return salted_join(predictions, calls, key, hot_trips).select(*COMPARISON_COLUMNS)
 
 
 def with_delay(comparisons: DataFrame) -> DataFrame:

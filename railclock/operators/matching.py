@@ -13,7 +13,12 @@ from railclock.operators.services import active_trips
 
 def realtime_trips(updates: DataFrame) -> DataFrame:
     """The distinct trips of staged updates. Start times drift, so they identify nothing."""
-    return updates.select("trip_id", "start_date", "route_id").distinct()
+    return trip_sizes(updates).drop("update_rows")
+
+
+def trip_sizes(updates: DataFrame) -> DataFrame:
+    """The realtime trips, each with its number of ``update_rows``."""
+    return updates.groupBy("trip_id", "start_date", "route_id").agg(F.expr("count(*) update_rows"))
 
 
 def trip_matches(realtime: DataFrame, services: DataFrame, trips: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.functions.casts import to_service_date
 from railclock.operators import delays, dimensions, matching, services, staging, summaries
+from railclock.operators.skew import hot_keys
 from railclock.settings import TOLERANCE_SECONDS
 from railclock.sources.schemas import SUPPLEMENTED
 from railclock.sources.tables import RawTables
@@ -52,7 +53,7 @@ MODELS = {
     "prediction_comparisons": Model(
         delays.prediction_comparisons,
         ("trip_matches", "stage_stop_updates", "stage_stop_times"),
-        options=("own_route_only",),
+        options=("own_route_only", "hot_trips"),
     ),
     FACT: Model(delays.with_delay, ("prediction_comparisons",)),
     "route_delay_summary": Model(
@@ -98,19 +99,33 @@ class Models(dict):
         self.tables = tables
         self.variant = variant
         self.stop_updates = stop_updates
-        self.options = {"tolerance": tolerance, "own_route_only": own_route_only}
+        self.tolerance = tolerance
+        self.own_route_only = own_route_only
 
     def __missing__(self, name: str) -> DataFrame:
-        rows = self.plan(name)
-        # Matching reads the realtime trips three times. Stored, they cost one history scan.
-        self[name] = materialize(rows) if name == "realtime_trips" else rows
+        if name == "realtime_trips":
+            self[name] = self.trip_sizes.drop("update_rows")
+        else:
+            self[name] = self.plan(name)
         return self[name]
 
+    @cached_property
+    def trip_sizes(self) -> DataFrame:
+        """The realtime trips and their sizes. Matching reads them often, so they are stored."""
+        return materialize(matching.trip_sizes(self["stage_stop_updates"]))
+
+    @cached_property
+    def hot_trips(self) -> DataFrame | None:
+        """The trips with so many updates that their join is salted."""
+        sizes = self.trip_sizes.drop("route_id").toDF(*delays.TRIP_KEY, "update_rows")
+        return hot_keys(sizes, "update_rows")
+
     def plan(self, name: str) -> DataFrame:
         """Plan a model afresh from its inputs."""
         model = MODELS[name]
         inputs = [*map(self.raw, model.raw), *(self[other] for other in model.inputs)]
-        return model.operator(*inputs, **{option: self.options[option] for option in model.options})
+        options = {option: getattr(self, option) for option in model.options}
+        return model.operator(*inputs, **options)
 
     def materialized(self, name: str) -> DataFrame:
         """Compute a model once, for a caller that reads it several times."""
@@ -134,15 +149,12 @@ class Models(dict):
         """
         history = self.raw("stop_updates")
         recent = history.where(F.col("ingested_at_utc") >= start)
-        date_text = F.col("start_date")
-        dated = recent.where(to_service_date("start_date").isNotNull())
-        first, last = dated.agg(F.min(date_text), F.max(date_text)).first()
-        reported = matching.realtime_trips(
-            staging.stage_stop_updates(history.where(date_text.between(first, last)))
-        )
-        window = Models(self.tables, self.variant, stop_updates=recent, **self.options)
-        running = window.plan("realtime_trips")
+        window = Models(self.tables, self.variant, self.tolerance, recent, self.own_route_only)
+        as_text = F.expr("replace(string(start_date), '-')")
+        first, last = window.trip_sizes.agg(F.min(as_text), F.max(as_text)).first()
+        same_days = staging.stage_stop_updates(history.where(F.col("start_date").between(first, last)))
+        reported = matching.realtime_trips(same_days)
         window["realtime_trips"] = materialize(
-            reported.join(running, ["trip_id", "start_date"], "left_semi")
+            reported.join(window.trip_sizes, ["trip_id", "start_date"], "left_semi")
         )
         return window

@@ -16,18 +16,22 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates more classes than the default cache holds, and then repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Join without sorting once every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Transit tables are very repetitive. Without this factor their size on disk would pass
     # Spark's broadcast check for tables that are far too large in memory.
     "spark.sql.sources.fileCompressionFactor": "12",
+    # For the same reason a file of a few megabytes is worth splitting over several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Keep sketches in a hash map for as many groups as a network has stops.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Unlike the default encoding this one has statistics, so time filters skip row groups.
