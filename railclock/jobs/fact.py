@@ -11,7 +11,7 @@ from railclock.operators.upsert import repeated_keys
 from railclock.plans.models import FACT, Models
 from railclock.settings import LOOKBACK
 from railclock.storage.fact import MergeResult
-from railclock.storage.scratch import scratch_scope
+from railclock.storage.scratch import materialize, scratch_scope
 from railclock.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,12 @@ def merge_fact(models: Models, warehouse: Warehouse, lookback: timedelta = LOOKB
         return warehouse.fact.merge(models.captured_from(bound)[FACT], bound)
 
 
+def stale_route_days(models: Models, warehouse: Warehouse) -> DataFrame:
+    """The routes and dates whose stored row count is not what a rebuild would give."""
+    counts = reconcile_counts(models["prediction_comparisons"], warehouse.fact.read())
+    return materialize(counts.where("gap != 0"))
+
+
 def backfill_fact(models: Models, warehouse: Warehouse) -> DataFrame:
     """Rebuild a stale fact, verify it, and return the keys that were added, changed or lost.
 
@@ -50,7 +56,6 @@ def backfill_fact(models: Models, warehouse: Warehouse) -> DataFrame:
     """
     stale = warehouse.fact.read()
     rebuilt = warehouse.fact.rebuild(models[FACT])
-    gaps = reconcile_counts(models["prediction_comparisons"], rebuilt).where("gap != 0").count()
-    if gaps:
+    if gaps := stale_route_days(models, warehouse).count():
         raise BackfillError(f"stored and recomputed counts differ for {gaps} route days")
     return warehouse.report("backfill_changes").replace(fact_changes(stale, rebuilt))

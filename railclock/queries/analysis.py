@@ -14,97 +14,103 @@ from railclock.analysis import (
 )
 from railclock.jobs.publish import publish
 from railclock.plans.models import FACT, Models
-from railclock.queries.opening import latest_calls, open_models, open_warehouse, scoped_fact
-from railclock.sources.tables import SourceFolder
+from railclock.queries.opening import (
+    Source,
+    latest_calls,
+    open_models,
+    open_tables,
+    open_warehouse,
+    scoped_fact,
+)
 
 
-def latest_prediction(spark: SparkSession, source: str) -> DataFrame:
+def latest_prediction(spark: SparkSession, source: Source) -> DataFrame:
     """The last usable prediction per trip and stop."""
     return latest_calls(open_models(spark, source))
 
 
-def prediction_revisions(spark: SparkSession, source: str) -> DataFrame:
+def prediction_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """The periods during which each predicted arrival stood unchanged."""
     return revisions.prediction_revisions(open_models(spark, source)["stage_stop_updates"])
 
 
-def prediction_error_by_horizon(spark: SparkSession, source: str) -> DataFrame:
+def prediction_error_by_horizon(spark: SparkSession, source: Source) -> DataFrame:
     """How far early predictions lie from the final one, by route and minutes ahead."""
     return predictions.error_by_horizon(open_models(spark, source)[FACT])
 
 
-def trip_delay_profile(spark: SparkSession, source: str) -> DataFrame:
+def trip_delay_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How late each trip started, peaked and ended."""
     return trips.trip_profiles(latest_prediction(spark, source))
 
 
-def segment_delay_gain(spark: SparkSession, source: str) -> DataFrame:
+def segment_delay_gain(spark: SparkSession, source: Source) -> DataFrame:
     """Where trains lose or make up time between consecutive stops."""
     return trips.segment_gains(latest_prediction(spark, source))
 
 
-def stop_headways(spark: SparkSession, source: str) -> DataFrame:
+def stop_headways(spark: SparkSession, source: Source) -> DataFrame:
     """Predicted and scheduled gaps between trains at each stop, and the wait they mean."""
     return trips.stop_headways(latest_prediction(spark, source))
 
 
-def delay_episodes(spark: SparkSession, source: str) -> DataFrame:
+def delay_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches of consecutive hours during which a dashboard route ran late."""
     return anomalies.late_episodes(open_models(spark, source)["route_delay_summary"])
 
 
-def delay_outliers(spark: SparkSession, source: str) -> DataFrame:
+def delay_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """The predictions far from their route's norm, which distort the means."""
     return anomalies.outliers(open_models(spark, source).materialized(FACT))
 
 
-def station_delay_summary(spark: SparkSession, source: str) -> DataFrame:
+def station_delay_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Daily delay metrics of the dashboard's routes per named station."""
     models = open_models(spark, source)
     return breakdowns.station_summary(scoped_fact(models), models["dim_stops"])
 
 
-def weekday_hour_profile(spark: SparkSession, source: str) -> DataFrame:
+def weekday_hour_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Typical delay by dashboard route, direction, weekday and local hour."""
     models = open_models(spark, source)
     return breakdowns.weekday_hour_profile(scoped_fact(models), models["dim_trips"])
 
 
-def delay_filter_totals(spark: SparkSession, source: str) -> DataFrame:
+def delay_filter_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Exact delay metrics for every combination of the dashboard's filters."""
     return breakdowns.filter_totals(scoped_fact(open_models(spark, source)))
 
 
-def approx_delay_percentiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_delay_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Approximate median and tail delays per dashboard route and service date."""
     fact = scoped_fact(open_models(spark, source))
     return sketches.delay_percentiles(fact, ["route_id", "realtime_trip_start_date"])
 
 
-def approx_median_rollup(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def approx_median_rollup(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store daily delay sketches per stop and route, and roll them up to a median per stop."""
     warehouse = open_warehouse(spark, source, target)
     daily = sketches.delay_sketches(scoped_fact(Models(warehouse)))
     return sketches.median_from_sketches(publish(warehouse, "delay_sketches", daily), ["stop_id"])
 
 
-def approx_distinct_trips(spark: SparkSession, source: str) -> DataFrame:
+def approx_distinct_trips(spark: SparkSession, source: Source) -> DataFrame:
     """About how many trips and snapshots back each stop's predictions."""
-    return sketches.stop_support(SourceFolder(spark, source).stop_updates())
+    return sketches.stop_support(open_tables(spark, source).stop_updates())
 
 
-def delay_hotspot_clusters(spark: SparkSession, source: str) -> DataFrame:
+def delay_hotspot_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Connected groups of neighbouring stops that are late in the same hour."""
     models = open_models(spark, source)
     return spread.hotspot_clusters(models["stop_delay_summary"], models["stage_stop_times"])
 
 
-def knock_on_delay_groups(spark: SparkSession, source: str) -> DataFrame:
+def knock_on_delay_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of late trains that closely follow one another at some platform."""
     return spread.knock_on_groups(latest_prediction(spark, source))
 
 
-def journey_delay_from_hub(spark: SparkSession, source: str, hub: str | None = None) -> DataFrame:
+def journey_delay_from_hub(spark: SparkSession, source: Source, hub: str | None = None) -> DataFrame:
     """Scheduled and predicted earliest arrival at every station from the busiest one."""
     models = open_models(spark, source)
     return journeys.journeys_from_hub(latest_calls(models), models["dim_stops"], hub)

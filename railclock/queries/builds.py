@@ -14,10 +14,9 @@ from railclock.jobs.validation import validate_build
 from railclock.plans.models import FACT, Models
 from railclock.quality.freshness import StaleSourceError
 from railclock.queries.defaults import AS_OF, TIMETABLE_CHANGED_AT
-from railclock.queries.opening import open_warehouse
+from railclock.queries.opening import Source, open_tables, open_warehouse
 from railclock.settings import TOLERANCE_SECONDS
 from railclock.sources.schemas import REGULAR
-from railclock.sources.tables import SourceFolder
 from railclock.storage.scratch import scratch_folder
 from railclock.storage.warehouse import Warehouse
 
@@ -27,7 +26,7 @@ REFRESH_SCHEMA = "model string, row_count bigint, checks bigint, failed_checks b
 VALIDATION_SCHEMA = "model string, status string, row_count bigint, failed_checks bigint"
 
 
-def fact_full_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def fact_full_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Rebuild the stored fact from all history, and return it."""
     warehouse = open_warehouse(spark, source, target)
     rebuild_fact(Models(warehouse), warehouse)
@@ -36,7 +35,7 @@ def fact_full_refresh(spark: SparkSession, source: str, target: str | None = Non
 
 def fact_incremental_merge(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     changed_at: datetime = TIMETABLE_CHANGED_AT,
 ) -> DataFrame:
@@ -46,7 +45,7 @@ def fact_incremental_merge(
 
 def fact_reconciliation(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     changed_at: datetime = TIMETABLE_CHANGED_AT,
 ) -> DataFrame:
@@ -57,7 +56,7 @@ def fact_reconciliation(
 
 def fact_backfill(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     changed_at: datetime = TIMETABLE_CHANGED_AT,
 ) -> DataFrame:
@@ -68,7 +67,7 @@ def fact_backfill(
 
 def scheduled_refresh(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     as_of: datetime = AS_OF,
     tolerance: int = TOLERANCE_SECONDS,
@@ -83,7 +82,7 @@ def scheduled_refresh(
 
 
 def capture_to_dashboard(
-    spark: SparkSession, source: str, target: str | None = None, tolerance: int = TOLERANCE_SECONDS
+    spark: SparkSession, source: Source, target: str | None = None, tolerance: int = TOLERANCE_SECONDS
 ) -> DataFrame:
     """Ingest the landed captures, merge them into the fact, and return the new route summary.
 
@@ -92,18 +91,18 @@ def capture_to_dashboard(
     warehouse = open_warehouse(spark, source, target)
     if not warehouse.fact.table.exists():
         warehouse.fact.rebuild(Models(warehouse)[FACT])
-    ingest_and_refresh(SourceFolder(spark, source).captures(), warehouse, tolerance=tolerance)
+    ingest_and_refresh(open_tables(spark, source).captures(), warehouse, tolerance=tolerance)
     return warehouse.model("route_delay_summary").read()
 
 
-def gated_validation_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def gated_validation_build(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Build with checks enforced, and report which models passed, failed or were skipped."""
-    validation = validate_build(SourceFolder(spark, source), target or scratch_folder(spark))
+    validation = validate_build(open_tables(spark, source), target or scratch_folder(spark))
     return literal_frame(spark, validation.outcomes, VALIDATION_SCHEMA)
 
 
 def _merge_across_change(
-    spark: SparkSession, source: str, target: str | None, changed_at: datetime
+    spark: SparkSession, source: Source, target: str | None, changed_at: datetime
 ) -> Warehouse:
     """Merge what was captured before the change under the regular timetable, then the rest."""
     warehouse = open_warehouse(spark, source, target)

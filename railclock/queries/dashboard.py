@@ -7,69 +7,69 @@ from railclock.operators import dashboard, metrics
 from railclock.operators.dashboard import RANKING_SIZE, Filters, most_delayed
 from railclock.plans.models import FACT, Models
 from railclock.queries.defaults import RELAXED_TOLERANCE_SECONDS, RUSH_HOURS
-from railclock.queries.opening import open_models, open_warehouse
+from railclock.queries.opening import Source, open_models, open_warehouse
 from railclock.settings import TOLERANCE_SECONDS
 from railclock.storage.warehouse import Warehouse
 
 
-def delay_metrics(spark: SparkSession, source: str, tolerance: int = TOLERANCE_SECONDS) -> DataFrame:
+def delay_metrics(spark: SparkSession, source: Source, tolerance: int = TOLERANCE_SECONDS) -> DataFrame:
     """The six standard delay metrics of the whole network, per service date."""
     fact = open_models(spark, source)[FACT]
     return metrics.delay_metrics(fact, ["realtime_trip_start_date"], tolerance)
 
 
 def route_delay_summary(
-    spark: SparkSession, source: str, target: str | None = None, tolerance: int = TOLERANCE_SECONDS
+    spark: SparkSession, source: Source, target: str | None = None, tolerance: int = TOLERANCE_SECONDS
 ) -> DataFrame:
     """Publish the hourly predicted delay per dashboard route."""
     return _published(open_warehouse(spark, source, target), "route_delay_summary", tolerance)
 
 
 def stop_route_delay_summary(
-    spark: SparkSession, source: str, target: str | None = None, tolerance: int = TOLERANCE_SECONDS
+    spark: SparkSession, source: Source, target: str | None = None, tolerance: int = TOLERANCE_SECONDS
 ) -> DataFrame:
     """Publish the hourly predicted delay per stop and dashboard route."""
     return _published(open_warehouse(spark, source, target), "stop_route_delay_summary", tolerance)
 
 
 def stop_delay_summary(
-    spark: SparkSession, source: str, target: str | None = None, tolerance: int = TOLERANCE_SECONDS
+    spark: SparkSession, source: Source, target: str | None = None, tolerance: int = TOLERANCE_SECONDS
 ) -> DataFrame:
     """Publish the hourly predicted delay per stop, across the dashboard's routes."""
     return _published(open_warehouse(spark, source, target), "stop_delay_summary", tolerance)
 
 
 def tolerance_override(
-    spark: SparkSession, source: str, tolerance: int = RELAXED_TOLERANCE_SECONDS
+    spark: SparkSession, source: Source, tolerance: int = RELAXED_TOLERANCE_SECONDS
 ) -> DataFrame:
     """The route summary under another definition of on time. Nothing is published."""
     return open_models(spark, source, tolerance=tolerance)["route_delay_summary"]
 
 
-def top_stop_routes(spark: SparkSession, source: str, size: int = RANKING_SIZE) -> DataFrame:
+def top_stop_routes(spark: SparkSession, source: Source, size: int = RANKING_SIZE) -> DataFrame:
     """The pairs of stop and route with the highest mean predicted delay."""
     summary = open_models(spark, source)["stop_route_delay_summary"]
     return most_delayed(summary, ["stop_id", "route_id"], size)
 
 
-def top_stops(spark: SparkSession, source: str, size: int = RANKING_SIZE) -> DataFrame:
+def top_stops(spark: SparkSession, source: Source, size: int = RANKING_SIZE) -> DataFrame:
     """The stops with the highest mean predicted delay, by id since names are shared."""
     return most_delayed(open_models(spark, source)["stop_delay_summary"], ["stop_id"], size)
 
 
-def summary_slice(spark: SparkSession, source: str, filters: Filters = RUSH_HOURS) -> DataFrame:
+def summary_slice(spark: SparkSession, source: Source, filters: Filters = RUSH_HOURS) -> DataFrame:
     """The stop and route summary under the dashboard's route, date and hour filters."""
     return dashboard.summary_slice(open_models(spark, source)["stop_route_delay_summary"], filters)
 
 
 def top_stops_filtered(
-    spark: SparkSession, source: str, filters: Filters = RUSH_HOURS, size: int = RANKING_SIZE
+    spark: SparkSession, source: Source, filters: Filters = RUSH_HOURS, size: int = RANKING_SIZE
 ) -> DataFrame:
     """The stops with the highest mean predicted delay under the dashboard's filters."""
     return most_delayed(summary_slice(spark, source, filters), ["stop_id"], size)
 
 
-def route_hourly_trend(spark: SparkSession, source: str) -> DataFrame:
+def route_hourly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each dashboard route's hourly mean delay, with the change from hour to hour."""
     return dashboard.route_hourly_trend(open_models(spark, source)["route_delay_summary"])
 

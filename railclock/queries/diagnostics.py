@@ -6,25 +6,24 @@ from railclock.diagnostics import coverage, fact, matching, timetable
 from railclock.jobs.ingest import plan_ingest
 from railclock.operators.staging import TEXT_CASTS
 from railclock.plans.models import FACT, Models
-from railclock.queries.opening import open_models
+from railclock.queries.opening import Source, open_models, open_tables
 from railclock.sources.schemas import REGULAR, SUPPLEMENTED
-from railclock.sources.tables import SourceFolder
 
 
-def staging_cast_losses(spark: SparkSession, source: str) -> DataFrame:
+def staging_cast_losses(spark: SparkSession, source: Source) -> DataFrame:
     """The raw values that lenient typing silently turns into nulls."""
     models = open_models(spark, source)
     return timetable.cast_losses({table: models.raw(table) for table in TEXT_CASTS})
 
 
-def ambiguous_stop_names(spark: SparkSession, source: str) -> DataFrame:
+def ambiguous_stop_names(spark: SparkSession, source: Source) -> DataFrame:
     """The stop names that several stop ids share."""
-    return timetable.shared_stop_names(SourceFolder(spark, source).timetable("stops"))
+    return timetable.shared_stop_names(open_tables(spark, source).timetable("stops"))
 
 
-def timetable_variant_diff(spark: SparkSession, source: str) -> DataFrame:
+def timetable_variant_diff(spark: SparkSession, source: Source) -> DataFrame:
     """The trips that the supplemented timetable adds, drops, changes or keeps."""
-    tables = SourceFolder(spark, source)
+    tables = open_tables(spark, source)
     return timetable.variant_diff(
         tables.timetable("trips", REGULAR),
         tables.timetable("stop_times", REGULAR),
@@ -33,13 +32,13 @@ def timetable_variant_diff(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def match_fanout_profile(spark: SparkSession, source: str) -> DataFrame:
+def match_fanout_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How ambiguous matching by id ending would be without route and calendar."""
-    tables = SourceFolder(spark, source)
+    tables = open_tables(spark, source)
     return matching.fanout_profile(tables.stop_updates(), tables.timetable("trips"))
 
 
-def match_rate_by_feed(spark: SparkSession, source: str) -> DataFrame:
+def match_rate_by_feed(spark: SparkSession, source: Source) -> DataFrame:
     """How many realtime trips each timetable variant matches, per route and date."""
     regular, supplemented = open_models(spark, source, variant=REGULAR), open_models(spark, source)
     regular["realtime_trips"] = supplemented["realtime_trips"]
@@ -48,17 +47,17 @@ def match_rate_by_feed(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def realtime_trip_drift(spark: SparkSession, source: str) -> DataFrame:
+def realtime_trip_drift(spark: SparkSession, source: Source) -> DataFrame:
     """The realtime trips whose start time or route changes between captures."""
     return matching.drifting_trips(open_models(spark, source)["stage_stop_updates"])
 
 
-def snapshot_coverage(spark: SparkSession, source: str) -> DataFrame:
+def snapshot_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Stored snapshots per feed and hour, against the number expected."""
-    return coverage.hourly_coverage(SourceFolder(spark, source).stop_updates())
+    return coverage.hourly_coverage(open_tables(spark, source).stop_updates())
 
 
-def orphan_stop_trace(spark: SparkSession, source: str) -> DataFrame:
+def orphan_stop_trace(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the realtime stops that the stop list lacks are scheduled and reach the fact."""
     models = open_models(spark, source)
     return fact.orphan_stops(
@@ -66,21 +65,21 @@ def orphan_stop_trace(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def prediction_loss_funnel(spark: SparkSession, source: str) -> DataFrame:
+def prediction_loss_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """The step at which raw predictions drop out before the metrics, per route and hour."""
     models = open_models(spark, source)
     matches = models.materialized("trip_matches")
     return fact.loss_funnel(models["stage_stop_updates"], matches, models["stage_stop_times"])
 
 
-def fact_key_conflicts(spark: SparkSession, source: str) -> DataFrame:
+def fact_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The fact keys that a merge would set aside, with counts that point to the cause."""
     models = open_models(spark, source)
     return fact.key_conflicts(models.materialized(FACT), models["stage_stop_updates"])
 
 
-def late_capture_audit(spark: SparkSession, source: str) -> DataFrame:
+def late_capture_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The landed captures older than the fact, and which of them its lookback would miss."""
-    tables = SourceFolder(spark, source)
+    tables = open_tables(spark, source)
     decisions = plan_ingest(tables.captures(), tables.stop_updates())
     return fact.late_captures(decisions, Models(tables)[FACT])

@@ -8,16 +8,16 @@ from railclock.learning import arrival_correction, effects, late_trips, stop_pat
 from railclock.learning.training import split_by_date
 from railclock.plans.models import FACT, Models
 from railclock.queries.defaults import FIRST_SCORED_DATE
-from railclock.queries.opening import latest_calls, open_models, open_warehouse
+from railclock.queries.opening import Source, latest_calls, open_models, open_warehouse
 from railclock.storage.scratch import materialize
 
 
-def route_stop_delay_effects(spark: SparkSession, source: str) -> DataFrame:
+def route_stop_delay_effects(spark: SparkSession, source: Source) -> DataFrame:
     """How much delay belongs to each route and how much to each stop."""
     return effects.route_and_stop_effects(latest_calls(open_models(spark, source)))
 
 
-def stop_delay_pattern_clusters(spark: SparkSession, source: str) -> DataFrame:
+def stop_delay_pattern_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Four groups of stops, by the times of day at which their trains run late."""
     profiles = stop_patterns.late_shares(latest_calls(open_models(spark, source)))
     return stop_patterns.cluster_stops(profiles)
@@ -25,7 +25,7 @@ def stop_delay_pattern_clusters(spark: SparkSession, source: str) -> DataFrame:
 
 def arrival_correction_model(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     first_scored: date = FIRST_SCORED_DATE,
 ) -> DataFrame:
@@ -39,7 +39,7 @@ def arrival_correction_model(
 
 def late_trip_classifier(
     spark: SparkSession,
-    source: str,
+    source: Source,
     target: str | None = None,
     first_scored: date = FIRST_SCORED_DATE,
 ) -> DataFrame:

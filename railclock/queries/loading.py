@@ -10,24 +10,23 @@ from railclock.jobs.ingest import ingest_captures, plan_ingest
 from railclock.jobs.retry import with_retries
 from railclock.jobs.timetable import load_timetable
 from railclock.queries.defaults import LOADED_AT
-from railclock.queries.opening import open_warehouse
+from railclock.queries.opening import Source, open_tables, open_warehouse
 from railclock.sources.deliveries import check_files
 from railclock.sources.feed import decode_captures, flatten_captures
 from railclock.sources.schemas import REGULAR, TIMETABLE_COLUMNS
-from railclock.sources.tables import SourceFolder
 
 
-def timetable_file_check(spark: SparkSession, source: str) -> DataFrame:
+def timetable_file_check(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each required file of each delivered timetable folder can be loaded."""
-    return check_files(SourceFolder(spark, source).delivered_files())
+    return check_files(open_tables(spark, source).delivered_files())
 
 
 def timetable_load(
-    spark: SparkSession, source: str, target: str | None = None, loaded_at: datetime = LOADED_AT
+    spark: SparkSession, source: Source, target: str | None = None, loaded_at: datetime = LOADED_AT
 ) -> DataFrame:
     """Load the delivered timetable folders, and list the stored records of all six tables."""
     warehouse = open_warehouse(spark, source, target)
-    load_timetable(SourceFolder(spark, source).delivered_files(), warehouse, loaded_at)
+    load_timetable(open_tables(spark, source).delivered_files(), warehouse, loaded_at)
     stored = {table: warehouse.timetable_table(table, REGULAR).read() for table in TIMETABLE_COLUMNS}
     return union_all(
         records.select(
@@ -40,9 +39,9 @@ def timetable_load(
     )
 
 
-def feed_decode(spark: SparkSession, source: str) -> DataFrame:
+def feed_decode(spark: SparkSession, source: Source) -> DataFrame:
     """What each landed capture holds: its header epoch, trips and stop updates, if readable."""
-    decoded = decode_captures(SourceFolder(spark, source).captures())
+    decoded = decode_captures(open_tables(spark, source).captures())
     stop_updates = F.aggregate(
         "trip_updates", F.lit(0), lambda total, trip: total + F.size(trip["stop_updates"])
     )
@@ -54,20 +53,20 @@ def feed_decode(spark: SparkSession, source: str) -> DataFrame:
     return decoded.withColumns(counts)
 
 
-def feed_flatten(spark: SparkSession, source: str) -> DataFrame:
+def feed_flatten(spark: SparkSession, source: Source) -> DataFrame:
     """Every stop update of every landed capture, repeats included."""
-    return flatten_captures(decode_captures(SourceFolder(spark, source).captures()))
+    return flatten_captures(decode_captures(open_tables(spark, source).captures()))
 
 
-def snapshot_skip_loaded(spark: SparkSession, source: str) -> DataFrame:
+def snapshot_skip_loaded(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each landed capture is new, already stored, a repeat, empty or corrupt."""
-    tables = SourceFolder(spark, source)
+    tables = open_tables(spark, source)
     return plan_ingest(tables.captures(), tables.stop_updates())
 
 
-def realtime_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def realtime_ingest(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append the new snapshots among the landed captures, and return the whole history."""
     warehouse = open_warehouse(spark, source, target)
-    captures = SourceFolder(spark, source).captures()
+    captures = open_tables(spark, source).captures()
     with_retries(lambda: ingest_captures(captures, warehouse))
     return warehouse.history.read()

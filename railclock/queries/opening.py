@@ -5,19 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from railclock.analysis.predictions import latest_predictions
 from railclock.operators.dimensions import in_scope
 from railclock.plans.models import FACT, Models
-from railclock.sources.tables import SourceFolder
+from railclock.sources.tables import RawTables, SourceFolder
 from railclock.storage.scratch import scratch_folder
 from railclock.storage.warehouse import Warehouse
 
+# The path of a source folder, or raw tables that are already open, such as a warehouse.
+Source = str | RawTables
 
-def open_models(spark: SparkSession, source: str, **options) -> Models:
-    """The models over a source folder."""
-    return Models(SourceFolder(spark, source), **options)
 
+def open_tables(spark: SparkSession, source: Source) -> RawTables:
+    """The raw tables of a source."""
+    return source if isinstance(source, RawTables) else SourceFolder(spark, source)
 
-def open_warehouse(spark: SparkSession, source: str, target: str | None) -> Warehouse:
-    """A warehouse at ``target``, or in a scratch folder, on top of a source folder."""
-    return Warehouse(spark, target or scratch_folder(spark), SourceFolder(spark, source))
+
+def open_models(spark: SparkSession, source: Source, **options) -> Models:
+    """The models over a source."""
+    return Models(open_tables(spark, source), **options)
+
+
+def open_warehouse(spark: SparkSession, source: Source, target: str | None) -> Warehouse:
+    """A warehouse at ``target``, or in a scratch folder, on top of a source."""
+    return Warehouse(spark, target or scratch_folder(spark), open_tables(spark, source))
 
 
 def scoped_fact(models: Models) -> DataFrame:

@@ -12,21 +12,20 @@ from railclock.quality.declared import INTERMEDIATE_CHECKS, MART_CHECKS, STAGING
 from railclock.quality.freshness import feed_freshness
 from railclock.quality.suite import run_checks, with_severities
 from railclock.queries.defaults import AS_OF
-from railclock.queries.opening import open_models
+from railclock.queries.opening import Source, open_models, open_tables
 from railclock.session import map_concurrently
 from railclock.settings import ERROR_AFTER, WARN_AFTER
-from railclock.sources.tables import SourceFolder
 
 
 def check_suite_staging(
-    spark: SparkSession, source: str, severities: dict[str, str] | None = None
+    spark: SparkSession, source: Source, severities: dict[str, str] | None = None
 ) -> DataFrame:
     """The results of the checks on the staging models, with any ``severities`` overridden."""
     return run_checks(open_models(spark, source), with_severities(STAGING_CHECKS, severities))
 
 
 def check_suite_intermediate(
-    spark: SparkSession, source: str, severities: dict[str, str] | None = None
+    spark: SparkSession, source: Source, severities: dict[str, str] | None = None
 ) -> DataFrame:
     """The results of the checks on services, realtime trips, matches and comparisons."""
     models = open_models(spark, source)
@@ -36,7 +35,7 @@ def check_suite_intermediate(
 
 
 def check_suite_marts(
-    spark: SparkSession, source: str, severities: dict[str, str] | None = None
+    spark: SparkSession, source: Source, severities: dict[str, str] | None = None
 ) -> DataFrame:
     """The results of the checks on the dimensions, fact, summaries and route list."""
     models = open_models(spark, source)
@@ -45,14 +44,14 @@ def check_suite_marts(
     return run_checks(models, with_severities(MART_CHECKS, severities))
 
 
-def check_not_null(spark: SparkSession, source: str) -> DataFrame:
+def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """The realtime updates that lack a required value, once per value lacking."""
     rules = of_kind(NotNull, checks_on("stage_stop_updates"))
     shown = "ingested_at_utc", "trip_id", "start_date", "route_id", "stop_id"
     return checks.null_rows(open_models(spark, source), rules, shown).drop("model")
 
 
-def check_unique(spark: SparkSession, source: str) -> DataFrame:
+def check_unique(spark: SparkSession, source: Source) -> DataFrame:
     """The ids that repeat where the timetable or the route list declares them unique."""
     rules = of_kind(Unique, [*STAGING_CHECKS, *checks_on(SCOPE)])
     repeated = checks.repeated_values(open_models(spark, source), rules)
@@ -61,7 +60,7 @@ def check_unique(spark: SparkSession, source: str) -> DataFrame:
 
 def check_unique_grain(
     spark: SparkSession,
-    source: str,
+    source: Source,
     model: str = "stage_stop_updates",
     key: tuple[str, ...] = ("trip_id", "stop_id", "ingested_at_utc"),
 ) -> DataFrame:
@@ -69,14 +68,14 @@ def check_unique_grain(
     return repeated_keys(open_models(spark, source)[model], key)
 
 
-def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
+def check_accepted_values(spark: SparkSession, source: Source) -> DataFrame:
     """The timetable codes that lie outside their allowed values."""
     rules = of_kind(AcceptedValues, STAGING_CHECKS)
     unaccepted = checks.unaccepted_values(open_models(spark, source), rules)
     return unaccepted.selectExpr("model", "column_name", "value AS bad_value", "row_count")
 
 
-def check_relationships(spark: SparkSession, source: str) -> DataFrame:
+def check_relationships(spark: SparkSession, source: Source) -> DataFrame:
     """The route, trip and stop ids that refer to nothing."""
     orphans = checks.orphan_values(open_models(spark, source), of_kind(Relationship, STAGING_CHECKS))
     return orphans.selectExpr(
@@ -86,10 +85,10 @@ def check_relationships(spark: SparkSession, source: str) -> DataFrame:
 
 def source_freshness(
     spark: SparkSession,
-    source: str,
+    source: Source,
     as_of: datetime = AS_OF,
     warn_after: timedelta = WARN_AFTER,
     error_after: timedelta = ERROR_AFTER,
 ) -> DataFrame:
     """Whether each feed's stored history is fresh enough to build on at ``as_of``."""
-    return feed_freshness(SourceFolder(spark, source).stop_updates(), as_of, warn_after, error_after)
+    return feed_freshness(open_tables(spark, source).stop_updates(), as_of, warn_after, error_after)

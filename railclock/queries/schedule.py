@@ -6,20 +6,20 @@ from railclock.diagnostics import matching, timetable
 from railclock.operators import services
 from railclock.operators.delays import scheduled_calls
 from railclock.plans.models import Models
-from railclock.queries.opening import open_models
+from railclock.queries.opening import Source, open_models
 
 
-def realtime_trips(spark: SparkSession, source: str) -> DataFrame:
+def realtime_trips(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct trips of the prediction history."""
     return open_models(spark, source).plan("realtime_trips")
 
 
-def active_services(spark: SparkSession, source: str) -> DataFrame:
+def active_services(spark: SparkSession, source: Source) -> DataFrame:
     """The services that run on each service date seen in realtime data."""
     return open_models(spark, source)["active_services"]
 
 
-def service_day_audit(spark: SparkSession, source: str) -> DataFrame:
+def service_day_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Which calendar rules make each service run, or not run, on each of those dates."""
     models = open_models(spark, source)
     return timetable.service_audit(
@@ -27,12 +27,12 @@ def service_day_audit(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def active_trips(spark: SparkSession, source: str) -> DataFrame:
+def active_trips(spark: SparkSession, source: Source) -> DataFrame:
     """The timetable trips on each service date on which they run."""
     return _active_trips(open_models(spark, source))
 
 
-def scheduled_instant(spark: SparkSession, source: str) -> DataFrame:
+def scheduled_instant(spark: SparkSession, source: Source) -> DataFrame:
     """Every call of every active trip, with its scheduled arrival as an instant."""
     models = open_models(spark, source)
     return scheduled_calls(_active_trips(models), models["stage_stop_times"]).select(
@@ -45,18 +45,18 @@ def scheduled_instant(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def trip_matches(spark: SparkSession, source: str) -> DataFrame:
+def trip_matches(spark: SparkSession, source: Source) -> DataFrame:
     """Each realtime trip with the timetable trips that match it, or as unmatched."""
     return open_models(spark, source)["trip_matches"]
 
 
-def unobserved_trips(spark: SparkSession, source: str) -> DataFrame:
+def unobserved_trips(spark: SparkSession, source: Source) -> DataFrame:
     """The scheduled trips that no realtime trip matched."""
     models = open_models(spark, source)
     return matching.unobserved_trips(_active_trips(models), models["trip_matches"])
 
 
-def prediction_comparisons(spark: SparkSession, source: str) -> DataFrame:
+def prediction_comparisons(spark: SparkSession, source: Source) -> DataFrame:
     """Each predicted arrival beside the scheduled arrival of the same trip and stop."""
     return open_models(spark, source)["prediction_comparisons"]
 

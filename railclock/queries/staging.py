@@ -6,72 +6,72 @@ from railclock.jobs.publish import publish, record_checks
 from railclock.operators.dimensions import route_names
 from railclock.plans.models import SCOPE, Models
 from railclock.quality.declared import checks_on
-from railclock.queries.opening import open_models, open_warehouse
+from railclock.queries.opening import Source, open_models, open_warehouse
 
 
-def stage_routes(spark: SparkSession, source: str) -> DataFrame:
+def stage_routes(spark: SparkSession, source: Source) -> DataFrame:
     """The routes, typed."""
     return open_models(spark, source)["stage_routes"]
 
 
-def stage_stops(spark: SparkSession, source: str) -> DataFrame:
+def stage_stops(spark: SparkSession, source: Source) -> DataFrame:
     """The stations and platforms, typed."""
     return open_models(spark, source)["stage_stops"]
 
 
-def stage_trips(spark: SparkSession, source: str) -> DataFrame:
+def stage_trips(spark: SparkSession, source: Source) -> DataFrame:
     """The supplemented timetable's trips, typed."""
     return open_models(spark, source)["stage_trips"]
 
 
-def stage_stop_times(spark: SparkSession, source: str) -> DataFrame:
+def stage_stop_times(spark: SparkSession, source: Source) -> DataFrame:
     """The supplemented timetable's calls, with their service times still as text."""
     return open_models(spark, source)["stage_stop_times"]
 
 
-def stage_calendar(spark: SparkSession, source: str) -> DataFrame:
+def stage_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """The supplemented timetable's weekly service rules, typed."""
     return open_models(spark, source)["stage_calendar"]
 
 
-def stage_calendar_dates(spark: SparkSession, source: str) -> DataFrame:
+def stage_calendar_dates(spark: SparkSession, source: Source) -> DataFrame:
     """The supplemented timetable's service exceptions, typed and labelled."""
     return open_models(spark, source)["stage_calendar_dates"]
 
 
-def stage_stop_updates(spark: SparkSession, source: str) -> DataFrame:
+def stage_stop_updates(spark: SparkSession, source: Source) -> DataFrame:
     """The prediction history, with instants for epochs and dates for date text."""
     return open_models(spark, source)["stage_stop_updates"]
 
 
-def dim_routes(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_routes(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the route dimension, and report its null and repeated ids."""
     return _publish_checked(spark, source, target, "dim_routes")
 
 
-def dim_stops(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_stops(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the stop dimension, and report its null and repeated ids."""
     return _publish_checked(spark, source, target, "dim_stops")
 
 
-def dim_trips(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def dim_trips(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the trip dimension, and report its null and repeated ids."""
     return _publish_checked(spark, source, target, "dim_trips")
 
 
-def route_scope_seed(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def route_scope_seed(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the dashboard's route list, with a verdict on each entry."""
     warehouse = open_warehouse(spark, source, target)
     return publish(warehouse, SCOPE, Models(warehouse)[SCOPE])
 
 
-def route_lookup(spark: SparkSession, source: str) -> DataFrame:
+def route_lookup(spark: SparkSession, source: Source) -> DataFrame:
     """The long names of the dashboard's routes."""
     models = open_models(spark, source)
     return route_names(models.raw("routes"), models.raw("route_scope"))
 
 
-def _publish_checked(spark: SparkSession, source: str, target: str | None, name: str) -> DataFrame:
+def _publish_checked(spark: SparkSession, source: Source, target: str | None, name: str) -> DataFrame:
     warehouse = open_warehouse(spark, source, target)
     stored = publish(warehouse, name, Models(warehouse)[name])
     record_checks(warehouse, {name: stored}, checks_on(name))

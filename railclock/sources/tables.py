@@ -10,7 +10,7 @@ from railclock.sources import schemas
 
 
 class RawTables(ABC):
-    """A prediction history, a timetable in two variants, and the dashboard's route list."""
+    """A prediction history, a timetable in two variants, a route list, and what awaits loading."""
 
     def __init__(self, spark: SparkSession):
         apply_defaults(spark)
@@ -28,6 +28,14 @@ class RawTables(ABC):
     def route_scope(self) -> DataFrame:
         """The routes that the dashboard shows."""
 
+    @abstractmethod
+    def captures(self) -> DataFrame:
+        """Landed feed snapshots that await ingestion, one protobuf message per row."""
+
+    @abstractmethod
+    def delivered_files(self) -> DataFrame:
+        """Delivered timetable files that await loading, one file per row."""
+
 
 class SourceFolder(RawTables):
     """A read-only folder that holds each raw table as ``<name>.parquet``."""
@@ -50,11 +58,9 @@ class SourceFolder(RawTables):
         return self._read("route_scope", schemas.ROUTE_SCOPE)
 
     def captures(self) -> DataFrame:
-        """Landed feed snapshots that await ingestion, one protobuf message per row."""
         return self._read("rt_snapshots", schemas.CAPTURES)
 
     def delivered_files(self) -> DataFrame:
-        """Delivered timetable files that await loading, one file per row."""
         return self._read("timetable_files", schemas.DELIVERED_FILES)
 
     def _read(self, name: str, schema: str) -> DataFrame:

@@ -93,7 +93,13 @@ class Warehouse(RawTables):
             return self.route_list.read()
         return self._source_of("route list").route_scope()
 
+    def captures(self) -> DataFrame:
+        return self._source_of("landed captures").captures()
+
+    def delivered_files(self) -> DataFrame:
+        return self._source_of("delivered timetable files").delivered_files()
+
     def _source_of(self, missing: str) -> RawTables:
         if self.source is None:
-            raise FileNotFoundError(f"{self.root} has no {missing}: load it or name a source")
+            raise FileNotFoundError(f"{self.root} has no {missing}, and no source was named")
         return self.source
