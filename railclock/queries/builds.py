@@ -86,12 +86,16 @@ def capture_to_dashboard(
 ) -> DataFrame:
     """Ingest the landed captures, merge them into the fact, and return the new route summary.
 
-    A target without a fact first gets one built from the history so far.
+    A target without a fact first gets one built from the history so far. If nothing has
+    ever been captured, the summary stays as it is.
     """
     warehouse = open_warehouse(spark, source, target)
     if not warehouse.fact.table.exists():
         warehouse.fact.rebuild(Models(warehouse)[FACT])
-    ingest_and_refresh(open_tables(spark, source).captures(), warehouse, tolerance=tolerance)
+    try:
+        ingest_and_refresh(warehouse.captures(), warehouse, tolerance=tolerance)
+    except StaleSourceError as error:
+        log.error("nothing was built: %s", error)
     return warehouse.model("route_delay_summary").read()
 
 

@@ -12,7 +12,7 @@ retention job may remove. A table has one writer at a time.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,6 +60,8 @@ class Table:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        # A completed write never changes, so its folder is listed only once.
+        self._completed: dict[Version, list[Piece]] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -67,8 +69,7 @@ class Table:
 
     def last_write(self) -> Version | None:
         """The newest completed write."""
-        versions = self._versions()
-        return next((v for v in versions if "_SUCCESS" in list_names(self.spark, v.path)), None)
+        return next((version for version, _ in self._current_writes()), None)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the last write came from this stream batch, which is thus being replayed."""
@@ -79,14 +80,8 @@ class Table:
         """The folders that make up the table now, newest write first."""
         current: list[Piece] = []
         replaced: set[int | None] = set()
-        for version in self._versions():
-            names = list_names(self.spark, version.path)
-            if "_SUCCESS" not in names:
-                continue
-            written = _pieces_of(version, names)
+        for version, written in self._current_writes():
             current += [piece for piece in written if piece.partition not in replaced]
-            if version.mode == "replace":
-                break
             if version.mode == "patch":
                 replaced.update(piece.partition for piece in written)
         return current
@@ -125,11 +120,16 @@ class Table:
         return self._write(rows, "patch", batch_id)
 
     def superseded(self) -> list[str]:
-        """The folders of earlier writes from which no current row is read."""
-        last = self.last_write()
-        in_use = {piece.version for piece in self.pieces()}
-        earlier = [v for v in self._versions() if last and v.number < last.number]
-        return [version.path for version in reversed(earlier) if version.number not in in_use]
+        """The folders of earlier writes that can go, in any order, without changing the table.
+
+        The newest replacement is never among them, because it hides all writes before it.
+        """
+        writes = [version for version, _ in self._current_writes()]
+        if not writes:
+            return []
+        needed = {piece.version for piece in self.pieces()} | {writes[-1].number}
+        earlier = [version for version in self._versions() if version.number < writes[0].number]
+        return [version.path for version in reversed(earlier) if version.number not in needed]
 
     def _write(self, rows: DataFrame, mode: str, batch_id: int | None) -> DataFrame:
         number = max((version.number for version in self._versions()), default=0) + 1
@@ -144,6 +144,18 @@ class Table:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).drop(PARTITION_COLUMN)
 
+    def _current_writes(self) -> Iterator[tuple[Version, list[Piece]]]:
+        """The completed writes and their pieces, from the newest back to the last replacement."""
+        for version in self._versions():
+            if version not in self._completed:
+                names = list_names(self.spark, version.path)
+                if "_SUCCESS" not in names:
+                    continue
+                self._completed[version] = _pieces_of(version, names)
+            yield version, self._completed[version]
+            if version.mode == "replace":
+                return
+
     def _versions(self) -> list[Version]:
         """Every attempted write, newest first."""
         versions = []
