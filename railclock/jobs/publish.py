@@ -7,12 +7,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from railclock.concurrency import map_concurrently
 from railclock.frames import literal_frame, union_all
 from railclock.quality.checks import Check, Tables
 from railclock.quality.declared import SUMMARY_SCHEMAS
 from railclock.quality.schema_guard import compare_schema, require_schema
-from railclock.quality.suite import run_checks
-from railclock.session import map_concurrently
+from railclock.quality.suite import RESULT_SCHEMA, run_checks
 from railclock.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,16 +50,20 @@ def publish_declared(
 def record_checks(
     warehouse: Warehouse, tables: Tables, checks: Sequence[Check], as_of: datetime | None = None
 ) -> list[Row]:
-    """Run checks, add their results to the report ``check_results``, and return a row for each."""
-    planned = run_checks(tables, checks)
-    results = planned.collect()
+    """Run checks, record their results, and return a row for each."""
+    results = run_checks(tables, checks).collect()
+    record_results(warehouse, results, as_of)
+    return results
+
+
+def record_results(warehouse: Warehouse, results: list[Row], as_of: datetime | None = None) -> None:
+    """Add the results of checks to the report ``check_results``, and log the failures."""
     checked_at = F.lit(as_of or datetime.now(timezone.utc))
-    recorded = literal_frame(warehouse.spark, results, planned.schema).coalesce(1)
+    recorded = literal_frame(warehouse.spark, results, RESULT_SCHEMA).coalesce(1)
     warehouse.report("check_results").append(recorded.withColumn("checked_at", checked_at))
     failed = [f"{r.model}.{r.check_type}.{r.column_name}" for r in results if r.status != "pass"]
     if failed:
         log.warning("%d of %d checks failed: %s", len(failed), len(results), sorted(failed))
-    return results
 
 
 def count_rows(tables: Tables) -> dict[str, int]:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.session import map_concurrently
+from railclock.concurrency import map_concurrently
 from railclock.sources.deliveries import accepted_folders, check_files, parse_table
 from railclock.sources.schemas import REGULAR, TIMETABLE_COLUMNS
 from railclock.storage.scratch import materialize, scratch_scope

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from railclock.concurrency import map_concurrently
+from railclock.jobs.build import FullBuild
 from railclock.jobs.publish import count_rows, record_checks
-from railclock.jobs.refresh import FullBuild
 from railclock.plans.models import MODELS, Models, build_order
 from railclock.quality.checks import Check
 from railclock.quality.declared import ALL_CHECKS
-from railclock.session import map_concurrently
 from railclock.settings import TOLERANCE_SECONDS
 from railclock.sources.tables import RawTables
 from railclock.storage.folders import list_names

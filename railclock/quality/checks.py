@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.frames import union_all
+from railclock.operators.upsert import repeated_keys
 
 Tables = Mapping[str, DataFrame]
 SEVERITIES = ("warn", "error")
+NUMBER = "check_number"
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,11 @@ class Check:
         """``model.check_type.column``, which identifies the check in a suite."""
         return f"{self.model}.{self.check_type}.{self.column}"
 
+    @property
+    def reads(self) -> set[str]:
+        """The models that the check needs."""
+        return {self.model}
+
 
 @dataclass(frozen=True)
 class NotNull(Check):
@@ -76,6 +83,10 @@ class Relationship(Check):
     parent: str
     parent_column: str | None = None
 
+    @property
+    def reads(self) -> set[str]:
+        return {self.model, self.parent}
+
 
 Kind = TypeVar("Kind", bound=Check)
 
@@ -89,31 +100,39 @@ def null_rows(tables: Tables, checks: Sequence[NotNull], keep: Sequence[str] = (
     """One row per row and required column that is null in it, with the row's ``keep`` columns."""
     frames = []
     for model in dict.fromkeys(check.model for check in checks):
-        offends = {
-            check.column: f"(`{check.column}` IS NULL AND ({check.where}))"
-            for check in checks
+        offences = {
+            number: f"(`{check.column}` IS NULL AND ({check.where}))"
+            for number, check in enumerate(checks)
             if check.model == model
         }
-        names = F.array(*(F.when(F.expr(test), column) for column, test in offends.items()))
-        rows = tables[model].where(" OR ".join(offends.values()))
-        frames.append(
-            rows.select(F.lit(model).alias("model"), F.explode(names).alias("column_name"), *keep)
-        )
-    return union_all(frames).dropna(subset="column_name")
+        numbers = ", ".join(f"if({test}, {number}, NULL)" for number, test in offences.items())
+        offending = tables[model].where(" OR ".join(offences.values()))
+        frames.append(offending.selectExpr(f"explode(array({numbers})) AS {NUMBER}", *keep))
+    return _labelled(union_all(frames).dropna(subset=NUMBER), checks)
 
 
 def repeated_values(tables: Tables, checks: Sequence[Unique]) -> DataFrame:
     """Each ``value`` that occurs more than once, with its ``row_count``."""
-    values = (_values(check, tables[check.model]) for check in checks)
-    return _counted(values).where("row_count > 1")
+    values = _stacked((tables[check.model], check.column) for check in checks)
+    return _labelled(_counted(values).where("row_count > 1"), checks)
+
+
+def repeated_grains(tables: Tables, checks: Sequence[UniqueGrain]) -> DataFrame:
+    """The ``row_count`` of each key that occurs more than once."""
+    counts = union_all(
+        repeated_keys(tables[check.model], check.key).selectExpr(f"{number} {NUMBER}", "row_count")
+        for number, check in enumerate(checks)
+    )
+    return _labelled(counts, checks)
 
 
 def unaccepted_values(tables: Tables, checks: Sequence[AcceptedValues]) -> DataFrame:
     """Each ``value`` that is not allowed, with its ``row_count``."""
-    return _counted(
-        _values(check, tables[check.model].where(~F.col(check.column).isin(*check.allowed)))
+    values = _stacked(
+        (tables[check.model].where(~F.col(check.column).isin(*check.allowed)), check.column)
         for check in checks
     )
+    return _labelled(_counted(values), checks)
 
 
 def orphan_values(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:
@@ -121,23 +140,28 @@ def orphan_values(tables: Tables, checks: Sequence[Relationship]) -> DataFrame:
 
     Values are counted before they are looked up, so a hot value is looked up once.
     """
-    children = _counted(_values(check, tables[check.model]) for check in checks)
-    parents = union_all(
-        _values(check, tables[check.parent], check.parent_column) for check in checks
-    )
-    return children.join(parents.distinct(), parents.columns, "left_anti")
+    children = _counted(_stacked((tables[check.model], check.column) for check in checks))
+    parents = _stacked((tables[c.parent], c.parent_column or c.column) for c in checks)
+    return _labelled(children.join(parents.distinct(), [NUMBER, "value"], "left_anti"), checks)
 
 
-def _values(check: Check, rows: DataFrame, column: str | None = None) -> DataFrame:
-    labelled = rows.select(
-        F.lit(check.model),
-        F.lit(check.column),
-        F.lit(check.severity),
-        F.expr(f"string(`{column or check.column}`)"),
-    )
-    return labelled.toDF("model", "column_name", "severity", "value")
+def _stacked(columns: Iterable[tuple[DataFrame, str]]) -> DataFrame:
+    """The non-null values of one column per check, as text, with the number of the check."""
+    return union_all(
+        rows.selectExpr(f"{number} AS {NUMBER}", f"string(`{column}`) AS value")
+        for number, (rows, column) in enumerate(columns)
+    ).dropna(subset="value")
+
 
+def _counted(values: DataFrame) -> DataFrame:
+    return values.groupBy(NUMBER, "value").agg(F.count("*").alias("row_count"))
 
-def _counted(values: Iterable[DataFrame]) -> DataFrame:
-    rows = union_all(values).dropna(subset="value")
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
+
+def _labelled(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Replace the number of each check with its ``model``, ``column_name`` and ``severity``."""
+    labels = ", ".join(
+        f"struct({check.model!r} model, {check.column!r} column_name, {check.severity!r} severity)"
+        for check in checks
+    )
+    labelled = rows.withColumn(NUMBER, F.expr(f"array({labels})[{NUMBER}]"))
+    return labelled.select(f"{NUMBER}.*", "*").drop(NUMBER)

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railclock.concurrency import map_concurrently
 from railclock.operators.upsert import repeated_keys
 from railclock.plans.models import FACT, SCOPE, SUMMARIES
 from railclock.quality import checks
@@ -13,7 +14,6 @@ from railclock.quality.freshness import feed_freshness
 from railclock.quality.suite import run_checks, with_severities
 from railclock.queries.defaults import AS_OF
 from railclock.queries.opening import Source, open_models, open_tables
-from railclock.session import map_concurrently
 from railclock.settings import ERROR_AFTER, WARN_AFTER
 
 
@@ -48,7 +48,7 @@ def check_not_null(spark: SparkSession, source: Source) -> DataFrame:
     """The realtime updates that lack a required value, once per value lacking."""
     rules = of_kind(NotNull, checks_on("stage_stop_updates"))
     shown = "ingested_at_utc", "trip_id", "start_date", "route_id", "stop_id"
-    return checks.null_rows(open_models(spark, source), rules, shown).drop("model")
+    return checks.null_rows(open_models(spark, source), rules, shown).drop("model", "severity")
 
 
 def check_unique(spark: SparkSession, source: Source) -> DataFrame:

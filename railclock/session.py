@@ -1,16 +1,9 @@
-"""Spark session settings, and running independent Spark actions side by side."""
+"""Spark session settings."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -64,18 +57,3 @@ def apply_defaults(spark: SparkSession) -> None:
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-
-
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """Run ``action`` for a handful of items at once, so that small jobs share the cluster.
-
-    Every action is waited for before the first failure is raised.
-    """
-    with ThreadPoolExecutor() as pool:
-        running = {
-            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        }
-    return {item: future.result() for item, future in running.items()}

@@ -60,9 +60,13 @@ class StoredFact:
             return None
         return newest_capture(self.table.read(lambda piece: piece.partition == last_hour)) - lookback
 
-    def rebuild(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole fact, repeated keys included, and return it."""
-        return self.table.replace(rows.withColumn(ACTION, F.lit("inserted"))).drop(ACTION)
+    def rebuild(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
+        """Replace the whole fact, repeated keys included, and return it.
+
+        Rows read from a table partitioned by capture hour are already ``clustered``.
+        """
+        inserted = rows.withColumn(ACTION, F.lit("inserted"))
+        return self.table.replace(inserted, clustered=clustered).drop(ACTION)
 
     @scratch_scope()
     def merge(

@@ -60,8 +60,6 @@ class Table:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
-        # A completed write never changes, so its folder is listed only once.
-        self._completed: dict[Version, list[Piece]] = {}
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -107,9 +105,14 @@ class Table:
         touched = {row[0] for row in rows.select(self.partition_by).distinct().collect()}
         return self.read(lambda piece: piece.partition in touched)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole table. Like every write, return them as stored."""
-        return self._write(rows, "replace", batch_id)
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, clustered: bool = False
+    ) -> DataFrame:
+        """Make ``rows`` the whole table. Like every write, return them as stored.
+
+        Rows that are already ``clustered`` by partition are written without a shuffle.
+        """
+        return self._write(rows, "replace", batch_id, clustered)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add ``rows`` to the table."""
@@ -131,30 +134,31 @@ class Table:
         earlier = [version for version in self._versions() if version.number < writes[0].number]
         return [version.path for version in reversed(earlier) if version.number not in needed]
 
-    def _write(self, rows: DataFrame, mode: str, batch_id: int | None) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, mode: str, batch_id: int | None, clustered: bool = False
+    ) -> DataFrame:
         number = max((version.number for version in self._versions()), default=0) + 1
         batch = "" if batch_id is None else f"-batch{batch_id}"
         path = f"{self.path}/{number:08d}-{mode}{batch}"
         if self.partition_by is None:
             writer = rows.write
         else:
-            # Rebalancing gathers small partitions and splits large ones over many tasks.
             placed = rows.withColumn(PARTITION_COLUMN, self.partition_by)
-            writer = placed.hint("rebalance", PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN)
+            if not clustered:
+                # Rebalancing gathers small partitions and splits large ones over many tasks.
+                placed = placed.hint("rebalance", PARTITION_COLUMN)
+            writer = placed.write.partitionBy(PARTITION_COLUMN)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).drop(PARTITION_COLUMN)
 
     def _current_writes(self) -> Iterator[tuple[Version, list[Piece]]]:
         """The completed writes and their pieces, from the newest back to the last replacement."""
         for version in self._versions():
-            if version not in self._completed:
-                names = list_names(self.spark, version.path)
-                if "_SUCCESS" not in names:
-                    continue
-                self._completed[version] = _pieces_of(version, names)
-            yield version, self._completed[version]
-            if version.mode == "replace":
-                return
+            names = list_names(self.spark, version.path)
+            if "_SUCCESS" in names:
+                yield version, _pieces_of(version, names)
+                if version.mode == "replace":
+                    return
 
     def _versions(self) -> list[Version]:
         """Every attempted write, newest first."""
