@@ -32,21 +32,25 @@ def late_episodes(route_summary: DataFrame, tolerance: int = TOLERANCE_SECONDS)
     )
 
 
-def outliers(fact: DataFrame, spreads: int = 10, least_spread: int = TOLERANCE_SECONDS) -> DataFrame:
+def outliers(
+    fact: DataFrame, spreads: int = 10, least_spread: int = TOLERANCE_SECONDS
+) -> DataFrame:
     """Fact rows more than ``spreads`` median absolute deviations from their group's median.
 
     A group is a route and an hour of scheduled arrival. ``least_spread`` keeps a group of
     nearly equal delays from making outliers of small differences. The outlying values are
     found on a histogram, and only they are joined back to the fact.
     """
-    group = ["route_id", "scheduled_hour"]
-    rows = fact.dropna(subset=DELAY).withColumn("scheduled_hour", epoch_hour("scheduled_arrival_utc"))
+    group = ["route_id", "hour"]
+    rows = fact.dropna(subset=DELAY).withColumn("hour", epoch_hour("scheduled_arrival_utc"))
     cells = materialize(histogram(rows, group, DELAY))
     medians = summarize(cells, group, DELAY).selectExpr(*group, "median AS median_seconds")
     deviations = cells.join(medians, group).withColumn(
         "deviation", F.abs(F.col(DELAY) - F.col("median_seconds"))
     )
-    spread = summarize(deviations, group, "deviation").selectExpr(*group, "median AS spread_seconds")
+    spread = summarize(deviations, group, "deviation").selectExpr(
+        *group, "median AS spread_seconds"
+    )
     limit = F.greatest("spread_seconds", F.lit(least_spread)) * spreads
     outlying = materialize(deviations.join(spread, group).where(F.col("deviation") > limit))
     return rows.join(outlying, [*group, DELAY]).select(

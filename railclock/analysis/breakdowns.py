@@ -26,22 +26,14 @@ def station_summary(
     return named.select("station_id", "station_name", *metrics.columns[1:])
 
 
-def weekday_hour_profile(
-    fact: DataFrame, trips: DataFrame, tolerance: int = TOLERANCE_SECONDS
-) -> DataFrame:
-    """Metrics per route, direction, local weekday and local hour, over all dates.
+def weekday_hour_profile(fact: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> DataFrame:
+    """Metrics per route, direction, local weekday and hour, for fact rows with a ``direction_id``.
 
     Arrivals that are null or at epoch 0 have no meaningful weekday and are left out.
     """
-    directions = trips.groupBy(F.col("trip_id").alias("static_trip_id")).agg(
-        F.min("direction_id").alias("direction_id")
-    )
-    rows = (
-        with_local_arrival(fact.where(F.unix_seconds(ARRIVAL) != 0))
-        .withColumn("weekday_name", F.dayname(ARRIVAL_DATE))
-        .join(directions, "static_trip_id", "left")
-    )
-    return delay_metrics(rows, ["route_id", "direction_id", "weekday_name", ARRIVAL_HOUR], tolerance)
+    timed = with_local_arrival(fact.where(F.unix_seconds(ARRIVAL) != 0))
+    keys = ["route_id", "direction_id", "weekday_name", ARRIVAL_HOUR]
+    return delay_metrics(timed.withColumn("weekday_name", F.dayname(ARRIVAL_DATE)), keys, tolerance)
 
 
 def filter_totals(fact: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> DataFrame:

@@ -59,7 +59,7 @@ def earliest_arrivals(calls: DataFrame, starts: DataFrame) -> DataFrame:
             .groupBy(TRAIN)
             .agg(F.min("arrival").alias("boarded"))
         )
-        alightings = calls.join(boardings, TRAIN).where("arrival > boarded").select(*PLACE, "arrival")
+        alightings = calls.join(boardings, TRAIN).where("arrival > boarded")
         best = F.least(F.min("earliest"), F.min("arrival"))
         reached = materialize(
             reached.unionByName(alightings, allowMissingColumns=True)

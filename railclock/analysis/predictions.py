@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from railclock.functions.times import seconds_between
 from railclock.operators.delays import CALL_KEY, DELAY, FACT_COLUMNS
+from railclock.operators.skew import salted_join
 from railclock.settings import PLAUSIBLE_DELAY_SECONDS, TOLERANCE_SECONDS
 
 HORIZON_STEP_MINUTES = 5
@@ -31,11 +32,14 @@ def latest_predictions(fact: DataFrame) -> DataFrame:
     ``captures`` is the number of capture times with a usable prediction for that call.
     """
     calls = usable_predictions(fact).groupBy(*CALL_KEY)
-    latest = calls.agg(last_row().alias("last"), F.count_distinct("ingested_at_utc").alias("captures"))
+    captures = F.count_distinct("ingested_at_utc")
+    latest = calls.agg(last_row().alias("last"), captures.alias("captures"))
     return latest.select(*CALL_KEY, "last.*", "captures").select(*FACT_COLUMNS, "captures")
 
 
-def error_by_horizon(fact: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> DataFrame:
+def error_by_horizon(
+    fact: DataFrame, tolerance: int = TOLERANCE_SECONDS, hot_trips: DataFrame | None = None
+) -> DataFrame:
     """How far earlier predictions lie from the final one, by route and minutes ahead."""
     # With the same filters on both sides, Spark shuffles the history once for the two.
     fact = fact.where("ingested_at_utc IS NOT NULL")
@@ -47,8 +51,7 @@ def error_by_horizon(fact: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> Dat
     error = seconds_between("final_arrival", "predicted_arrival_time")
     count = F.count("*")
     return (
-        usable_predictions(fact)
-        .join(final, list(CALL_KEY))
+        salted_join(usable_predictions(fact), final, CALL_KEY, hot_trips)
         .where("ingested_at_utc < final_capture")
         .groupBy("route_id", horizon.alias("horizon_minutes"))
         .agg(

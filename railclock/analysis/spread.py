@@ -32,7 +32,9 @@ def hotspot_clusters(
     locality = F.format_string("%s %02d", F.col(ARRIVAL_DATE).cast("string"), ARRIVAL_HOUR)
     late = materialize(
         stop_summary.where(F.col("median_predicted_delay_seconds") > tolerance).select(
-            *hour, "stop_id", locality.alias("locality"), F.concat(locality, "stop_id").alias("node")
+            *hour, "stop_id", locality.alias("locality"), F.concat(locality, "stop_id").alias(
+                "node"
+            )
         )
     )
     edges = (
@@ -51,7 +53,7 @@ def hotspot_clusters(
 def knock_on_groups(
     latest: DataFrame, tolerance: int = TOLERANCE_SECONDS, within: int = FOLLOWING_SECONDS
 ) -> DataFrame:
-    """Group the late trips that directly follow one another at a stop ``within`` so many seconds."""
+    """Group late trips that directly follow one another at a stop ``within`` so many seconds."""
     calls = materialize(
         latest.select(
             *TRIP_KEY,

@@ -112,6 +112,12 @@ def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
     _deliver(entry_points()[options.name](warehouse.spark, warehouse), options)
 
 
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run Spark SQL over the stored models."""
+    warehouse.register_views()
+    _deliver(warehouse.spark.sql(options.statement), options)
+
+
 def _superseded(warehouse: Warehouse, _options: argparse.Namespace) -> None:
     """List the folders that no table reads any more."""
     for path in warehouse.superseded():
@@ -146,15 +152,16 @@ def _instant(text: str) -> datetime:
 
 def _parser() -> argparse.ArgumentParser:
     arguments = {
-        "--as-of": {"type": _instant, "default": _now(), "help": "ISO time of the run, UTC if bare"},
+        "--as-of": {"type": _instant, "default": _now(), "help": "ISO time; UTC unless stated"},
         "--tolerance": {"type": int, "default": TOLERANCE_SECONDS, "help": "on-time seconds"},
         "--warn": {"action": "append", "default": [], "help": "a check that should only warn"},
         "--full": {"action": "store_true", "help": "rebuild from all history"},
         "--variant": {"choices": VARIANTS, "required": True},
-        "--files": {"help": "folder of <delivery number>/<table>.txt"},
+        "--files": {"help": "a GTFS folder, or a folder of them"},
         "--landing": {"help": "folder of <feed id>/<epoch milliseconds>.pb"},
         "--output": {"help": "new folder for the whole result, as Parquet"},
         "landing": {"help": "folder of <feed id>/<epoch milliseconds>.pb"},
+        "statement": {"help": "a query that names models as tables"},
         "csv": {"help": "file with the column route_id"},
         "name": {"choices": list(entry_points()), "metavar": "NAME", "help": "one of: %(choices)s"},
     }
@@ -179,5 +186,6 @@ def _parser() -> argparse.ArgumentParser:
     command("backfill", _backfill, "--output")
     command("validate", _validate, "--output", "--tolerance", "--warn", needs_warehouse=False)
     command("query", _query, "name", "--output", needs_warehouse=False)
+    command("sql", _sql, "statement", "--output")
     command("superseded", _superseded)
     return parser

@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railclock.functions.times import HOUR, epoch_hour, seconds_between
+from railclock.functions.times import HOUR, epoch_hour, local_hour_start, seconds_between
+from railclock.operators.histograms import count_where, histogram, summarize
 from railclock.quality.freshness import staleness
 from railclock.settings import CAPTURE_INTERVAL, ERROR_AFTER, WARN_AFTER
 from railclock.storage.scratch import materialize
@@ -46,6 +47,33 @@ def hourly_coverage(history: DataFrame, expected: int = SNAPSHOTS_PER_HOUR) -> D
     )
 
 
+def publication_lag(history: DataFrame, stalled_after: timedelta = CAPTURE_INTERVAL) -> DataFrame:
+    """Per feed and UTC hour, how old snapshots already were when they were captured.
+
+    Freshness goes by capture time, so it passes a feed that keeps serving old data. Such an
+    hour is ``stalled`` here. Captures without a header time are counted but have no lag.
+    """
+    epoch = "feed_generated_at_epoch"
+    lags = (
+        history.select("feed_id", epoch, "ingested_at_utc")
+        .distinct()
+        .select(
+            "feed_id",
+            local_hour_start("ingested_at_utc", "UTC").alias("hour_start"),
+            F.expr(f"try_subtract(unix_seconds(ingested_at_utc), nullif({epoch}, 0)) AS lag"),
+        )
+    )
+    key = ["feed_id", "hour_start"]
+    more = count_where("true").alias("captures"), F.max("lag").alias("max_lag_seconds")
+    return summarize(histogram(lags, key, "lag"), key, "lag", *more).selectExpr(
+        *key,
+        "captures",
+        "median AS median_lag_seconds",
+        "max_lag_seconds",
+        f"(max_lag_seconds > {int(stalled_after.total_seconds())}) IS TRUE AS stalled",
+    )
+
+
 def capture_runs(history: DataFrame, longest_pause: timedelta = WARN_AFTER) -> DataFrame:
     """Each feed's unbroken runs of captures, from ``first_capture`` to ``last_capture``.
 

@@ -147,7 +147,9 @@ def orphan_stops(
     return orphans.join(elsewhere, "stop_id", "left").fillna(0)
 
 
-def late_captures(decisions: DataFrame, fact: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+def late_captures(
+    decisions: DataFrame, fact: DataFrame, lookback: timedelta = LOOKBACK
+) -> DataFrame:
     """New captures that are no newer than the fact, and whether a merge would miss them."""
     newest = F.lit(newest_capture(fact)).cast("timestamp")
     captured = F.col("ingested_at_utc")

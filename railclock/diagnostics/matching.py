@@ -21,10 +21,8 @@ def fanout_profile(updates: DataFrame, trips: DataFrame) -> DataFrame:
             F.count("*").alias("update_rows")
         )
     )
-    # There are at most as many lengths as the longest id has characters.
-    id_lengths = ids.select(F.collect_set(F.length("realtime_trip_id"))).scalar()
     candidates = (
-        with_id_ending(trips.select("trip_id", F.explode(id_lengths).alias("id_length")))
+        _endings(trips, ids)
         .groupBy("realtime_trip_id")
         .agg(F.when(F.count("*") == 1, "one").otherwise("several").alias("bucket"))
     )
@@ -61,6 +59,40 @@ def match_rates(matches_by_variant: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def unmatched_reasons(
+    matches: DataFrame, regular_matches: DataFrame, trips: DataFrame
+) -> DataFrame:
+    """Each unmatched realtime trip with the first ``reason`` that applies.
+
+    ``no_date``: its service date is unreadable. ``only_in_regular``: the regular timetable
+    would match it. ``service_not_running``: its route has such a trip, on other days.
+    ``other_route``: another route has. ``id_formatting``: there is such a trip if case and
+    surrounding spaces are ignored. Otherwise ``unknown_trip``.
+    """
+    trip = [*TRIP_KEY, "route_id"]
+    tidy_id = F.upper(F.trim("realtime_trip_id"))
+    unmatched = materialize(
+        matches.where("match_status = 'unmatched'").select(*trip, tidy_id.alias("tidy_id"))
+    )
+    endings = _endings(trips, unmatched)
+    tidy_endings = _endings(
+        trips.withColumn("trip_id", F.upper("trip_id")),
+        unmatched.selectExpr("tidy_id AS realtime_trip_id"),
+    )
+    evidence = {
+        "only_in_regular": regular_matches.dropna(subset="static_trip_id").select(trip),
+        "service_not_running": endings.select("realtime_trip_id", "route_id"),
+        "other_route": endings.select("realtime_trip_id"),
+        "id_formatting": tidy_endings.selectExpr("realtime_trip_id AS tidy_id"),
+    }
+    for reason, keys in evidence.items():
+        found = keys.distinct().withColumn(reason, F.lit(reason))
+        unmatched = unmatched.join(found, keys.columns, "left")
+    undated = F.when(F.isnull("realtime_trip_start_date"), "no_date")
+    first_reason = F.coalesce(undated, *evidence, F.lit("unknown_trip"))
+    return unmatched.select(*trip, first_reason.alias("reason"))
+
+
 def unobserved_trips(active_trips: DataFrame, matches: DataFrame) -> DataFrame:
     """Scheduled trips that no realtime trip matched: cancelled, missed or badly labelled."""
     observed = matches.selectExpr(
@@ -86,3 +118,12 @@ def drifting_trips(updates: DataFrame) -> DataFrame:
         )
         .where("start_time_count > 1 OR route_count > 1")
     )
+
+
+def _endings(trips: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each trip with its id cut to every length that a wanted ``realtime_trip_id`` has.
+
+    The list of lengths is no longer than the longest id, however many ids there are.
+    """
+    id_lengths = wanted.select(F.collect_set(F.length("realtime_trip_id"))).scalar()
+    return with_id_ending(trips.withColumn("id_length", F.explode(id_lengths)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.frames import union_all
@@ -36,6 +36,36 @@ def shared_stop_names(stops: DataFrame) -> DataFrame:
     return named.agg(F.count_distinct("stop_id").alias("stop_count")).where("stop_count > 1")
 
 
+def time_faults(stop_times: DataFrame) -> DataFrame:
+    """The staged calls whose times cannot be right, and so give null or false delays.
+
+    ``fault`` is the first that applies of ``unreadable``, ``leaves_before_arriving``, and
+    ``goes_backward`` for an arrival before the departure at the trip's previous sequence.
+    """
+    calls = stop_times.withColumns(
+        {"arrives": service_seconds("arrival_time"), "leaves": service_seconds("departure_time")}
+    )
+    position = ["trip_id", "stop_sequence"]
+    along_trip = Window.partitionBy("trip_id").orderBy("stop_sequence")
+    previous = (
+        calls.dropna(subset=position)
+        .groupBy(position)
+        .agg(F.lag(F.max("leaves")).over(along_trip).alias("left_previous"))
+    )
+    fault = F.expr("""
+        CASE
+            WHEN arrives IS NULL OR leaves IS NULL THEN 'unreadable'
+            WHEN leaves < arrives THEN 'leaves_before_arriving'
+            WHEN arrives < left_previous THEN 'goes_backward'
+        END
+    """)
+    return (
+        calls.join(previous, position, "left")
+        .select(*position, "stop_id", "arrival_time", "departure_time", fault.alias("fault"))
+        .dropna(subset="fault")
+    )
+
+
 def variant_diff(
     regular_trips: DataFrame,
     regular_stop_times: DataFrame,

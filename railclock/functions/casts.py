@@ -37,7 +37,8 @@ def to_service_date(text: str) -> Column:
     year, month, day = f"int({number} div 10000)", f"int({number} div 100 % 100)", f"{number} % 100"
     return F.expr(f"""
         CASE
-            WHEN {number} IS NULL OR {number} < 10000000 AND {text} NOT RLIKE r'{DATE_TEXT}' THEN NULL
+            WHEN {number} IS NULL OR ({number} < 10000000 AND {text} NOT RLIKE r'{DATE_TEXT}')
+            THEN NULL
             WHEN {month} = 0 OR {month} > 12 OR {day} = 0 THEN NULL
             WHEN {day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))
             THEN make_date({year}, {month}, {day})

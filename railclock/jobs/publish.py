@@ -42,7 +42,9 @@ def publish_declared(
     """Publish each named pair of rows and schema that agree, and report on every column."""
     verdicts = {name: compare_schema(*pair) for name, pair in declared.items()}
     passing = [name for name in declared if all(v.status == "ok" for v in verdicts[name])]
-    map_concurrently(warehouse.spark, lambda name: publish(warehouse, name, *declared[name]), passing)
+    map_concurrently(
+        warehouse.spark, lambda name: publish(warehouse, name, *declared[name]), passing
+    )
     report = [(name, *verdict, name in passing) for name in declared for verdict in verdicts[name]]
     return literal_frame(warehouse.spark, report, VERDICTS_SCHEMA)
 

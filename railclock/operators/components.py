@@ -38,7 +38,8 @@ def with_components(
             yield _local_roots(chunk)
 
     nearby = edges.hint("rebalance", "locality").sortWithinPartitions("locality")
-    local = materialize(nearby.select("left", "right").mapInArrow(contract, "node string, root string"))
+    ends = nearby.select("left", "right")
+    local = materialize(ends.mapInArrow(contract, "node string, root string"))
     # A node seen by several contractions links their roots.
     lowest = local.groupBy("node").agg(F.min("root").alias("lowest"))
     bridges = local.join(lowest, "node").where("root != lowest")

@@ -46,12 +46,12 @@ def scheduled_calls(
 
 
 def matched_calls(matches: DataFrame, stop_times: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The scheduled calls of every matched realtime trip."""
+    """The scheduled calls of every matched realtime trip, with the columns of its match."""
     dated = matches.withColumns(
         {"trip_id": F.col("static_trip_id"), "service_date": F.col("realtime_trip_start_date")}
     )
     return scheduled_calls(dated, stop_times, zone).select(
-        *CALL_KEY, "static_trip_id", "route_id", "scheduled_arrival_utc"
+        *matches.columns, "stop_id", "scheduled_arrival_utc"
     )
 
 
@@ -80,7 +80,8 @@ def prediction_comparisons(
     Updates of unmatched trips or unscheduled stops give no row; a trip that calls twice at
     a stop gives two. The timetable side is joined and dated first, so the history, by far
     the largest input, goes through a single join on a fine-grained key. Trips with a large
-    share of the updates can be named in ``hot_trips`` to have them salted.
+    share of the updates can be named in ``hot_trips`` to have them salted. Columns added
+    to ``matches`` are carried along, which saves joining them to the result.
 
     A trip reported under two routes normally lends the matches of both to all its updates.
     With ``own_route_only`` an update keeps to its own route and so depends on no other row,
@@ -89,7 +90,8 @@ def prediction_comparisons(
     key = (*CALL_KEY, "route_id") if own_route_only else CALL_KEY
     predictions = as_predictions(updates).select(*key, "ingested_at_utc", "predicted_arrival_time")
     calls = matched_calls(matches, stop_times, zone)
-    return salted_join(predictions, calls, key, hot_trips).select(*COMPARISON_COLUMNS)
+    carried = matches.drop(*COMPARISON_COLUMNS, "service_id", "match_status").columns
+    return salted_join(predictions, calls, key, hot_trips).select(*COMPARISON_COLUMNS, *carried)
 
 
 def with_delay(comparisons: DataFrame) -> DataFrame:

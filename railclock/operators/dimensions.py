@@ -60,3 +60,11 @@ def with_station(rows: DataFrame, stops: DataFrame) -> DataFrame:
     )
     located = rows.join(parents, "stop_id", "left")
     return located.withColumn("station_id", F.coalesce("station_id", "stop_id"))
+
+
+def with_direction(rows: DataFrame, trips: DataFrame) -> DataFrame:
+    """Add the ``direction_id`` of each row's ``static_trip_id``, the smallest if it has several."""
+    directions = trips.groupBy(F.col("trip_id").alias("static_trip_id")).agg(
+        F.min("direction_id").alias("direction_id")
+    )
+    return rows.join(directions, "static_trip_id", "left")

@@ -41,7 +41,7 @@ def salted_join(
     """
     if hot is None:
         return rows.join(lookup, list(on))
-    key = hot.drop("salts").columns
+    key, hot = hot.drop("salts").columns, F.broadcast(hot)
     salts = F.coalesce("salts", F.lit(1))
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.drop(*on).columns), salts)
     spread = rows.join(hot, key, "left").select(*rows.columns, salt.alias("salt"))

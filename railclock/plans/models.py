@@ -152,8 +152,8 @@ class Models(dict):
         window = Models(self.tables, self.variant, self.tolerance, recent, self.own_route_only)
         as_text = F.expr("replace(string(start_date), '-')")
         first, last = window.trip_sizes.agg(F.min(as_text), F.max(as_text)).first()
-        same_days = staging.stage_stop_updates(history.where(F.col("start_date").between(first, last)))
-        reported = matching.realtime_trips(same_days)
+        same_days = history.where(F.col("start_date").between(first, last))
+        reported = matching.realtime_trips(staging.stage_stop_updates(same_days))
         window["realtime_trips"] = materialize(
             reported.join(window.trip_sizes, ["trip_id", "start_date"], "left_semi")
         )

@@ -13,6 +13,7 @@ from railclock.analysis import (
     trips,
 )
 from railclock.jobs.publish import publish
+from railclock.operators.dimensions import with_direction
 from railclock.plans.models import FACT, Models
 from railclock.queries.opening import (
     Source,
@@ -36,7 +37,8 @@ def prediction_revisions(spark: SparkSession, source: Source) -> DataFrame:
 
 def prediction_error_by_horizon(spark: SparkSession, source: Source) -> DataFrame:
     """How far early predictions lie from the final one, by route and minutes ahead."""
-    return predictions.error_by_horizon(open_models(spark, source)[FACT])
+    models = open_models(spark, source)
+    return predictions.error_by_horizon(models[FACT], hot_trips=models.hot_trips)
 
 
 def trip_delay_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -73,7 +75,8 @@ def station_delay_summary(spark: SparkSession, source: Source) -> DataFrame:
 def weekday_hour_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Typical delay by dashboard route, direction, weekday and local hour."""
     models = open_models(spark, source)
-    return breakdowns.weekday_hour_profile(scoped_fact(models), models["dim_trips"])
+    models["trip_matches"] = with_direction(models["trip_matches"], models["dim_trips"])
+    return breakdowns.weekday_hour_profile(scoped_fact(models))
 
 
 def delay_filter_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,7 +90,9 @@ def approx_delay_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     return sketches.delay_percentiles(fact, ["route_id", "realtime_trip_start_date"])
 
 
-def approx_median_rollup(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def approx_median_rollup(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Store daily delay sketches per stop and route, and roll them up to a median per stop."""
     warehouse = open_warehouse(spark, source, target)
     daily = sketches.delay_sketches(scoped_fact(Models(warehouse)))
@@ -110,7 +115,9 @@ def knock_on_delay_groups(spark: SparkSession, source: Source) -> DataFrame:
     return spread.knock_on_groups(latest_prediction(spark, source))
 
 
-def journey_delay_from_hub(spark: SparkSession, source: Source, hub: str | None = None) -> DataFrame:
+def journey_delay_from_hub(
+    spark: SparkSession, source: Source, hub: str | None = None
+) -> DataFrame:
     """Scheduled and predicted earliest arrival at every station from the busiest one."""
     models = open_models(spark, source)
     return journeys.journeys_from_hub(latest_calls(models), models["dim_stops"], hub)

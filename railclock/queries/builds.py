@@ -82,7 +82,10 @@ def scheduled_refresh(
 
 
 def capture_to_dashboard(
-    spark: SparkSession, source: Source, target: str | None = None, tolerance: int = TOLERANCE_SECONDS
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    tolerance: int = TOLERANCE_SECONDS,
 ) -> DataFrame:
     """Ingest the landed captures, merge them into the fact, and return the new route summary.
 
@@ -99,7 +102,9 @@ def capture_to_dashboard(
     return warehouse.model("route_delay_summary").read()
 
 
-def gated_validation_build(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def gated_validation_build(
+    spark: SparkSession, source: Source, target: str | None = None
+) -> DataFrame:
     """Build with checks enforced, and report which models passed, failed or were skipped."""
     validation = validate_build(open_tables(spark, source), target or scratch_folder(spark))
     return literal_frame(spark, validation.outcomes, VALIDATION_SCHEMA)

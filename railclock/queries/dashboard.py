@@ -12,28 +12,39 @@ from railclock.settings import TOLERANCE_SECONDS
 from railclock.storage.warehouse import Warehouse
 
 
-def delay_metrics(spark: SparkSession, source: Source, tolerance: int = TOLERANCE_SECONDS) -> DataFrame:
+def delay_metrics(
+    spark: SparkSession, source: Source, tolerance: int = TOLERANCE_SECONDS
+) -> DataFrame:
     """The six standard delay metrics of the whole network, per service date."""
     fact = open_models(spark, source)[FACT]
     return metrics.delay_metrics(fact, ["realtime_trip_start_date"], tolerance)
 
 
 def route_delay_summary(
-    spark: SparkSession, source: Source, target: str | None = None, tolerance: int = TOLERANCE_SECONDS
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    tolerance: int = TOLERANCE_SECONDS,
 ) -> DataFrame:
     """Publish the hourly predicted delay per dashboard route."""
     return _published(open_warehouse(spark, source, target), "route_delay_summary", tolerance)
 
 
 def stop_route_delay_summary(
-    spark: SparkSession, source: Source, target: str | None = None, tolerance: int = TOLERANCE_SECONDS
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    tolerance: int = TOLERANCE_SECONDS,
 ) -> DataFrame:
     """Publish the hourly predicted delay per stop and dashboard route."""
     return _published(open_warehouse(spark, source, target), "stop_route_delay_summary", tolerance)
 
 
 def stop_delay_summary(
-    spark: SparkSession, source: Source, target: str | None = None, tolerance: int = TOLERANCE_SECONDS
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    tolerance: int = TOLERANCE_SECONDS,
 ) -> DataFrame:
     """Publish the hourly predicted delay per stop, across the dashboard's routes."""
     return _published(open_warehouse(spark, source, target), "stop_delay_summary", tolerance)

@@ -7,7 +7,7 @@ from railclock.jobs.ingest import plan_ingest
 from railclock.operators.staging import TEXT_CASTS
 from railclock.plans.models import FACT, Models
 from railclock.queries.opening import Source, open_models, open_tables
-from railclock.sources.schemas import REGULAR, SUPPLEMENTED
+from railclock.sources.schemas import REGULAR, SUPPLEMENTED, VARIANTS
 
 
 def staging_cast_losses(spark: SparkSession, source: Source) -> DataFrame:
@@ -21,6 +21,11 @@ def ambiguous_stop_names(spark: SparkSession, source: Source) -> DataFrame:
     return timetable.shared_stop_names(open_tables(spark, source).timetable("stops"))
 
 
+def timetable_time_faults(spark: SparkSession, source: Source) -> DataFrame:
+    """The scheduled calls whose times are unreadable or run backward."""
+    return timetable.time_faults(open_models(spark, source)["stage_stop_times"])
+
+
 def timetable_variant_diff(spark: SparkSession, source: Source) -> DataFrame:
     """The trips that the supplemented timetable adds, drops, changes or keeps."""
     tables = open_tables(spark, source)
@@ -40,10 +45,16 @@ def match_fanout_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def match_rate_by_feed(spark: SparkSession, source: Source) -> DataFrame:
     """How many realtime trips each timetable variant matches, per route and date."""
-    regular, supplemented = open_models(spark, source, variant=REGULAR), open_models(spark, source)
-    regular["realtime_trips"] = supplemented["realtime_trips"]
-    return matching.match_rates(
-        {REGULAR: regular["trip_matches"], SUPPLEMENTED: supplemented["trip_matches"]}
+    variants = _both_variants(spark, source)
+    return matching.match_rates({name: models["trip_matches"] for name, models in variants.items()})
+
+
+def unmatched_trip_reasons(spark: SparkSession, source: Source) -> DataFrame:
+    """Why each unmatched realtime trip found no timetable trip."""
+    variants = _both_variants(spark, source)
+    in_use = variants[SUPPLEMENTED]
+    return matching.unmatched_reasons(
+        in_use["trip_matches"], variants[REGULAR]["trip_matches"], in_use["stage_trips"]
     )
 
 
@@ -57,6 +68,11 @@ def snapshot_coverage(spark: SparkSession, source: Source) -> DataFrame:
     return coverage.hourly_coverage(open_tables(spark, source).stop_updates())
 
 
+def feed_publication_lag(spark: SparkSession, source: Source) -> DataFrame:
+    """How old each feed's snapshots were when captured, per hour, showing stalled feeds."""
+    return coverage.publication_lag(open_tables(spark, source).stop_updates())
+
+
 def orphan_stop_trace(spark: SparkSession, source: Source) -> DataFrame:
     """Whether the realtime stops that the stop list lacks are scheduled and reach the fact."""
     models = open_models(spark, source)
@@ -83,3 +99,10 @@ def late_capture_audit(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     decisions = plan_ingest(tables.captures(), tables.stop_updates())
     return fact.late_captures(decisions, Models(tables)[FACT])
+
+
+def _both_variants(spark: SparkSession, source: Source) -> dict[str, Models]:
+    """The models under each timetable variant, sharing one scan of the history."""
+    variants = {variant: open_models(spark, source, variant=variant) for variant in VARIANTS}
+    variants[REGULAR]["realtime_trips"] = variants[SUPPLEMENTED]["realtime_trips"]
+    return variants

@@ -26,8 +26,8 @@ def timetable_load(
 ) -> DataFrame:
     """Load the delivered timetable folders, and list the stored records of all six tables."""
     warehouse = open_warehouse(spark, source, target)
-    load_timetable(open_tables(spark, source).delivered_files(), warehouse, loaded_at)
-    stored = {table: warehouse.timetable_table(table, REGULAR).read() for table in TIMETABLE_COLUMNS}
+    load_timetable(warehouse.delivered_files(), warehouse, loaded_at)
+    stored = {name: warehouse.timetable_table(name, REGULAR).read() for name in TIMETABLE_COLUMNS}
     return union_all(
         records.select(
             "folder_id",
@@ -67,6 +67,5 @@ def snapshot_skip_loaded(spark: SparkSession, source: Source) -> DataFrame:
 def realtime_ingest(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Append the new snapshots among the landed captures, and return the whole history."""
     warehouse = open_warehouse(spark, source, target)
-    captures = open_tables(spark, source).captures()
-    with_retries(lambda: ingest_captures(captures, warehouse))
+    with_retries(lambda: ingest_captures(warehouse.captures(), warehouse))
     return warehouse.history.read()

@@ -77,7 +77,9 @@ def check_accepted_values(spark: SparkSession, source: Source) -> DataFrame:
 
 def check_relationships(spark: SparkSession, source: Source) -> DataFrame:
     """The route, trip and stop ids that refer to nothing."""
-    orphans = checks.orphan_values(open_models(spark, source), of_kind(Relationship, STAGING_CHECKS))
+    orphans = checks.orphan_values(
+        open_models(spark, source), of_kind(Relationship, STAGING_CHECKS)
+    )
     return orphans.selectExpr(
         "model", "column_name", "value AS missing_value", "row_count", "severity"
     )

@@ -71,7 +71,9 @@ def route_lookup(spark: SparkSession, source: Source) -> DataFrame:
     return route_names(models.raw("routes"), models.raw("route_scope"))
 
 
-def _publish_checked(spark: SparkSession, source: Source, target: str | None, name: str) -> DataFrame:
+def _publish_checked(
+    spark: SparkSession, source: Source, target: str | None, name: str
+) -> DataFrame:
     warehouse = open_warehouse(spark, source, target)
     stored = publish(warehouse, name, Models(warehouse)[name])
     record_checks(warehouse, {name: stored}, checks_on(name))

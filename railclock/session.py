@@ -11,6 +11,10 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh generates more classes than the default cache holds, and then repeats them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The snapshot register never forgets, so its state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 RUNTIME_DEFAULTS = {

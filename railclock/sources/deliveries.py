@@ -21,7 +21,9 @@ def check_files(files: DataFrame) -> DataFrame:
     )[F.col("file_name")]
     absent = F.array_join(F.array_except(required, csv_text.header_names(_text())), ",")
     # Every delivered file vouches for its folder, so absent files still get their row.
-    expected = files.select("folder_id", F.explode(F.lit(list(REQUIRED_COLUMNS))).alias("file_name"))
+    expected = files.select(
+        "folder_id", F.explode(F.lit(list(REQUIRED_COLUMNS))).alias("file_name")
+    )
     found = files.where(F.col("file_name").isin(*REQUIRED_COLUMNS)).select(
         "folder_id",
         "file_name",

@@ -3,22 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railclock.functions.casts import to_integer
 from railclock.sources import schemas
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-DELIVERED_FILE = r"/(\d+)/([^/]+)$"
 CAPTURE_FILE = r"/(\d+)/(\d+)\.pb$"
 
 
 def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Timetable files laid out as ``<folder>/<delivery number>/<table>.txt``."""
+    """The ``.txt`` files in and below ``folder``, of up to 2 GB each. Each folder is a delivery.
+
+    A folder named by a number has that as its id, and any other a hash of its path.
+    """
     files = spark.read.format("binaryFile").load(
         folder, recursiveFileLookup=True, pathGlobFilter="*.txt"
     )
-    return files.where(F.col("path").rlike(DELIVERED_FILE)).select(
+    number = to_integer("split_part(path, '/', -2)")
+    return files.select(
         F.col("path").alias("file_path"),
-        F.regexp_extract("path", DELIVERED_FILE, 1).cast("bigint").alias("folder_id"),
-        F.regexp_extract("path", DELIVERED_FILE, 2).alias("file_name"),
+        F.coalesce(number, F.xxhash64(F.regexp_replace("path", "[^/]*$", ""))).alias("folder_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
         "content",
     )
 

@@ -55,10 +55,11 @@ class StoredFact:
 
     def lookback_bound(self, lookback: timedelta = LOOKBACK) -> datetime | None:
         """The capture time after which the next merge reads; ``None`` if nothing is stored."""
-        last_hour = max((piece.partition for piece in self.table.pieces()), default=None)
+        last_hour = self.table.last_partition()
         if last_hour is None:
             return None
-        return newest_capture(self.table.read(lambda piece: piece.partition == last_hour)) - lookback
+        newest_rows = self.table.read(lambda piece: piece.partition == last_hour)
+        return newest_capture(newest_rows) - lookback
 
     def rebuild(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Replace the whole fact, repeated keys included, and return it.
@@ -90,7 +91,9 @@ class StoredFact:
         merged = upsert(stored.drop(ACTION), source.join(conflicts, key, "left_anti"), key)
         written = self.table.replace_partitions(merged.select(*FACT_COLUMNS, ACTION), batch_id)
         if refused := set_aside.count():
-            log.warning("set aside %d rows with a repeated key in %s", refused, self.quarantine.path)
+            log.warning(
+                "set aside %d rows with a repeated key in %s", refused, self.quarantine.path
+            )
         return MergeResult(written, set_aside)
 
     def delay_counts(self) -> DataFrame:

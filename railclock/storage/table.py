@@ -84,6 +84,10 @@ class Table:
                 replaced.update(piece.partition for piece in written)
         return current
 
+    def last_partition(self) -> int | None:
+        """The greatest partition that holds rows."""
+        return max({piece.partition for piece in self.pieces()} - {None}, default=None)
+
     def read(self, keep: Callable[[Piece], bool] | None = None) -> DataFrame:
         """The current rows, or those in the pieces chosen by ``keep``."""
         paths = [piece.path for piece in self.pieces() if keep is None or keep(piece)]

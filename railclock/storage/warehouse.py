@@ -1,10 +1,11 @@
 """The layout of a target folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railclock.frames import ddl
 from railclock.functions.times import epoch_hour
-from railclock.plans.models import FACT
+from railclock.plans.models import FACT, MODELS
 from railclock.quality.declared import SUMMARY_SCHEMAS
 from railclock.sources import schemas
 from railclock.sources.tables import RawTables
@@ -15,6 +16,7 @@ from railclock.storage.table import Table
 
 # Besides the fact, these models have about a row per prediction.
 HISTORY_SIZED = ("stage_stop_updates", "prediction_comparisons")
+DAY_PARTITIONS = 1024
 
 
 class Warehouse(RawTables):
@@ -51,12 +53,23 @@ class Warehouse(RawTables):
         schema = ddl(SUMMARY_SCHEMAS[name]) if name in SUMMARY_SCHEMAS else None
         return Table(self.spark, f"{self.root}/models/{name}", schema, partition_by)
 
+    def register_views(self) -> None:
+        """Let the session's SQL read each stored model under its name, as it is now."""
+        for name in MODELS:
+            if self.model(name).pieces():
+                rows = self.fact.read() if name == FACT else self.model(name).read()
+                rows.createOrReplaceTempView(name)
+
     def report(self, name: str) -> Table:
         """A table in which jobs record what they found."""
         return Table(self.spark, f"{self.root}/reports/{name}")
 
-    def stream_table(self, name: str, schema: str, partition_by: Column | None = None) -> Table:
-        """A table that a streaming job keeps."""
+    def stream_table(self, name: str, schema: str, day: Column | None = None) -> Table:
+        """A table that a streaming job keeps, partitioned by the number of a ``day``.
+
+        Days far apart share a partition, so wild dates cannot make folders without end.
+        """
+        partition_by = None if day is None else F.pmod(day, DAY_PARTITIONS)
         return Table(self.spark, f"{self.root}/streams/{name}", schema, partition_by)
 
     def fitted(self, name: str) -> str:

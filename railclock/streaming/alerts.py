@@ -47,7 +47,8 @@ def start_late_trip_alerts(
         new = materialize(trip_readings(batch_fact(batch, warehouse)))
         readings = carried.read_partitions_of(new).unionByName(new)
         streaks = first_late_streaks(readings, tolerance)
-        alerts.append(streaks.join(alerts.read_partitions_of(new), list(TRIP_KEY), "anti"), batch_id)
+        raised = alerts.read_partitions_of(new)
+        alerts.append(streaks.join(raised, list(TRIP_KEY), "left_anti"), batch_id)
         recent = readings.withColumn("age", age).where(F.col("age") < STREAK).drop("age")
         carried.replace_partitions(recent, batch_id)
 

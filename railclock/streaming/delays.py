@@ -49,9 +49,10 @@ def start_fact_refresh(
             return
         as_of = clock() if clock else just_after_capture(batch)
         require_fresh(batch, as_of)
-        fact = warehouse.fact
+        bound = warehouse.fact.lookback_bound()
+        merged = warehouse.fact.merge(batch_fact(batch, warehouse), bound, batch_id)
         tables = Models(warehouse)
-        tables[FACT] = fact.merge(batch_fact(batch, warehouse), fact.lookback_bound(), batch_id).written
+        tables[FACT] = merged.written
         record_checks(warehouse, tables, checks_on(FACT), as_of)
 
     return start_batches(updates, handle, warehouse, "fact_refresh", every)

@@ -37,7 +37,9 @@ class Network:
         folder.mkdir(exist_ok=True)
 
         def save(name: str, columns: dict[str, str], rows: list) -> None:
-            schema = pa.schema({n: ARROW_TYPES.get(kind, pa.binary()) for n, kind in columns.items()})
+            schema = pa.schema(
+                {n: ARROW_TYPES.get(kind, pa.binary()) for n, kind in columns.items()}
+            )
             named = [dict(zip(columns, row, strict=True)) for row in rows]
             pq.write_table(pa.Table.from_pylist(named, schema), folder / f"{name}.parquet")
 
@@ -107,7 +109,9 @@ def update(minute: float = -10, delay: int | None = 0, stop: str = "S1", **colum
 
 def captures_of(updates: list[dict], first_id: int = 1) -> list[tuple]:
     """The captures that hold these history rows: one per run of equal feed, time and epoch."""
-    runs = groupby(updates, lambda u: (u["feed_id"], u["ingested_at_utc"], u["feed_generated_at_epoch"]))
+    runs = groupby(
+        updates, lambda u: (u["feed_id"], u["ingested_at_utc"], u["feed_generated_at_epoch"])
+    )
     return [
         (number, feed, captured, feed_message(epoch or None, list(rows)))
         for number, ((feed, captured, epoch), rows) in enumerate(runs, first_id)
@@ -136,19 +140,25 @@ def awkward_network(seed: int) -> Network:
         service = rng.choice(["all", "all", "all", "week", "sun", "extra", "old"])
         trip_id = spoiled(f"{service}-{short_id}", short_id, None)
         direction = spoiled(rng.choice("01"), "2", "", "1.0", None, chance=0.2)
-        trips.append((spoiled(route, None, "?"), trip_id, spoiled(service, None), "", direction, ""))
+        trips.append(
+            (spoiled(route, None, "?"), trip_id, spoiled(service, None), "", direction, "")
+        )
         leaves = rng.choice([1, 8, 8, 8, 17, 25]) * 3600 + rng.randrange(0, 3600, 120)
         calls = [(rng.choice(stops), leaves + 240 * (n - n // 4)) for n in range(rng.randint(1, 6))]
         for n, (stop, seconds) in enumerate(calls):
             sequence = spoiled(str(n), "1", "2a", " 3 ", None)
-            stop_times.append((trip_id, spoiled(stop, None), clock(seconds), clock(seconds), sequence))
+            stop_times.append(
+                (trip_id, spoiled(stop, None), clock(seconds), clock(seconds), sequence)
+            )
         runs.append((short_id, route, calls))
 
     updates = []
     for day in ("20261031", "20261101", "20261102", "20261103", "20261104"):
         midnight = datetime.strptime(day, "%Y%m%d").replace(tzinfo=ZoneInfo("America/New_York"))
         for short_id, route, calls in rng.sample(runs, 40):
-            trip_id = spoiled(short_id, "", short_id[1:], short_id.lower(), f"{short_id} ", chance=0.1)
+            trip_id = spoiled(
+                short_id, "", short_id[1:], short_id.lower(), f"{short_id} ", chance=0.1
+            )
             due = [int((midnight + timedelta(seconds=seconds)).timestamp()) for _, seconds in calls]
             lateness = rng.choice([-61, 0, 59, 60, 91, 240])
             for tick in rng.sample(range(-14, 2), rng.randint(1, 7)):
@@ -163,8 +173,12 @@ def awkward_network(seed: int) -> Network:
                     "start_time": spoiled("08:00:00", "", "07:59:30"),
                 }
                 for (stop, _), time in zip(calls, due, strict=True):
-                    arrival = spoiled(time + lateness + rng.choice([0, 0, 0, 1, 30]), None, 0, 2**40)
-                    row = update(stop_id=spoiled(stop, "ghost"), arrival_time_epoch=arrival, **reported)
+                    arrival = spoiled(
+                        time + lateness + rng.choice([0, 0, 0, 1, 30]), None, 0, 2**40
+                    )
+                    row = update(
+                        stop_id=spoiled(stop, "ghost"), arrival_time_epoch=arrival, **reported
+                    )
                     updates += [row] * spoiled(1, 2)
     updates.append(update(ingested_at_utc=utc("2026-11-04 21:45:00.5")))
     rng.shuffle(updates)

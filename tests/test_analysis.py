@@ -49,7 +49,9 @@ def test_series_that_span_many_hours_are_joined_up(spark, tmp_path, query):
         delay, steadiness = 0, rng.choice([0.3, 0.7, 0.97])
         for minute in sorted(rng.sample(range(-600, 0), rng.choice([5, 20, 80]))):
             delay = delay if rng.random() < steadiness else rng.choice([0, 0, 61, 62])
-            updates.append(update(minute, delay + (day - 2) * 86_400, start_date=f"202611{day:02d}"))
+            updates.append(
+                update(minute, delay + (day - 2) * 86_400, start_date=f"202611{day:02d}")
+            )
     source = small_network(updates=updates).write(tmp_path)
     assert bag(query(spark, source)) == bag(defined_result(query.__name__, source))
 
@@ -72,7 +74,9 @@ def test_percentiles_lie_within_half_a_percent_of_their_rank(spark, sample):
     scoped = defined_result("scoped_delays", sample).to_pylist()
     groups = sorted_delays(scoped, "route_id", "realtime_trip_start_date")
     found = analysis.approx_delay_percentiles(spark, sample).collect()
-    assert {row[:2]: row.prediction_count for row in found} == {k: len(v) for k, v in groups.items()}
+    assert {row[:2]: row.prediction_count for row in found} == {
+        k: len(v) for k, v in groups.items()
+    }
     for row in found:
         for estimate, share in zip(row[3:], (0.5, 0.9, 0.99), strict=True):
             assert_near_rank(estimate, groups[row[:2]], share, 0.005)
@@ -81,7 +85,9 @@ def test_percentiles_lie_within_half_a_percent_of_their_rank(spark, sample):
 def test_medians_rolled_up_from_stored_sketches_lie_near_the_middle(spark, sample):
     groups = sorted_delays(defined_result("scoped_delays", sample).to_pylist(), "stop_id")
     found = analysis.approx_median_rollup(spark, sample).collect()
-    assert {row[:1]: row.prediction_count for row in found} == {k: len(v) for k, v in groups.items()}
+    assert {row[:1]: row.prediction_count for row in found} == {
+        k: len(v) for k, v in groups.items()
+    }
     for row in found:
         assert_near_rank(row.median_seconds, groups[row[:1]], 0.5, 0.02)
 
@@ -103,9 +109,13 @@ def test_distinct_estimates_are_within_five_percent(spark, sample):
     history = pq.read_table(f"{sample}/rt_stop_updates.parquet").to_pylist()
 
     def distinct(*columns: str) -> Counter:
-        return Counter(key[0] for key in {(r["stop_id"], *(r[c] for c in columns)) for r in history})
+        return Counter(
+            key[0] for key in {(r["stop_id"], *(r[c] for c in columns)) for r in history}
+        )
 
-    trips, snapshots = distinct("trip_id", "start_date"), distinct("feed_id", "feed_generated_at_epoch")
+    trips, snapshots = distinct("trip_id", "start_date"), distinct(
+        "feed_id", "feed_generated_at_epoch"
+    )
     found = records(analysis.approx_distinct_trips(spark, sample))
     assert {r["stop_id"]: r["update_rows"] for r in found} == Counter(r["stop_id"] for r in history)
     for row in found:

@@ -5,9 +5,10 @@ from datetime import timedelta
 
 import pytest
 
+from railclock.jobs.fact import merge_fact
 from railclock.jobs.refresh import refresh
 from railclock.jobs.validation import validate_build
-from railclock.plans.models import FACT, MODELS, SUMMARIES
+from railclock.plans.models import FACT, MODELS, SUMMARIES, Models
 from railclock.queries import builds
 from railclock.queries.opening import open_tables, open_warehouse
 from railclock.storage.warehouse import Warehouse
@@ -27,12 +28,16 @@ def test_a_first_refresh_stores_every_model_and_records_every_check(spark, awkwa
     assert_models_follow(warehouse, awkward)
 
     layers = "staging", "intermediate", "marts"
-    due = [r for layer in layers for r in defined_result(f"check_suite_{layer}", awkward).to_pylist()]
+    due = [
+        r for layer in layers for r in defined_result(f"check_suite_{layer}", awkward).to_pylist()
+    ]
     assert bag(warehouse.report("check_results").read().drop("checked_at")) == bag(due)
     checks = Counter(result["model"] for result in due)
     failed = Counter(result["model"] for result in due if result["status"] != "pass")
     assert bag(report) == bag(
-        (name, defined_result(name, awkward).num_rows, checks[name], failed[name]) for name in MODELS
+        (
+            name, defined_result(name, awkward).num_rows, checks[name], failed[name]
+        ) for name in MODELS
     )
 
 
@@ -52,6 +57,17 @@ def test_a_later_refresh_equals_a_full_one_but_leaves_old_hours_alone(spark, tmp
         assert Counter(piece.version for piece in warehouse.model(name).pieces()) == {1: 1, 2: 3}
 
 
+def test_a_refresh_catches_up_with_a_fact_that_was_merged_on_its_own(spark, tmp_path):
+    updates, target = [update(-600), update(-300), update(-10)], tmp_path / "warehouse"
+    first = small_network(updates=updates[:1]).write(tmp_path / "first")
+    refresh(open_warehouse(spark, first, target), EIGHT - timedelta(hours=10), checks=[])
+    second = small_network(updates=updates).write(tmp_path / "second")
+    warehouse = open_warehouse(spark, second, target)
+    merge_fact(Models(warehouse), warehouse)
+    refresh(warehouse, EIGHT, checks=[])
+    assert_models_follow(warehouse, second)
+
+
 def test_a_stale_or_empty_history_builds_nothing(spark, silent, tmp_path):
     stale = small_network(updates=[update(-31)]).write(tmp_path / "stale")
     for source in (stale, silent):
@@ -96,7 +112,9 @@ def test_an_error_blocks_the_models_downstream_and_no_others(spark, tmp_path):
         [("stage_routes", "error", 4, 1), ("trip_matches", "error", 2, 1)]
         + [(name, "skipped", None, None) for name in skipped]
     )
-    assert {name for name in MODELS if not Warehouse(spark, trial).model(name).exists()} == {*skipped}
+    assert {name for name in MODELS if not Warehouse(spark, trial).model(name).exists()} == {
+        *skipped
+    }
 
 
 def test_a_validation_build_refuses_a_folder_in_use(spark, silent):

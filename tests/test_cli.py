@@ -35,12 +35,26 @@ def test_loose_files_reach_the_dashboard(spark, tmp_path, capsys):
     same = network.write(tmp_path / "same")
     summary = Warehouse(spark, tmp_path / "warehouse").model("route_delay_summary").read()
     assert bag(summary) == bag(defined_result("route_delay_summary", same))
-    assert bag(spark.read.parquet(str(tmp_path / "ranking"))) == bag(defined_result("top_stops", same))
-    capsys.readouterr()
+    assert bag(spark.read.parquet(str(tmp_path / "ranking"))) == bag(
+        defined_result("top_stops", same)
+    )
+    assert run("sql", "SELECT sum(predicted_delay_seconds) AS total FROM fact_full_refresh") == 0
+    assert "|195" in capsys.readouterr().out
     assert run("superseded") == 0
     assert capsys.readouterr().out == f"{tmp_path}/warehouse/seeds/route_scope/00000001-replace\n"
 
 
+def test_a_single_folder_is_one_delivery_and_fails_if_incomplete(spark, tmp_path):
+    *others, (_, _, last_name, last_content) = small_network().delivery(1)
+    for _, _, name, content in others:
+        save(tmp_path / "gtfs" / name, content)
+    command = ["load-timetable", "--files", str(tmp_path / "gtfs"), "--variant", "regular"]
+    command += ["--warehouse", str(tmp_path / "warehouse")]
+    assert main(command, spark) == 1
+    save(tmp_path / "gtfs" / last_name, last_content)
+    assert main(command, spark) == 0
+
+
 def test_a_failed_validation_is_a_failed_command(spark, awkward):
     assert main(["validate", "--source", awkward], spark) == 1
 

@@ -42,7 +42,9 @@ def results(request, spark):
         if item.function is test_result_equals_its_definition
     ]
     pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(compute, case[1], request.getfixturevalue(case[0])) for case in selected}
+    yield {
+        case: pool.submit(compute, case[1], request.getfixturevalue(case[0])) for case in selected
+    }
     pool.shutdown(cancel_futures=True)
 
 

@@ -58,14 +58,18 @@ def test_a_capture_before_the_lookback_still_lends_its_route(warehouse, models_o
     earlier = update(-300, 1), update(-20, 2, trip_id="0800_B", route_id="B")
     merge_fact(models_of(*earlier), warehouse)
     merge_fact(models_of(*earlier, update(-10, 3, route_id="unknown")), warehouse)
-    assert bag(warehouse.fact.read().select("route_id", DELAY)) == bag([("A", 1), ("B", 2), ("A", 3)])
+    assert bag(warehouse.fact.read().select("route_id", DELAY)) == bag(
+        [("A", 1), ("B", 2), ("A", 3)]
+    )
 
 
 def test_a_backfill_takes_in_what_merges_missed_and_then_finds_nothing(warehouse, models_of):
     assert rebuild_fact(models_of(update(-10, 1), update(-9, 2), update(-9, 2)), warehouse) == 1
     models = models_of(update(-300, 7), update(-9, 2))
     assert bag(stale_route_days(models, warehouse).select("route_id", "gap")) == bag([("A", -1)])
-    changes = backfill_fact(models, warehouse).drop("realtime_trip_id", "stop_id", "ingested_at_utc")
+    changes = backfill_fact(models, warehouse).drop(
+        "realtime_trip_id", "stop_id", "ingested_at_utc"
+    )
     assert bag(changes) == bag(
         [("added", 0, 1, None, 7), ("lost", 1, 0, 1, None), ("changed", 2, 1, 2, 2)]
     )

@@ -34,7 +34,16 @@ from tests.support import bag, evaluate, utc
         (
             casts.to_service_date,
             {"00010101": date(1, 1, 1), "99991231": date(9999, 12, 31)},
-            ["", "00000101", "2026-11-01", "2026110", " 2026110", "+2026110", "202611.1", "26-11-01"],
+            [
+                "",
+                "00000101",
+                "2026-11-01",
+                "2026110",
+                " 2026110",
+                "+2026110",
+                "202611.1",
+                "26-11-01",
+            ],
         ),
         (
             casts.iso_to_instant,

@@ -101,7 +101,9 @@ def test_the_sample_history_equals_that_of_ingesting_one_capture_at_a_time(spark
     flattened = records(loading.feed_flatten(spark, sample))
     for row in sorted(flattened, key=lambda row: (row["ingested_at_utc"], row["capture_id"])):
         capture = row.pop("capture_id")
-        if loaded_by.setdefault((row["feed_id"], row["feed_generated_at_epoch"]), capture) == capture:
+        if loaded_by.setdefault(
+            (row["feed_id"], row["feed_generated_at_epoch"]), capture
+        ) == capture:
             history.append(row)
     assert bag(loading.realtime_ingest(spark, sample)) == bag(history)
 

@@ -32,7 +32,9 @@ def assert_effects_minimise_the_loss(calls, effects) -> None:
 
 def test_effects_on_the_sample_are_the_ridge_solution(spark, sample):
     calls = defined_result("latest_prediction", sample).to_pandas()
-    assert_effects_minimise_the_loss(calls, learning.route_stop_delay_effects(spark, sample).toPandas())
+    assert_effects_minimise_the_loss(
+        calls, learning.route_stop_delay_effects(spark, sample).toPandas()
+    )
 
 
 def test_effects_stay_accurate_for_thousands_of_stops_and_a_dominant_pair(spark):
@@ -71,13 +73,17 @@ def test_late_probabilities_beat_the_training_share_on_later_dates(spark, sample
     assert ((scored.late_probability - scored.ended_late) ** 2).mean() < 0.8 * constant
 
 
-@pytest.mark.parametrize("query", [learning.arrival_correction_model, learning.late_trip_classifier])
+@pytest.mark.parametrize(
+    "query", [learning.arrival_correction_model, learning.late_trip_classifier]
+)
 def test_an_estimate_does_not_depend_on_later_captures(spark, tmp_path, query):
     def estimate(outcome: int) -> float:
         next_day = {"start_date": "20261103"}
         updates = [update(-30, 20), update(-5, 90), update(1410, 86_400 + 30, **next_day)]
         updates += [update(1435, 86_400 + outcome, stop, **next_day) for stop in ("S1", "S3")]
-        (row,) = query(spark, small_network(updates=updates).write(tmp_path / str(outcome))).collect()
+        (row,) = query(
+            spark, small_network(updates=updates).write(tmp_path / str(outcome))
+        ).collect()
         return row[-1]
 
     assert estimate(0) == pytest.approx(estimate(900))
@@ -118,5 +124,7 @@ def test_every_stop_lies_nearest_the_centre_of_its_own_cluster(spark, sample):
 @pytest.mark.parametrize("distinct", [2, 4, 5])
 def test_clusters_are_filled_however_alike_most_stops_are(spark, distinct):
     rows = [(f"{n:03d}", [n / 100 if n < distinct else 0.0] * 6) for n in range(200)]
-    clustered = cluster_stops(literal_frame(spark, rows, "stop_id string, late_shares array<double>"))
+    clustered = cluster_stops(
+        literal_frame(spark, rows, "stop_id string, late_shares array<double>")
+    )
     assert {row.cluster_id for row in clustered.collect()} == set(range(min(distinct, 4)))

@@ -42,13 +42,20 @@ def test_a_removal_overrules_the_weekly_rule_and_an_addition(spark, tmp_path):
         ("disputed", "20261102", "2"),
     ]
     active = open_models(spark, network.write(tmp_path))["active_services"]
-    assert bag(active) == bag((MONDAY, "Mon", s) for s in ("starts_today", "ends_today", "only_added"))
+    assert bag(active) == bag(
+        (MONDAY, "Mon", s) for s in ("starts_today", "ends_today", "only_added")
+    )
 
 
 def test_matching_goes_by_route_date_and_id_ending_without_a_tie_break(spark):
     trips = literal_frame(
         spark,
-        [("WK_10", "A", "wk"), ("SUN_10", "A", "sun"), ("WK_20", "A", "wk"), ("X_20", "A", "extra")],
+        [
+            ("WK_10", "A", "wk"),
+            ("SUN_10", "A", "sun"),
+            ("WK_20", "A", "wk"),
+            ("X_20", "A", "extra"),
+        ],
         "trip_id string, route_id string, service_id string",
     )
     services = literal_frame(
@@ -76,7 +83,9 @@ def test_matching_goes_by_route_date_and_id_ending_without_a_tie_break(spark):
 )
 def test_metrics_ignore_null_delays_and_count_the_tolerance_as_on_time(spark, tolerance, percents):
     rows = [("mixed", delay) for delay in (-61, -60, 0, 60, 61, 121, None)] + [("unknown", None)]
-    metrics = delay_metrics(literal_frame(spark, rows, f"k string, {DELAY} bigint"), ["k"], tolerance)
+    metrics = delay_metrics(
+        literal_frame(spark, rows, f"k string, {DELAY} bigint"), ["k"], tolerance
+    )
     assert bag(metrics) == bag(
         [("mixed", 6, *decimals("20.17", "30", *percents)), ("unknown", 0, *[None] * 5)]
     )

@@ -57,7 +57,10 @@ def test_only_versions_without_current_rows_are_superseded(table):
     table.replace_partitions(rows(table, (2, "c")))
     table.replace_partitions(rows(table, (2, "d")))
     table.replace_partitions(rows(table))
-    assert [Path(path).name for path in table.superseded()] == ["00000001-replace", "00000003-patch"]
+    assert [Path(path).name for path in table.superseded()] == [
+        "00000001-replace",
+        "00000003-patch",
+    ]
 
 
 def test_the_newest_replacement_stays_because_it_hides_what_came_before(table):

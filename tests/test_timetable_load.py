@@ -61,10 +61,10 @@ def test_arbitrary_text_is_parsed_as_python_parses_it(spark):
     rng = random.Random(3)
     headers = [
         "service_id,date,exception_type\n",
-        '﻿"exception_type",extra,"da""te","a\nb",date,service_id\r\n',
+        '\ufeff"exception_type",extra,"da""te","a\nb",date,service_id\r\n',
         "date,service_id,date,exception_type,\n",
     ]
-    pieces = [",", ",", ",", '"', '""', "\n", "\r\n", "\\", " ", "a", "é", "𝄞", " ", "﻿"]
+    pieces = [",", ",", ",", '"', '""', "\n", "\r\n", "\\", " ", "a", "é", "𝄞", "\u2028", "\ufeff"]
     contents = [
         (rng.choice(headers) + "".join(rng.choices(pieces, k=rng.randrange(40)))).encode()
         for _ in range(1500)
@@ -82,7 +82,9 @@ def test_a_large_file_is_cut_between_records_only(spark):
     text = f'service_id,date,exception_type\n"{"long " * 20_000}"\n{body}'
     blocks = F.size(csv_text.body_blocks(F.col("text")))
     assert evaluate(spark, blocks, "text string", [text]) == [4]
-    parsed = parse_table(exception_files(spark, [text.encode()]), "calendar_dates").drop("folder_id")
+    parsed = parse_table(exception_files(spark, [text.encode()]), "calendar_dates").drop(
+        "folder_id"
+    )
     assert bag(parsed) == bag(parsed_by_python(text.encode(), "calendar_dates"))
 
 
@@ -108,7 +110,9 @@ def test_a_load_replaces_the_tables_unless_every_folder_is_rejected(spark, tmp_p
         return load_timetable(literal_frame(spark, files, DELIVERED_FILES), warehouse, LOADED_AT)
 
     def stored_routes():
-        return bag(warehouse.timetable_table("routes", REGULAR).read().select("folder_id", "route_id"))
+        return bag(
+            warehouse.timetable_table("routes", REGULAR).read().select("folder_id", "route_id")
+        )
 
     assert load(network.delivery(1)) == 1
     assert load(network.delivery(2) + network.delivery(3, stops=None)) == 1
@@ -116,4 +120,6 @@ def test_a_load_replaces_the_tables_unless_every_folder_is_rejected(spark, tmp_p
     assert load(network.delivery(4, trips=b"trip_id\n")) == 0
     assert stored_routes() == bag([(2, "A"), (2, "B")])
     rejected = warehouse.report("rejected_files").read().select("folder_id", "file_name", "status")
-    assert bag(rejected) == bag([(3, "stops.txt", "missing_file"), (4, "trips.txt", "missing_columns")])
+    assert bag(rejected) == bag(
+        [(3, "stops.txt", "missing_file"), (4, "trips.txt", "missing_columns")]
+    )

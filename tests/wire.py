@@ -33,7 +33,9 @@ def _stop_update(row: dict) -> bytes:
     def event(time: int | None) -> bytes | None:
         return None if time is None else field(2, time or None)
 
-    times = field(2, event(row["arrival_time_epoch"])) + field(3, event(row["departure_time_epoch"]))
+    times = field(2, event(row["arrival_time_epoch"])) + field(
+        3, event(row["departure_time_epoch"])
+    )
     return field(1, row["stop_sequence"]) + times + field(4, row["stop_id"] or None)
 
 
