@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.operators.delays import DELAY
-from railclock.operators.dimensions import with_station
+from railclock.operators.dimensions import with_direction, with_station
 from railclock.operators.histograms import FREQUENCY, histogram
 from railclock.operators.metrics import delay_metrics
 from railclock.operators.summaries import ARRIVAL, ARRIVAL_DATE, ARRIVAL_HOUR, with_local_arrival
@@ -26,11 +26,15 @@ def station_summary(
     return named.select("station_id", "station_name", *metrics.columns[1:])
 
 
-def weekday_hour_profile(fact: DataFrame, tolerance: int = TOLERANCE_SECONDS) -> DataFrame:
-    """Metrics per route, direction, local weekday and hour, for fact rows with a ``direction_id``.
+def weekday_hour_profile(
+    fact: DataFrame, trips: DataFrame, tolerance: int = TOLERANCE_SECONDS
+) -> DataFrame:
+    """Metrics per route, direction of the trip, local weekday and local hour.
 
     Arrivals that are null or at epoch 0 have no meaningful weekday and are left out.
     """
+    if "direction_id" not in fact.columns:
+        fact = with_direction(fact, trips)
     timed = with_local_arrival(fact.where(F.unix_seconds(ARRIVAL) != 0))
     keys = ["route_id", "direction_id", "weekday_name", ARRIVAL_HOUR]
     return delay_metrics(timed.withColumn("weekday_name", F.dayname(ARRIVAL_DATE)), keys, tolerance)

@@ -1,31 +1,44 @@
 """The periods during which each predicted arrival stood unchanged.
 
-One trip and stop can attract a large share of the history, for instance under a blank id.
-So runs of equal values are found hour by hour, and only the first and last run of each
-hour are brought together to be joined up and numbered.
+Most trips and stops have a few dozen captures, which are ordered in one pass. But one can
+attract a large share of the history, for instance under a blank id. For such trips, runs
+of equal values are found hour by hour, and only the first and last run of each hour are
+brought together to be joined up and numbered.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.functions.times import epoch_hour
+from railclock.operators.skew import ROWS_PER_SALT, hot_keys
 from railclock.storage.scratch import materialize
 
 KEY = ("trip_id", "start_date", "stop_id")
 
 
-def prediction_revisions(updates: DataFrame) -> DataFrame:
+def prediction_revisions(updates: DataFrame, hot_above: int = ROWS_PER_SALT) -> DataFrame:
     """One row per run of captures with the same arrival, numbered from 1 per trip and stop.
 
     A capture with several arrivals counts with its earliest. ``valid_to`` is where the next
-    run starts, and null for the last.
+    run starts, and null for the last. A trip id is hot with more than ``hot_above`` updates.
     """
-    readings = (
-        updates.dropna(subset=["start_date", "arrival_time"])
-        .groupBy(*KEY, "ingested_at_utc")
-        .agg(F.min("arrival_time").alias("arrival_time"))
-    )
-    runs = materialize(_runs_per_hour(readings))
+    timed = updates.dropna(subset=["start_date", "arrival_time"])
+    hot = hot_keys(updates.groupBy("trip_id").count(), "count", hot_above)
+    if hot is None:
+        return _in_one_pass(timed)
+    ordinary, crowded = (timed.join(F.broadcast(hot), "trip_id", how) for how in ("anti", "semi"))
+    return _in_one_pass(ordinary).unionByName(_hour_by_hour(crowded))
+
+
+def _in_one_pass(updates: DataFrame) -> DataFrame:
+    return _runs(_readings(updates.repartition(*KEY)), KEY).withColumnRenamed("run", "revision")
+
+
+def _hour_by_hour(updates: DataFrame) -> DataFrame:
+    hourly = _readings(updates).withColumn("hour", epoch_hour("ingested_at_utc"))
+    runs = materialize(_runs(hourly, [*KEY, "hour"]))
     at_edge = F.expr("run = 1 OR valid_to IS NULL")
     edges = _number_across_hours(runs.where(at_edge))
     outer = edges.groupBy(*KEY, "revision", "arrival_time").agg(
@@ -36,35 +49,35 @@ def prediction_revisions(updates: DataFrame) -> DataFrame:
     hour_openings = edges.where("run = 1").select(*KEY, "hour", "revision")
     inner = (
         runs.where(~at_edge)
-        .join(hour_openings, [*KEY, "hour"])
+        .join(materialize(hour_openings), [*KEY, "hour"])
         .withColumn("revision", F.expr("revision + run - 1"))
     )
     return outer.unionByName(inner.select(outer.columns))
 
 
-def _runs_per_hour(readings: DataFrame) -> DataFrame:
-    """Runs numbered within each capture hour. The last of an hour has no ``valid_to`` yet."""
-    hour = Window.partitionBy(*KEY, "hour").orderBy("ingested_at_utc")
-    whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = (
-        readings.withColumn("hour", epoch_hour("ingested_at_utc"))
-        .withColumns(
-            {
-                "position": F.row_number().over(hour),
-                "end": F.count("*").over(whole_hour) + 1,
-                "previous": F.lag("arrival_time").over(hour),
-            }
-        )
-        .where("previous IS DISTINCT FROM arrival_time")
-    )
+def _readings(updates: DataFrame) -> DataFrame:
+    """One arrival per trip, stop and capture."""
+    return updates.groupBy(*KEY, "ingested_at_utc").agg(F.min("arrival_time").alias("arrival_time"))
+
+
+def _runs(readings: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The runs of equal arrivals within each ``key``, numbered. The last has no ``valid_to``."""
+    series = Window.partitionBy(*key).orderBy("ingested_at_utc")
+    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = readings.withColumns(
+        {
+            "position": F.row_number().over(series),
+            "end": F.count("*").over(whole_series) + 1,
+            "previous": F.lag("arrival_time").over(series),
+        }
+    ).where("previous IS DISTINCT FROM arrival_time")
     return starts.select(
-        *KEY,
-        "hour",
+        *key,
+        F.row_number().over(series).alias("run"),
         "arrival_time",
-        F.row_number().over(hour).alias("run"),
         F.col("ingested_at_utc").alias("valid_from"),
-        F.lead("ingested_at_utc").over(hour).alias("valid_to"),
-        (F.coalesce(F.lead("position").over(hour), "end") - F.col("position")).alias("captures"),
+        F.lead("ingested_at_utc").over(series).alias("valid_to"),
+        (F.coalesce(F.lead("position").over(series), "end") - F.col("position")).alias("captures"),
     )
 
 

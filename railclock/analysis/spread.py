@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.operators.components import with_components
-from railclock.operators.delays import DELAY, TRIP_KEY
+from railclock.operators.delays import DELAY, TRIP_KEY, with_previous_call
 from railclock.operators.summaries import ARRIVAL_DATE, ARRIVAL_HOUR
 from railclock.settings import TOLERANCE_SECONDS
 from railclock.storage.scratch import materialize
@@ -19,9 +19,8 @@ DATE_HOUR_WIDTH = len("2000-01-01 00")
 def neighbouring_stops(stop_times: DataFrame) -> DataFrame:
     """The distinct pairs of a ``stop_id`` and the ``next_stop_id`` on any trip."""
     calls = stop_times.select("trip_id", "stop_sequence", "stop_id").dropna().distinct()
-    along_trip = Window.partitionBy("trip_id").orderBy("stop_sequence", "stop_id")
-    pairs = calls.select("stop_id", F.lead("stop_id").over(along_trip).alias("next_stop_id"))
-    return pairs.where("stop_id != next_stop_id").distinct()
+    pairs = with_previous_call(calls, "stop_id", "stop_id").where("previous != stop_id")
+    return pairs.selectExpr("previous AS stop_id", "stop_id AS next_stop_id").distinct()
 
 
 def hotspot_clusters(
@@ -31,11 +30,9 @@ def hotspot_clusters(
     hour = [ARRIVAL_DATE, ARRIVAL_HOUR]
     locality = F.format_string("%s %02d", F.col(ARRIVAL_DATE).cast("string"), ARRIVAL_HOUR)
     late = materialize(
-        stop_summary.where(F.col("median_predicted_delay_seconds") > tolerance).select(
-            *hour, "stop_id", locality.alias("locality"), F.concat(locality, "stop_id").alias(
-                "node"
-            )
-        )
+        stop_summary.where(F.col("median_predicted_delay_seconds") > tolerance)
+        .select(*hour, "stop_id", locality.alias("locality"))
+        .withColumn("node", F.concat("locality", "stop_id"))
     )
     edges = (
         late.join(neighbouring_stops(stop_times), "stop_id")

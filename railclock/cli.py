@@ -1,20 +1,22 @@
 """The command line: one subcommand per job. Exit status 1 means that a gate did not pass."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railclock.jobs.build import ModelOutcome, passed
 from railclock.jobs.fact import backfill_fact, stale_route_days
 from railclock.jobs.ingest import ingest_captures
 from railclock.jobs.refresh import ingest_and_refresh, refresh
 from railclock.jobs.retry import with_retries
 from railclock.jobs.timetable import load_timetable
 from railclock.jobs.validation import validate_build
+from railclock.operators.dashboard import Filters
 from railclock.plans.models import Models
-from railclock.quality.checks import Check
 from railclock.quality.declared import ALL_CHECKS
 from railclock.quality.freshness import StaleSourceError
 from railclock.quality.suite import with_severities
@@ -55,7 +57,7 @@ def _load_timetable(warehouse: Warehouse, options: argparse.Namespace) -> bool:
         files = read_delivered_files(warehouse.spark, options.files)
     else:
         files = warehouse.delivered_files()
-    return load_timetable(files, warehouse, options.as_of, options.variant) > 0
+    return load_timetable(files, warehouse, options.as_of or _now(), options.variant) > 0
 
 
 def _load_routes(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -68,16 +70,18 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(with_retries(lambda: ingest_captures(_captures(warehouse, options), warehouse)))
 
 
-def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Check freshness, bring all models up to date, and record their checks."""
-    reports = refresh(warehouse, options.as_of, options.tolerance, options.full, _checks(options))
-    print(*reports, sep="\n")
+    as_of = options.as_of or _now()
+    outcomes = refresh(warehouse, as_of, full=options.full, **_build_options(options))
+    return _show_outcomes(outcomes) or not options.enforce
 
 
-def _run_all(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _run_all(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Ingest, then refresh."""
-    captures = _captures(warehouse, options)
-    print(*ingest_and_refresh(captures, warehouse, options.as_of, options.tolerance), sep="\n")
+    captures, as_of = _captures(warehouse, options), options.as_of or _now()
+    outcomes = ingest_and_refresh(captures, warehouse, as_of, **_build_options(options))
+    return _show_outcomes(outcomes) or not options.enforce
 
 
 def _reconcile(warehouse: Warehouse, options: argparse.Namespace) -> bool:
@@ -95,25 +99,38 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _validate(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Build in a separate folder, where failed checks block the models downstream."""
     target = options.output or scratch_folder(warehouse.spark)
-    validation = validate_build(warehouse, target, options.tolerance, _checks(options))
-    print(*validation.outcomes, sep="\n")
-    return validation.passed
+    return _show_outcomes(validate_build(warehouse, target, **_build_options(options)))
 
 
 def _operate(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Ingest every five minutes and refresh every fifteen, until stopped."""
     captures = read_capture_files(warehouse.spark, options.landing, streaming=True)
-    with operating(captures, warehouse, clock=_now, tolerance=options.tolerance):
+    with operating(captures, warehouse, clock=_now, **_build_options(options)):
         warehouse.spark.streams.awaitAnyTermination()
 
 
 def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run a named entry point over the raw tables. The warehouse is only read."""
-    _deliver(entry_points()[options.name](warehouse.spark, warehouse), options)
+    """Run a named entry point, on the published models if there are any. Nothing is changed."""
+    query = entry_points()[options.name]
+    filters = Filters(options.route, options.first_date, options.last_date, options.hour)
+    parameters = {
+        "as_of": options.as_of,
+        "tolerance": options.tolerance,
+        "size": options.size,
+        "filters": None if filters == Filters() else filters,
+    }
+    given = {name: value for name, value in parameters.items() if value is not None}
+    accepted = inspect.signature(query).parameters
+    if refused := given.keys() - accepted.keys():
+        raise SystemExit(f"{options.name} takes no {' and no '.join(sorted(refused))}")
+    # From the command line a query is about now, and unfiltered, unless told otherwise.
+    defaults = {"as_of": _now(), "filters": Filters()}
+    arguments = {name: value for name, value in (defaults | given).items() if name in accepted}
+    _deliver(query(warehouse.spark, warehouse, **arguments), options)
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run Spark SQL over the stored models."""
+    """Run Spark SQL over the published models and the reports."""
     warehouse.register_views()
     _deliver(warehouse.spark.sql(options.statement), options)
 
@@ -130,8 +147,20 @@ def _captures(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return warehouse.captures()
 
 
-def _checks(options: argparse.Namespace) -> list[Check]:
-    return with_severities(ALL_CHECKS, dict.fromkeys(options.warn, "warn"))
+def _build_options(options: argparse.Namespace) -> dict:
+    given = {
+        "checks": with_severities(ALL_CHECKS, dict.fromkeys(options.warn, "warn")),
+        "tolerance": options.tolerance,
+        "enforce": getattr(options, "enforce", None),
+    }
+    return {name: value for name, value in given.items() if value is not None}
+
+
+def _show_outcomes(outcomes: Sequence[ModelOutcome]) -> bool:
+    for model, status, rows, checks, failed in outcomes:
+        detail = "" if rows is None else f"{rows:>15,} rows, {failed} of {checks} checks failed"
+        print(f"{model:<25} {status:<7} {detail}".rstrip())
+    return passed(outcomes)
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -152,9 +181,15 @@ def _instant(text: str) -> datetime:
 
 def _parser() -> argparse.ArgumentParser:
     arguments = {
-        "--as-of": {"type": _instant, "default": _now(), "help": "ISO time; UTC unless stated"},
-        "--tolerance": {"type": int, "default": TOLERANCE_SECONDS, "help": "on-time seconds"},
+        "--as-of": {"type": _instant, "help": "ISO time, UTC unless stated; by default now"},
+        "--tolerance": {"type": int, "help": f"on-time seconds; normally {TOLERANCE_SECONDS}"},
         "--warn": {"action": "append", "default": [], "help": "a check that should only warn"},
+        "--enforce": {"action": "store_true", "help": "build nothing downstream of an error"},
+        "--route": {"action": "append", "help": "a route to keep"},
+        "--first-date": {"type": date.fromisoformat, "help": "first local date to keep"},
+        "--last-date": {"type": date.fromisoformat, "help": "last local date to keep"},
+        "--hour": {"type": int, "action": "append", "help": "a local hour to keep"},
+        "--size": {"type": int, "help": "length of a ranking"},
         "--full": {"action": "store_true", "help": "rebuild from all history"},
         "--variant": {"choices": VARIANTS, "required": True},
         "--files": {"help": "a GTFS folder, or a folder of them"},
@@ -176,16 +211,19 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(argument, **arguments[argument])
         sub.set_defaults(run=run)
 
+    building = "--tolerance", "--warn"
+    slicing = "--route", "--first-date", "--last-date", "--hour", "--size"
+    querying = "name", "--output", "--as-of", "--tolerance", *slicing
     command("load-timetable", _load_timetable, "--files", "--variant", "--as-of")
     command("load-routes", _load_routes, "csv")
     command("ingest", _ingest, "--landing")
-    command("refresh", _refresh, "--as-of", "--tolerance", "--full", "--warn")
-    command("run-all", _run_all, "--landing", "--as-of", "--tolerance")
-    command("operate", _operate, "landing", "--tolerance")
+    command("refresh", _refresh, "--as-of", "--full", "--enforce", *building)
+    command("run-all", _run_all, "--landing", "--as-of", "--enforce", *building)
+    command("operate", _operate, "landing", "--enforce", *building)
     command("reconcile", _reconcile, "--output")
     command("backfill", _backfill, "--output")
-    command("validate", _validate, "--output", "--tolerance", "--warn", needs_warehouse=False)
-    command("query", _query, "name", "--output", needs_warehouse=False)
+    command("validate", _validate, "--output", *building, needs_warehouse=False)
+    command("query", _query, *querying, needs_warehouse=False)
     command("sql", _sql, "statement", "--output")
     command("superseded", _superseded)
     return parser

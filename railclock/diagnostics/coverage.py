@@ -9,6 +9,7 @@ from railclock.functions.times import HOUR, epoch_hour, local_hour_start, second
 from railclock.operators.histograms import count_where, histogram, summarize
 from railclock.quality.freshness import staleness
 from railclock.settings import CAPTURE_INTERVAL, ERROR_AFTER, WARN_AFTER
+from railclock.sources.schemas import EPOCH, SNAPSHOT_KEY
 from railclock.storage.scratch import materialize
 
 SNAPSHOTS_PER_HOUR = timedelta(hours=1) // CAPTURE_INTERVAL
@@ -16,7 +17,7 @@ SNAPSHOTS_PER_HOUR = timedelta(hours=1) // CAPTURE_INTERVAL
 
 def stored_captures(history: DataFrame) -> DataFrame:
     """The rows and distinct trips that the history holds of each capture."""
-    return history.groupBy("feed_id", "feed_generated_at_epoch", "ingested_at_utc").agg(
+    return history.groupBy(*SNAPSHOT_KEY, "ingested_at_utc").agg(
         F.count("*").alias("row_count"), F.count_distinct("trip_id").alias("trip_count")
     )
 
@@ -25,7 +26,7 @@ def hourly_coverage(history: DataFrame, expected: int = SNAPSHOTS_PER_HOUR) -> D
     """Snapshots per feed and UTC hour over the whole span of the history, empty hours included."""
     captured = materialize(
         history.groupBy("feed_id", epoch_hour("ingested_at_utc").alias("hour")).agg(
-            F.count_distinct("feed_generated_at_epoch").alias("snapshots"),
+            F.count_distinct(EPOCH).alias("snapshots"),
             F.count("*").alias("update_rows"),
         )
     )
@@ -53,14 +54,13 @@ def publication_lag(history: DataFrame, stalled_after: timedelta = CAPTURE_INTER
     Freshness goes by capture time, so it passes a feed that keeps serving old data. Such an
     hour is ``stalled`` here. Captures without a header time are counted but have no lag.
     """
-    epoch = "feed_generated_at_epoch"
     lags = (
-        history.select("feed_id", epoch, "ingested_at_utc")
+        history.select(*SNAPSHOT_KEY, "ingested_at_utc")
         .distinct()
         .select(
             "feed_id",
             local_hour_start("ingested_at_utc", "UTC").alias("hour_start"),
-            F.expr(f"try_subtract(unix_seconds(ingested_at_utc), nullif({epoch}, 0)) AS lag"),
+            F.expr(f"try_subtract(unix_seconds(ingested_at_utc), nullif({EPOCH}, 0)) AS lag"),
         )
     )
     key = ["feed_id", "hour_start"]

@@ -2,13 +2,17 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.frames import union_all
+from railclock.functions.casts import iso_to_instant
 from railclock.functions.times import service_seconds
+from railclock.operators.delays import with_previous_call
 from railclock.operators.services import service_dates, service_days
 from railclock.operators.staging import TEXT_CASTS
+from railclock.sources.schemas import SUPPLEMENTED, TIMETABLE_COLUMNS, variant_of
+from railclock.sources.tables import RawTables
 
 
 def service_audit(realtime: DataFrame, calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
@@ -30,6 +34,28 @@ def service_audit(realtime: DataFrame, calendar: DataFrame, calendar_dates: Data
     )
 
 
+def timetable_loads(tables: RawTables, variant: str = SUPPLEMENTED) -> DataFrame:
+    """The rows in use per timetable table and load time, and the variant they come from.
+
+    Tables of one variant with different load times point to a load that stopped halfway.
+    """
+    stamps = union_all(
+        tables.timetable(table, variant).select(
+            F.lit(table).alias("table_name"),
+            F.lit(variant_of(table, variant)).alias("schedule_source"),
+            "loaded_at_utc",
+        )
+        for table in TIMETABLE_COLUMNS
+    )
+    return (
+        stamps.groupBy(stamps.columns)
+        .count()
+        .withColumn("loaded_at_utc", iso_to_instant("loaded_at_utc"))
+        .groupBy(stamps.columns)
+        .agg(F.sum("count").alias("row_count"))
+    )
+
+
 def shared_stop_names(stops: DataFrame) -> DataFrame:
     """Names that several stop ids have, and that a chart by name would therefore merge."""
     named = stops.dropna(subset="stop_name").groupBy("stop_name")
@@ -46,17 +72,13 @@ def time_faults(stop_times: DataFrame) -> DataFrame:
         {"arrives": service_seconds("arrival_time"), "leaves": service_seconds("departure_time")}
     )
     position = ["trip_id", "stop_sequence"]
-    along_trip = Window.partitionBy("trip_id").orderBy("stop_sequence")
-    previous = (
-        calls.dropna(subset=position)
-        .groupBy(position)
-        .agg(F.lag(F.max("leaves")).over(along_trip).alias("left_previous"))
-    )
+    departures = calls.dropna(subset=position).groupBy(position).agg(F.expr("max(leaves) AS gone"))
+    previous = with_previous_call(departures, "gone")
     fault = F.expr("""
         CASE
             WHEN arrives IS NULL OR leaves IS NULL THEN 'unreadable'
             WHEN leaves < arrives THEN 'leaves_before_arriving'
-            WHEN arrives < left_previous THEN 'goes_backward'
+            WHEN arrives < previous THEN 'goes_backward'
         END
     """)
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 QUOTED_BODY = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_BODY}"?+)?+[^,\r\n]*+'
 RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
+CLOSED_FIELD = rf'(?:"{QUOTED_BODY}"|(?!"))[^,]*+'
 HEADER = rf"\A\x{{FEFF}}?+[\r\n]*+({RECORD})"
 
 # Text longer than this is cut into blocks of so many records.
@@ -21,7 +22,17 @@ BLOCK_RECORDS = 10_000
 
 def header_names(text: Column) -> Column:
     """The names in the first record, after any byte-order mark."""
-    return F.transform(split_fields(F.regexp_extract(text, HEADER, 1)), unquote)
+    return F.transform(split_fields(header_record(text)), unquote)
+
+
+def header_record(text: Column) -> Column:
+    """The first record as it is written."""
+    return F.regexp_extract(text, HEADER, 1)
+
+
+def is_whole_record(line: Column) -> Column:
+    """Whether a line closes every quote that it opens, so that no value runs on into the next."""
+    return ~line.contains('"') | line.rlike(rf"\A{CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\z")
 
 
 def body_blocks(text: Column) -> Column:

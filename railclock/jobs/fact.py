@@ -1,7 +1,7 @@
 """Building, merging and repairing the stored fact."""
 
 import logging
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +10,6 @@ from railclock.operators.delays import FACT_KEY
 from railclock.operators.upsert import repeated_keys
 from railclock.plans.models import FACT, Models
 from railclock.settings import LOOKBACK
-from railclock.storage.fact import MergeResult
 from railclock.storage.scratch import materialize, scratch_scope
 from railclock.storage.warehouse import Warehouse
 
@@ -29,17 +28,23 @@ def rebuild_fact(models: Models, warehouse: Warehouse) -> int:
     return repeated
 
 
-def merge_fact(models: Models, warehouse: Warehouse, lookback: timedelta = LOOKBACK) -> MergeResult:
+@scratch_scope()
+def merge_fact(models: Models, warehouse: Warehouse, lookback: timedelta = LOOKBACK) -> DataFrame:
     """Upsert what was captured since ``lookback`` before the stored fact's newest capture.
 
     The bound comes from the stored fact and not from a clock, so a merge that was missed
     or interrupted is made up for by the next. Older rows need :func:`backfill_fact`.
+    Returns the capture hours that were rewritten.
     """
     bound = warehouse.fact.lookback_bound(lookback)
+    return warehouse.fact.merge(materialize(fact_after(models, bound)), bound)
+
+
+def fact_after(models: Models, bound: datetime | None) -> DataFrame:
+    """The fact rows captured strictly after ``bound``; all of them without one."""
     if bound is None:
-        return warehouse.fact.merge(models[FACT], bound)
-    with scratch_scope():
-        return warehouse.fact.merge(models.captured_from(bound)[FACT], bound)
+        return models[FACT]
+    return models.captured_from(bound + timedelta.resolution)[FACT]
 
 
 def stale_route_days(models: Models, warehouse: Warehouse) -> DataFrame:
@@ -52,10 +57,10 @@ def backfill_fact(models: Models, warehouse: Warehouse) -> DataFrame:
     """Rebuild a stale fact, verify it, and return the keys that were added, changed or lost.
 
     Timetables keep no history, so a rebuild can lose rows that matched an earlier one.
-    The changes are also kept as the report ``backfill_changes``.
+    The changes are also kept beside the fact, until the next backfill.
     """
     stale = warehouse.fact.read()
     rebuilt = warehouse.fact.rebuild(models[FACT])
     if gaps := stale_route_days(models, warehouse).count():
         raise BackfillError(f"stored and recomputed counts differ for {gaps} route days")
-    return warehouse.report("backfill_changes").replace(fact_changes(stale, rebuilt))
+    return warehouse.fact.backfill_changes.replace(fact_changes(stale, rebuilt))

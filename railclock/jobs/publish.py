@@ -24,16 +24,20 @@ VERDICTS_SCHEMA = (
 
 
 def publish(
-    warehouse: Warehouse, name: str, rows: DataFrame, schema: Mapping[str, str] | None = None
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    schema: Mapping[str, str] | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Replace a model's table and return it as stored.
+    """Replace a model's table, with ``as_of`` as its progress, and return it as stored.
 
     Rows that differ from ``schema``, by default the model's declared one, raise an error
     before anything is written, and the earlier version stays.
     """
     if schema := schema or SUMMARY_SCHEMAS.get(name):
         require_schema(rows, schema)
-    return warehouse.model(name).replace(rows)
+    return warehouse.model(name).replace(rows, int(as_of.timestamp()) if as_of else None)
 
 
 def publish_declared(
@@ -70,5 +74,6 @@ def record_results(warehouse: Warehouse, results: list[Row], as_of: datetime | N
 
 def count_rows(tables: Tables) -> dict[str, int]:
     """The size of each table, in one job."""
-    labels = union_all(rows.select(F.lit(name).alias("model")) for name, rows in tables.items())
-    return {**dict.fromkeys(tables, 0), **dict(labels.groupBy("model").count().collect())}
+    numbered = union_all(rows.select(F.lit(n).alias("n")) for n, rows in enumerate(tables.values()))
+    sizes = dict(numbered.groupBy("n").count().collect())
+    return {name: sizes.get(n, 0) for n, name in enumerate(tables)}

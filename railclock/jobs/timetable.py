@@ -27,9 +27,10 @@ def load_timetable(
     """
     stamp = F.lit(loaded_at.isoformat())
     verdicts = materialize(check_files(files))
-    report = warehouse.report("rejected_files")
-    rejected = report.append(verdicts.where("status != 'ok'").withColumn("loaded_at_utc", stamp))
+    rejected = verdicts.where("status != 'ok'").withColumn("loaded_at_utc", stamp)
     if faults := rejected.count():
+        report = warehouse.report("rejected_files")
+        report.append(rejected)
         log.warning("%d files make their folders unusable; see %s", faults, report.path)
 
     folders = materialize(accepted_folders(verdicts))

@@ -2,13 +2,10 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from datetime import datetime, timezone
 
-from railclock.concurrency import map_concurrently
-from railclock.jobs.build import FullBuild
-from railclock.jobs.publish import count_rows, record_checks
-from railclock.plans.models import MODELS, Models, build_order
+from railclock.jobs.build import FullBuild, ModelOutcome
+from railclock.plans.models import Models
 from railclock.quality.checks import Check
 from railclock.quality.declared import ALL_CHECKS
 from railclock.settings import TOLERANCE_SECONDS
@@ -18,65 +15,22 @@ from railclock.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-STATUS_ORDER = ("pass", "warn", "error")
-BLOCKING = ("error", "skipped")
-
-
-class ModelOutcome(NamedTuple):
-    """``status`` is the worst of the model's checks, or ``skipped`` if it was not built."""
-
-    model: str
-    status: str
-    row_count: int | None = None
-    failed_checks: int | None = None
-
-
-@dataclass(frozen=True)
-class Validation:
-    """The outcome of every model."""
-
-    outcomes: list[ModelOutcome]
-
-    @property
-    def passed(self) -> bool:
-        """Whether every model was built without an error. Warnings are allowed."""
-        return all(outcome.status not in BLOCKING for outcome in self.outcomes)
-
 
 def validate_build(
     source: RawTables,
     target: str,
     tolerance: int = TOLERANCE_SECONDS,
     checks: Sequence[Check] = ALL_CHECKS,
-) -> Validation:
+) -> list[ModelOutcome]:
     """Build into the empty folder ``target``, checking each model before those that read it.
 
-    ``source`` may be the live warehouse; it is only read.
+    There is no freshness gate. ``source`` may be the live warehouse; it is only read.
+    :func:`railclock.jobs.build.passed` gives the overall verdict on the outcomes.
     """
     if list_names(source.spark, target):
         raise FileExistsError(f"a validation build needs an empty target, and {target} is not")
-    trial = Warehouse(source.spark, target)
-    models = Models(source, tolerance=tolerance)
-    build = FullBuild(trial, models)
-    outcomes = {name: ModelOutcome(name, "skipped") for name in MODELS}
-    for layer in build_order():
-        ready = [
-            name
-            for name in layer
-            if all(outcomes[other].status not in BLOCKING for other in MODELS[name].inputs)
-        ]
-        if not ready:
-            break
-        sizes = count_rows(map_concurrently(source.spark, build.store, ready))
-        due = [check for check in checks if check.model in ready]
-        results = record_checks(trial, models, due) if due else []
-        for name in ready:
-            failed = [r.status for r in results if r.model == name and r.status != "pass"]
-            status = max(failed, key=STATUS_ORDER.index, default="pass")
-            outcomes[name] = ModelOutcome(name, status, sizes[name], len(failed))
-
-    validation = Validation(list(outcomes.values()))
-    if not validation.passed:
-        broken = [outcome.model for outcome in validation.outcomes if outcome.status == "error"]
+    trial, models = Warehouse(source.spark, target), Models(source, tolerance=tolerance)
+    outcomes = FullBuild(trial, models, datetime.now(timezone.utc), enforce=True).run(checks)
+    if broken := [outcome.model for outcome in outcomes if outcome.status == "error"]:
         log.error("validation failed at %s", ", ".join(broken))
-    return validation
+    return outcomes

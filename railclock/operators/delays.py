@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railclock.functions.times import seconds_between, service_instant, service_seconds
-from railclock.operators.skew import salted_join
+from railclock.operators.skew import salted_join, with_previous
 from railclock.settings import LOCAL_ZONE
 
 DELAY = "predicted_delay_seconds"
@@ -24,6 +24,11 @@ COMPARISON_COLUMNS = {
 }
 FACT_COLUMNS = {**COMPARISON_COLUMNS, DELAY: "bigint"}
 
+# No readable service date lies in year 0, so this one matches nothing.
+NO_DATE = "DATE '0000-01-01'"
+
+SEQUENCES_PER_BLOCK = 10_000
+
 
 def scheduled_calls(
     dated_trips: DataFrame, stop_times: DataFrame, zone: str = LOCAL_ZONE
@@ -45,6 +50,12 @@ def scheduled_calls(
     return dated.withColumn("scheduled_arrival_utc", instant).drop("arrival_seconds")
 
 
+def with_previous_call(calls: DataFrame, column: str, *tie_breaks: str) -> DataFrame:
+    """Add as ``previous`` the ``column`` of the call before on the same timetable trip."""
+    block = F.expr(f"stop_sequence div {SEQUENCES_PER_BLOCK}")
+    return with_previous(calls, "trip_id", ["stop_sequence", *tie_breaks], block, column)
+
+
 def matched_calls(matches: DataFrame, stop_times: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The scheduled calls of every matched realtime trip, with the columns of its match."""
     dated = matches.withColumns(
@@ -67,6 +78,14 @@ def as_predictions(updates: DataFrame) -> DataFrame:
     )
 
 
+def matched_updates(
+    matches: DataFrame, updates: DataFrame, hot_trips: DataFrame | None = None
+) -> DataFrame:
+    """Each prediction with every timetable trip that its trip matches, whatever its stop."""
+    matched = matches.dropna(subset="static_trip_id").drop("match_status")
+    return salted_join(as_predictions(updates).drop("route_id"), matched, TRIP_KEY, hot_trips)
+
+
 def prediction_comparisons(
     matches: DataFrame,
     updates: DataFrame,
@@ -89,6 +108,7 @@ def prediction_comparisons(
     """
     key = (*CALL_KEY, "route_id") if own_route_only else CALL_KEY
     predictions = as_predictions(updates).select(*key, "ingested_at_utc", "predicted_arrival_time")
+    predictions, hot_trips = _always_dated(predictions), hot_trips and _always_dated(hot_trips)
     calls = matched_calls(matches, stop_times, zone)
     carried = matches.drop(*COMPARISON_COLUMNS, "service_id", "match_status").columns
     return salted_join(predictions, calls, key, hot_trips).select(*COMPARISON_COLUMNS, *carried)
@@ -98,3 +118,9 @@ def with_delay(comparisons: DataFrame) -> DataFrame:
     """Add predicted minus scheduled arrival in seconds. Positive is late; outliers stay."""
     delay = seconds_between("scheduled_arrival_utc", "predicted_arrival_time")
     return comparisons.withColumn(DELAY, delay)
+
+
+def _always_dated(rows: DataFrame) -> DataFrame:
+    """Spark filters a nullable join key first, which would parse every date a second time."""
+    date = "realtime_trip_start_date"
+    return rows.withColumn(date, F.coalesce(date, F.expr(NO_DATE)))

@@ -15,6 +15,11 @@ def service_dates(realtime: DataFrame) -> DataFrame:
     return realtime.select(F.col("start_date").alias("service_date")).dropna().distinct()
 
 
+def by_weekday(rows: DataFrame, *keep: str) -> DataFrame:
+    """Each row's service date, its ``weekday_name`` from ``Mon`` to ``Sun``, and ``keep``."""
+    return rows.select("service_date", F.dayname("service_date").alias("weekday_name"), *keep)
+
+
 def weekly_services(dates: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each date with the services whose weekly rule covers it, bounds included.
 
@@ -68,9 +73,7 @@ def active_services(
 ) -> DataFrame:
     """The services that run on each service date seen in realtime data."""
     days = service_days(service_dates(realtime), calendar, calendar_dates)
-    return days.where("active").select(
-        "service_date", F.dayname("service_date").alias("weekday_name"), "service_id"
-    )
+    return by_weekday(days.where("active"), "service_id")
 
 
 def active_trips(services: DataFrame, trips: DataFrame) -> DataFrame:

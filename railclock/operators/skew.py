@@ -1,4 +1,4 @@
-"""Joins that a few very frequent keys cannot slow down.
+"""Joins and windows that a few very frequent keys cannot slow down.
 
 Spark's adaptive skew handling goes by shuffled bytes. The rows of a hot key are much alike
 and compress far better than the rest, so by that measure they are noticed late.
@@ -6,7 +6,7 @@ and compress far better than the rest, so by that measure they are noticed late.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.frames import literal_frame
@@ -48,3 +48,29 @@ def salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     repeated = lookup.join(hot, key, "left").select(*lookup.columns, every_salt.alias("salt"))
     return spread.join(repeated, [*on, "salt"]).drop("salt")
+
+
+def with_previous(
+    rows: DataFrame, key: str, order: Sequence[str], block: Column, column: str
+) -> DataFrame:
+    """Add as ``previous`` the ``column`` of the row before, in ``order`` within each ``key``.
+
+    This is ``lag``, but a key is ordered one ``block`` at a time, and each block hands its
+    last row on to the next. ``block`` must never decrease along ``order``, which has no ties.
+    """
+    blocked = rows.withColumns({"block": block, "own": F.lit(True)})
+    last_row = F.max(F.struct(*dict.fromkeys([*order, column])))
+    next_block = F.lead("block").over(Window.partitionBy(key).orderBy("block"))
+    handed_on = (
+        blocked.groupBy(key, "block")
+        .agg(last_row.alias("last"))
+        .select(key, next_block.alias("block"), "last.*")
+        .dropna(subset="block")
+    )
+    in_block = Window.partitionBy(key, "block").orderBy(*order)
+    return (
+        blocked.unionByName(handed_on, allowMissingColumns=True)
+        .withColumn("previous", F.lag(column).over(in_block))
+        .where("own")
+        .drop("block", "own")
+    )

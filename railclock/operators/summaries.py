@@ -6,7 +6,6 @@ of them that :func:`hourly_delay_counts` makes.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from railclock.functions.times import local_date, local_hour, local_hour_start
 from railclock.operators.delays import DELAY
@@ -27,13 +26,8 @@ def route_delay_summary(
     """Delay metrics per listed route and elapsed hour: a repeated local hour has two rows."""
     hourly = in_scope(fact, scope).withColumn(ARRIVAL, local_hour_start(ARRIVAL, zone))
     metrics = delay_metrics(hourly, ["route_id", ARRIVAL], tolerance)
-    return with_local_arrival(metrics, zone).select(
-        "route_id",
-        ARRIVAL_DATE,
-        ARRIVAL_HOUR,
-        F.col(ARRIVAL).alias(ARRIVAL_HOUR_START),
-        *METRIC_COLUMNS,
-    )
+    hour = ARRIVAL_DATE, ARRIVAL_HOUR, ARRIVAL_HOUR_START
+    return with_local_arrival(metrics, zone).select("route_id", *hour, *METRIC_COLUMNS)
 
 
 def stop_route_delay_summary(
@@ -62,7 +56,11 @@ def hourly_delay_counts(fact: DataFrame, *keys: str, zone: str = LOCAL_ZONE) ->
 
 
 def with_local_arrival(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Add the local date and hour of the predicted arrival."""
+    """Add the local date and hour of the predicted arrival, and the instant that hour began."""
     return rows.withColumns(
-        {ARRIVAL_DATE: local_date(ARRIVAL, zone), ARRIVAL_HOUR: local_hour(ARRIVAL, zone)}
+        {
+            ARRIVAL_DATE: local_date(ARRIVAL, zone),
+            ARRIVAL_HOUR: local_hour(ARRIVAL, zone),
+            ARRIVAL_HOUR_START: local_hour_start(ARRIVAL, zone),
+        }
     )

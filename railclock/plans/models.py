@@ -12,14 +12,20 @@ from pyspark.sql import functions as F
 from railclock.operators import delays, dimensions, matching, services, staging, summaries
 from railclock.operators.skew import hot_keys
 from railclock.settings import TOLERANCE_SECONDS
+from railclock.sources.partitions import captured_from
 from railclock.sources.schemas import SUPPLEMENTED
 from railclock.sources.tables import RawTables
 from railclock.storage.scratch import materialize
 
+UPDATES = "stage_stop_updates"
+COMPARISONS = "prediction_comparisons"
 FACT = "fact_full_refresh"
 SCOPE = "route_scope_seed"
 SUMMARIES = ("route_delay_summary", "stop_route_delay_summary", "stop_delay_summary")
 
+# Beyond this many service dates, listing them in a filter is not worth it.
+MOST_LISTED_DATES = 1_000
+
 
 @dataclass(frozen=True)
 class Model:
@@ -38,24 +44,24 @@ MODELS = {
     "stage_stop_times": Model(staging.stage_stop_times, raw=("stop_times",)),
     "stage_calendar": Model(staging.stage_calendar, raw=("calendar",)),
     "stage_calendar_dates": Model(staging.stage_calendar_dates, raw=("calendar_dates",)),
-    "stage_stop_updates": Model(staging.stage_stop_updates, raw=("stop_updates",)),
+    UPDATES: Model(staging.stage_stop_updates, raw=("stop_updates",)),
     SCOPE: Model(dimensions.validated_route_scope, raw=("route_scope", "routes")),
     "dim_routes": Model(dimensions.dim_routes, ("stage_routes",)),
     "dim_stops": Model(dimensions.dim_stops, ("stage_stops",)),
     "dim_trips": Model(dimensions.dim_trips, ("stage_trips",)),
-    "realtime_trips": Model(matching.realtime_trips, ("stage_stop_updates",)),
+    "realtime_trips": Model(matching.realtime_trips, (UPDATES,)),
     "active_services": Model(
         services.active_services, ("realtime_trips", "stage_calendar", "stage_calendar_dates")
     ),
     "trip_matches": Model(
         matching.trip_matches, ("realtime_trips", "active_services", "stage_trips")
     ),
-    "prediction_comparisons": Model(
+    COMPARISONS: Model(
         delays.prediction_comparisons,
-        ("trip_matches", "stage_stop_updates", "stage_stop_times"),
+        ("trip_matches", UPDATES, "stage_stop_times"),
         options=("own_route_only", "hot_trips"),
     ),
-    FACT: Model(delays.with_delay, ("prediction_comparisons",)),
+    FACT: Model(delays.with_delay, (COMPARISONS,)),
     "route_delay_summary": Model(
         summaries.route_delay_summary, (FACT, SCOPE), options=("tolerance",)
     ),
@@ -112,7 +118,7 @@ class Models(dict):
     @cached_property
     def trip_sizes(self) -> DataFrame:
         """The realtime trips and their sizes. Matching reads them often, so they are stored."""
-        return materialize(matching.trip_sizes(self["stage_stop_updates"]))
+        return materialize(matching.trip_sizes(self[UPDATES]))
 
     @cached_property
     def hot_trips(self) -> DataFrame | None:
@@ -148,13 +154,14 @@ class Models(dict):
         raw text that reaches the scan.
         """
         history = self.raw("stop_updates")
-        recent = history.where(F.col("ingested_at_utc") >= start)
+        recent = captured_from(history, start)
         window = Models(self.tables, self.variant, self.tolerance, recent, self.own_route_only)
-        as_text = F.expr("replace(string(start_date), '-')")
-        first, last = window.trip_sizes.agg(F.min(as_text), F.max(as_text)).first()
-        same_days = history.where(F.col("start_date").between(first, last))
-        reported = matching.realtime_trips(staging.stage_stop_updates(same_days))
-        window["realtime_trips"] = materialize(
-            reported.join(window.trip_sizes, ["trip_id", "start_date"], "left_semi")
-        )
+        trips = window["realtime_trips"]
+        as_text = services.service_dates(trips).selectExpr("replace(string(service_date), '-')")
+        dates = [text for (text,) in as_text.take(MOST_LISTED_DATES + 1)]
+        if len(dates) <= MOST_LISTED_DATES:
+            history = history.where(F.col("start_date").isin(dates))
+        older = staging.stage_stop_updates(history.where(F.col("ingested_at_utc") < start))
+        before = matching.realtime_trips(older).join(trips, ["trip_id", "start_date"], "left_semi")
+        window["realtime_trips"] = materialize(trips.unionByName(before).distinct())
         return window

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from railclock.functions.times import seconds_between
 from railclock.settings import ERROR_AFTER, WARN_AFTER
+from railclock.sources.partitions import captured_from
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +61,7 @@ def require_fresh(
 
     Only captures young enough to pass are looked for, so old files are skipped unread.
     """
-    newest = newest_capture(history.where(F.col("ingested_at_utc") >= as_of - error_after))
+    newest = newest_capture(captured_from(history, as_of - error_after))
     if newest is None:
         raise StaleSourceError(f"nothing was captured in the {error_after} before {as_of}")
     if as_of - newest > warn_after:

@@ -14,7 +14,7 @@ from railclock.analysis import (
 )
 from railclock.jobs.publish import publish
 from railclock.operators.dimensions import with_direction
-from railclock.plans.models import FACT, Models
+from railclock.plans.models import FACT
 from railclock.queries.opening import (
     Source,
     latest_calls,
@@ -75,8 +75,9 @@ def station_delay_summary(spark: SparkSession, source: Source) -> DataFrame:
 def weekday_hour_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Typical delay by dashboard route, direction, weekday and local hour."""
     models = open_models(spark, source)
+    # A fact that is yet to be computed carries the direction along, which saves shuffling it.
     models["trip_matches"] = with_direction(models["trip_matches"], models["dim_trips"])
-    return breakdowns.weekday_hour_profile(scoped_fact(models))
+    return breakdowns.weekday_hour_profile(scoped_fact(models), models["dim_trips"])
 
 
 def delay_filter_totals(spark: SparkSession, source: Source) -> DataFrame:
@@ -95,7 +96,7 @@ def approx_median_rollup(
 ) -> DataFrame:
     """Store daily delay sketches per stop and route, and roll them up to a median per stop."""
     warehouse = open_warehouse(spark, source, target)
-    daily = sketches.delay_sketches(scoped_fact(Models(warehouse)))
+    daily = sketches.delay_sketches(scoped_fact(open_models(spark, source)))
     return sketches.median_from_sketches(publish(warehouse, "delay_sketches", daily), ["stop_id"])
 
 

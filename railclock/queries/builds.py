@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from railclock.diagnostics.fact import reconcile_counts
 from railclock.frames import literal_frame
-from railclock.jobs.fact import backfill_fact, merge_fact, rebuild_fact
+from railclock.jobs.fact import backfill_fact, fact_after, merge_fact, rebuild_fact
 from railclock.jobs.refresh import ingest_and_refresh, refresh
 from railclock.jobs.validation import validate_build
 from railclock.plans.models import FACT, Models
@@ -22,8 +22,9 @@ from railclock.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-REFRESH_SCHEMA = "model string, row_count bigint, checks bigint, failed_checks bigint"
-VALIDATION_SCHEMA = "model string, status string, row_count bigint, failed_checks bigint"
+OUTCOME_SCHEMA = (
+    "model string, status string, row_count bigint, checks bigint, failed_checks bigint"
+)
 
 
 def fact_full_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -33,6 +34,17 @@ def fact_full_refresh(spark: SparkSession, source: Source, target: str | None =
     return warehouse.fact.read()
 
 
+def incremental_lookback(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    changed_at: datetime = TIMETABLE_CHANGED_AT,
+) -> DataFrame:
+    """The rows that the first merge after a change of timetable would read, as a dry run."""
+    warehouse = _merge_before_change(spark, source, target, changed_at)
+    return fact_after(Models(warehouse), warehouse.fact.lookback_bound())
+
+
 def fact_incremental_merge(
     spark: SparkSession,
     source: Source,
@@ -74,11 +86,11 @@ def scheduled_refresh(
 ) -> DataFrame:
     """Refresh all models and report each one's size and checks; no rows if the source is stale."""
     try:
-        reports = refresh(open_warehouse(spark, source, target), as_of, tolerance)
+        outcomes = refresh(open_warehouse(spark, source, target), as_of, tolerance)
     except StaleSourceError as error:
         log.error("nothing was built: %s", error)
-        reports = []
-    return literal_frame(spark, reports, REFRESH_SCHEMA)
+        outcomes = []
+    return literal_frame(spark, outcomes, OUTCOME_SCHEMA).drop("status")
 
 
 def capture_to_dashboard(
@@ -106,16 +118,24 @@ def gated_validation_build(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:
     """Build with checks enforced, and report which models passed, failed or were skipped."""
-    validation = validate_build(open_tables(spark, source), target or scratch_folder(spark))
-    return literal_frame(spark, validation.outcomes, VALIDATION_SCHEMA)
+    outcomes = validate_build(open_tables(spark, source), target or scratch_folder(spark))
+    return literal_frame(spark, outcomes, OUTCOME_SCHEMA).drop("checks")
 
 
-def _merge_across_change(
+def _merge_before_change(
     spark: SparkSession, source: Source, target: str | None, changed_at: datetime
 ) -> Warehouse:
-    """Merge what was captured before the change under the regular timetable, then the rest."""
+    """Merge what was captured before the change, under the regular timetable."""
     warehouse = open_warehouse(spark, source, target)
     earlier = warehouse.stop_updates().where(F.col("ingested_at_utc") < changed_at)
     merge_fact(Models(warehouse, REGULAR, stop_updates=earlier), warehouse)
+    return warehouse
+
+
+def _merge_across_change(
+    spark: SparkSession, source: Source, target: str | None, changed_at: datetime
+) -> Warehouse:
+    """Merge up to the change, and then the rest under the supplemented timetable."""
+    warehouse = _merge_before_change(spark, source, target, changed_at)
     merge_fact(Models(warehouse), warehouse)
     return warehouse

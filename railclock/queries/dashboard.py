@@ -3,13 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railclock.jobs.publish import publish
-from railclock.operators import dashboard, metrics
+from railclock.operators import dashboard, metrics, summaries
 from railclock.operators.dashboard import RANKING_SIZE, Filters, most_delayed
-from railclock.plans.models import FACT, Models
+from railclock.plans.models import FACT
 from railclock.queries.defaults import RELAXED_TOLERANCE_SECONDS, RUSH_HOURS
-from railclock.queries.opening import Source, open_models, open_warehouse
-from railclock.settings import TOLERANCE_SECONDS
-from railclock.storage.warehouse import Warehouse
+from railclock.queries.opening import Source, open_models, open_warehouse, scoped_fact
+from railclock.settings import LOCAL_ZONE, TOLERANCE_SECONDS
+
+
+def route_scope_filter(spark: SparkSession, source: Source) -> DataFrame:
+    """The fact rows of the dashboard's routes, which are all that the summaries count."""
+    return scoped_fact(open_models(spark, source))
+
+
+def local_hour_bucket(spark: SparkSession, source: Source, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Each fact row with the local date and hour under which a summary files it."""
+    return summaries.with_local_arrival(open_models(spark, source)[FACT], zone)
 
 
 def delay_metrics(
@@ -27,7 +36,7 @@ def route_delay_summary(
     tolerance: int = TOLERANCE_SECONDS,
 ) -> DataFrame:
     """Publish the hourly predicted delay per dashboard route."""
-    return _published(open_warehouse(spark, source, target), "route_delay_summary", tolerance)
+    return _publish_summary(spark, source, target, "route_delay_summary", tolerance)
 
 
 def stop_route_delay_summary(
@@ -37,7 +46,7 @@ def stop_route_delay_summary(
     tolerance: int = TOLERANCE_SECONDS,
 ) -> DataFrame:
     """Publish the hourly predicted delay per stop and dashboard route."""
-    return _published(open_warehouse(spark, source, target), "stop_route_delay_summary", tolerance)
+    return _publish_summary(spark, source, target, "stop_route_delay_summary", tolerance)
 
 
 def stop_delay_summary(
@@ -47,14 +56,14 @@ def stop_delay_summary(
     tolerance: int = TOLERANCE_SECONDS,
 ) -> DataFrame:
     """Publish the hourly predicted delay per stop, across the dashboard's routes."""
-    return _published(open_warehouse(spark, source, target), "stop_delay_summary", tolerance)
+    return _publish_summary(spark, source, target, "stop_delay_summary", tolerance)
 
 
 def tolerance_override(
     spark: SparkSession, source: Source, tolerance: int = RELAXED_TOLERANCE_SECONDS
 ) -> DataFrame:
     """The route summary under another definition of on time. Nothing is published."""
-    return open_models(spark, source, tolerance=tolerance)["route_delay_summary"]
+    return open_models(spark, source, tolerance).plan("route_delay_summary")
 
 
 def top_stop_routes(spark: SparkSession, source: Source, size: int = RANKING_SIZE) -> DataFrame:
@@ -85,5 +94,8 @@ def route_hourly_trend(spark: SparkSession, source: Source) -> DataFrame:
     return dashboard.route_hourly_trend(open_models(spark, source)["route_delay_summary"])
 
 
-def _published(warehouse: Warehouse, name: str, tolerance: int) -> DataFrame:
-    return publish(warehouse, name, Models(warehouse, tolerance=tolerance)[name])
+def _publish_summary(
+    spark: SparkSession, source: Source, target: str | None, name: str, tolerance: int
+) -> DataFrame:
+    summary = open_models(spark, source, tolerance).plan(name)
+    return publish(open_warehouse(spark, source, target), name, summary)

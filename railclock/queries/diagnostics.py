@@ -10,6 +10,11 @@ from railclock.queries.opening import Source, open_models, open_tables
 from railclock.sources.schemas import REGULAR, SUPPLEMENTED, VARIANTS
 
 
+def schedule_source_select(spark: SparkSession, source: Source) -> DataFrame:
+    """Which variant and load each of the six timetable tables is taken from, with its size."""
+    return timetable.timetable_loads(open_tables(spark, source))
+
+
 def staging_cast_losses(spark: SparkSession, source: Source) -> DataFrame:
     """The raw values that lenient typing silently turns into nulls."""
     models = open_models(spark, source)
@@ -90,7 +95,7 @@ def prediction_loss_funnel(spark: SparkSession, source: Source) -> DataFrame:
 
 def fact_key_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """The fact keys that a merge would set aside, with counts that point to the cause."""
-    models = open_models(spark, source)
+    models = Models(open_tables(spark, source))
     return fact.key_conflicts(models.materialized(FACT), models["stage_stop_updates"])
 
 
@@ -98,11 +103,11 @@ def late_capture_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The landed captures older than the fact, and which of them its lookback would miss."""
     tables = open_tables(spark, source)
     decisions = plan_ingest(tables.captures(), tables.stop_updates())
-    return fact.late_captures(decisions, Models(tables)[FACT])
+    return fact.late_captures(decisions, open_models(spark, source)[FACT])
 
 
 def _both_variants(spark: SparkSession, source: Source) -> dict[str, Models]:
     """The models under each timetable variant, sharing one scan of the history."""
-    variants = {variant: open_models(spark, source, variant=variant) for variant in VARIANTS}
+    variants = {variant: Models(open_tables(spark, source), variant) for variant in VARIANTS}
     variants[REGULAR]["realtime_trips"] = variants[SUPPLEMENTED]["realtime_trips"]
     return variants

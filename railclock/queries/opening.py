@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railclock.analysis.predictions import latest_predictions
 from railclock.operators.dimensions import in_scope
-from railclock.plans.models import FACT, Models
+from railclock.plans.models import FACT, SCOPE, Models
+from railclock.settings import TOLERANCE_SECONDS
 from railclock.sources.tables import RawTables, SourceFolder
 from railclock.storage.scratch import scratch_folder
-from railclock.storage.warehouse import Warehouse
+from railclock.storage.warehouse import PublishedModels, Warehouse
 
 # The path of a source folder, or raw tables that are already open, such as a warehouse.
 Source = str | RawTables
@@ -18,9 +19,10 @@ def open_tables(spark: SparkSession, source: Source) -> RawTables:
     return source if isinstance(source, RawTables) else SourceFolder(spark, source)
 
 
-def open_models(spark: SparkSession, source: Source, **options) -> Models:
-    """The models over a source."""
-    return Models(open_tables(spark, source), **options)
+def open_models(spark: SparkSession, source: Source, tolerance: int = TOLERANCE_SECONDS) -> Models:
+    """The models over a source. Those that a warehouse has published are read, not recomputed."""
+    kind = PublishedModels if isinstance(source, Warehouse) else Models
+    return kind(open_tables(spark, source), tolerance=tolerance)
 
 
 def open_warehouse(spark: SparkSession, source: Source, target: str | None) -> Warehouse:
@@ -30,7 +32,7 @@ def open_warehouse(spark: SparkSession, source: Source, target: str | None) -> W
 
 def scoped_fact(models: Models) -> DataFrame:
     """The fact rows of the dashboard's routes."""
-    return in_scope(models[FACT], models.raw("route_scope"))
+    return in_scope(models[FACT], models[SCOPE])
 
 
 def latest_calls(models: Models) -> DataFrame:

@@ -1,36 +1,54 @@
 """The declared checks: as suites, and as lists of what offends them."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railclock.concurrency import map_concurrently
+from railclock.operators.delays import DELAY
 from railclock.operators.upsert import repeated_keys
-from railclock.plans.models import FACT, SCOPE, SUMMARIES
+from railclock.plans.models import COMPARISONS, FACT, SCOPE, SUMMARIES, Models
 from railclock.quality import checks
 from railclock.quality.checks import AcceptedValues, NotNull, Relationship, Unique, of_kind
-from railclock.quality.declared import INTERMEDIATE_CHECKS, MART_CHECKS, STAGING_CHECKS, checks_on
+from railclock.quality.declared import (
+    ALL_CHECKS,
+    INTERMEDIATE_CHECKS,
+    MART_CHECKS,
+    STAGING_CHECKS,
+    checks_on,
+)
 from railclock.quality.freshness import feed_freshness
 from railclock.quality.suite import run_checks, with_severities
 from railclock.queries.defaults import AS_OF
 from railclock.queries.opening import Source, open_models, open_tables
 from railclock.settings import ERROR_AFTER, WARN_AFTER
 
+MATCHING = (["active_services"], ["trip_matches"])
+
+
+def check_suite(
+    spark: SparkSession, source: Source, severities: dict[str, str] | None = None
+) -> DataFrame:
+    """The results of all declared checks over all history, with any ``severities`` overridden."""
+    models = _computed(open_models(spark, source), *MATCHING, (FACT, SCOPE), SUMMARIES)
+    models[COMPARISONS] = models[FACT].drop(DELAY)
+    return run_checks(models, with_severities(ALL_CHECKS, severities))
+
 
 def check_suite_staging(
     spark: SparkSession, source: Source, severities: dict[str, str] | None = None
 ) -> DataFrame:
-    """The results of the checks on the staging models, with any ``severities`` overridden."""
-    return run_checks(open_models(spark, source), with_severities(STAGING_CHECKS, severities))
+    """The results of the checks on the staging models."""
+    models = open_models(spark, source)
+    return run_checks(models, with_severities(STAGING_CHECKS, severities))
 
 
 def check_suite_intermediate(
     spark: SparkSession, source: Source, severities: dict[str, str] | None = None
 ) -> DataFrame:
     """The results of the checks on services, realtime trips, matches and comparisons."""
-    models = open_models(spark, source)
-    for name in ("active_services", "trip_matches", "prediction_comparisons"):
-        models.materialized(name)
+    models = _computed(open_models(spark, source), *MATCHING, [COMPARISONS])
     return run_checks(models, with_severities(INTERMEDIATE_CHECKS, severities))
 
 
@@ -38,9 +56,7 @@ def check_suite_marts(
     spark: SparkSession, source: Source, severities: dict[str, str] | None = None
 ) -> DataFrame:
     """The results of the checks on the dimensions, fact, summaries and route list."""
-    models = open_models(spark, source)
-    for layer in ((FACT, SCOPE), SUMMARIES):
-        map_concurrently(spark, models.materialized, layer)
+    models = _computed(open_models(spark, source), (FACT, SCOPE), SUMMARIES)
     return run_checks(models, with_severities(MART_CHECKS, severities))
 
 
@@ -94,3 +110,10 @@ def source_freshness(
 ) -> DataFrame:
     """Whether each feed's stored history is fresh enough to build on at ``as_of``."""
     return feed_freshness(open_tables(spark, source).stop_updates(), as_of, warn_after, error_after)
+
+
+def _computed(models: Models, *layers: Sequence[str]) -> Models:
+    """Compute, layer by layer, the models that several checks are about to read."""
+    for layer in layers:
+        map_concurrently(models.tables.spark, models.materialized, layer)
+    return models

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railclock.diagnostics import matching, timetable
-from railclock.operators import services
-from railclock.operators.delays import scheduled_calls
-from railclock.plans.models import Models
+from railclock.operators import delays, services
+from railclock.operators.staging import SERVICE_ADDED
+from railclock.plans.models import FACT, Models
 from railclock.queries.opening import Source, open_models
 
 
@@ -14,6 +14,33 @@ def realtime_trips(spark: SparkSession, source: Source) -> DataFrame:
     return open_models(spark, source).plan("realtime_trips")
 
 
+def service_dates(spark: SparkSession, source: Source) -> DataFrame:
+    """The service dates seen in realtime data, which are all that the calendar is resolved for."""
+    return services.by_weekday(_service_dates(open_models(spark, source)))
+
+
+def weekly_services(spark: SparkSession, source: Source) -> DataFrame:
+    """Each of those dates with every weekly rule that covers it, before any exception."""
+    models = open_models(spark, source)
+    weekly = services.weekly_services(_service_dates(models), models["stage_calendar"])
+    return services.by_weekday(weekly, "service_id")
+
+
+def added_services(spark: SparkSession, source: Source) -> DataFrame:
+    """Each of those dates with every exception that adds a service to it."""
+    models = open_models(spark, source)
+    exceptions = services.service_exceptions(_service_dates(models), models["stage_calendar_dates"])
+    return services.by_weekday(exceptions.where(f"exception_type = {SERVICE_ADDED}"), "service_id")
+
+
+def service_union(spark: SparkSession, source: Source) -> DataFrame:
+    """The services that would run on each of those dates if none were removed."""
+    models = open_models(spark, source)
+    calendars = models["stage_calendar"], models["stage_calendar_dates"]
+    days = services.service_days(_service_dates(models), *calendars)
+    return services.by_weekday(days.where("weekly OR added"), "service_id")
+
+
 def active_services(spark: SparkSession, source: Source) -> DataFrame:
     """The services that run on each service date seen in realtime data."""
     return open_models(spark, source)["active_services"]
@@ -35,7 +62,7 @@ def active_trips(spark: SparkSession, source: Source) -> DataFrame:
 def scheduled_instant(spark: SparkSession, source: Source) -> DataFrame:
     """Every call of every active trip, with its scheduled arrival as an instant."""
     models = open_models(spark, source)
-    return scheduled_calls(_active_trips(models), models["stage_stop_times"]).select(
+    return delays.scheduled_calls(_active_trips(models), models["stage_stop_times"]).select(
         "service_date",
         "trip_id",
         "stop_id",
@@ -56,10 +83,26 @@ def unobserved_trips(spark: SparkSession, source: Source) -> DataFrame:
     return matching.unobserved_trips(_active_trips(models), models["trip_matches"])
 
 
+def matched_updates(spark: SparkSession, source: Source) -> DataFrame:
+    """Each prediction with its timetable trip, also at stops where that trip is not scheduled."""
+    models = open_models(spark, source)
+    updates = models["stage_stop_updates"]
+    return delays.matched_updates(models["trip_matches"], updates, models.hot_trips)
+
+
 def prediction_comparisons(spark: SparkSession, source: Source) -> DataFrame:
     """Each predicted arrival beside the scheduled arrival of the same trip and stop."""
     return open_models(spark, source)["prediction_comparisons"]
 
 
+def fact_predictions(spark: SparkSession, source: Source) -> DataFrame:
+    """Each of those comparisons with its delay in seconds: the fact, without storing it."""
+    return open_models(spark, source)[FACT]
+
+
+def _service_dates(models: Models) -> DataFrame:
+    return services.service_dates(models["realtime_trips"])
+
+
 def _active_trips(models: Models) -> DataFrame:
     return services.active_trips(models["active_services"], models["stage_trips"])

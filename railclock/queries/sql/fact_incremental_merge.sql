@@ -1,20 +1,10 @@
--- uses: fact_full_refresh
-WITH earlier AS (
-    FROM stage_stop_updates WHERE ingested_at_utc < TIMESTAMPTZ '2026-11-03 22:00:00+00'
-), first_merge AS (
-    SELECT * EXCLUDE (schedule_source, own_route)
-    FROM variant_facts f
-    SEMI JOIN earlier e
-        ON e.trip_id = f.realtime_trip_id AND e.start_date = f.realtime_trip_start_date AND e.route_id = f.route_id
-    WHERE schedule_source = 'regular' AND ingested_at_utc <= (SELECT max(ingested_at_utc) FROM earlier)
-    QUALIFY count(*) OVER (PARTITION BY realtime_trip_id, stop_id, ingested_at_utc) = 1
-), second_merge AS (
-    FROM fact_full_refresh
-    WHERE coalesce(ingested_at_utc > (SELECT max(ingested_at_utc) FROM first_merge) - INTERVAL 1 HOUR, true)
+-- uses: fact_before_change, incremental_lookback
+WITH second_merge AS (
+    FROM incremental_lookback
     QUALIFY count(*) OVER (PARTITION BY realtime_trip_id, stop_id, ingested_at_utc) = 1
 )
-SELECT *, 'kept' AS merge_action FROM first_merge ANTI JOIN second_merge USING (realtime_trip_id, stop_id, ingested_at_utc)
+SELECT *, 'kept' AS merge_action FROM fact_before_change ANTI JOIN second_merge USING (realtime_trip_id, stop_id, ingested_at_utc)
 UNION ALL
-SELECT *, 'updated' FROM second_merge SEMI JOIN first_merge USING (realtime_trip_id, stop_id, ingested_at_utc)
+SELECT *, 'updated' FROM second_merge SEMI JOIN fact_before_change USING (realtime_trip_id, stop_id, ingested_at_utc)
 UNION ALL
-SELECT *, 'inserted' FROM second_merge ANTI JOIN first_merge USING (realtime_trip_id, stop_id, ingested_at_utc)
+SELECT *, 'inserted' FROM second_merge ANTI JOIN fact_before_change USING (realtime_trip_id, stop_id, ingested_at_utc)

@@ -1,4 +1,4 @@
-"""Validating and parsing delivered timetable folders, given as one row per file."""
+"""Validating and parsing delivered timetable folders, given as one row per file or part."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

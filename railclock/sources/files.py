@@ -3,26 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railclock.functions import csv_text
 from railclock.functions.casts import to_integer
 from railclock.sources import schemas
+from railclock.storage.scratch import materialize
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 CAPTURE_FILE = r"/(\d+)/(\d+)\.pb$"
+TIMETABLE_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.txt"}
 
+# A timetable file larger than this is read by many tasks, in parts of so many lines.
+WHOLE_FILE_BYTES = 64 << 20
+LINES_PER_PART = 10_000
 
-def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.txt`` files in and below ``folder``, of up to 2 GB each. Each folder is a delivery.
 
-    A folder named by a number has that as its id, and any other a hash of its path.
+def read_delivered_files(
+    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The ``.txt`` files in and below ``folder``. Each folder is a delivery.
+
+    A folder named by a number has that as its id, and any other a hash of its path. A large
+    file comes as several rows that each start with its header. Only if it has quoted line
+    breaks must it be read whole, which limits it to 2 GB.
     """
-    files = spark.read.format("binaryFile").load(
-        folder, recursiveFileLookup=True, pathGlobFilter="*.txt"
-    )
-    number = to_integer("split_part(path, '/', -2)")
+    path, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > whole_file_bytes
+    lines = spark.read.text(folder, **TIMETABLE_FILES).where(is_large)
+    running_on = lines.where(~csv_text.is_whole_record(F.col("value"))).select(path).distinct()
+    is_split = is_large & ~path.isin([file_path for (file_path,) in running_on.collect()])
+    whole = spark.read.load(folder, "binaryFile", **TIMETABLE_FILES).where(~is_split)
+    files = whole.select(path, "content").unionByName(_in_parts(lines.where(is_split)))
+    number = to_integer("split_part(file_path, '/', -2)")
+    hashed = F.xxhash64(F.regexp_replace("file_path", "[^/]*$", ""))
     return files.select(
-        F.col("path").alias("file_path"),
-        F.coalesce(number, F.xxhash64(F.regexp_replace("path", "[^/]*$", ""))).alias("folder_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        "file_path",
+        F.coalesce(number, hashed).alias("folder_id"),
+        F.substring_index("file_path", "/", -1).alias("file_name"),
         "content",
     )
 
@@ -49,3 +64,24 @@ def read_capture_files(spark: SparkSession, folder: str, streaming: bool = False
 def read_route_list(spark: SparkSession, path: str) -> DataFrame:
     """The dashboard's routes from a CSV file whose only column is ``route_id``."""
     return spark.read.csv(path, schemas.ROUTE_SCOPE, header=True, escape='"', enforceSchema=False)
+
+
+def _in_parts(lines: DataFrame) -> DataFrame:
+    """The lines of text files, gathered into parts whose ``content`` can be parsed on its own."""
+    numbered = lines.where("value != ''").select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+    )
+    place = F.struct("file_block_start", F.expr(f"line div {LINES_PER_PART}"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n")
+    parts = materialize(numbered.groupBy("file_path", place.alias("place")).agg(text.alias("text")))
+    openings = parts.groupBy("file_path").agg(
+        F.min("place").alias("first_place"),
+        F.min_by(csv_text.header_record(F.col("text")), "place").alias("header"),
+    )
+    header = F.when(F.col("place") != F.col("first_place"), F.col("header"))
+    content = F.concat_ws("\n", header, "text").cast("binary")
+    headed = parts.join(materialize(openings), "file_path")
+    return headed.select("file_path", content.alias("content"))

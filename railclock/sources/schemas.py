@@ -49,6 +49,10 @@ STOP_UPDATE_COLUMNS = {
     "feed_id": "bigint",
 }
 
+# A snapshot is what one feed published under one header epoch.
+EPOCH = "feed_generated_at_epoch"
+SNAPSHOT_KEY = ("feed_id", EPOCH)
+
 STOP_UPDATES = ddl(STOP_UPDATE_COLUMNS)
 CAPTURES = "capture_id bigint, feed_id bigint, ingested_at_utc timestamp, content binary"
 DELIVERED_FILES = "file_path string, folder_id bigint, file_name string, content binary"
@@ -58,3 +62,8 @@ ROUTE_SCOPE = "route_id string"
 def timetable_schema(table: str) -> str:
     """The schema of a raw timetable table: its load time and its GTFS columns."""
     return ddl(dict.fromkeys(("loaded_at_utc", *TIMETABLE_COLUMNS[table]), "string"))
+
+
+def variant_of(table: str, variant: str) -> str:
+    """The variant that supplies a table when ``variant`` is asked for."""
+    return variant if table in VARIANT_TABLES else REGULAR

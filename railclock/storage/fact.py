@@ -1,14 +1,13 @@
 """The stored fact of predicted delay per trip, stop and capture."""
 
 import logging
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railclock.frames import ddl
-from railclock.functions.times import HOUR, epoch_hour
+from railclock.functions.times import HOUR, epoch_day, epoch_hour
 from railclock.operators.delays import DELAY, FACT_COLUMNS, FACT_KEY
 from railclock.operators.histograms import FREQUENCY
 from railclock.operators.summaries import ARRIVAL, hourly_delay_counts
@@ -26,22 +25,15 @@ COUNTS_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class MergeResult:
-    """The capture hours that a merge rewrote, with ``merge_action``, and the rows it refused."""
-
-    written: DataFrame
-    set_aside: DataFrame
-
-
 class StoredFact:
     """Fact rows partitioned by capture hour, so a merge rewrites only the hours it looks at."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = ddl({**FACT_COLUMNS, ACTION: "string"})
-        self.table = Table(spark, f"{path}/rows", schema, epoch_hour("ingested_at_utc"))
-        self.quarantine = Table(spark, f"{path}/quarantine", ddl(FACT_COLUMNS))
+        hour, day = epoch_hour("ingested_at_utc"), epoch_day("ingested_at_utc")
+        self.table = Table(spark, f"{path}/rows", ddl({**FACT_COLUMNS, ACTION: "string"}), hour)
+        self.quarantine = Table(spark, f"{path}/quarantine", ddl(FACT_COLUMNS), day)
         self.counts = Table(spark, f"{path}/delay_counts", COUNTS_SCHEMA, F.col("capture_hour"))
+        self.backfill_changes = Table(spark, f"{path}/backfill_changes")
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -49,34 +41,30 @@ class StoredFact:
 
     def read_with_actions(self) -> DataFrame:
         """All stored rows, with the ``merge_action`` that the last merge took on each."""
-        last = self.table.last_write()
+        last = self.table.current()
         untouched = self.table.read(lambda piece: piece.version < last.number)
         return self.table.read_last_write().unionByName(untouched.withColumn(ACTION, F.lit("kept")))
 
     def lookback_bound(self, lookback: timedelta = LOOKBACK) -> datetime | None:
         """The capture time after which the next merge reads; ``None`` if nothing is stored."""
-        last_hour = self.table.last_partition()
-        if last_hour is None:
+        version = self.table.current()
+        if not (version and version.pieces):
             return None
+        last_hour = max(piece.partition for piece in version.pieces)
         newest_rows = self.table.read(lambda piece: piece.partition == last_hour)
         return newest_capture(newest_rows) - lookback
 
-    def rebuild(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
-        """Replace the whole fact, repeated keys included, and return it.
-
-        Rows read from a table partitioned by capture hour are already ``clustered``.
-        """
-        inserted = rows.withColumn(ACTION, F.lit("inserted"))
-        return self.table.replace(inserted, clustered=clustered).drop(ACTION)
+    def rebuild(self, rows: DataFrame) -> DataFrame:
+        """Replace the whole fact, repeated keys included, and return it."""
+        return self.table.replace(rows.withColumn(ACTION, F.lit("inserted"))).drop(ACTION)
 
     @scratch_scope()
-    def merge(
-        self, rows: DataFrame, bound: datetime | None, batch_id: int | None = None
-    ) -> MergeResult:
-        """Upsert the rows captured strictly after ``bound``. Nothing is deleted.
+    def merge(self, rows: DataFrame, bound: datetime | None) -> DataFrame:
+        """Upsert the rows captured strictly after ``bound``, and return the hours rewritten.
 
-        Rows that share a key cannot all be right, and picking one would hide the fault
-        upstream. They all go to the quarantine, and the stored rows of that key stay.
+        Nothing is deleted. Rows that share a key cannot all be right, and picking one would
+        hide the fault upstream. They all go to the quarantine, and the stored rows of that
+        key stay. ``rows`` is read several times, so it should be materialized.
         """
         if bound is None:
             stored = self.table.read()
@@ -84,17 +72,13 @@ class StoredFact:
             first_hour = bound.timestamp() // HOUR
             stored = self.table.read(lambda piece: piece.partition >= first_hour)
             rows = rows.where(F.col("ingested_at_utc") > bound)
-        key = list(FACT_KEY)
-        source = materialize(rows)
-        conflicts = materialize(repeated_keys(source, key))
-        set_aside = self.quarantine.append(source.join(conflicts, key, "left_semi"), batch_id)
-        merged = upsert(stored.drop(ACTION), source.join(conflicts, key, "left_anti"), key)
-        written = self.table.replace_partitions(merged.select(*FACT_COLUMNS, ACTION), batch_id)
-        if refused := set_aside.count():
-            log.warning(
-                "set aside %d rows with a repeated key in %s", refused, self.quarantine.path
-            )
-        return MergeResult(written, set_aside)
+        conflicts = materialize(repeated_keys(rows, FACT_KEY))
+        if refused := conflicts.agg(F.sum("row_count")).first()[0]:
+            log.warning("%d rows with a repeated key go to %s", refused, self.quarantine.path)
+            self._set_aside(rows, conflicts)
+            rows = rows.join(conflicts, list(FACT_KEY), "left_anti")
+        merged = upsert(stored.drop(ACTION), rows, FACT_KEY)
+        return self.table.replace_partitions(merged.select(*FACT_COLUMNS, ACTION)).drop(ACTION)
 
     def delay_counts(self) -> DataFrame:
         """The fact as a histogram per stop, route and arrival hour, for building summaries.
@@ -102,14 +86,19 @@ class StoredFact:
         The histogram is stored too. Only the capture hours written since the last call are
         counted again, so summaries over all history do not have to reread all of it.
         """
-        last, counted = self.table.last_write(), self.counts.last_write()
-        seen = counted.batch_id if counted else 0
-        if last and last.number > seen:
-            fresh = self.table.read(lambda piece: piece.version > seen)
+        last, counted = self.table.current(), self.counts.progress() or 0
+        if last and last.number > counted:
+            fresh = self.table.read(lambda piece: piece.version > counted)
             fresh = fresh.withColumn("capture_hour", self.table.partition_by)
             counts = hourly_delay_counts(fresh, "capture_hour", "stop_id", "route_id")
-            if any(piece.version <= seen for piece in self.table.pieces()):
-                self.counts.replace_partitions(counts, last.number)
-            else:
-                self.counts.replace(counts, last.number)
+            if all(piece.version > counted for piece in last.pieces):
+                return self.counts.replace(counts, last.number)
+            self.counts.replace_partitions(counts, last.number)
         return self.counts.read()
+
+    def _set_aside(self, rows: DataFrame, conflicts: DataFrame) -> None:
+        """Every merge within the lookback meets a conflict again, so its rows are replaced."""
+        key = list(FACT_KEY)
+        others = self.quarantine.read_partitions_of(conflicts).join(conflicts, key, "left_anti")
+        together = rows.join(conflicts, key, "left_semi").unionByName(others)
+        self.quarantine.replace_partitions(together.select(*FACT_COLUMNS))

@@ -1,17 +1,44 @@
-"""Folder operations on whichever file system a path belongs to."""
+"""Folders and small files on whichever file system a path belongs to."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The names of a folder's entries; none if the folder does not exist."""
+    """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; ``None`` if there is none."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, location = hadoop_path(spark, path)
+    draft = location.suffix(".draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location):
+        raise OSError(f"could not create {path}")

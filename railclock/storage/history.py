@@ -1,19 +1,16 @@
 """The append-only prediction history."""
 
-import secrets
-
 from pyspark.sql import DataFrame, SparkSession
 
-from railclock.frames import literal_frame
-from railclock.functions.times import local_date
+from railclock.frames import ddl
+from railclock.sources.partitions import PARTITION_COLUMNS, with_partitions
 from railclock.sources.schemas import STOP_UPDATE_COLUMNS, STOP_UPDATES
-from railclock.storage.folders import hadoop_path, list_names
-
-STORED_SCHEMA = f"{STOP_UPDATES}, capture_date date"
+from railclock.storage.folders import hadoop_path
+from railclock.storage.journal import Journal
 
 
 class History:
-    """Raw stop updates in a plain Parquet folder, partitioned by UTC capture date.
+    """Raw stop updates in a plain Parquet folder, partitioned by capture date and header day.
 
     Files are only ever added, so the folder can also be read as a stream. An ``archive``
     of earlier captures counts as part of the history and is read where it lies.
@@ -23,14 +20,19 @@ class History:
         self.spark = spark
         self.path = path
         self.archive = archive
+        schema = ddl(STOP_UPDATE_COLUMNS | PARTITION_COLUMNS)
+        self.journal = Journal(spark, path, schema, list(PARTITION_COLUMNS))
 
     def read(self) -> DataFrame:
         """The whole history."""
-        if any(name.startswith("capture_date=") for name in list_names(self.spark, self.path)):
-            rows = self.spark.read.schema(STORED_SCHEMA).parquet(self.path).drop("capture_date")
-        else:
-            rows = literal_frame(self.spark, [], STOP_UPDATES)
-        return rows if self.archive is None else rows.unionByName(self.archive)
+        return self.read_with_partitions().select(*STOP_UPDATE_COLUMNS)
+
+    def read_with_partitions(self) -> DataFrame:
+        """The whole history with its partition columns, null where an archive has none."""
+        rows = self.journal.read()
+        if self.archive is None:
+            return rows
+        return rows.unionByName(self.archive, allowMissingColumns=True)
 
     def read_stream(self) -> DataFrame:
         """The appended rows as a stream, without the archive."""
@@ -42,15 +44,7 @@ class History:
     def append(self, rows: DataFrame) -> None:
         """Add snapshots, each of which must lie within one partition of ``rows``.
 
-        Rows flattened from captures do. Each snapshot then lands in a single file, and a
-        file appears whole or not at all, wherever the write is interrupted.
+        Rows flattened from captures do. Each snapshot then lands in a single file, so it
+        appears whole or not at all, wherever the write is interrupted.
         """
-        (
-            rows.select(*STOP_UPDATE_COLUMNS)
-            .withColumn("capture_date", local_date("ingested_at_utc", "UTC"))
-            .write.option("maxRecordsPerFile", 0)
-            # Under the default id, the commit would also publish the finished tasks that a
-            # killed application left behind, and store their snapshots twice.
-            .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-            .parquet(self.path, mode="append", partitionBy="capture_date")
-        )
+        self.journal.append(with_partitions(rows.select(*STOP_UPDATE_COLUMNS)))

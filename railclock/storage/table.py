@@ -1,46 +1,50 @@
-"""A Parquet table that readers never see half written.
+"""A Parquet table that can be replaced while it is being read.
 
-Every write goes to a new numbered folder, and counts once Spark has marked that folder
-with ``_SUCCESS``. A write that fails changes nothing, and a reader that started on an
-earlier version can finish on it::
+Each write goes to a new numbered folder. It is published by adding a small file there that
+says which write holds each partition::
 
-    00000001-replace/part=497001/  part=497002/
-    00000002-patch/                part=497002/  part=497003/
+    00000001/  _published.json  part=497001/  part=497002/
+    00000002/  _published.json                part=497002/  part=497003/
 
-Nothing is overwritten or deleted here. :meth:`Table.superseded` lists the folders that a
-retention job may remove. A table has one writer at a time.
+A write that fails changes nothing, and a reader that started on an earlier version can
+finish on it. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
-import re
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from railclock.frames import literal_frame
-from railclock.storage.folders import list_names
+from railclock.storage.folders import list_names, read_text, write_text
 
-VERSION_FOLDER = re.compile(r"(\d+)-(replace|append|patch)(?:-batch(\d+))?")
+PUBLISHED = "_published.json"
 PARTITION_COLUMN = "part"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class Version(NamedTuple):
-    """One attempted write. ``batch_id`` names the stream batch that made it, if any."""
+class Piece(NamedTuple):
+    """The rows that one write put in one partition ``folder``, or in its own if that is empty."""
 
-    number: int
-    mode: str
-    batch_id: int | None
-    path: str
+    version: int
+    folder: str
 
+    @property
+    def partition(self) -> int | None:
+        """The partition's value."""
+        value = self.folder.removeprefix(f"{PARTITION_COLUMN}=")
+        return None if value in ("", NULL_PARTITION) else int(value)
 
-class Piece(NamedTuple):
-    """A folder of current rows: one partition of a version, or an unpartitioned version."""
 
-    version: int
-    partition: int | None
-    path: str
+class Version(NamedTuple):
+    """The table after a write. ``progress`` is how far the writer had got, such as its batch."""
+
+    number: int
+    progress: int | None
+    schema: StructType
+    pieces: list[Piece]
 
 
 class Table:
@@ -53,7 +57,7 @@ class Table:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str | None = None,
+        schema: str | None = None,
         partition_by: Column | None = None,
     ):
         self.spark = spark
@@ -61,127 +65,91 @@ class Table:
         self.schema = schema
         self.partition_by = partition_by
 
+    def current(self) -> Version | None:
+        """The newest published version."""
+        for number in reversed(self._attempts()):
+            if text := read_text(self.spark, f"{self.folder(number)}/{PUBLISHED}"):
+                fields = json.loads(text)
+                schema = StructType.fromJson(fields["schema"])
+                pieces = [Piece(*piece) for piece in fields["pieces"]]
+                return Version(number, fields["progress"], schema, pieces)
+        return None
+
     def exists(self) -> bool:
-        """Whether any write has completed."""
-        return self.last_write() is not None
-
-    def last_write(self) -> Version | None:
-        """The newest completed write."""
-        return next((version for version, _ in self._current_writes()), None)
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the last write came from this stream batch, which is thus being replayed."""
-        last = self.last_write()
-        return last is not None and last.batch_id == batch_id
-
-    def pieces(self) -> list[Piece]:
-        """The folders that make up the table now, newest write first."""
-        current: list[Piece] = []
-        replaced: set[int | None] = set()
-        for version, written in self._current_writes():
-            current += [piece for piece in written if piece.partition not in replaced]
-            if version.mode == "patch":
-                replaced.update(piece.partition for piece in written)
-        return current
-
-    def last_partition(self) -> int | None:
-        """The greatest partition that holds rows."""
-        return max({piece.partition for piece in self.pieces()} - {None}, default=None)
+        """Whether any write has been published."""
+        return self.current() is not None
+
+    def progress(self) -> int | None:
+        """The ``progress`` that the last write was published with."""
+        version = self.current()
+        return version.progress if version else None
 
     def read(self, keep: Callable[[Piece], bool] | None = None) -> DataFrame:
         """The current rows, or those in the pieces chosen by ``keep``."""
-        paths = [piece.path for piece in self.pieces() if keep is None or keep(piece)]
+        if version := self.current():
+            return self._read(list(filter(keep, version.pieces)), version.schema)
         if self.schema is None:
-            if not paths:
-                raise FileNotFoundError(f"no rows have been published at {self.path}")
-            return self.spark.read.parquet(*paths)
-        if not paths:
-            return literal_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            raise FileNotFoundError(f"no rows have been published at {self.path}")
+        return literal_frame(self.spark, [], self.schema)
 
     def read_last_write(self) -> DataFrame:
-        """The rows of the newest completed write."""
-        last = self.last_write()
-        return self.read(lambda piece: piece.version == last.number)
+        """The rows of the newest published write."""
+        version = self.current()
+        return self.read(lambda piece: piece.version == version.number)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of every partition that ``rows`` fall into."""
+        if not self.exists():
+            return self.read()
         touched = {row[0] for row in rows.select(self.partition_by).distinct().collect()}
         return self.read(lambda piece: piece.partition in touched)
 
-    def replace(
-        self, rows: DataFrame, batch_id: int | None = None, clustered: bool = False
-    ) -> DataFrame:
-        """Make ``rows`` the whole table. Like every write, return them as stored.
+    def replace(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        return self._publish(rows, [], progress)
 
-        Rows that are already ``clustered`` by partition are written without a shuffle.
-        """
-        return self._write(rows, "replace", batch_id, clustered)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add ``rows`` to the table."""
-        return self._write(rows, "append", batch_id)
-
-    def replace_partitions(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Make ``rows`` the content of the partitions they fall into, and keep the others."""
-        return self._write(rows, "patch", batch_id)
+    def replace_partitions(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
+        """Make ``rows`` the content of the partitions they fall into, and return them as stored."""
+        version = self.current()
+        return self._publish(rows, version.pieces if version else [], progress)
 
     def superseded(self) -> list[str]:
-        """The folders of earlier writes that can go, in any order, without changing the table.
-
-        The newest replacement is never among them, because it hides all writes before it.
-        """
-        writes = [version for version, _ in self._current_writes()]
-        if not writes:
+        """The folders of earlier writes that hold no current rows, for a retention job."""
+        version = self.current()
+        if version is None:
             return []
-        needed = {piece.version for piece in self.pieces()} | {writes[-1].number}
-        earlier = [version for version in self._versions() if version.number < writes[0].number]
-        return [version.path for version in reversed(earlier) if version.number not in needed]
-
-    def _write(
-        self, rows: DataFrame, mode: str, batch_id: int | None, clustered: bool = False
-    ) -> DataFrame:
-        number = max((version.number for version in self._versions()), default=0) + 1
-        batch = "" if batch_id is None else f"-batch{batch_id}"
-        path = f"{self.path}/{number:08d}-{mode}{batch}"
+        unused = set(self._attempts()) - {piece.version for piece in version.pieces}
+        return [self.folder(number) for number in sorted(unused) if number < version.number]
+
+    def folder(self, number: int) -> str:
+        """The folder of a write."""
+        return f"{self.path}/{number:08d}"
+
+    def _publish(self, rows: DataFrame, earlier: list[Piece], progress: int | None) -> DataFrame:
+        number = max(self._attempts(), default=0) + 1
+        folders = self._write(rows, self.folder(number))
+        written = [Piece(number, folder) for folder in sorted(folders)]
+        pieces = written + [piece for piece in earlier if piece.folder not in folders]
+        fields = {"progress": progress, "schema": rows.schema.jsonValue(), "pieces": pieces}
+        write_text(self.spark, f"{self.folder(number)}/{PUBLISHED}", json.dumps(fields))
+        return self._read(written, rows.schema)
+
+    def _write(self, rows: DataFrame, path: str) -> set[str]:
+        """Write the rows, and return the names of their partition folders."""
         if self.partition_by is None:
-            writer = rows.write
-        else:
-            placed = rows.withColumn(PARTITION_COLUMN, self.partition_by)
-            if not clustered:
-                # Rebalancing gathers small partitions and splits large ones over many tasks.
-                placed = placed.hint("rebalance", PARTITION_COLUMN)
-            writer = placed.write.partitionBy(PARTITION_COLUMN)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path).drop(PARTITION_COLUMN)
-
-    def _current_writes(self) -> Iterator[tuple[Version, list[Piece]]]:
-        """The completed writes and their pieces, from the newest back to the last replacement."""
-        for version in self._versions():
-            names = list_names(self.spark, version.path)
-            if "_SUCCESS" in names:
-                yield version, _pieces_of(version, names)
-                if version.mode == "replace":
-                    return
-
-    def _versions(self) -> list[Version]:
-        """Every attempted write, newest first."""
-        versions = []
-        for name in list_names(self.spark, self.path):
-            if match := VERSION_FOLDER.fullmatch(name):
-                number, mode, batch = match.groups()
-                batch_id = None if batch is None else int(batch)
-                versions.append(Version(int(number), mode, batch_id, f"{self.path}/{name}"))
-        return sorted(versions, key=lambda version: version.number, reverse=True)
-
-
-def _pieces_of(version: Version, names: list[str]) -> list[Piece]:
-    if any(name.endswith(".parquet") for name in names):
-        return [Piece(version.number, None, version.path)]
-    pieces = []
-    for name in names:
-        column, _, value = name.partition("=")
-        if column == PARTITION_COLUMN:
-            partition = None if value == NULL_PARTITION else int(value)
-            pieces.append(Piece(version.number, partition, f"{version.path}/{name}"))
-    return pieces
+            rows.write.parquet(path)
+            return {""}
+        # Rebalancing gathers small partitions and splits large ones over many tasks.
+        placed = rows.withColumn(PARTITION_COLUMN, self.partition_by)
+        placed.hint("rebalance", PARTITION_COLUMN).write.parquet(path, partitionBy=PARTITION_COLUMN)
+        return {name for name in list_names(self.spark, path) if "=" in name}
+
+    def _read(self, pieces: list[Piece], schema: StructType) -> DataFrame:
+        if not pieces:
+            return literal_frame(self.spark, [], schema)
+        paths = (f"{self.folder(piece.version)}/{piece.folder}" for piece in pieces)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _attempts(self) -> list[int]:
+        """The numbers of all writes in order, failed ones included."""
+        return [int(name) for name in list_names(self.spark, self.path) if name.isdecimal()]

@@ -1,23 +1,23 @@
 """The layout of a target folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railclock.frames import ddl
-from railclock.functions.times import epoch_hour
-from railclock.plans.models import FACT, MODELS
+from railclock.operators.delays import DELAY
+from railclock.operators.staging import stage_stop_updates
+from railclock.plans.models import COMPARISONS, FACT, MODELS, UPDATES, Models
 from railclock.quality.declared import SUMMARY_SCHEMAS
 from railclock.sources import schemas
+from railclock.sources.partitions import day_partition
 from railclock.sources.tables import RawTables
 from railclock.storage.fact import StoredFact
 from railclock.storage.folders import list_names
 from railclock.storage.history import History
+from railclock.storage.journal import Journal
 from railclock.storage.table import Table
 
-# Besides the fact, these models have about a row per prediction.
-HISTORY_SIZED = ("stage_stop_updates", "prediction_comparisons")
-DAY_PARTITIONS = 1024
-
 
 class Warehouse(RawTables):
     """Everything the jobs store, under one root::
@@ -26,7 +26,7 @@ class Warehouse(RawTables):
         timetable/<variant>_<table>  loaded timetable
         seeds/route_scope            loaded route list
         fact/                        delay fact, its quarantine and its histogram
-        models/<name>                the other models
+        models/<name>                the other models, but for two views
         reports/<name>               check results, ingestion decisions, rejected deliveries
         streams/<name>               tables kept by streaming jobs
         checkpoints/<name>           progress of streaming jobs
@@ -46,30 +46,42 @@ class Warehouse(RawTables):
         self.route_list = Table(spark, f"{root}/seeds/route_scope", schemas.ROUTE_SCOPE)
 
     def model(self, name: str) -> Table:
-        """The stored table of a model."""
-        if name == FACT:
+        """The table that holds a model."""
+        if name in (FACT, COMPARISONS):
             return self.fact.table
-        partition_by = epoch_hour("ingested_at_utc") if name in HISTORY_SIZED else None
         schema = ddl(SUMMARY_SCHEMAS[name]) if name in SUMMARY_SCHEMAS else None
-        return Table(self.spark, f"{self.root}/models/{name}", schema, partition_by)
+        return Table(self.spark, f"{self.root}/models/{name}", schema)
+
+    def has_model(self, name: str) -> bool:
+        """Whether a model has been published."""
+        return name == UPDATES or self.model(name).exists()
+
+    def read_model(self, name: str) -> DataFrame:
+        """A model as published.
+
+        The staged updates are a view of the history, and the comparisons a view of the
+        fact. Storing them would double the warehouse.
+        """
+        if name == UPDATES:
+            return stage_stop_updates(self.stop_updates())
+        if name == COMPARISONS:
+            return self.fact.read().drop(DELAY)
+        return self.fact.read() if name == FACT else self.model(name).read()
 
     def register_views(self) -> None:
-        """Let the session's SQL read each stored model under its name, as it is now."""
-        for name in MODELS:
-            if self.model(name).pieces():
-                rows = self.fact.read() if name == FACT else self.model(name).read()
-                rows.createOrReplaceTempView(name)
+        """Let the session's SQL read each published model and report by name, as it is now."""
+        for name in filter(self.has_model, MODELS):
+            self.read_model(name).createOrReplaceTempView(name)
+        for name in list_names(self.spark, f"{self.root}/reports"):
+            self.report(name).read().createOrReplaceTempView(name)
 
-    def report(self, name: str) -> Table:
-        """A table in which jobs record what they found."""
-        return Table(self.spark, f"{self.root}/reports/{name}")
+    def report(self, name: str, schema: str | None = None, by: Sequence[str] = ()) -> Journal:
+        """A journal in which a job records what it found, partitioned ``by`` some columns."""
+        return Journal(self.spark, f"{self.root}/reports/{name}", schema, by)
 
     def stream_table(self, name: str, schema: str, day: Column | None = None) -> Table:
-        """A table that a streaming job keeps, partitioned by the number of a ``day``.
-
-        Days far apart share a partition, so wild dates cannot make folders without end.
-        """
-        partition_by = None if day is None else F.pmod(day, DAY_PARTITIONS)
+        """A table that a streaming job keeps, partitioned by the number of a ``day``."""
+        partition_by = None if day is None else day_partition(day)
         return Table(self.spark, f"{self.root}/streams/{name}", schema, partition_by)
 
     def fitted(self, name: str) -> str:
@@ -85,17 +97,16 @@ class Warehouse(RawTables):
         """The folders that no table reads any more, for a retention job to remove."""
         return [
             path
-            for area in ("timetable", "seeds", "fact", "models", "reports", "streams")
-            for name in sorted(list_names(self.spark, f"{self.root}/{area}"))
+            for area in ("timetable", "seeds", "fact", "models", "streams")
+            for name in list_names(self.spark, f"{self.root}/{area}")
             for path in Table(self.spark, f"{self.root}/{area}/{name}").superseded()
         ]
 
     def stop_updates(self) -> DataFrame:
-        return self.history.read()
+        return self.history.read_with_partitions()
 
     def timetable(self, table: str, variant: str = schemas.SUPPLEMENTED) -> DataFrame:
-        if table not in schemas.VARIANT_TABLES:
-            variant = schemas.REGULAR
+        variant = schemas.variant_of(table, variant)
         loaded = self.timetable_table(table, variant)
         if loaded.exists():
             return loaded.read().drop("folder_id")
@@ -116,3 +127,18 @@ class Warehouse(RawTables):
         if self.source is None:
             raise FileNotFoundError(f"{self.root} has no {missing}, and no source was named")
         return self.source
+
+
+class PublishedModels(Models):
+    """The models as a warehouse has published them. Those it lacks are planned from the rest."""
+
+    tables: Warehouse
+
+    def __missing__(self, name: str) -> DataFrame:
+        if not self.tables.has_model(name):
+            return super().__missing__(name)
+        self[name] = self.tables.read_model(name)
+        return self[name]
+
+    def materialized(self, name: str) -> DataFrame:
+        return self[name] if self.tables.has_model(name) else super().materialized(name)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from railclock.functions.times import epoch_hour
 from railclock.operators.delays import DELAY, FACT_KEY, TRIP_KEY
 from railclock.settings import TOLERANCE_SECONDS
+from railclock.storage.journal import Journal
 from railclock.storage.scratch import materialize
-from railclock.storage.table import Table
 from railclock.storage.warehouse import Warehouse
 from railclock.streaming.batches import batch_fact, start_batches
 
@@ -21,9 +21,9 @@ ALERTS_SCHEMA = f"{TRIP_SCHEMA}, late_since timestamp, alerted_at timestamp, del
 READINGS_SCHEMA = f"{TRIP_SCHEMA}, ingested_at_utc timestamp, delay_seconds bigint"
 
 
-def late_trip_alerts(warehouse: Warehouse) -> Table:
-    """The table that :func:`start_late_trip_alerts` appends to, partitioned by service date."""
-    return warehouse.stream_table("late_trip_alerts", ALERTS_SCHEMA, F.unix_date(DATE))
+def late_trip_alerts(warehouse: Warehouse) -> Journal:
+    """The journal that :func:`start_late_trip_alerts` appends to, partitioned by service date."""
+    return warehouse.report("late_trip_alerts", ALERTS_SCHEMA, by=[DATE])
 
 
 def start_late_trip_alerts(
@@ -42,13 +42,14 @@ def start_late_trip_alerts(
     age = F.row_number().over(Window.partitionBy(*TRIP_KEY).orderBy(F.desc("ingested_at_utc")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if carried.has_batch(batch_id):
+        if carried.progress() == batch_id:
             return
         new = materialize(trip_readings(batch_fact(batch, warehouse)))
         readings = carried.read_partitions_of(new).unionByName(new)
         streaks = first_late_streaks(readings, tolerance)
-        raised = alerts.read_partitions_of(new)
-        alerts.append(streaks.join(raised, list(TRIP_KEY), "left_anti"), batch_id)
+        first_date, last_date = new.agg(F.min(DATE), F.max(DATE)).first()
+        raised = alerts.read().where(F.col(DATE).between(first_date, last_date))
+        alerts.append(streaks.join(raised, list(TRIP_KEY), "left_anti").hint("rebalance", DATE))
         recent = readings.withColumn("age", age).where(F.col("age") < STREAK).drop("age")
         carried.replace_partitions(recent, batch_id)
 

@@ -44,15 +44,14 @@ def start_fact_refresh(
     not lost. Without a ``clock`` each batch is dated just after its newest capture.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, _batch_id: int) -> None:
         if batch.isEmpty():
             return
         as_of = clock() if clock else just_after_capture(batch)
         require_fresh(batch, as_of)
         bound = warehouse.fact.lookback_bound()
-        merged = warehouse.fact.merge(batch_fact(batch, warehouse), bound, batch_id)
         tables = Models(warehouse)
-        tables[FACT] = merged.written
+        tables[FACT] = warehouse.fact.merge(materialize(batch_fact(batch, warehouse)), bound)
         record_checks(warehouse, tables, checks_on(FACT), as_of)
 
     return start_batches(updates, handle, warehouse, "fact_refresh", every)
@@ -80,7 +79,7 @@ def start_hourly_summary(
     counts = warehouse.stream_table("route_delay_counts", COUNTS_SCHEMA, epoch_day(ARRIVAL))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not counts.has_batch(batch_id):
+        if counts.progress() != batch_id:
             added = materialize(hourly_delay_counts(batch_fact(batch, warehouse), "route_id"))
             together = counts.read_partitions_of(added).unionByName(added)
             counts.replace_partitions(hourly_delay_counts(together, "route_id"), batch_id)

@@ -9,10 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from railclock.analysis import sketches
+from railclock.analysis.revisions import prediction_revisions
 from railclock.frames import literal_frame
 from railclock.operators.components import with_components
 from railclock.operators.delays import DELAY
-from railclock.queries import analysis, streams
+from railclock.queries import analysis, staging, streams
 from tests.networks import small_network, update
 from tests.support import bag, defined_result, records
 
@@ -41,8 +42,9 @@ def test_components_do_not_depend_on_how_edges_are_cut_up(spark, edges_per_contr
     )
 
 
-@pytest.mark.parametrize("query", [analysis.prediction_revisions, streams.stream_late_trip_alerts])
-def test_series_that_span_many_hours_are_joined_up(spark, tmp_path, query):
+@pytest.fixture(scope="module")
+def long_series(tmp_path_factory) -> str:
+    """A source in which each call is predicted again and again over ten hours."""
     rng = random.Random(11)
     updates = []
     for day in range(1, 26):
@@ -52,8 +54,20 @@ def test_series_that_span_many_hours_are_joined_up(spark, tmp_path, query):
             updates.append(
                 update(minute, delay + (day - 2) * 86_400, start_date=f"202611{day:02d}")
             )
-    source = small_network(updates=updates).write(tmp_path)
-    assert bag(query(spark, source)) == bag(defined_result(query.__name__, source))
+    updates += [update(minute, minute // 2, trip_id="rare") for minute in range(5)]
+    return small_network(updates=updates).write(tmp_path_factory.mktemp("long_series"))
+
+
+@pytest.mark.parametrize("query", [analysis.prediction_revisions, streams.stream_late_trip_alerts])
+def test_series_that_span_many_hours_are_joined_up(spark, long_series, query):
+    assert bag(query(spark, long_series)) == bag(defined_result(query.__name__, long_series))
+
+
+@pytest.mark.parametrize("data", ["long_series", "awkward"])
+def test_revisions_are_the_same_for_trips_treated_as_hot(spark, request, data):
+    source = request.getfixturevalue(data)
+    revisions = prediction_revisions(staging.stage_stop_updates(spark, source), hot_above=30)
+    assert bag(revisions) == bag(defined_result("prediction_revisions", source))
 
 
 def sorted_delays(rows: list[dict], *keys: str) -> dict[tuple, list[int]]:
@@ -113,9 +127,8 @@ def test_distinct_estimates_are_within_five_percent(spark, sample):
             key[0] for key in {(r["stop_id"], *(r[c] for c in columns)) for r in history}
         )
 
-    trips, snapshots = distinct("trip_id", "start_date"), distinct(
-        "feed_id", "feed_generated_at_epoch"
-    )
+    trips = distinct("trip_id", "start_date")
+    snapshots = distinct("feed_id", "feed_generated_at_epoch")
     found = records(analysis.approx_distinct_trips(spark, sample))
     assert {r["stop_id"]: r["update_rows"] for r in found} == Counter(r["stop_id"] for r in history)
     for row in found:

@@ -5,26 +5,33 @@ from datetime import timedelta
 
 import pytest
 
+from railclock.jobs.build import passed
 from railclock.jobs.fact import merge_fact
 from railclock.jobs.refresh import refresh
 from railclock.jobs.validation import validate_build
-from railclock.plans.models import FACT, MODELS, SUMMARIES, Models
-from railclock.queries import builds
+from railclock.plans.models import COMPARISONS, FACT, MODELS, SUMMARIES, UPDATES, Models
+from railclock.quality.declared import checks_on
+from railclock.queries import analysis, builds, dashboard, quality
 from railclock.queries.opening import open_tables, open_warehouse
 from railclock.storage.warehouse import Warehouse
-from tests.networks import EIGHT, captures_of, small_network, update
+from tests.networks import EIGHT, Network, captures_of, small_network, update
 from tests.support import bag, defined_result
 
 
 def assert_models_follow(warehouse: Warehouse, source: str) -> None:
     for name in MODELS:
-        stored = warehouse.fact.read() if name == FACT else warehouse.model(name).read()
-        assert bag(stored) == bag(defined_result(name, source)), name
+        assert bag(warehouse.read_model(name)) == bag(defined_result(name, source)), name
 
 
-def test_a_first_refresh_stores_every_model_and_records_every_check(spark, awkward, tmp_path):
-    report = builds.scheduled_refresh(spark, awkward, str(tmp_path))
-    warehouse = Warehouse(spark, tmp_path)
+@pytest.fixture(scope="module")
+def first_refresh(spark, awkward, tmp_path_factory):
+    """A warehouse over the awkward network after its first refresh, and that refresh's report."""
+    target = str(tmp_path_factory.mktemp("warehouse"))
+    return open_warehouse(spark, awkward, target), builds.scheduled_refresh(spark, awkward, target)
+
+
+def test_a_first_refresh_publishes_every_model_and_records_every_check(awkward, first_refresh):
+    warehouse, report = first_refresh
     assert_models_follow(warehouse, awkward)
 
     layers = "staging", "intermediate", "marts"
@@ -34,11 +41,25 @@ def test_a_first_refresh_stores_every_model_and_records_every_check(spark, awkwa
     assert bag(warehouse.report("check_results").read().drop("checked_at")) == bag(due)
     checks = Counter(result["model"] for result in due)
     failed = Counter(result["model"] for result in due if result["status"] != "pass")
-    assert bag(report) == bag(
-        (
-            name, defined_result(name, awkward).num_rows, checks[name], failed[name]
-        ) for name in MODELS
-    )
+    sizes = {name: defined_result(name, awkward).num_rows for name in MODELS}
+    assert bag(report) == bag((name, sizes[name], checks[name], failed[name]) for name in MODELS)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        dashboard.top_stops,
+        dashboard.tolerance_override,
+        analysis.latest_prediction,
+        analysis.weekday_hour_profile,
+        quality.check_suite_marts,
+    ],
+)
+def test_entry_points_read_what_a_warehouse_has_published(spark, awkward, first_refresh, query):
+    warehouse, _ = first_refresh
+    result = query(spark, warehouse)
+    assert result.inputFiles() and all(warehouse.root in file for file in result.inputFiles())
+    assert bag(result) == bag(defined_result(query.__name__, awkward))
 
 
 def test_a_later_refresh_equals_a_full_one_but_leaves_old_hours_alone(spark, tmp_path):
@@ -53,12 +74,14 @@ def test_a_later_refresh_equals_a_full_one_but_leaves_old_hours_alone(spark, tmp
 
     assert_models_follow(warehouse, second)
     assert [report for report in reports if report.failed_checks] == []
-    for name in (FACT, "stage_stop_updates", "prediction_comparisons"):
-        assert Counter(piece.version for piece in warehouse.model(name).pieces()) == {1: 1, 2: 3}
+    assert Counter(piece.version for piece in warehouse.fact.table.current().pieces) == {1: 1, 2: 3}
+    sizes = {report.model: report.row_count for report in reports}
+    assert sizes[UPDATES] == sizes[COMPARISONS] == 4
 
 
 def test_a_refresh_catches_up_with_a_fact_that_was_merged_on_its_own(spark, tmp_path):
-    updates, target = [update(-600), update(-300), update(-10)], tmp_path / "warehouse"
+    updates = [update(-600), update(-300, trip_id="0800_B", route_id="B"), update(-10)]
+    target = tmp_path / "warehouse"
     first = small_network(updates=updates[:1]).write(tmp_path / "first")
     refresh(open_warehouse(spark, first, target), EIGHT - timedelta(hours=10), checks=[])
     second = small_network(updates=updates).write(tmp_path / "second")
@@ -68,6 +91,21 @@ def test_a_refresh_catches_up_with_a_fact_that_was_merged_on_its_own(spark, tmp_
     assert_models_follow(warehouse, second)
 
 
+def test_an_enforced_refresh_leaves_the_dashboard_alone_until_the_error_is_gone(spark, tmp_path):
+    def refreshed(name: str, network: Network) -> tuple[bool, Counter]:
+        warehouse = open_warehouse(spark, network.write(tmp_path / name), tmp_path / "warehouse")
+        outcomes = refresh(warehouse, EIGHT, checks=checks_on(COMPARISONS), enforce=True)
+        summary = warehouse.read_model("route_delay_summary")
+        return passed(outcomes), bag(summary.select("prediction_count"))
+
+    grown = [update(-20), update(-10, stop="S2")]
+    calling_twice = small_network(updates=grown)
+    calling_twice.timetable["stop_times"].append(("DAILY_0800_A", "S2", "9:00:00", "9:00:00", "9"))
+    assert refreshed("first", small_network(updates=grown[:1])) == (True, bag([(1,)]))
+    assert refreshed("broken", calling_twice) == (False, bag([(1,)]))
+    assert refreshed("mended", small_network(updates=grown)) == (True, bag([(2,)]))
+
+
 def test_a_stale_or_empty_history_builds_nothing(spark, silent, tmp_path):
     stale = small_network(updates=[update(-31)]).write(tmp_path / "stale")
     for source in (stale, silent):
@@ -94,11 +132,9 @@ def test_captures_reach_the_dashboard_unless_too_late_or_in_conflict(spark, tmp_
 
 def test_a_warning_blocks_nothing_in_a_validation_build(spark, tmp_path):
     source = small_network(updates=[update(), update(stop_id="new")]).write(tmp_path / "source")
-    validation = validate_build(open_tables(spark, source), str(tmp_path / "trial"))
-    assert validation.passed
-    assert [o for o in validation.outcomes if o.status != "pass"] == [
-        ("stage_stop_updates", "warn", 2, 1)
-    ]
+    outcomes = validate_build(open_tables(spark, source), str(tmp_path / "trial"))
+    assert passed(outcomes)
+    assert [o for o in outcomes if o.status != "pass"] == [(UPDATES, "warn", 2, 10, 1)]
 
 
 def test_an_error_blocks_the_models_downstream_and_no_others(spark, tmp_path):
@@ -112,9 +148,7 @@ def test_an_error_blocks_the_models_downstream_and_no_others(spark, tmp_path):
         [("stage_routes", "error", 4, 1), ("trip_matches", "error", 2, 1)]
         + [(name, "skipped", None, None) for name in skipped]
     )
-    assert {name for name in MODELS if not Warehouse(spark, trial).model(name).exists()} == {
-        *skipped
-    }
+    assert MODELS.keys() - set(filter(Warehouse(spark, trial).has_model, MODELS)) == {*skipped}
 
 
 def test_a_validation_build_refuses_a_folder_in_use(spark, silent):

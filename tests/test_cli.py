@@ -1,5 +1,7 @@
 """The command line, from loose files to the dashboard."""
 
+import re
+
 import pytest
 
 from railclock.cli import main
@@ -40,8 +42,14 @@ def test_loose_files_reach_the_dashboard(spark, tmp_path, capsys):
     )
     assert run("sql", "SELECT sum(predicted_delay_seconds) AS total FROM fact_full_refresh") == 0
     assert "|195" in capsys.readouterr().out
+    assert run("sql", "SELECT count(*) FROM check_results") == 0
+    assert "|124" in capsys.readouterr().out
+    assert run("query", "top_stops_filtered", "--route", "A", "--hour", 8, "--size", 1) == 0
+    assert re.findall(r"S\d", capsys.readouterr().out) == ["S2"]
+    with pytest.raises(SystemExit, match="top_stops takes no filters"):
+        run("query", "top_stops", "--route", "A")
     assert run("superseded") == 0
-    assert capsys.readouterr().out == f"{tmp_path}/warehouse/seeds/route_scope/00000001-replace\n"
+    assert capsys.readouterr().out == f"{tmp_path}/warehouse/seeds/route_scope/00000001\n"
 
 
 def test_a_single_folder_is_one_delivery_and_fails_if_incomplete(spark, tmp_path):

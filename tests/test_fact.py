@@ -36,11 +36,11 @@ def test_a_merge_reads_strictly_after_the_bound_and_deletes_nothing(warehouse, m
     merge_fact(models_of(update(-200, 1), update(-20, 2), update(-10, 3)), warehouse)
     assert warehouse.fact.lookback_bound() == EIGHT - timedelta(minutes=70)
     later = update(-200, 10), update(-70, 11), update(-69.999, 12), update(-10, 13), update(-5, 14)
-    result = merge_fact(models_of(*later), warehouse)
+    rewritten = merge_fact(models_of(*later), warehouse)
     assert actions(warehouse) == bag(
         [(1, "kept"), (2, "kept"), (12, "inserted"), (13, "updated"), (14, "inserted")]
     )
-    assert bag(result.written.select(DELAY)) == bag([(2,), (12,), (13,), (14,)])
+    assert bag(rewritten.select(DELAY)) == bag([(2,), (12,), (13,), (14,)])
 
     merged = bag(warehouse.fact.read())
     merge_fact(models_of(*later), warehouse)
@@ -54,6 +54,13 @@ def test_rows_with_a_repeated_key_are_quarantined_and_leave_the_stored_row(wareh
     assert bag(warehouse.fact.quarantine.read().select(DELAY)) == bag([(2,), (2,), (3,), (4,)])
 
 
+def test_a_conflict_that_later_merges_meet_again_is_quarantined_once(warehouse, models_of):
+    earlier = update(-200, 1), update(-200, 2), update(-10, 3), update(-10, 4), update(-9, 5)
+    merge_fact(models_of(*earlier), warehouse)
+    merge_fact(models_of(*earlier, update(-10, 6)), warehouse)
+    assert bag(warehouse.fact.quarantine.read().select(DELAY)) == bag(zip([1, 2, 3, 4, 6]))
+
+
 def test_a_capture_before_the_lookback_still_lends_its_route(warehouse, models_of):
     earlier = update(-300, 1), update(-20, 2, trip_id="0800_B", route_id="B")
     merge_fact(models_of(*earlier), warehouse)

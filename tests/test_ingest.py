@@ -101,9 +101,8 @@ def test_the_sample_history_equals_that_of_ingesting_one_capture_at_a_time(spark
     flattened = records(loading.feed_flatten(spark, sample))
     for row in sorted(flattened, key=lambda row: (row["ingested_at_utc"], row["capture_id"])):
         capture = row.pop("capture_id")
-        if loaded_by.setdefault(
-            (row["feed_id"], row["feed_generated_at_epoch"]), capture
-        ) == capture:
+        snapshot = row["feed_id"], row["feed_generated_at_epoch"]
+        if loaded_by.setdefault(snapshot, capture) == capture:
             history.append(row)
     assert bag(loading.realtime_ingest(spark, sample)) == bag(history)
 
@@ -113,14 +112,15 @@ def test_a_snapshot_stays_in_one_file_whatever_the_session_says(spark, tmp_path)
     session.conf.set("spark.sql.files.maxRecordsPerFile", "1")
     captures = literal_frame(session, captures_of([update()] * 5), CAPTURES)
     ingest_captures(captures, Warehouse(session, tmp_path))
-    assert [pq.read_metadata(f).num_rows for f in tmp_path.glob("history/*/*.parquet")] == [5]
+    assert [pq.read_metadata(f).num_rows for f in tmp_path.glob("history/*/*/*.parquet")] == [5]
 
 
 def test_files_left_by_a_killed_application_are_never_published(spark, tmp_path):
     captures = literal_frame(spark, captures_of([update()]), CAPTURES)
     ingest_captures(captures, Warehouse(spark, tmp_path / "other"))
-    (written,) = tmp_path.glob("other/history/*/*.parquet")
-    left = tmp_path / "crashed/history/_temporary/0/task_1_0001_m_000000" / written.parent.name
+    (written,) = tmp_path.glob("other/history/*/*/*.parquet")
+    partition = written.parent.relative_to(tmp_path / "other/history")
+    left = tmp_path / "crashed/history/_temporary/0/task_1_0001_m_000000" / partition
     left.mkdir(parents=True)
     (left / written.name).write_bytes(written.read_bytes())
 

@@ -1,7 +1,9 @@
 """Hand-worked cases for the operators between staging and the dashboard."""
 
+import random
 from datetime import date
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,14 +11,15 @@ from pyspark.sql import functions as F
 from railclock.frames import literal_frame
 from railclock.operators import summaries
 from railclock.operators.dashboard import Filters, most_delayed, summary_slice
-from railclock.operators.delays import DELAY
+from railclock.operators.delays import DELAY, TRIP_KEY
 from railclock.operators.matching import trip_matches
 from railclock.operators.metrics import delay_metrics
-from railclock.operators.skew import hot_keys, salted_join
+from railclock.operators.skew import hot_keys, salted_join, with_previous
 from railclock.operators.upsert import upsert
+from railclock.plans.models import FACT
 from railclock.queries.opening import open_models
 from tests.networks import small_network, update
-from tests.support import bag, utc
+from tests.support import bag, defined_result, utc
 
 MONDAY = date(2026, 11, 2)
 
@@ -154,3 +157,23 @@ def test_salting_spreads_exact_copies_and_changes_no_row(spark):
 
 def test_no_key_is_hot_in_even_data(spark):
     assert hot_keys(spark.range(100).groupBy("id").count(), "count") is None
+
+
+def test_salting_the_busiest_trips_changes_no_fact_row(spark, awkward):
+    models = open_models(spark, awkward)
+    sizes = models.trip_sizes.drop("route_id").toDF(*TRIP_KEY, "update_rows")
+    models.hot_trips = hot_keys(sizes, "update_rows", rows_per_salt=4)
+    assert bag(models[FACT]) == bag(defined_result(FACT, awkward))
+
+
+def test_the_previous_row_is_found_across_blocks_and_their_gaps(spark):
+    rng = random.Random(2)
+    series = {key: sorted(rng.sample(range(-200, 200), n)) for key, n in enumerate((1, 9, 90))}
+    value = {place: rng.choice([None, *"abc"]) for place in range(-200, 200)}
+    rows = [(key, place, value[place]) for key, places in series.items() for place in places]
+    frame = literal_frame(spark, rows, "k int, place int, v string")
+    assert bag(with_previous(frame, "k", ["place"], F.expr("place div 7"), "v")) == bag(
+        (key, place, value[place], value.get(before))
+        for key, places in series.items()
+        for before, place in pairwise([None, *places])
+    )

@@ -4,10 +4,16 @@ import re
 
 import pytest
 
+from railclock.frames import literal_frame
+from railclock.jobs.ingest import ingest_captures
 from railclock.plans.models import FACT, MODELS, build_order
+from railclock.quality.freshness import require_fresh
 from railclock.queries.catalog import entry_points
 from railclock.queries.opening import open_models
-from tests.networks import EIGHT
+from railclock.sources.partitions import captured_from
+from railclock.sources.schemas import CAPTURES
+from railclock.storage.warehouse import Warehouse
+from tests.networks import EIGHT, captures_of, update
 
 
 @pytest.fixture
@@ -66,3 +72,19 @@ def test_ingestion_looks_for_stored_snapshots_by_epoch_range(spark, sample, plan
     (scan,) = history_scans(plan_of(entry_points()["snapshot_skip_loaded"](spark, sample)))
     assert "GreaterThanOrEqual(feed_generated_at_epoch" in scan
     assert "ReadSchema: struct<feed_generated_at_epoch:bigint,feed_id:bigint>" in scan
+
+
+def test_recent_work_opens_no_file_of_an_older_day(spark, tmp_path):
+    warehouse, old, new = Warehouse(spark, tmp_path), update(-3000), update(5)
+
+    def ingest(*rows: dict) -> int:
+        captures = literal_frame(spark, captures_of(list(rows)), CAPTURES)
+        return ingest_captures(captures, warehouse).snapshots_loaded
+
+    assert ingest(old, update(0)) == 2
+    (old_file,) = tmp_path.glob("history/capture_date=2026-10-31/*/*.parquet")
+    # Deliberately corrupted for the test: opening this file fails the query.
+    old_file.write_bytes(b"no Parquet")
+    assert ingest(update(0), new) == 1
+    require_fresh(warehouse.stop_updates(), EIGHT)
+    assert captured_from(warehouse.stop_updates(), EIGHT).count() == 2

@@ -1,5 +1,6 @@
-"""Versioned tables and scratch folders."""
+"""Versioned tables, journals and scratch folders."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from railclock.frames import literal_frame
+from railclock.storage.journal import Journal
 from railclock.storage.scratch import materialize, scratch_folder, scratch_scope
-from railclock.storage.table import Table
+from railclock.storage.table import PUBLISHED, Table
 from tests.support import bag
 
 SCHEMA = "day bigint, label string"
@@ -26,21 +28,21 @@ def rows(table: Table, *values: tuple):
 def test_a_patch_replaces_only_its_partitions_and_a_replacement_everything(table):
     assert not table.exists() and table.read().isEmpty()
     table.replace(rows(table, (-1, "old"), (2, "old"), (None, "old")))
-    table.append(rows(table, (-1, "added"), (2, "added")))
+    table.replace_partitions(rows(table, (3, "added"), (2, "added")))
     table.replace_partitions(rows(table, (2, "new"), (None, "new")))
-    assert bag(table.read()) == bag([(-1, "old"), (-1, "added"), (2, "new"), (None, "new")])
+    assert bag(table.read()) == bag([(-1, "old"), (3, "added"), (2, "new"), (None, "new")])
     assert bag(table.read_partitions_of(rows(table, (None, "")))) == bag([(None, "new")])
     table.replace(rows(table))
     assert table.exists() and table.read().isEmpty()
 
 
 def test_a_failed_write_changes_nothing_and_does_not_block_the_next(table):
-    table.replace(rows(table, (1, "kept")), batch_id=4)
-    table.replace(rows(table, (1, "half written")), batch_id=5)
-    Path(table.last_write().path, "_SUCCESS").unlink()
+    table.replace(rows(table, (1, "kept")), progress=4)
+    table.replace(rows(table, (1, "half written")), progress=5)
+    Path(table.folder(2), PUBLISHED).unlink()
     assert bag(table.read()) == bag([(1, "kept")])
-    assert table.has_batch(4) and not table.has_batch(5)
-    table.replace(rows(table, (1, "retried")), batch_id=5)
+    assert table.progress() == 4
+    table.replace(rows(table, (1, "retried")), progress=5)
     assert bag(table.read()) == bag([(1, "retried")])
 
 
@@ -57,17 +59,29 @@ def test_only_versions_without_current_rows_are_superseded(table):
     table.replace_partitions(rows(table, (2, "c")))
     table.replace_partitions(rows(table, (2, "d")))
     table.replace_partitions(rows(table))
-    assert [Path(path).name for path in table.superseded()] == [
-        "00000001-replace",
-        "00000003-patch",
-    ]
+    assert table.superseded() == [table.folder(1), table.folder(3)]
 
 
-def test_the_newest_replacement_stays_because_it_hides_what_came_before(table):
+def test_a_table_needs_nothing_that_is_superseded_and_can_be_moved(table, tmp_path):
     table.replace(rows(table, (1, "hidden")))
     table.replace(rows(table, (2, "a")))
-    table.replace_partitions(rows(table, (2, "b")))
-    assert [Path(path).name for path in table.superseded()] == ["00000001-replace"]
+    table.replace_partitions(rows(table, (2, "b"), (3, "b")))
+    table.replace_partitions(rows(table, (3, "c")))
+    assert table.superseded() == [table.folder(1), table.folder(2)]
+    for left_out in table.superseded():
+        copy = tmp_path / f"without_{Path(left_out).name}"
+        shutil.copytree(table.path, copy, ignore=shutil.ignore_patterns(Path(left_out).name))
+        assert bag(Table(table.spark, str(copy)).read()) == bag([(2, "b"), (3, "c")])
+
+
+def test_a_journal_keeps_every_append_and_its_column_order(table, tmp_path):
+    journal = Journal(table.spark, str(tmp_path / "journal"), SCHEMA, ["day"])
+    assert journal.read().isEmpty()
+    journal.append(rows(table))
+    assert journal.read().isEmpty()
+    journal.append(rows(table, (1, "a"), (None, "a")))
+    journal.append(rows(table, (1, "a")))
+    assert bag(journal.read()) == bag([(1, "a"), (1, "a"), (None, "a")])
 
 
 def test_a_table_without_a_schema_must_have_been_written(spark, tmp_path):

@@ -12,6 +12,7 @@ from railclock.operators.delays import DELAY
 from railclock.queries import loading, streams
 from railclock.queries.opening import open_warehouse
 from railclock.sources.schemas import CAPTURES, STOP_UPDATES
+from railclock.storage.table import PUBLISHED
 from railclock.streaming import alerts, captures, delays, monitors
 from railclock.streaming.operation import start_refresh
 from tests.networks import EIGHT, captures_of, small_network, update
@@ -96,7 +97,7 @@ def test_the_summary_counts_late_rows_and_no_batch_twice(spark, silent, tmp_path
     job.deliver(*first)
     job.deliver(*second)
     summary = delays.hourly_summary(job.warehouse)
-    Path(summary.last_write().path, "_SUCCESS").unlink()
+    Path(summary.folder(summary.current().number), PUBLISHED).unlink()
     job.repeat_last_batch()
     whole = small_network(updates=first + second).write(tmp_path / "whole")
     assert bag(summary.read()) == bag(defined_result("route_delay_summary", whole))
@@ -133,7 +134,7 @@ def test_a_streak_across_batches_raises_one_alert(spark, silent, tmp_path):
     assert alerts.late_trip_alerts(job.warehouse).read().isEmpty()
 
     job.deliver(update(-30, 63), update(-20, 64))
-    max(tmp_path.glob("warehouse/streams/late_trip_readings/*/_SUCCESS")).unlink()
+    max(tmp_path.glob(f"warehouse/streams/late_trip_readings/*/{PUBLISHED}")).unlink()
     job.repeat_last_batch()
     job.deliver(update(-10, 65))
     raised = alerts.late_trip_alerts(job.warehouse).read()

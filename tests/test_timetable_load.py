@@ -12,6 +12,7 @@ from railclock.functions import csv_text
 from railclock.jobs.timetable import load_timetable
 from railclock.queries.loading import timetable_file_check, timetable_load
 from railclock.sources.deliveries import check_files, parse_table
+from railclock.sources.files import read_delivered_files
 from railclock.sources.schemas import DELIVERED_FILES, REGULAR, TIMETABLE_COLUMNS
 from railclock.storage.warehouse import Warehouse
 from tests.networks import small_network
@@ -82,10 +83,31 @@ def test_a_large_file_is_cut_between_records_only(spark):
     text = f'service_id,date,exception_type\n"{"long " * 20_000}"\n{body}'
     blocks = F.size(csv_text.body_blocks(F.col("text")))
     assert evaluate(spark, blocks, "text string", [text]) == [4]
-    parsed = parse_table(exception_files(spark, [text.encode()]), "calendar_dates").drop(
-        "folder_id"
+    parsed = parse_table(exception_files(spark, [text.encode()]), "calendar_dates")
+    assert bag(parsed.drop("folder_id")) == bag(parsed_by_python(text.encode(), "calendar_dates"))
+
+
+def test_large_loose_files_are_split_over_tasks_unless_a_value_spans_lines(spark, tmp_path):
+    header = '\ufeff"date",service_id,exception_type\r\n'
+    body = "".join(f'"a, ""b"" {n}",5" nail,\r\n\r\nshort {n}\n' for n in range(9_000))
+    contents = [text.encode() for text in (header + body + header, f'{header}{body}"x\ny"', header)]
+    contents.append(contents[0] + b"\xff")
+    for folder, content in enumerate(contents):
+        (tmp_path / "with space" / str(folder)).mkdir(parents=True)
+        (tmp_path / "with space" / str(folder) / "calendar_dates.txt").write_bytes(content)
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "250k")
+    files = read_delivered_files(session, str(tmp_path), whole_file_bytes=1000)
+    parts = dict(files.groupBy("folder_id").count().collect())
+    assert parts[1] == parts[2] == 1 and min(parts[0], parts[3]) >= 3
+    found = check_files(files).where("status != 'missing_file'").select("folder_id", "status")
+    assert bag(found) == bag(enumerate(["ok", "ok", "ok", "bad_encoding"]))
+    assert bag(parse_table(files.where("folder_id < 3"), "calendar_dates")) == bag(
+        (folder, *record)
+        for folder, content in enumerate(contents[:3])
+        for record in parsed_by_python(content, "calendar_dates")
     )
-    assert bag(parsed) == bag(parsed_by_python(text.encode(), "calendar_dates"))
 
 
 def test_each_kind_of_bad_file_gets_its_status(spark):
