@@ -28,7 +28,7 @@ def journeys_from_hub(
     origin = F.lit(busiest_station(calls) if hub is None else hub).cast("string")
     days = calls.select("clock", DATE).distinct()
     starts = days.withColumns({"station_id": origin, "earliest": leave_at})
-    reached = earliest_arrivals(calls.where(F.col("arrival") >= leave_at), starts)
+    reached = earliest_arrivals(calls, starts)
     per_clock = (
         F.min(F.when(F.col("clock") == clock, F.col("earliest"))).alias(f"{clock}_earliest")
         for clock in ("scheduled", "predicted")
@@ -53,7 +53,7 @@ def earliest_arrivals(calls: DataFrame, starts: DataFrame) -> DataFrame:
     """
     reached = materialize(starts.withColumn("improved", F.lit(True)))
     while not (frontier := reached.where("improved")).isEmpty():
-        boardings = (
+        boardings = materialize(
             calls.join(frontier, PLACE)
             .where("arrival >= earliest")
             .groupBy(TRAIN)

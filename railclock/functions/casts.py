@@ -11,6 +11,7 @@ INTEGER_TEXT = r"^ *[+-]?\d+ *\z"
 NUMBER_TEXT = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})? *\z"
 DATE_TEXT = r"^(?!0000)\d{8}\z"
 ISO_TEXT = r"^ *\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)? ?(Z|[+-]\d\d(:?\d\d)?)?)? *\z"
+FULL_ISO_TEXT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
 # The first second of year 1 and the last of year 9999, in seconds since 1970 UTC.
 FIRST_EPOCH = -62_135_596_800
@@ -51,7 +52,12 @@ def iso_to_instant(text: str) -> Column:
     with_time = f"regexp_replace(trim({text}), '^.{{10}}$', '$0T00:00')"
     with_seconds = f"regexp_replace({with_time}, '^.{{16}}(?!:)', '$0:00')"
     with_offset = f"regexp_replace({with_seconds}, '^.{{19}}[.0-9]*$', '$0Z')"
-    return F.expr(f"if({text} RLIKE r'{ISO_TEXT}', try_cast({with_offset} AS timestamp), NULL)")
+    return F.expr(f"""
+        CASE
+            WHEN {text} RLIKE r'{FULL_ISO_TEXT}' THEN try_cast({text} AS timestamp)
+            WHEN {text} RLIKE r'{ISO_TEXT}' THEN try_cast({with_offset} AS timestamp)
+        END
+    """)
 
 
 def epoch_to_instant(seconds: str) -> Column:

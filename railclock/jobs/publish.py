@@ -13,6 +13,7 @@ from railclock.quality.checks import Check, Tables
 from railclock.quality.declared import SUMMARY_SCHEMAS
 from railclock.quality.schema_guard import compare_schema, require_schema
 from railclock.quality.suite import RESULT_SCHEMA, run_checks
+from railclock.storage.table import Progress
 from railclock.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,16 +29,16 @@ def publish(
     name: str,
     rows: DataFrame,
     schema: Mapping[str, str] | None = None,
-    as_of: datetime | None = None,
+    progress: Progress = None,
 ) -> DataFrame:
-    """Replace a model's table, with ``as_of`` as its progress, and return it as stored.
+    """Replace a model's table and return it as stored.
 
     Rows that differ from ``schema``, by default the model's declared one, raise an error
     before anything is written, and the earlier version stays.
     """
     if schema := schema or SUMMARY_SCHEMAS.get(name):
         require_schema(rows, schema)
-    return warehouse.model(name).replace(rows, int(as_of.timestamp()) if as_of else None)
+    return warehouse.model(name).replace(rows, progress)
 
 
 def publish_declared(

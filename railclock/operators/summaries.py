@@ -6,6 +6,7 @@ of them that :func:`hourly_delay_counts` makes.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from railclock.functions.times import local_date, local_hour, local_hour_start
 from railclock.operators.delays import DELAY
@@ -64,3 +65,26 @@ def with_local_arrival(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
             ARRIVAL_HOUR_START: local_hour_start(ARRIVAL, zone),
         }
     )
+
+
+def arrival_hours(fact: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The starts of the hours whose summaries these rows bear on, the null hour included.
+
+    The two passes of a repeated hour share a stop's summary row, so each brings the other.
+    """
+    starts = fact.select(local_hour_start(ARRIVAL, zone).alias("start")).distinct()
+    around = F.expr("explode(array(start - INTERVAL 1 HOUR, start, start + INTERVAL 1 HOUR))")
+    same_hour = local_hour(ARRIVAL, zone).eqNullSafe(local_hour("start", zone))
+    return starts.withColumn(ARRIVAL, around).where(same_hour).select(ARRIVAL).distinct()
+
+
+def counts_in_hours(counts: DataFrame, hours: DataFrame) -> DataFrame:
+    """The part of :func:`hourly_delay_counts` that lies in the given :func:`arrival_hours`."""
+    return counts.join(hours.toDF("start"), F.expr(f"{ARRIVAL} <=> start"), "left_semi")
+
+
+def without_hours(summary: DataFrame, hours: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The rows of a summary that lie outside the given :func:`arrival_hours`."""
+    listed = hours.select(local_date(ARRIVAL, zone), local_hour(ARRIVAL, zone)).toDF("day", "hour")
+    same = F.expr(f"{ARRIVAL_DATE} <=> day AND {ARRIVAL_HOUR} <=> hour")
+    return summary.join(listed, same, "left_anti")

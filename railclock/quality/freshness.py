@@ -62,7 +62,17 @@ def require_fresh(
     Only captures young enough to pass are looked for, so old files are skipped unread.
     """
     newest = newest_capture(captured_from(history, as_of - error_after))
-    if newest is None:
+    require_recent(newest, as_of, warn_after, error_after)
+
+
+def require_recent(
+    newest: datetime | None,
+    as_of: datetime,
+    warn_after: timedelta = WARN_AFTER,
+    error_after: timedelta = ERROR_AFTER,
+) -> None:
+    """The gate of :func:`require_fresh`, for a newest capture time that is already known."""
+    if newest is None or as_of - newest > error_after:
         raise StaleSourceError(f"nothing was captured in the {error_after} before {as_of}")
     if as_of - newest > warn_after:
         log.warning("the newest capture, %s, is %s old", newest, as_of - newest)

@@ -22,8 +22,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Join without sorting once every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Transit tables are very repetitive. Without this factor their size on disk would pass
     # Spark's broadcast check for tables that are far too large in memory.
     "spark.sql.sources.fileCompressionFactor": "12",
@@ -35,6 +33,11 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# A join needs no sort once every partition of one side is measured to be this small. Its hash
+# table cannot spill, so a task must also have this many bytes of heap per shuffled byte.
+HASH_JOIN_BYTES = 64 << 20
+HEAP_PER_SHUFFLED_BYTE = 20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -54,10 +57,27 @@ def apply_defaults(spark: SparkSession) -> None:
     They affect speed only: results are the same without them.
     """
     listing_tasks = str(spark.sparkContext.defaultParallelism)
+    hash_join_bytes = min(HASH_JOIN_BYTES, _heap_per_task(spark) // HEAP_PER_SHUFFLED_BYTE)
     defaults = {
         **RUNTIME_DEFAULTS,
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(hash_join_bytes),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
     }
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _heap_per_task(spark: SparkSession) -> int:
+    """In bytes. Executors of unstated size are assumed to hold all the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory() // cores
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    heap = sizes.byteStringAsMb(spark.conf.get("spark.executor.memory", "1g")) << 20
+    return heap // int(spark.conf.get("spark.executor.cores", str(cores)))

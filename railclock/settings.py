@@ -22,6 +22,9 @@ ERROR_AFTER = timedelta(minutes=30)
 CAPTURE_INTERVAL = timedelta(minutes=5)
 REFRESH_INTERVAL = timedelta(minutes=15)
 
+# In a replay, how long after a capture the refresh that follows it is taken to run.
+REFRESH_LAG = timedelta(minutes=3)
+
 # A failed step is tried again this often, this far apart.
 RETRIES = 2
 RETRY_DELAY = timedelta(seconds=30)

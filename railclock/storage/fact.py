@@ -19,6 +19,8 @@ from railclock.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+ROWS_SCHEMA = ddl({**FACT_COLUMNS, ACTION: "string"})
+QUARANTINE_SCHEMA = ddl({**FACT_COLUMNS, "copies": "bigint"})
 COUNTS_SCHEMA = (
     f"capture_hour bigint, stop_id string, route_id string, {ARRIVAL} timestamp,"
     f" {DELAY} bigint, {FREQUENCY} bigint"
@@ -30,8 +32,8 @@ class StoredFact:
 
     def __init__(self, spark: SparkSession, path: str):
         hour, day = epoch_hour("ingested_at_utc"), epoch_day("ingested_at_utc")
-        self.table = Table(spark, f"{path}/rows", ddl({**FACT_COLUMNS, ACTION: "string"}), hour)
-        self.quarantine = Table(spark, f"{path}/quarantine", ddl(FACT_COLUMNS), day)
+        self.table = Table(spark, f"{path}/rows", ROWS_SCHEMA, hour)
+        self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE_SCHEMA, day)
         self.counts = Table(spark, f"{path}/delay_counts", COUNTS_SCHEMA, F.col("capture_hour"))
         self.backfill_changes = Table(spark, f"{path}/backfill_changes")
 
@@ -39,6 +41,13 @@ class StoredFact:
         """All stored rows."""
         return self.table.read().drop(ACTION)
 
+    def read_from(self, bound: datetime | None) -> DataFrame:
+        """The capture hours that a merge after ``bound`` rewrites; all of them without one."""
+        if bound is None:
+            return self.read()
+        first_hour = bound.timestamp() // HOUR
+        return self.table.read(lambda piece: piece.partition >= first_hour).drop(ACTION)
+
     def read_with_actions(self) -> DataFrame:
         """All stored rows, with the ``merge_action`` that the last merge took on each."""
         last = self.table.current()
@@ -66,18 +75,14 @@ class StoredFact:
         hide the fault upstream. They all go to the quarantine, and the stored rows of that
         key stay. ``rows`` is read several times, so it should be materialized.
         """
-        if bound is None:
-            stored = self.table.read()
-        else:
-            first_hour = bound.timestamp() // HOUR
-            stored = self.table.read(lambda piece: piece.partition >= first_hour)
+        if bound is not None:
             rows = rows.where(F.col("ingested_at_utc") > bound)
         conflicts = materialize(repeated_keys(rows, FACT_KEY))
         if refused := conflicts.agg(F.sum("row_count")).first()[0]:
             log.warning("%d rows with a repeated key go to %s", refused, self.quarantine.path)
             self._set_aside(rows, conflicts)
             rows = rows.join(conflicts, list(FACT_KEY), "left_anti")
-        merged = upsert(stored.drop(ACTION), rows, FACT_KEY)
+        merged = upsert(self.read_from(bound), rows, FACT_KEY)
         return self.table.replace_partitions(merged.select(*FACT_COLUMNS, ACTION)).drop(ACTION)
 
     def delay_counts(self) -> DataFrame:
@@ -97,8 +102,12 @@ class StoredFact:
         return self.counts.read()
 
     def _set_aside(self, rows: DataFrame, conflicts: DataFrame) -> None:
-        """Every merge within the lookback meets a conflict again, so its rows are replaced."""
+        """Quarantine the distinct rows of the conflicting keys, with their number of ``copies``.
+
+        Every merge within the lookback meets a conflict again, so its rows are replaced.
+        """
         key = list(FACT_KEY)
+        refused = rows.join(conflicts, key, "left_semi").groupBy(*FACT_COLUMNS)
         others = self.quarantine.read_partitions_of(conflicts).join(conflicts, key, "left_anti")
-        together = rows.join(conflicts, key, "left_semi").unionByName(others)
-        self.quarantine.replace_partitions(together.select(*FACT_COLUMNS))
+        together = refused.agg(F.count("*").alias("copies")).unionByName(others)
+        self.quarantine.replace_partitions(together)

@@ -24,6 +24,9 @@ PUBLISHED = "_published.json"
 PARTITION_COLUMN = "part"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# What a writer wants to know on its next run about the rows it published, such as their batch.
+Progress = int | str | None
+
 
 class Piece(NamedTuple):
     """The rows that one write put in one partition ``folder``, or in its own if that is empty."""
@@ -39,10 +42,10 @@ class Piece(NamedTuple):
 
 
 class Version(NamedTuple):
-    """The table after a write. ``progress`` is how far the writer had got, such as its batch."""
+    """The table as a write left it."""
 
     number: int
-    progress: int | None
+    progress: Progress
     schema: StructType
     pieces: list[Piece]
 
@@ -79,7 +82,7 @@ class Table:
         """Whether any write has been published."""
         return self.current() is not None
 
-    def progress(self) -> int | None:
+    def progress(self) -> Progress:
         """The ``progress`` that the last write was published with."""
         version = self.current()
         return version.progress if version else None
@@ -104,11 +107,11 @@ class Table:
         touched = {row[0] for row in rows.select(self.partition_by).distinct().collect()}
         return self.read(lambda piece: piece.partition in touched)
 
-    def replace(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, progress: Progress = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self._publish(rows, [], progress)
 
-    def replace_partitions(self, rows: DataFrame, progress: int | None = None) -> DataFrame:
+    def replace_partitions(self, rows: DataFrame, progress: Progress = None) -> DataFrame:
         """Make ``rows`` the content of the partitions they fall into, and return them as stored."""
         version = self.current()
         return self._publish(rows, version.pieces if version else [], progress)
@@ -125,7 +128,7 @@ class Table:
         """The folder of a write."""
         return f"{self.path}/{number:08d}"
 
-    def _publish(self, rows: DataFrame, earlier: list[Piece], progress: int | None) -> DataFrame:
+    def _publish(self, rows: DataFrame, earlier: list[Piece], progress: Progress) -> DataFrame:
         number = max(self._attempts(), default=0) + 1
         folders = self._write(rows, self.folder(number))
         written = [Piece(number, folder) for folder in sorted(folders)]

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from railclock.frames import ddl
 from railclock.functions.times import epoch_day
 from railclock.jobs.publish import record_checks
-from railclock.jobs.refresh import just_after_capture
 from railclock.operators.delays import DELAY
 from railclock.operators.histograms import FREQUENCY
 from railclock.operators.summaries import (
@@ -20,9 +19,9 @@ from railclock.operators.summaries import (
 )
 from railclock.plans.models import FACT, Models
 from railclock.quality.declared import SUMMARY_SCHEMAS, checks_on
-from railclock.quality.freshness import require_fresh
+from railclock.quality.freshness import newest_capture, require_recent
 from railclock.quality.schema_guard import require_schema
-from railclock.settings import TOLERANCE_SECONDS
+from railclock.settings import REFRESH_LAG, TOLERANCE_SECONDS
 from railclock.storage.scratch import materialize
 from railclock.storage.table import Table
 from railclock.storage.warehouse import Warehouse
@@ -45,10 +44,10 @@ def start_fact_refresh(
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        if batch.isEmpty():
+        if (newest := newest_capture(batch)) is None:
             return
-        as_of = clock() if clock else just_after_capture(batch)
-        require_fresh(batch, as_of)
+        as_of = clock() if clock else newest + REFRESH_LAG
+        require_recent(newest, as_of)
         bound = warehouse.fact.lookback_bound()
         tables = Models(warehouse)
         tables[FACT] = warehouse.fact.merge(materialize(batch_fact(batch, warehouse)), bound)

@@ -79,6 +79,27 @@ def test_a_later_refresh_equals_a_full_one_but_leaves_old_hours_alone(spark, tmp
     assert sizes[UPDATES] == sizes[COMPARISONS] == 4
 
 
+def test_summaries_are_patched_where_the_fact_changed_and_rebuilt_for_new_settings(spark, tmp_path):
+    def refreshed(name: str, updates: list[dict], tolerance: int = 60) -> tuple[Warehouse, str]:
+        source = small_network(updates=settled + updates).write(tmp_path / name)
+        warehouse = open_warehouse(spark, source, tmp_path / "warehouse")
+        refresh(warehouse, EIGHT, tolerance, checks=[])
+        return warehouse, source
+
+    settled = [update(-400, 70), update(-390, None), update(-380, -86_330, start_date="20261101")]
+    refreshed("first", [update(-20, 10_000), update(-10, 5)])
+    # The only arrival of one hour moves into another, where it meets older captures.
+    corrected = [update(-20, 80), update(-10, 5), update(-5, None), update(-1, 30_000, "S2")]
+    warehouse, source = refreshed("second", corrected)
+    assert warehouse.fact.counts.exists()
+    for name in SUMMARIES:
+        assert bag(warehouse.read_model(name)) == bag(defined_result(name, source))
+
+    refreshed("relaxed", corrected, tolerance=90)
+    relaxed = defined_result("tolerance_override", source)
+    assert bag(warehouse.read_model("route_delay_summary")) == bag(relaxed)
+
+
 def test_a_refresh_catches_up_with_a_fact_that_was_merged_on_its_own(spark, tmp_path):
     updates = [update(-600), update(-300, trip_id="0800_B", route_id="B"), update(-10)]
     target = tmp_path / "warehouse"

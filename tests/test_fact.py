@@ -51,7 +51,8 @@ def test_rows_with_a_repeated_key_are_quarantined_and_leave_the_stored_row(wareh
     merge_fact(models_of(update(-10, 1)), warehouse)
     merge_fact(models_of(update(-10, 2), update(-10, 2), update(-5, 3), update(-5, 4)), warehouse)
     assert actions(warehouse) == bag([(1, "kept")])
-    assert bag(warehouse.fact.quarantine.read().select(DELAY)) == bag([(2,), (2,), (3,), (4,)])
+    set_aside = warehouse.fact.quarantine.read().select(DELAY, "copies")
+    assert bag(set_aside) == bag([(2, 2), (3, 1), (4, 1)])
 
 
 def test_a_conflict_that_later_merges_meet_again_is_quarantined_once(warehouse, models_of):

@@ -114,6 +114,13 @@ def test_only_the_route_summary_splits_the_repeated_hour(spark):
         assert bag(by_stop) == bag([(1, 2, Decimal("0.5"))])
 
 
+def test_an_arrival_in_the_repeated_hour_bears_on_both_its_passes(spark):
+    arrivals = utc("2026-11-01 06:30"), utc("2026-11-02 06:30"), None
+    fact = literal_frame(spark, zip(arrivals), "predicted_arrival_time timestamp")
+    starts = utc("2026-11-01 05:00"), utc("2026-11-01 06:00"), utc("2026-11-02 06:00"), None
+    assert bag(summaries.arrival_hours(fact)) == bag(zip(starts))
+
+
 def test_rankings_weight_by_count_break_ties_by_id_and_put_unknown_last(spark):
     summary = literal_frame(
         spark,
