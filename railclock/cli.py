@@ -28,7 +28,7 @@ from railclock.sources.schemas import VARIANTS
 from railclock.sources.tables import SourceFolder
 from railclock.storage.scratch import scratch_folder
 from railclock.storage.warehouse import Warehouse
-from railclock.streaming.operation import operating
+from railclock.streaming.operation import operate_once, operating
 
 log = logging.getLogger(__name__)
 
@@ -105,8 +105,14 @@ def _validate(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 def _operate(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Ingest every five minutes and refresh every fifteen, until stopped."""
     captures = read_capture_files(warehouse.spark, options.landing, streaming=True)
-    with operating(captures, warehouse, clock=_now, **_build_options(options)):
-        warehouse.spark.streams.awaitAnyTermination()
+    with operating(captures, warehouse, clock=_now, **_build_options(options)) as operation:
+        operation.watch(_now)
+
+
+def _catch_up(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Ingest only the files landed since the last call, and refresh back to the oldest."""
+    captures = read_capture_files(warehouse.spark, options.landing, streaming=True)
+    operate_once(captures, warehouse, options.as_of or _now(), **_build_options(options))
 
 
 def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -220,6 +226,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, "--as-of", "--full", "--enforce", *building)
     command("run-all", _run_all, "--landing", "--as-of", "--enforce", *building)
     command("operate", _operate, "landing", "--enforce", *building)
+    command("catch-up", _catch_up, "landing", "--as-of", "--enforce", *building)
     command("reconcile", _reconcile, "--output")
     command("backfill", _backfill, "--output")
     command("validate", _validate, "--output", *building, needs_warehouse=False)

@@ -10,6 +10,7 @@ from railclock.concurrency import map_concurrently
 from railclock.sources.deliveries import accepted_folders, check_files, parse_table
 from railclock.sources.schemas import REGULAR, TIMETABLE_COLUMNS
 from railclock.storage.scratch import materialize, scratch_scope
+from railclock.storage.table import Version
 from railclock.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,9 +22,10 @@ def load_timetable(
 ) -> int:
     """Replace a variant's six raw tables with the folders that are complete and readable.
 
-    All files are checked before anything is written. A folder with one bad file is left
-    out entirely, and the reason goes to the report ``rejected_files``. If no folder is
-    left, the earlier timetable stays. Returns the number of folders loaded.
+    All files are checked before anything is written, and all six tables are written before
+    any is published. A folder with one bad file is left out entirely, and the reason goes
+    to the report ``rejected_files``. If no folder is left, the earlier timetable stays.
+    Returns the number of folders loaded.
     """
     stamp = F.lit(loaded_at.isoformat())
     verdicts = materialize(check_files(files))
@@ -35,12 +37,13 @@ def load_timetable(
 
     folders = materialize(accepted_folders(verdicts))
     accepted = files.join(folders, "folder_id", "left_semi")
+    tables = {name: warehouse.timetable_table(name, variant) for name in TIMETABLE_COLUMNS}
 
-    def replace(table: str) -> None:
-        records = parse_table(accepted, table).withColumn("loaded_at_utc", stamp)
-        warehouse.timetable_table(table, variant).replace(records)
+    def prepare(name: str) -> Version:
+        return tables[name].prepare(parse_table(accepted, name).withColumn("loaded_at_utc", stamp))
 
     if loaded := folders.count():
-        map_concurrently(warehouse.spark, replace, TIMETABLE_COLUMNS)
+        for name, version in map_concurrently(warehouse.spark, prepare, tables).items():
+            tables[name].publish(version)
     log.info("loaded %d folders as the %s timetable", loaded, variant)
     return loaded

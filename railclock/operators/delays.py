@@ -108,10 +108,11 @@ def prediction_comparisons(
     """
     key = (*CALL_KEY, "route_id") if own_route_only else CALL_KEY
     predictions = as_predictions(updates).select(*key, "ingested_at_utc", "predicted_arrival_time")
-    predictions, hot_trips = _always_dated(predictions), hot_trips and _always_dated(hot_trips)
+    hot = None if hot_trips is None else _always_dated(hot_trips)
     calls = matched_calls(matches, stop_times, zone)
     carried = matches.drop(*COMPARISON_COLUMNS, "service_id", "match_status").columns
-    return salted_join(predictions, calls, key, hot_trips).select(*COMPARISON_COLUMNS, *carried)
+    joined = salted_join(_always_dated(predictions), calls, key, hot)
+    return joined.select(*COMPARISON_COLUMNS, *carried)
 
 
 def with_delay(comparisons: DataFrame) -> DataFrame:

@@ -57,9 +57,9 @@ class StoredFact:
     def lookback_bound(self, lookback: timedelta = LOOKBACK) -> datetime | None:
         """The capture time after which the next merge reads; ``None`` if nothing is stored."""
         version = self.table.current()
-        if not (version and version.pieces):
+        hours = {piece.partition for piece in version.pieces} - {None} if version else set()
+        if (last_hour := max(hours, default=None)) is None:
             return None
-        last_hour = max(piece.partition for piece in version.pieces)
         newest_rows = self.table.read(lambda piece: piece.partition == last_hour)
         return newest_capture(newest_rows) - lookback
 

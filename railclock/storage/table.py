@@ -21,7 +21,7 @@ from railclock.frames import literal_frame
 from railclock.storage.folders import list_names, read_text, write_text
 
 PUBLISHED = "_published.json"
-PARTITION_COLUMN = "part"
+PARTITION = "part"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # What a writer wants to know on its next run about the rows it published, such as their batch.
@@ -37,7 +37,7 @@ class Piece(NamedTuple):
     @property
     def partition(self) -> int | None:
         """The partition's value."""
-        value = self.folder.removeprefix(f"{PARTITION_COLUMN}=")
+        value = self.folder.removeprefix(f"{PARTITION}=")
         return None if value in ("", NULL_PARTITION) else int(value)
 
 
@@ -109,12 +109,35 @@ class Table:
 
     def replace(self, rows: DataFrame, progress: Progress = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._publish(rows, [], progress)
+        return self.publish(self.prepare(rows, progress))
 
     def replace_partitions(self, rows: DataFrame, progress: Progress = None) -> DataFrame:
         """Make ``rows`` the content of the partitions they fall into, and return them as stored."""
-        version = self.current()
-        return self._publish(rows, version.pieces if version else [], progress)
+        new, old = self.prepare(rows, progress), self.current()
+        replaced = {piece.folder for piece in new.pieces}
+        kept = [piece for piece in old.pieces if piece.folder not in replaced] if old else []
+        return self.publish(new._replace(pieces=new.pieces + kept))
+
+    def prepare(self, rows: DataFrame, progress: Progress = None) -> Version:
+        """Write ``rows`` as a version that readers do not see until it is published."""
+        number = max(self._attempts(), default=0) + 1
+        path = self.folder(number)
+        if self.partition_by is None:
+            rows.write.parquet(path)
+            folders = [""]
+        else:
+            # Rebalancing gathers small partitions and splits large ones over many tasks.
+            placed = rows.withColumn(PARTITION, self.partition_by).hint("rebalance", PARTITION)
+            placed.write.parquet(path, partitionBy=PARTITION)
+            folders = [name for name in list_names(self.spark, path) if "=" in name]
+        return Version(number, progress, rows.schema, [Piece(number, name) for name in folders])
+
+    def publish(self, version: Version) -> DataFrame:
+        """Make a prepared version the current one, and return the rows written for it."""
+        number, progress, schema, pieces = version
+        fields = {"progress": progress, "schema": schema.jsonValue(), "pieces": pieces}
+        write_text(self.spark, f"{self.folder(number)}/{PUBLISHED}", json.dumps(fields))
+        return self._read([piece for piece in pieces if piece.version == number], schema)
 
     def superseded(self) -> list[str]:
         """The folders of earlier writes that hold no current rows, for a retention job."""
@@ -128,25 +151,6 @@ class Table:
         """The folder of a write."""
         return f"{self.path}/{number:08d}"
 
-    def _publish(self, rows: DataFrame, earlier: list[Piece], progress: Progress) -> DataFrame:
-        number = max(self._attempts(), default=0) + 1
-        folders = self._write(rows, self.folder(number))
-        written = [Piece(number, folder) for folder in sorted(folders)]
-        pieces = written + [piece for piece in earlier if piece.folder not in folders]
-        fields = {"progress": progress, "schema": rows.schema.jsonValue(), "pieces": pieces}
-        write_text(self.spark, f"{self.folder(number)}/{PUBLISHED}", json.dumps(fields))
-        return self._read(written, rows.schema)
-
-    def _write(self, rows: DataFrame, path: str) -> set[str]:
-        """Write the rows, and return the names of their partition folders."""
-        if self.partition_by is None:
-            rows.write.parquet(path)
-            return {""}
-        # Rebalancing gathers small partitions and splits large ones over many tasks.
-        placed = rows.withColumn(PARTITION_COLUMN, self.partition_by)
-        placed.hint("rebalance", PARTITION_COLUMN).write.parquet(path, partitionBy=PARTITION_COLUMN)
-        return {name for name in list_names(self.spark, path) if "=" in name}
-
     def _read(self, pieces: list[Piece], schema: StructType) -> DataFrame:
         if not pieces:
             return literal_frame(self.spark, [], schema)

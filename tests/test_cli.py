@@ -15,12 +15,16 @@ def save(path, content: bytes) -> None:
     path.write_bytes(content)
 
 
+def land(folder, updates: list[dict]) -> None:
+    for _, feed, captured, content in captures_of(updates):
+        save(folder / str(feed) / f"{captured.timestamp() * 1000:.0f}.pb", content)
+
+
 def test_loose_files_reach_the_dashboard(spark, tmp_path, capsys):
     network = small_network(updates=[update(-20, 30), update(-10, 90), update(-10, 75, "S2")])
     for name, _, _, content in network.delivery(1):
         save(tmp_path / "deliveries" / name, content)
-    for _, feed, captured, content in captures_of(network.updates):
-        save(tmp_path / "landing" / str(feed) / f"{captured.timestamp() * 1000:.0f}.pb", content)
+    land(tmp_path / "landing", network.updates)
     save(tmp_path / "routes.csv", b"route_id\nA\n")
 
     def run(*arguments) -> int:
@@ -52,6 +56,19 @@ def test_loose_files_reach_the_dashboard(spark, tmp_path, capsys):
     assert capsys.readouterr().out == f"{tmp_path}/warehouse/seeds/route_scope/00000001\n"
 
 
+def test_catching_up_reads_each_file_once_and_waits_for_a_fresh_capture(spark, silent, tmp_path):
+    landing, root = tmp_path / "landing", tmp_path / "warehouse"
+    command = ["catch-up", str(landing), "--warehouse", str(root), "--source", silent]
+    command += ["--as-of", "2026-11-02T13:00"]
+    land(landing, [update(-300, 1)])
+    assert main(command, spark) == 1
+    land(landing, [update(-5, 2)])
+    assert main(command, spark) == 0
+    warehouse = Warehouse(spark, root)
+    assert bag(warehouse.fact.read().select("predicted_delay_seconds")) == bag([(1,), (2,)])
+    assert bag(warehouse.report("capture_decisions").read().select("decision")) == {("load",): 2}
+
+
 def test_a_single_folder_is_one_delivery_and_fails_if_incomplete(spark, tmp_path):
     *others, (_, _, last_name, last_content) = small_network().delivery(1)
     for _, _, name, content in others:

@@ -11,10 +11,11 @@ from railclock.jobs.ingest import ingest_captures
 from railclock.operators.delays import DELAY
 from railclock.queries import loading, streams
 from railclock.queries.opening import open_warehouse
+from railclock.sources.files import read_capture_files
 from railclock.sources.schemas import CAPTURES, STOP_UPDATES
 from railclock.storage.table import PUBLISHED
 from railclock.streaming import alerts, captures, delays, monitors
-from railclock.streaming.operation import start_refresh
+from railclock.streaming.operation import operating, start_refresh
 from tests.networks import EIGHT, captures_of, small_network, update
 from tests.support import bag, defined_result, records
 
@@ -162,3 +163,18 @@ def test_a_refresh_put_off_as_stale_is_made_up_for_by_the_next(spark, silent, tm
     assert land_and_refresh(update(0, 1), now=3) == {1}
     assert land_and_refresh(update(-500, 2), now=60) == {1}
     assert land_and_refresh(update(70, 3), now=75) == {1, 2, 3}
+
+
+def test_an_operation_reports_feeds_that_have_fallen_silent(spark, silent, tmp_path, caplog):
+    session = spark.newSession()
+    warehouse = open_warehouse(session, silent, tmp_path / "warehouse")
+    (tmp_path / "landing").mkdir()
+    landed = read_capture_files(session, str(tmp_path / "landing"), streaming=True)
+    with operating(landed, warehouse) as operation:
+
+        def read_clock_and_stop():
+            operation.ingestion.stop()
+            return EIGHT
+
+        operation.watch(read_clock_and_stop, every=timedelta(seconds=1))
+    assert "the feeds are silent" in caplog.text

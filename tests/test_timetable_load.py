@@ -5,6 +5,7 @@ import io
 import random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from railclock.frames import literal_frame
@@ -145,3 +146,13 @@ def test_a_load_replaces_the_tables_unless_every_folder_is_rejected(spark, tmp_p
     assert bag(rejected) == bag(
         [(3, "stops.txt", "missing_file"), (4, "trips.txt", "missing_columns")]
     )
+
+
+def test_a_load_that_cannot_write_one_table_publishes_none(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    (tmp_path / "timetable").mkdir()
+    (tmp_path / "timetable" / "regular_stop_times").write_text("a file where the folder should be")
+    files = literal_frame(spark, small_network().delivery(1), DELIVERED_FILES)
+    with pytest.raises(Exception, match="regular_stop_times"):
+        load_timetable(files, warehouse, LOADED_AT)
+    assert not any(warehouse.timetable_table(name, REGULAR).exists() for name in TIMETABLE_COLUMNS)
