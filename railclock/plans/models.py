@@ -90,7 +90,7 @@ class Models(dict):
 
     A model is planned on first use. Assigning to a name, for instance the model's stored
     table, makes the models planned afterwards read that instead. ``stop_updates`` stands in
-    for the raw history, for instance with one batch of a stream.
+    for the raw history, for instance with its recent end.
     """
 
     def __init__(

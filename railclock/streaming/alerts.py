@@ -12,7 +12,7 @@ from railclock.settings import TOLERANCE_SECONDS
 from railclock.storage.journal import Journal
 from railclock.storage.scratch import materialize
 from railclock.storage.warehouse import Warehouse
-from railclock.streaming.batches import batch_fact, start_batches
+from railclock.streaming.batches import batch_fact, staged_predictions, start_batches
 
 STREAK = 3
 DATE = "realtime_trip_start_date"
@@ -53,7 +53,7 @@ def start_late_trip_alerts(
         recent = readings.withColumn("age", age).where(F.col("age") < STREAK).drop("age")
         carried.replace_partitions(recent, batch_id)
 
-    return start_batches(updates, handle, warehouse, "late_trip_alerts", every)
+    return start_batches(staged_predictions(updates), handle, warehouse, "late_trip_alerts", every)
 
 
 def trip_readings(fact: DataFrame) -> DataFrame:

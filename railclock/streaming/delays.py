@@ -25,7 +25,7 @@ from railclock.settings import REFRESH_LAG, TOLERANCE_SECONDS
 from railclock.storage.scratch import materialize
 from railclock.storage.table import Table
 from railclock.storage.warehouse import Warehouse
-from railclock.streaming.batches import batch_fact, start_batches
+from railclock.streaming.batches import batch_fact, staged_predictions, start_batches
 
 ROUTE_SUMMARY_SCHEMA = SUMMARY_SCHEMAS["route_delay_summary"]
 COUNTS_SCHEMA = f"route_id string, {ARRIVAL} timestamp, {DELAY} bigint, {FREQUENCY} bigint"
@@ -53,7 +53,7 @@ def start_fact_refresh(
         tables[FACT] = warehouse.fact.merge(materialize(batch_fact(batch, warehouse)), bound)
         record_checks(warehouse, tables, checks_on(FACT), as_of)
 
-    return start_batches(updates, handle, warehouse, "fact_refresh", every)
+    return start_batches(staged_predictions(updates), handle, warehouse, "fact_refresh", every)
 
 
 def hourly_summary(warehouse: Warehouse) -> Table:
@@ -86,4 +86,4 @@ def start_hourly_summary(
         require_schema(rows, ROUTE_SUMMARY_SCHEMA)
         summary.replace_partitions(rows, batch_id)
 
-    return start_batches(updates, handle, warehouse, "hourly_summary", every)
+    return start_batches(staged_predictions(updates), handle, warehouse, "hourly_summary", every)

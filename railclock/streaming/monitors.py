@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railclock.diagnostics.coverage import capture_gaps, capture_runs
-from railclock.operators.staging import stage_stop_updates
 from railclock.settings import ERROR_AFTER, WARN_AFTER
 from railclock.storage.table import Table
 from railclock.storage.warehouse import Warehouse
-from railclock.streaming.batches import start_batches
+from railclock.streaming.batches import staged_predictions, start_batches
 
 ARRIVAL_KEY = ("trip_id", "start_date", "stop_id")
 ARRIVALS_SCHEMA = (
@@ -43,9 +42,8 @@ def start_current_arrivals(
         table.replace_partitions(_newest_arrivals(together), batch_id)
 
     arrivals = (
-        stage_stop_updates(updates)
+        staged_predictions(updates)
         .where("start_date IS NOT NULL AND unix_seconds(arrival_time) != 0")
-        .select(*ARRIVAL_KEY, "route_id", "ingested_at_utc", "arrival_time")
         .withColumn("first_seen_at", F.col("ingested_at_utc"))
     )
     return start_batches(arrivals, handle, warehouse, "current_arrivals", every)
