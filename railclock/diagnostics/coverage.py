@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railclock.functions.casts import epoch_to_instant
 from railclock.functions.times import HOUR, epoch_hour, local_hour_start, seconds_between
 from railclock.operators.histograms import count_where, histogram, summarize
 from railclock.quality.freshness import staleness
@@ -52,15 +53,16 @@ def publication_lag(history: DataFrame, stalled_after: timedelta = CAPTURE_INTER
     """Per feed and UTC hour, how old snapshots already were when they were captured.
 
     Freshness goes by capture time, so it passes a feed that keeps serving old data. Such an
-    hour is ``stalled`` here. Captures without a header time are counted but have no lag.
+    hour is ``stalled`` here. Captures without a readable header time have no lag.
     """
+    published = F.when(F.col(EPOCH) != 0, epoch_to_instant(EPOCH))
     lags = (
         history.select(*SNAPSHOT_KEY, "ingested_at_utc")
         .distinct()
         .select(
             "feed_id",
             local_hour_start("ingested_at_utc", "UTC").alias("hour_start"),
-            F.expr(f"try_subtract(unix_seconds(ingested_at_utc), nullif({EPOCH}, 0)) AS lag"),
+            seconds_between(published, "ingested_at_utc").alias("lag"),
         )
     )
     key = ["feed_id", "hour_start"]

@@ -9,7 +9,8 @@ FROM (
     SELECT DISTINCT
         feed_id, ingested_at_utc,
         floor(epoch(ingested_at_utc))::BIGINT AS second,
-        nullif(feed_generated_at_epoch, 0) AS published
+        if(feed_generated_at_epoch BETWEEN -62135596800 AND 253402300799, nullif(feed_generated_at_epoch, 0), NULL)
+            AS published
     FROM rt_stop_updates
 )
 GROUP BY feed_id, hour_start

@@ -17,7 +17,8 @@ SELECT
 FROM (
     SELECT
         route_id,
-        to_timestamp(floor(epoch(predicted_arrival_time) / 3600) * 3600) AS hour_start,
+        timezone('America/New_York', predicted_arrival_time) AS wall_clock,
+        predicted_arrival_time - (wall_clock - date_trunc('hour', wall_clock)) AS hour_start,
         predicted_delay_seconds AS delay
     FROM fact_full_refresh SEMI JOIN route_scope USING (route_id)
 )

@@ -21,7 +21,7 @@ FROM (
 WHERE raw_value != '' AND CASE
     WHEN column_name = 'loaded_at_utc' THEN try_cast(raw_value AS TIMESTAMPTZ) IS NULL
     WHEN column_name IN ('stop_lat', 'stop_lon') THEN try_cast(raw_value AS DECIMAL(9, 6)) IS NULL
-    WHEN column_name LIKE '%date' THEN try_strptime(regexp_extract(raw_value, '^[0-9]{8}$'), '%Y%m%d') IS NULL
+    WHEN column_name LIKE '%date' THEN try_strptime(if(raw_value >= '0001', regexp_extract(raw_value, '^[0-9]{8}$'), ''), '%Y%m%d') IS NULL
     ELSE try_cast(regexp_extract(raw_value, '^ *([+-]?[0-9]+) *$', 1) AS INTEGER) IS NULL
 END
 GROUP BY ALL

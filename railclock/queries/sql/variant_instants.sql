@@ -11,4 +11,4 @@ FROM (
         timezone('America/New_York', wall_clock) AS instant
     FROM variant_active_trips JOIN variant_stop_times USING (schedule_source, trip_id)
 )
-WHERE year(wall_clock) BETWEEN 1 AND 9999
+WHERE year(wall_clock) BETWEEN 1 AND 9999 AND instant < TIMESTAMPTZ '10000-01-01 00:00:00+00'

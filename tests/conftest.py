@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from railclock.session import build_session
-from tests.networks import awkward_network, small_network
+from tests.networks import awkward_network, extreme_network, small_network
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +35,12 @@ def awkward(tmp_path_factory) -> str:
     return awkward_network(seed=7).write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory) -> str:
+    """A source folder whose dates, times and epochs lie at the limits of their types."""
+    return extreme_network().write(tmp_path_factory.mktemp("extreme"))
+
+
 @pytest.fixture(scope="session")
 def silent(tmp_path_factory) -> str:
     """A source folder with a timetable, but no realtime data and no deliveries."""

@@ -3,13 +3,14 @@
 import random
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
-from itertools import groupby
+from itertools import groupby, product
 from pathlib import Path
 from zoneinfo import ZoneInfo
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from railclock.functions.casts import FIRST_EPOCH, LAST_EPOCH
 from railclock.sources.schemas import STOP_UPDATE_COLUMNS, TIMETABLE_COLUMNS, VARIANT_TABLES
 from tests.support import utc
 from tests.wire import feed_message
@@ -222,3 +223,29 @@ def awkward_network(seed: int) -> Network:
     shifted = [(*row[:2], spoiled(row[2], "8:30:00", chance=0.2), *row[3:]) for row in stop_times]
     regular = {"trips": [*trips[15:], ("K", "retired", "all", "", "0", "")], "stop_times": shifted}
     return Network(timetable, regular, ["K", "K", "P", "08", "T", None], updates)
+
+
+def extreme_network() -> Network:
+    """The small network with made-up values at and beyond the limits of every type."""
+    network = small_network()
+    network.timetable["calendar"] = [("daily", *"1111111", "00010101", "99991231")]
+    times = "2147483647:2147483647:2147483647", "-5:-1:+7", "23:59:59", "2:30:00"
+    sequences = "2147483647", "-2147483648", "9999", "10000"
+    network.timetable["stop_times"] = [
+        ("DAILY_0800_A", f"S{number}", time, time, sequence)
+        for number, (time, sequence) in enumerate(zip(times, sequences, strict=True))
+    ]
+    days = "00000101", "00010102", "15821010", "18831118", "20260308", "99991231"
+    plausible = range(1_772_953_200, 1_772_953_204)
+    epochs = -(2**63), FIRST_EPOCH + 90_000, -1, *plausible, LAST_EPOCH - 90_000, 2**63 - 1
+    network.updates = [
+        update(
+            60 * hour,
+            start_date=day,
+            stop_id=f"S{number}",
+            arrival_time_epoch=epoch,
+            feed_generated_at_epoch=epoch,
+        )
+        for day, number, (hour, epoch) in product(days, range(len(times)), enumerate(epochs))
+    ]
+    return network

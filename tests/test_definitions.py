@@ -24,8 +24,23 @@ DATA_DEPENDENT = (
     "journey_delay_from_hub",
     "stream_hourly_summary",
 )
+
+# The entry points that compute with raw dates, times and epochs, and so could overflow.
+ARITHMETIC = (
+    "stage_stop_updates",
+    "scheduled_instant",
+    "fact_full_refresh",
+    "route_hourly_trend",
+    "top_stops",
+    "delay_outliers",
+    "feed_publication_lag",
+    "timetable_time_faults",
+    "stream_current_arrivals",
+)
+
 CASES = [(data, name) for data in ("awkward", "sample") for name in DEFINED]
 CASES += [("silent", name) for name in DATA_DEPENDENT]
+CASES += [("extreme", name) for name in ARITHMETIC]
 
 
 @pytest.fixture(scope="module")
