@@ -23,9 +23,9 @@ def hot_keys(sizes: DataFrame, size: str, rows_per_salt: int = ROWS_PER_SALT) ->
     hold under a thousandth of the rows each, and are joined unsalted.
     """
     large = sizes.where(f"{size} > {rows_per_salt}")
-    salts = F.expr(f"least(ceil({size} / {rows_per_salt}), {MOST_SALTS})")
+    salts = F.expr(f"least(ceil(sum({size}) / {rows_per_salt}), {MOST_SALTS})")
     largest = large.orderBy(F.desc(size)).limit(MOST_HOT_KEYS)
-    hot = largest.groupBy(sizes.drop(size).columns).agg(F.max(salts).alias("salts"))
+    hot = largest.groupBy(sizes.drop(size).columns).agg(salts.alias("salts"))
     found = hot.collect()
     return literal_frame(sizes.sparkSession, found, hot.schema) if found else None
 

@@ -11,12 +11,6 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, location = hadoop_path(spark, path)
-    return file_system.exists(location)
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = hadoop_path(spark, path)

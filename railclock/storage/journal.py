@@ -4,9 +4,10 @@ import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from railclock.frames import literal_frame
-from railclock.storage.folders import exists
+from railclock.storage.folders import list_names
 
 
 class Journal:
@@ -27,14 +28,18 @@ class Journal:
         self.schema = schema
         self.partition_by = list(partition_by)
 
+    def exists(self) -> bool:
+        """Whether any append has left a data file."""
+        return any(not name.startswith(("_", ".")) for name in list_names(self.spark, self.path))
+
     def read(self) -> DataFrame:
         """All rows appended so far."""
         if self.schema is None:
             return self.spark.read.parquet(self.path)
-        empty = literal_frame(self.spark, [], self.schema)
-        if not exists(self.spark, self.path):
-            return empty
-        return self.spark.read.schema(self.schema).parquet(self.path).select(empty.columns)
+        schema = StructType.fromDDL(self.schema)
+        if not self.exists():
+            return literal_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(self.path).select(schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. Each task writes one file per partition, which appears whole or not at all."""

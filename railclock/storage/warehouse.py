@@ -73,7 +73,8 @@ class Warehouse(RawTables):
         for name in filter(self.has_model, MODELS):
             self.read_model(name).createOrReplaceTempView(name)
         for name in list_names(self.spark, f"{self.root}/reports"):
-            self.report(name).read().createOrReplaceTempView(name)
+            if (report := self.report(name)).exists():
+                report.read().createOrReplaceTempView(name)
 
     def report(self, name: str, schema: str | None = None, by: Sequence[str] = ()) -> Journal:
         """A journal in which a job records what it found, partitioned ``by`` some columns."""

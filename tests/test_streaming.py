@@ -133,12 +133,15 @@ def test_a_streak_across_batches_raises_one_alert(spark, silent, tmp_path):
     job.deliver(update(-50, None), update(-40, 0), update(-40, 62, "S2"))
     job.repeat_last_batch()
     assert alerts.late_trip_alerts(job.warehouse).read().isEmpty()
+    job.warehouse.register_views()
 
     job.deliver(update(-30, 63), update(-20, 64))
     max(tmp_path.glob(f"warehouse/streams/late_trip_readings/*/{PUBLISHED}")).unlink()
     job.repeat_last_batch()
     job.deliver(update(-10, 65))
     raised = alerts.late_trip_alerts(job.warehouse).read()
+    job.warehouse.register_views()
+    assert spark.table("late_trip_alerts").count() == 1
     assert bag(raised.select("late_since", "alerted_at", "delay_seconds")) == bag(
         [(at(-60), at(-30), 63)]
     )
