@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,12 +28,20 @@ from railclock.sources.schemas import VARIANTS
 from railclock.sources.tables import SourceFolder
 from railclock.storage.scratch import scratch_folder
 from railclock.storage.warehouse import Warehouse
+from railclock.streaming import alerts, delays, monitors
 from railclock.streaming.operation import operate_once, operating
 
 log = logging.getLogger(__name__)
 
 Command = Callable[[Warehouse, argparse.Namespace], bool | None]
 
+MONITORS = {
+    "hourly-summary": delays.start_hourly_summary,
+    "current-arrivals": monitors.start_current_arrivals,
+    "capture-gaps": monitors.start_gap_report,
+    "late-trip-alerts": alerts.start_late_trip_alerts,
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
@@ -72,8 +80,8 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Check freshness, bring all models up to date, and record their checks."""
-    as_of = options.as_of or _now()
-    outcomes = refresh(warehouse, as_of, full=options.full, **_build_options(options))
+    reach = {"full": options.full, "since": options.since}
+    outcomes = refresh(warehouse, options.as_of or _now(), **reach, **_build_options(options))
     return _show_outcomes(outcomes) or not options.enforce
 
 
@@ -115,6 +123,12 @@ def _catch_up(warehouse: Warehouse, options: argparse.Namespace) -> None:
     operate_once(captures, warehouse, options.as_of or _now(), **_build_options(options))
 
 
+def _follow(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Bring a monitor up to date with what the history has gained since it last ran."""
+    start = MONITORS[options.monitor]
+    start(warehouse.history.read_stream(), warehouse, options.every).awaitTermination()
+
+
 def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run a named entry point, on the published models if there are any. Nothing is changed."""
     query = entry_points()[options.name]
@@ -136,7 +150,7 @@ def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Run Spark SQL over the published models and the reports."""
+    """Run Spark SQL over the published models, reports and stream tables."""
     warehouse.register_views()
     _deliver(warehouse.spark.sql(options.statement), options)
 
@@ -185,6 +199,10 @@ def _instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "--as-of": {"type": _instant, "help": "ISO time, UTC unless stated; by default now"},
@@ -197,6 +215,9 @@ def _parser() -> argparse.ArgumentParser:
         "--hour": {"type": int, "action": "append", "help": "a local hour to keep"},
         "--size": {"type": int, "help": "length of a ranking"},
         "--full": {"action": "store_true", "help": "rebuild from all history"},
+        "--since": {"type": _instant, "help": "also merge the captures from this time on"},
+        "--every": {"type": _seconds, "help": "keep running, and look again after so many seconds"},
+        "monitor": {"choices": list(MONITORS)},
         "--variant": {"choices": VARIANTS, "required": True},
         "--files": {"help": "a GTFS folder, or a folder of them"},
         "--landing": {"help": "folder of <feed id>/<epoch milliseconds>.pb"},
@@ -223,10 +244,11 @@ def _parser() -> argparse.ArgumentParser:
     command("load-timetable", _load_timetable, "--files", "--variant", "--as-of")
     command("load-routes", _load_routes, "csv")
     command("ingest", _ingest, "--landing")
-    command("refresh", _refresh, "--as-of", "--full", "--enforce", *building)
+    command("refresh", _refresh, "--as-of", "--full", "--since", "--enforce", *building)
     command("run-all", _run_all, "--landing", "--as-of", "--enforce", *building)
     command("operate", _operate, "landing", "--enforce", *building)
     command("catch-up", _catch_up, "landing", "--as-of", "--enforce", *building)
+    command("follow", _follow, "monitor", "--every")
     command("reconcile", _reconcile, "--output")
     command("backfill", _backfill, "--output")
     command("validate", _validate, "--output", *building, needs_warehouse=False)

@@ -69,18 +69,26 @@ class Warehouse(RawTables):
         return self.fact.read() if name == FACT else self.model(name).read()
 
     def register_views(self) -> None:
-        """Let the session's SQL read each published model and report by name, as it is now."""
+        """Let the session's SQL read the tables as they are now.
+
+        Models and reports go by their names, and the tables of streams by ``stream_<name>``.
+        """
         for name in filter(self.has_model, MODELS):
             self.read_model(name).createOrReplaceTempView(name)
         for name in list_names(self.spark, f"{self.root}/reports"):
             if (report := self.report(name)).exists():
                 report.read().createOrReplaceTempView(name)
+        for name in list_names(self.spark, f"{self.root}/streams"):
+            if (table := self.stream_table(name)).exists():
+                table.read().createOrReplaceTempView(f"stream_{name}")
 
     def report(self, name: str, schema: str | None = None, by: Sequence[str] = ()) -> Journal:
         """A journal in which a job records what it found, partitioned ``by`` some columns."""
         return Journal(self.spark, f"{self.root}/reports/{name}", schema, by)
 
-    def stream_table(self, name: str, schema: str, day: Column | None = None) -> Table:
+    def stream_table(
+        self, name: str, schema: str | None = None, day: Column | None = None
+    ) -> Table:
         """A table that a streaming job keeps, partitioned by the number of a ``day``."""
         partition_by = None if day is None else day_partition(day)
         return Table(self.spark, f"{self.root}/streams/{name}", schema, partition_by)

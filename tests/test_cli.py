@@ -69,6 +69,28 @@ def test_catching_up_reads_each_file_once_and_waits_for_a_fresh_capture(spark, s
     assert bag(warehouse.report("capture_decisions").read().select("decision")) == {("load",): 2}
 
 
+def test_a_late_capture_reaches_a_monitor_and_on_request_the_fact(spark, silent, tmp_path):
+    def run(*arguments) -> None:
+        where = "--warehouse", tmp_path / "warehouse", "--source", silent
+        assert main([*map(str, arguments + where)], spark) == 0
+
+    def ingest(row: dict) -> None:
+        land(tmp_path / "landing", [row])
+        run("ingest", "--landing", tmp_path / "landing")
+
+    ingest(update(-5, 1))
+    run("backfill")
+    ingest(update(-205, 2))
+    run("follow", "capture-gaps")
+    run("refresh", "--as-of", "2026-11-02T13:00", "--since", "2026-11-02T09:35")
+    found = """
+        SELECT gap_seconds AS seconds FROM stream_capture_gaps
+        UNION ALL SELECT predicted_delay_seconds FROM fact_full_refresh
+    """
+    run("sql", found, "--output", tmp_path / "found")
+    assert bag(spark.read.parquet(str(tmp_path / "found"))) == bag([(12_000,), (1,), (2,)])
+
+
 def test_a_single_folder_is_one_delivery_and_fails_if_incomplete(spark, tmp_path):
     *others, (_, _, last_name, last_content) = small_network().delivery(1)
     for _, _, name, content in others:
