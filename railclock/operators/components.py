@@ -43,9 +43,7 @@ def with_components(
     # A node seen by several contractions links their roots.
     lowest = local.groupBy("node").agg(F.min("root").alias("lowest"))
     bridges = local.join(lowest, "node").where("root != lowest")
-    links = materialize(bridges.selectExpr("root AS child", "lowest AS parent").distinct())
-    while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+    links = smallest_reachable(bridges.selectExpr("root AS child", "lowest AS parent"))
 
     labelled = materialize(
         nodes.join(lowest, "node", "left")
@@ -56,6 +54,17 @@ def with_components(
     return labelled.join(sizes, "component")
 
 
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """Link every ``child`` straight to the smallest node of its component, as its ``parent``.
+
+    In the given links, too, a parent is smaller than its child. Nodes may be of any ordered type.
+    """
+    links = materialize(links.distinct())
+    while not _forms_stars(links):
+        links = materialize(_small_star(_large_star(links)))
+    return links
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every child at its parent's smallest parent. A parent is smaller than its child."""
     above = _smallest_parents(links).withColumnRenamed("child", "parent")
