@@ -1,0 +1,58 @@
+"""Pairing each document with its neighbour by id, in one shuffle and without a global window."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+BLOCKS_PER_PARTITION = 16
+MOST_BLOCKS = 1 << 18
+FEWEST_ROWS_PER_BLOCK = 16
+
+
+def with_preceding(docs: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """``doc_id`` and the structs ``own`` and ``preceding``, which hold ``values`` of two texts.
+
+    The preceding document has the next smaller id, and the largest precedes the smallest. Null
+    ids count as the smallest, and equal ids are ordered by text. A lone document precedes itself.
+
+    Ids are cut into blocks, and each block also receives the last document of the one before.
+    """
+    position = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
+    ends = _block_ends(docs.select(position.alias("position")))
+    end_array = F.split(F.lit(",".join(map(str, ends))), ",").cast("array<long>")
+    placed = docs.select("doc_id", "text", _count_below(end_array, len(ends), position).alias("home"))
+    is_last = F.get(end_array, "home") == position
+    roles = F.when(is_last, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    block = F.when(F.col("at_home"), F.col("home")).otherwise((F.col("home") + 1) % len(ends))
+    own = F.struct(*(value.alias(name) for name, value in values.items()))
+    in_block = Window.partitionBy("block").orderBy("at_home", "doc_id", "text")
+    return (
+        placed.withColumn("at_home", F.explode(roles))
+        .withColumn("block", block)
+        .repartition("block")
+        .withColumn("own", own)
+        .withColumn("preceding", F.lag("own").over(in_block))
+        .where("at_home")
+        .select("doc_id", "own", "preceding")
+    )
+
+
+def _block_ends(positions: DataFrame) -> list[int]:
+    """A bounded number of the positions, picked by hash, and the largest, in ascending order."""
+    count, largest = positions.agg(F.count("*"), F.max("position")).first()
+    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = min(partitions * BLOCKS_PER_PARTITION, MOST_BLOCKS)
+    rows_per_block = max(count // blocks, FEWEST_ROWS_PER_BLOCK)
+    picked = positions.where(F.pmod(F.xxhash64("position"), rows_per_block) == 0).distinct()
+    return sorted({largest or 0, *(row.position for row in picked.collect())})
+
+
+def _count_below(ascending: Column, length: int, value: Column) -> Column:
+    """How many elements are smaller than ``value``, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
+
+    steps = [1 << bit for bit in reversed(range(length.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
