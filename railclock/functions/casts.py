@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^ *[+-]?\d+ *\z"
 NUMBER_TEXT = r"^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})? *\z"
 DATE_TEXT = r"^(?!0000)\d{8}\z"
-ISO_TEXT = r"^ *\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)? ?(Z|[+-]\d\d(:?\d\d)?)?)? *\z"
+ISO_TEXT = (
+    r"^ *(?<year>\d{4})(?<dash>-?)(?<month>\d\d)\k<dash>(?<day>\d\d)(?:[T ](?<hour>\d\d)"
+    r"(?::?(?<minute>\d\d)(?::?(?<second>\d\d)(?:[.,](?<fraction>\d+))?)?)?"
+    r" ?(?<offset>Z|[+-]\d\d(?::?\d\d)?)?)? *\z"
+)
+ISO_PARTS = "$1-$3-$4T$5:$6:$7.$8|$9"
 FULL_ISO_TEXT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
 # The first second of year 1 and the last of year 9999, in seconds since 1970 UTC.
@@ -48,10 +53,13 @@ def to_service_date(text: str) -> Column:
 
 
 def iso_to_instant(text: str) -> Column:
-    """The instant named by ISO 8601 text. Without an offset the text is taken as UTC."""
-    with_time = f"regexp_replace(trim({text}), '^.{{10}}$', '$0T00:00')"
-    with_seconds = f"regexp_replace({with_time}, '^.{{16}}(?!:)', '$0:00')"
-    with_offset = f"regexp_replace({with_seconds}, '^.{{19}}[.0-9]*$', '$0Z')"
+    """The instant named by ISO 8601 text. Without an offset the text is taken as UTC.
+
+    The basic format, a decimal comma and a time cut short are first rewritten to the full form.
+    """
+    spelled_out = f"regexp_replace({text}, r'{ISO_TEXT}', '{ISO_PARTS}')"
+    with_zeros = f"regexp_replace({spelled_out}, '(?<=[T:.])(?![0-9])', '00')"
+    with_offset = f"replace(regexp_replace({with_zeros}, '[|]$', 'Z'), '|')"
     return F.expr(f"""
         CASE
             WHEN {text} RLIKE r'{FULL_ISO_TEXT}' THEN try_cast({text} AS timestamp)

@@ -49,6 +49,12 @@ from tests.support import bag, evaluate, utc
             casts.iso_to_instant,
             {
                 "2026-10-19T14:07:31.482913+00:00": utc("2026-10-19 14:07:31.482913"),
+                "20261027T090000Z": utc("2026-10-27 09:00"),
+                "20261027T0930-0400": utc("2026-10-27 13:30"),
+                "2026-10-27T09:00:00,5Z": utc("2026-10-27 09:00:00.5"),
+                "2026-10-27T09Z": utc("2026-10-27 09:00"),
+                "2026-10-27T09+01": utc("2026-10-27 08:00"),
+                "2026-1027": None,
                 "2026-10-19T14:07:31-04:00": utc("2026-10-19 18:07:31"),
                 "2026-10-19T14:07:31+0530": utc("2026-10-19 08:37:31"),
                 "2026-10-19 14:07:31.5": utc("2026-10-19 14:07:31.5"),
