@@ -38,7 +38,8 @@ def correction_examples(fact: DataFrame) -> DataFrame:
 def train_correction(examples: DataFrame, folder: str) -> str:
     """Learn the delay still to come after a first prediction. Returns the model's path."""
     labelled = examples.withColumn("label", F.expr("final_delay_seconds - first_delay_seconds"))
-    return fit_and_store(LinearRegression(regParam=1.0), labelled, FEATURES, [0.0], folder)
+    estimator = LinearRegression(regParam=1.0)
+    return fit_and_store(estimator, labelled, FEATURES, without_examples=0.0, folder=folder)
 
 
 def corrected_arrivals(examples: DataFrame, model_path: str) -> DataFrame:
@@ -47,5 +48,5 @@ def corrected_arrivals(examples: DataFrame, model_path: str) -> DataFrame:
         *CALL_KEY,
         "first_delay_seconds",
         "final_delay_seconds",
-        "first_delay_seconds + prediction AS estimated_delay_seconds",
+        "first_delay_seconds + estimate AS estimated_delay_seconds",
     )

@@ -9,14 +9,19 @@ from railclock.operators.delays import DELAY
 from railclock.storage.scratch import materialize
 
 PENALTY = 10.0
+MOST_ITERATIONS = 2000
 
 
-def route_and_stop_effects(latest: DataFrame, penalty: float = PENALTY) -> DataFrame:
+def route_and_stop_effects(
+    latest: DataFrame, penalty: float = PENALTY, solver: str = "auto"
+) -> DataFrame:
     """The ridge fit of ``delay = mean + route effect + stop effect``, one row per effect.
 
     Observations of one route and stop enter the loss only through their number and mean,
     so the fit runs on one weighted row per such pair. The penalty enters as one more row
     per effect, which keeps it free of the scaling that Spark ML applies to its own.
+
+    Above 4,096 effects the default ``solver`` iterates. A fit that does not settle raises.
     """
     pairs = materialize(
         latest.groupBy(F.col("route_id").alias("route"), F.col("stop_id").alias("stop")).agg(
@@ -41,8 +46,12 @@ def route_and_stop_effects(latest: DataFrame, penalty: float = PENALTY) -> DataF
     penalties = alone.select("terms", F.lit(0.0).alias("label"), F.lit(penalty).alias("weight"))
     encoder = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=2 * pair_count)
     encoding = encoder.fit(observed)
-    regression = LinearRegression(weightCol="weight", fitIntercept=False, maxIter=2000, tol=1e-14)
+    regression = LinearRegression(
+        weightCol="weight", fitIntercept=False, solver=solver, maxIter=MOST_ITERATIONS, tol=1e-14
+    )
     fit = regression.fit(encoding.transform(observed.unionByName(penalties)))
+    if fit.summary.totalIterations >= MOST_ITERATIONS:
+        raise RuntimeError(f"the effects did not settle in {MOST_ITERATIONS} iterations")
     return fit.transform(encoding.transform(alone)).selectExpr(
         *effects.columns, "prediction AS effect_seconds"
     )

@@ -1,7 +1,6 @@
 """The chance, when a trip first appears in a feed, that it will end late."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,10 +43,10 @@ def train_classifier(examples: DataFrame, folder: str) -> str:
     """Fit a logistic model of ending late. Returns the model's path."""
     labelled = examples.withColumn("label", F.col("ended_late").cast("double"))
     estimator = LogisticRegression(regParam=0.001, tol=1e-4)
-    return fit_and_store(estimator, labelled, FEATURES, [0.0, 1.0], folder)
+    return fit_and_store(estimator, labelled, FEATURES, without_examples=0.5, folder=folder)
 
 
 def late_probabilities(examples: DataFrame, model_path: str) -> DataFrame:
     """The examples with the probability of ending late that a stored model gives them."""
-    late = vector_to_array("probability")[1].alias("late_probability")
+    late = F.col("estimate").alias("late_probability")
     return score(examples, model_path).select(*TRIP_KEY, "route_id", "ended_late", late)

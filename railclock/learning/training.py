@@ -4,12 +4,11 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.frames import ddl, literal_frame
-
 
 def split_by_date(examples: DataFrame, first_scored: date) -> tuple[DataFrame, DataFrame]:
     """The examples of service dates before ``first_scored``, and the others."""
@@ -21,26 +20,29 @@ def fit_and_store(
     estimator: Estimator,
     examples: DataFrame,
     features: Sequence[str],
-    prior_labels: Sequence[float],
+    without_examples: float,
     folder: str,
 ) -> str:
     """Fit ``estimator`` to the ``label`` of the examples, and return where it was stored.
 
-    One row with all features at zero is added for each of ``prior_labels``. That is a weak
-    prior, which keeps the fit defined while history is empty or all alike. Each fit gets a
-    subfolder of its own, so a model in use is never overwritten.
+    If all labels are equal, the model estimates that label, and if there are none it estimates
+    ``without_examples``. Each fit gets a subfolder of its own, so a model in use is never
+    overwritten.
     """
-    columns = ["label", *features]
-    prior = [(label, *[0.0] * len(features)) for label in prior_labels]
-    rows = examples.select(columns).unionByName(
-        literal_frame(examples.sparkSession, prior, ddl(dict.fromkeys(columns, "double")))
-    )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        constant = without_examples if lowest is None else lowest
+        stages = [SQLTransformer(statement=f"SELECT *, {constant}D AS prediction FROM __THIS__")]
+    else:
+        stages = [VectorAssembler(inputCols=list(features), outputCol="features"), estimator]
     path = f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}"
-    Pipeline(stages=[assembler, estimator]).fit(rows).save(path)
+    Pipeline(stages=stages).fit(examples.select("label", *features)).save(path)
     return path
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:
-    """The examples with the output columns of a stored model."""
-    return PipelineModel.load(model_path).transform(examples)
+    """The examples with the ``estimate`` of a stored model: for a classifier, the chance of 1."""
+    scored = PipelineModel.load(model_path).transform(examples)
+    if "probability" in scored.columns:
+        return scored.withColumn("estimate", vector_to_array("probability")[1])
+    return scored.withColumn("estimate", F.col("prediction"))

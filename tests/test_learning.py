@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from railclock.frames import literal_frame
+from railclock.learning import effects
 from railclock.learning.effects import route_and_stop_effects
 from railclock.learning.stop_patterns import cluster_stops
 from railclock.operators.delays import CALL_KEY, DELAY, TRIP_KEY
@@ -128,3 +129,14 @@ def test_clusters_are_filled_however_alike_most_stops_are(spark, distinct):
         literal_frame(spark, rows, "stop_id string, late_shares array<double>")
     )
     assert {row.cluster_id for row in clustered.collect()} == set(range(min(distinct, 4)))
+
+
+def test_an_unfinished_fit_of_effects_is_refused(spark, monkeypatch):
+    rows = [(f"R{n % 3}", f"S{n % 7}", n * n % 100) for n in range(60)]
+    latest = literal_frame(spark, rows, f"route_id string, stop_id string, {DELAY} bigint")
+    fits = (effects.route_and_stop_effects(latest, solver=name) for name in ("normal", "l-bfgs"))
+    exact, iterated = (dict(fit.select("effect_id", "effect_seconds").collect()) for fit in fits)
+    assert iterated == pytest.approx(exact, abs=1e-4)
+    monkeypatch.setattr(effects, "MOST_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        effects.route_and_stop_effects(latest, solver="l-bfgs")
