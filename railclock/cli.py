@@ -8,7 +8,9 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railclock.diagnostics.timetable import timetable_changes
 from railclock.jobs.build import ModelOutcome, passed
+from railclock.jobs.compaction import TARGET_FILE_BYTES, compact_history
 from railclock.jobs.fact import backfill_fact, stale_route_days
 from railclock.jobs.ingest import ingest_captures
 from railclock.jobs.refresh import ingest_and_refresh, refresh
@@ -24,7 +26,7 @@ from railclock.queries.catalog import entry_points
 from railclock.session import build_session
 from railclock.settings import TOLERANCE_SECONDS
 from railclock.sources.files import read_capture_files, read_delivered_files, read_route_list
-from railclock.sources.schemas import VARIANTS
+from railclock.sources.schemas import RELEASE, VARIANTS
 from railclock.sources.tables import SourceFolder
 from railclock.storage.scratch import scratch_folder
 from railclock.storage.warehouse import Warehouse
@@ -68,6 +70,14 @@ def _load_timetable(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return load_timetable(files, warehouse, options.as_of or _now(), options.variant) > 0
 
 
+def _cut_over(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Switch all six timetable tables to a new release at once, and show what changed."""
+    before, files = warehouse.pinned(), read_delivered_files(warehouse.spark, options.release)
+    switched = load_timetable(files, warehouse, options.as_of or _now(), RELEASE) > 0
+    _deliver(timetable_changes(before, warehouse.pinned()), options)
+    return switched
+
+
 def _load_routes(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Replace the dashboard's route list from a CSV file."""
     warehouse.route_list.replace(read_route_list(warehouse.spark, options.csv))
@@ -78,9 +88,15 @@ def _ingest(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(with_retries(lambda: ingest_captures(_captures(warehouse, options), warehouse)))
 
 
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Merge the small files of the history's closed days."""
+    for day, before, after, rows in compact_history(warehouse, options.file_mb << 20):
+        print(f"{day}: {before} files into {after}, {rows:,} rows")
+
+
 def _refresh(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Check freshness, bring all models up to date, and record their checks."""
-    reach = {"full": options.full, "since": options.since}
+    reach = {"full": options.full, "since": options.since, "take_late": options.take_late}
     outcomes = refresh(warehouse, options.as_of or _now(), **reach, **_build_options(options))
     return _show_outcomes(outcomes) or not options.enforce
 
@@ -118,15 +134,15 @@ def _operate(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _catch_up(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Ingest only the files landed since the last call, and refresh back to the oldest."""
+    """Ingest only the files landed since the last call, and refresh, late ones included."""
     captures = read_capture_files(warehouse.spark, options.landing, streaming=True)
     operate_once(captures, warehouse, options.as_of or _now(), **_build_options(options))
 
 
 def _follow(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Bring a monitor up to date with what the history has gained since it last ran."""
-    start = MONITORS[options.monitor]
-    start(warehouse.history.read_stream(), warehouse, options.every).awaitTermination()
+    """Bring a monitor up to date with the whole history, the source's part included."""
+    updates = warehouse.stream_stop_updates(f"{warehouse.root}/checkpoints/{options.monitor}.start")
+    MONITORS[options.monitor](updates, warehouse, options.every).awaitTermination()
 
 
 def _query(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -216,9 +232,12 @@ def _parser() -> argparse.ArgumentParser:
         "--size": {"type": int, "help": "length of a ranking"},
         "--full": {"action": "store_true", "help": "rebuild from all history"},
         "--since": {"type": _instant, "help": "also merge the captures from this time on"},
+        "--take-late": {"action": "store_true", "help": "also merge captures that landed late"},
+        "--file-mb": {"type": int, "default": TARGET_FILE_BYTES >> 20, "help": "size to aim for"},
+        "release": {"help": "a GTFS folder, or several that together are one timetable"},
         "--every": {"type": _seconds, "help": "keep running, and look again after so many seconds"},
         "monitor": {"choices": list(MONITORS)},
-        "--variant": {"choices": VARIANTS, "required": True},
+        "--variant": {"choices": (*VARIANTS, RELEASE), "required": True},
         "--files": {"help": "a GTFS folder, or a folder of them"},
         "--landing": {"help": "folder of <feed id>/<epoch milliseconds>.pb"},
         "--output": {"help": "new folder for the whole result, as Parquet"},
@@ -239,12 +258,15 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
 
     building = "--tolerance", "--warn"
+    reaching = "--full", "--since", "--take-late"
     slicing = "--route", "--first-date", "--last-date", "--hour", "--size"
     querying = "name", "--output", "--as-of", "--tolerance", *slicing
     command("load-timetable", _load_timetable, "--files", "--variant", "--as-of")
+    command("cut-over", _cut_over, "release", "--as-of", "--output")
     command("load-routes", _load_routes, "csv")
     command("ingest", _ingest, "--landing")
-    command("refresh", _refresh, "--as-of", "--full", "--since", "--enforce", *building)
+    command("compact", _compact, "--file-mb")
+    command("refresh", _refresh, "--as-of", *reaching, "--enforce", *building)
     command("run-all", _run_all, "--landing", "--as-of", "--enforce", *building)
     command("operate", _operate, "landing", "--enforce", *building)
     command("catch-up", _catch_up, "landing", "--as-of", "--enforce", *building)

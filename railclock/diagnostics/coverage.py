@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.functions.casts import epoch_to_instant
-from railclock.functions.times import HOUR, epoch_hour, local_hour_start, seconds_between
+from railclock.functions.times import (
+    HOUR,
+    epoch_hour,
+    local_date,
+    local_hour_start,
+    seconds_between,
+)
 from railclock.operators.histograms import count_where, histogram, summarize
-from railclock.quality.freshness import staleness
+from railclock.quality.freshness import newest_capture, staleness
 from railclock.settings import CAPTURE_INTERVAL, ERROR_AFTER, WARN_AFTER
 from railclock.sources.schemas import EPOCH, SNAPSHOT_KEY
 from railclock.storage.scratch import materialize
@@ -103,3 +109,15 @@ def capture_gaps(
         .withColumn("status", staleness(F.col("gap_seconds"), warn_after, error_after))
         .where("status != 'pass'")
     )
+
+
+def daily_volumes(history: DataFrame) -> DataFrame:
+    """Rows and snapshots per feed and UTC capture date. A date is ``closed`` once a later exists."""
+    newest = newest_capture(history)
+    day = local_date("ingested_at_utc", "UTC").alias("capture_date")
+    closed = F.col("capture_date") < F.lit(newest and newest.date()).cast("date")
+    return (
+        history.groupBy("feed_id", day)
+        .agg(F.count("*").alias("row_count"), F.count_distinct(EPOCH).alias("snapshots"))
+        .select("feed_id", "capture_date", closed.alias("closed"), "row_count", "snapshots")
+    )

@@ -156,3 +156,26 @@ def _found_in(regular: DataFrame, supplemented: DataFrame) -> DataFrame:
         F.bool_or("is_regular").alias("regular"),
         F.bool_or(~F.col("is_regular")).alias("supplemented"),
     )
+
+
+def timetable_changes(before: RawTables, after: RawTables) -> DataFrame:
+    """Per table, the rows of two timetables, and how many of them the other has no copy for.
+
+    Rows are compared by their GTFS fields, with nulls equal. Repeats pair off one to one.
+    """
+    return union_all(_table_changes(name, before, after) for name in TIMETABLE_COLUMNS)
+
+
+def _table_changes(table: str, before: RawTables, after: RawTables) -> DataFrame:
+    fields = TIMETABLE_COLUMNS[table]
+    old = before.timetable(table).selectExpr(*fields, "1 AS old", "0 AS new")
+    new = after.timetable(table).selectExpr(*fields, "0 AS old", "1 AS new")
+    copies = old.unionByName(new).groupBy(*fields).sum("old", "new").toDF(*fields, "old", "new")
+    figures = {
+        "rows_before": "old",
+        "rows_after": "new",
+        "rows_added": "greatest(new - old, 0)",
+        "rows_removed": "greatest(old - new, 0)",
+    }
+    totals = (f"coalesce(sum({rows}), 0) AS {name}" for name, rows in figures.items())
+    return copies.selectExpr(f"'{table}' AS table_name", *totals)

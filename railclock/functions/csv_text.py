@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 QUOTED_BODY = r'(?:[^"]++|"")*+'
 FIELD = rf'(?:"{QUOTED_BODY}"?+)?+[^,\r\n]*+'
 RECORD = rf"(?=[^\r\n]){FIELD}(?:,{FIELD})*+"
-CLOSED_FIELD = rf'(?:"{QUOTED_BODY}"|(?!"))[^,]*+'
+CLOSED_FIELD = rf'(?:"{QUOTED_BODY}"|(?!"))[^,\r\n]*+'
 HEADER = rf"\A\x{{FEFF}}?+[\r\n]*+({RECORD})"
 
 # Text longer than this is cut into blocks of so many records.
@@ -30,9 +30,9 @@ def header_record(text: Column) -> Column:
     return F.regexp_extract(text, HEADER, 1)
 
 
-def is_whole_record(line: Column) -> Column:
-    """Whether a line closes every quote that it opens, so that no value runs on into the next."""
-    return ~line.contains('"') | line.rlike(rf"\A{CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\z")
+def ends_in_quotes(text: Column) -> Column:
+    """Whether text that starts with a record breaks off inside a quoted value."""
+    return text.contains('"') & ~text.rlike(rf"\A{CLOSED_FIELD}(?:[,\r\n]{CLOSED_FIELD})*+\z")
 
 
 def body_blocks(text: Column) -> Column:

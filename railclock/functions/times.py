@@ -1,5 +1,7 @@
 """Service times and local clock readings."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def epoch_hour(instant: str) -> Column:
     return F.expr(f"floor(unix_seconds({instant}) / {HOUR})")
 
 
+def hour_of(instant: datetime) -> int:
+    """The :func:`epoch_hour` of an instant known in Python."""
+    return int(instant.timestamp() // HOUR)
+
+
 def epoch_day(instant: str) -> Column:
     """Whole days since 1970 UTC."""
     return F.expr(f"floor(unix_seconds({instant}) / {DAY})")

@@ -37,14 +37,13 @@ def merge_fact(models: Models, warehouse: Warehouse, lookback: timedelta = LOOKB
     Returns the capture hours that were rewritten.
     """
     bound = warehouse.fact.lookback_bound(lookback)
-    return warehouse.fact.merge(materialize(fact_after(models, bound)), bound)
+    recent = models_after(models, bound)
+    return warehouse.fact.merge(recent[FACT], bound, many_copies=recent.hot_trips is not None)
 
 
-def fact_after(models: Models, bound: datetime | None) -> DataFrame:
-    """The fact rows captured strictly after ``bound``; all of them without one."""
-    if bound is None:
-        return models[FACT]
-    return models.captured_from(bound + timedelta.resolution)[FACT]
+def models_after(models: Models, bound: datetime | None) -> Models:
+    """The models of what was captured strictly after ``bound``; of everything without one."""
+    return models if bound is None else models.captured_from(bound + timedelta.resolution)
 
 
 def stale_route_days(models: Models, warehouse: Warehouse) -> DataFrame:

@@ -1,6 +1,7 @@
 """Publishing models and recording their checks."""
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 
@@ -8,7 +9,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from railclock.concurrency import map_concurrently
-from railclock.frames import literal_frame, union_all
+from railclock.frames import literal_frame
+from railclock.plans.slices import Slices
 from railclock.quality.checks import Check, Tables
 from railclock.quality.declared import SUMMARY_SCHEMAS
 from railclock.quality.schema_guard import compare_schema, require_schema
@@ -30,15 +32,18 @@ def publish(
     rows: DataFrame,
     schema: Mapping[str, str] | None = None,
     progress: Progress = None,
+    slices: Slices = None,
 ) -> DataFrame:
-    """Replace a model's table and return it as stored.
+    """Replace a model's table, or some of its ``slices``, and return the rows as stored.
 
     Rows that differ from ``schema``, by default the model's declared one, raise an error
     before anything is written, and the earlier version stays.
     """
     if schema := schema or SUMMARY_SCHEMAS.get(name):
         require_schema(rows, schema)
-    return warehouse.model(name).replace(rows, progress)
+    if slices is None:
+        return warehouse.model(name).replace(rows, progress)
+    return warehouse.model(name).replace_partitions(rows, progress, also=slices)
 
 
 def publish_declared(
@@ -63,18 +68,28 @@ def record_checks(
     return results
 
 
-def record_results(warehouse: Warehouse, results: list[Row], as_of: datetime | None = None) -> None:
-    """Add the results of checks to the report ``check_results``, and log the failures."""
-    checked_at = F.lit(as_of or datetime.now(timezone.utc))
+def record_results(
+    warehouse: Warehouse,
+    results: list[Row],
+    as_of: datetime | None = None,
+    run_id: str | None = None,
+    beside: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Add the results of checks to the report ``check_results``, and log the failures.
+
+    The rows ``beside`` them go to the reports of their names, under the same time and run.
+    """
+    run = {
+        "checked_at": F.lit(as_of or datetime.now(timezone.utc)),
+        "run_id": F.lit(run_id or uuid.uuid4().hex),
+    }
     recorded = literal_frame(warehouse.spark, results, RESULT_SCHEMA).coalesce(1)
-    warehouse.report("check_results").append(recorded.withColumn("checked_at", checked_at))
+    reports = {"check_results": recorded, **(beside or {})}
+
+    def record(name: str) -> None:
+        warehouse.report(name).append(reports[name].withColumns(run))
+
+    map_concurrently(warehouse.spark, record, reports)
     failed = [f"{r.model}.{r.check_type}.{r.column_name}" for r in results if r.status != "pass"]
     if failed:
         log.warning("%d of %d checks failed: %s", len(failed), len(results), sorted(failed))
-
-
-def count_rows(tables: Tables) -> dict[str, int]:
-    """The size of each table, in one job."""
-    numbered = union_all(rows.select(F.lit(n).alias("n")) for n, rows in enumerate(tables.values()))
-    sizes = dict(numbered.groupBy("n").count().collect())
-    return {name: sizes.get(n, 0) for n, name in enumerate(tables)}

@@ -6,11 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railclock.concurrency import map_concurrently
 from railclock.sources.deliveries import accepted_folders, check_files, parse_table
-from railclock.sources.schemas import REGULAR, TIMETABLE_COLUMNS
+from railclock.sources.schemas import REGULAR, RELEASE, SUPPLEMENTED, TIMETABLE_COLUMNS, variant_of
 from railclock.storage.scratch import materialize, scratch_scope
-from railclock.storage.table import Version
 from railclock.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,10 +20,11 @@ def load_timetable(
 ) -> int:
     """Replace a variant's six raw tables with the folders that are complete and readable.
 
-    All files are checked before anything is written, and all six tables are written before
-    any is published. A folder with one bad file is left out entirely, and the reason goes
-    to the report ``rejected_files``. If no folder is left, the earlier timetable stays.
-    Returns the number of folders loaded.
+    A ``release`` replaces the six tables that jobs read: the supplemented ones, and routes and
+    stops. All files are checked before anything is written, and the tables are published as one
+    version, so a load that stops halfway changes nothing. A folder with one bad file is left out
+    entirely, and the reason goes to the report ``rejected_files``. If no folder is left, the
+    earlier timetable stays. Returns the number of folders loaded.
     """
     stamp = F.lit(loaded_at.isoformat())
     verdicts = materialize(check_files(files))
@@ -37,13 +36,14 @@ def load_timetable(
 
     folders = materialize(accepted_folders(verdicts))
     accepted = files.join(folders, "folder_id", "left_semi")
-    tables = {name: warehouse.timetable_table(name, variant) for name in TIMETABLE_COLUMNS}
 
-    def prepare(name: str) -> Version:
-        return tables[name].prepare(parse_table(accepted, name).withColumn("loaded_at_utc", stamp))
+    def place(table: str) -> tuple[str, str]:
+        return variant_of(table, SUPPLEMENTED) if variant == RELEASE else variant, table
+
+    def parsed(table: str) -> DataFrame:
+        return parse_table(accepted, table).withColumn("loaded_at_utc", stamp)
 
     if loaded := folders.count():
-        for name, version in map_concurrently(warehouse.spark, prepare, tables).items():
-            tables[name].publish(version)
+        warehouse.timetables.replace({place(table): parsed(table) for table in TIMETABLE_COLUMNS})
     log.info("loaded %d folders as the %s timetable", loaded, variant)
     return loaded

@@ -4,8 +4,8 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from railclock.jobs.build import FullBuild, ModelOutcome
-from railclock.plans.models import Models
+from railclock.jobs.build import Build, ModelOutcome
+from railclock.jobs.changes import Changes
 from railclock.quality.checks import Check
 from railclock.quality.declared import ALL_CHECKS
 from railclock.settings import TOLERANCE_SECONDS
@@ -29,8 +29,10 @@ def validate_build(
     """
     if list_names(source.spark, target):
         raise FileExistsError(f"a validation build needs an empty target, and {target} is not")
-    trial, models = Warehouse(source.spark, target), Models(source, tolerance=tolerance)
-    outcomes = FullBuild(trial, models, datetime.now(timezone.utc), enforce=True).run(checks)
+    trial = Warehouse(source.spark, target, source)
+    trial.record_source()
+    build = Build(Changes(trial, checks, tolerance), enforce=True)
+    outcomes = build.run(datetime.now(timezone.utc))
     if broken := [outcome.model for outcome in outcomes if outcome.status == "error"]:
         log.error("validation failed at %s", ", ".join(broken))
     return outcomes

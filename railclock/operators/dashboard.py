@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, time
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from railclock.functions.numbers import rounded_ratio
 from railclock.functions.times import HOUR, seconds_between
 from railclock.operators.metrics import METRIC_COLUMNS
 from railclock.operators.summaries import ARRIVAL_DATE, ARRIVAL_HOUR, ARRIVAL_HOUR_START
+from railclock.settings import LOCAL_ZONE
 
 MEAN = "avg_predicted_delay_seconds"
 RANKING_SIZE = 10
@@ -39,6 +41,20 @@ def summary_slice(summary: DataFrame, filters: Filters) -> DataFrame:
     return summary
 
 
+def arriving_within(history: DataFrame, filters: Filters, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The raw updates whose arrival lies within the filters' dates, by tests that reach the scan."""
+
+    def epoch(day: date, clock: time) -> int:
+        return int(datetime.combine(day, clock, ZoneInfo(zone)).timestamp())
+
+    arrival = F.col("arrival_time_epoch")
+    if filters.first_date is not None:
+        history = history.where(arrival >= epoch(filters.first_date, time.min))
+    if filters.last_date is not None:
+        history = history.where(arrival <= epoch(filters.last_date, time(23, 59, 59, fold=1)))
+    return history
+
+
 def most_delayed(summary: DataFrame, keys: Sequence[str], size: int = RANKING_SIZE) -> DataFrame:
     """The ``size`` groups with the highest mean delay, their hourly means weighted by count.
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railclock.frames import union_all
 from railclock.functions.times import seconds_between, service_instant, service_seconds
-from railclock.operators.skew import salted_join, with_previous
+from railclock.operators.skew import join_branches, salted_join, with_previous
 from railclock.settings import LOCAL_ZONE
 
 DELAY = "predicted_delay_seconds"
@@ -106,13 +107,34 @@ def prediction_comparisons(
     With ``own_route_only`` an update keeps to its own route and so depends on no other row,
     which is what a stream needs.
     """
+    branches = comparison_branches(matches, updates, stop_times, zone, own_route_only, hot_trips)
+    return union_all(branches)
+
+
+def comparison_branches(
+    matches: DataFrame,
+    updates: DataFrame,
+    stop_times: DataFrame,
+    zone: str = LOCAL_ZONE,
+    own_route_only: bool = False,
+    hot_trips: DataFrame | None = None,
+) -> list[DataFrame]:
+    """The :func:`prediction_comparisons` of the ordinary trips, and apart those of hot ones."""
     key = (*CALL_KEY, "route_id") if own_route_only else CALL_KEY
     predictions = as_predictions(updates).select(*key, "ingested_at_utc", "predicted_arrival_time")
     hot = None if hot_trips is None else _always_dated(hot_trips)
     calls = matched_calls(matches, stop_times, zone)
     carried = matches.drop(*COMPARISON_COLUMNS, "service_id", "match_status").columns
-    joined = salted_join(_always_dated(predictions), calls, key, hot)
-    return joined.select(*COMPARISON_COLUMNS, *carried)
+    branches = join_branches(_always_dated(predictions), calls, key, hot)
+    return [branch.select(*COMPARISON_COLUMNS, *carried) for branch in branches]
+
+
+def joined_sizes(trip_sizes: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per trip and date, the ``joined_rows`` to expect: its updates times its matches."""
+    updates = trip_sizes.groupBy("trip_id", "start_date").sum("update_rows").toDF(*TRIP_KEY, "updates")
+    matched = matches.dropna(subset="static_trip_id").groupBy(*TRIP_KEY).count()
+    both = updates.join(matched, list(TRIP_KEY))
+    return both.selectExpr(*TRIP_KEY, "updates * count AS joined_rows")
 
 
 def with_delay(comparisons: DataFrame) -> DataFrame:

@@ -24,6 +24,12 @@ def dim_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def faulty_ids(dimension: DataFrame, column: str) -> DataFrame:
+    """Each ``id`` that is null or repeated in a dimension, with its ``row_count``."""
+    counts = dimension.groupBy(F.col(column).alias("id")).agg(F.count("*").alias("row_count"))
+    return counts.where("id IS NULL OR row_count > 1")
+
+
 def validated_route_scope(scope: DataFrame, routes: DataFrame) -> DataFrame:
     """Each entry of the route list as ``missing``, ``unknown``, ``repeated`` or ``ok``."""
     copies = scope.groupBy("route_id").agg(F.count("*").alias("copies"))

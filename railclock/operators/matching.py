@@ -5,11 +5,16 @@ would compare every pair of trips on a route and day. Instead each timetable id
 the few lengths that realtime ids have there, and the cut becomes part of an equi-join key.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railclock.functions.times import epoch_hour
 from railclock.operators.services import active_trips
 
+TRIP_COLUMNS = ("trip_id", "start_date", "route_id")
+
 
 def realtime_trips(updates: DataFrame) -> DataFrame:
     """The distinct trips of staged updates. Start times drift, so they identify nothing."""
@@ -18,7 +23,29 @@ def realtime_trips(updates: DataFrame) -> DataFrame:
 
 def trip_sizes(updates: DataFrame) -> DataFrame:
     """The realtime trips, each with its number of ``update_rows``."""
-    return updates.groupBy("trip_id", "start_date", "route_id").agg(F.expr("count(*) update_rows"))
+    return updates.groupBy(*TRIP_COLUMNS).agg(F.expr("count(*) update_rows"))
+
+
+def trip_spans(updates: DataFrame) -> DataFrame:
+    """The :func:`trip_sizes`, with the ``first_hour`` and ``last_hour`` of each trip's captures."""
+    hour = epoch_hour("ingested_at_utc")
+    span = F.min(hour).alias("first_hour"), F.max(hour).alias("last_hour")
+    return updates.groupBy(*TRIP_COLUMNS).agg(F.expr("count(*) update_rows"), *span)
+
+
+def widen_spans(spans: DataFrame, more: DataFrame) -> DataFrame:
+    """The trips of both tables, each with the hours of all its captures."""
+    span = F.expr("min(first_hour) first_hour"), F.expr("max(last_hour) last_hour")
+    return spans.unionByName(more).groupBy(*TRIP_COLUMNS).agg(*span)
+
+
+def hours_of_rerouted_trips(spans: DataFrame, hours: Collection[int]) -> set[int]:
+    """All capture hours of the trips that may have gained a further route within ``hours``."""
+    trips = spans.dropna(subset="start_date").groupBy("trip_id", "start_date")
+    is_rerouted = (F.count("*") > 1) & F.bool_or(F.col("first_hour").isin([*hours]))
+    whole_span = F.when(is_rerouted, F.expr("sequence(min(first_hour), max(last_hour))"))
+    spanned = trips.agg(whole_span.alias("span")).select(F.explode("span")).distinct()
+    return {hour for (hour,) in spanned.collect()}
 
 
 def trip_matches(realtime: DataFrame, services: DataFrame, trips: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railclock.frames import literal_frame
+from railclock.frames import literal_frame, union_all
 
 ROWS_PER_SALT = 50_000
 MOST_SALTS = 10_000
@@ -17,15 +17,15 @@ MOST_HOT_KEYS = 1_000
 
 
 def hot_keys(sizes: DataFrame, size: str, rows_per_salt: int = ROWS_PER_SALT) -> DataFrame | None:
-    """The keys whose ``size`` calls for several ``salts``; ``None`` if there are none.
+    """The keys whose summed ``size`` calls for several ``salts``; ``None`` if there are none.
 
     Only the largest thousand are returned, so the result can always be broadcast. Any others
     hold under a thousandth of the rows each, and are joined unsalted.
     """
-    large = sizes.where(f"{size} > {rows_per_salt}")
-    salts = F.expr(f"least(ceil(sum({size}) / {rows_per_salt}), {MOST_SALTS})")
-    largest = large.orderBy(F.desc(size)).limit(MOST_HOT_KEYS)
-    hot = largest.groupBy(sizes.drop(size).columns).agg(salts.alias("salts"))
+    key = sizes.drop(size).columns
+    large = sizes.groupBy(key).agg(F.sum(size).alias(size)).where(f"{size} > {rows_per_salt}")
+    salts = f"least(ceil({size} / {rows_per_salt}), {MOST_SALTS}) AS salts"
+    hot = large.orderBy(F.desc(size)).limit(MOST_HOT_KEYS).selectExpr(*key, salts)
     found = hot.collect()
     return literal_frame(sizes.sparkSession, found, hot.schema) if found else None
 
@@ -33,21 +33,32 @@ def hot_keys(sizes: DataFrame, size: str, rows_per_salt: int = ROWS_PER_SALT) ->
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: DataFrame | None
 ) -> DataFrame:
-    """An inner join that spreads the rows of :func:`hot_keys` over many tasks.
+    """An inner join that spreads the rows of :func:`hot_keys` over many tasks."""
+    return union_all(join_branches(rows, lookup, on, hot))
 
-    ``hot`` is keyed by some of the join columns. Its rows of ``lookup`` are repeated once
-    per salt, so the result is that of a plain join. The salt also depends on the partition
-    that a row comes from, which spreads exact copies and is the same when a task is rerun.
+
+def join_branches(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], hot: DataFrame | None
+) -> list[DataFrame]:
+    """The plain join of the ordinary keys and, if there are hot ones, the salted join of those.
+
+    Work that follows on the first branch alone can reuse its partitioning. ``hot`` is keyed by
+    some of the join columns. Its rows of ``lookup`` are repeated once per salt, so the rows are
+    those of a plain join. The salt also depends on the partition that a row comes from, which
+    spreads exact copies and is the same when a task is rerun.
     """
     if hot is None:
-        return rows.join(lookup, list(on))
+        return [rows.join(lookup, list(on))]
     key, hot = hot.drop("salts").columns, F.broadcast(hot)
-    salts = F.coalesce("salts", F.lit(1))
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.drop(*on).columns), salts)
-    spread = rows.join(hot, key, "left").select(*rows.columns, salt.alias("salt"))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    repeated = lookup.join(hot, key, "left").select(*lookup.columns, every_salt.alias("salt"))
-    return spread.join(repeated, [*on, "salt"]).drop("salt")
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.drop(*on).columns), "salts")
+    spread = rows.join(hot, key).select(*rows.columns, salt.alias("salt"))
+    every_salt = F.explode(F.expr("sequence(0, salts - 1)"))
+    repeated = lookup.join(hot, key).select(*lookup.columns, every_salt.alias("salt"))
+    ordinary_rows, ordinary_lookup = (side.join(hot, key, "left_anti") for side in (rows, lookup))
+    return [
+        ordinary_rows.join(ordinary_lookup, list(on)),
+        spread.join(repeated, [*on, "salt"]).drop("salt"),
+    ]
 
 
 def with_previous(

@@ -2,7 +2,7 @@
 
 Hours are those of the predicted arrival, not of the capture. Medians do not roll up, so
 each summary is computed from the delays themselves: either fact rows, or the histogram
-of them that :func:`hourly_delay_counts` makes.
+of them that :func:`hourly_delay_counts` makes. Both come restricted to the listed routes.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from railclock.functions.times import local_date, local_hour, local_hour_start
 from railclock.operators.delays import DELAY
-from railclock.operators.dimensions import in_scope
 from railclock.operators.histograms import histogram
 from railclock.operators.metrics import METRIC_COLUMNS, delay_metrics
 from railclock.settings import LOCAL_ZONE, TOLERANCE_SECONDS
@@ -22,28 +21,28 @@ ARRIVAL_HOUR_START = "predicted_arrival_hour_ts_ny"
 
 
 def route_delay_summary(
-    fact: DataFrame, scope: DataFrame, tolerance: int = TOLERANCE_SECONDS, zone: str = LOCAL_ZONE
+    fact: DataFrame, tolerance: int = TOLERANCE_SECONDS, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Delay metrics per listed route and elapsed hour: a repeated local hour has two rows."""
-    hourly = in_scope(fact, scope).withColumn(ARRIVAL, local_hour_start(ARRIVAL, zone))
+    """Delay metrics per route and elapsed hour: a repeated local hour has two rows."""
+    hourly = fact.withColumn(ARRIVAL, local_hour_start(ARRIVAL, zone))
     metrics = delay_metrics(hourly, ["route_id", ARRIVAL], tolerance)
     hour = ARRIVAL_DATE, ARRIVAL_HOUR, ARRIVAL_HOUR_START
     return with_local_arrival(metrics, zone).select("route_id", *hour, *METRIC_COLUMNS)
 
 
 def stop_route_delay_summary(
-    fact: DataFrame, scope: DataFrame, tolerance: int = TOLERANCE_SECONDS, zone: str = LOCAL_ZONE
+    fact: DataFrame, tolerance: int = TOLERANCE_SECONDS, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Delay metrics per stop, listed route, local date and local hour."""
-    rows = with_local_arrival(in_scope(fact, scope), zone)
+    """Delay metrics per stop, route, local date and local hour."""
+    rows = with_local_arrival(fact, zone)
     return delay_metrics(rows, ["stop_id", "route_id", ARRIVAL_DATE, ARRIVAL_HOUR], tolerance)
 
 
 def stop_delay_summary(
-    fact: DataFrame, scope: DataFrame, tolerance: int = TOLERANCE_SECONDS, zone: str = LOCAL_ZONE
+    fact: DataFrame, tolerance: int = TOLERANCE_SECONDS, zone: str = LOCAL_ZONE
 ) -> DataFrame:
-    """Delay metrics per stop, local date and local hour, pooling the listed routes."""
-    rows = with_local_arrival(in_scope(fact, scope), zone)
+    """Delay metrics per stop, local date and local hour, pooling the routes."""
+    rows = with_local_arrival(fact, zone)
     return delay_metrics(rows, ["stop_id", ARRIVAL_DATE, ARRIVAL_HOUR], tolerance)
 
 
@@ -65,26 +64,3 @@ def with_local_arrival(rows: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
             ARRIVAL_HOUR_START: local_hour_start(ARRIVAL, zone),
         }
     )
-
-
-def arrival_hours(fact: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The starts of the hours whose summaries these rows bear on, the null hour included.
-
-    The two passes of a repeated hour share a stop's summary row, so each brings the other.
-    """
-    starts = fact.select(local_hour_start(ARRIVAL, zone).alias("start")).distinct()
-    around = F.expr("explode(array(start - INTERVAL 1 HOUR, start, start + INTERVAL 1 HOUR))")
-    same_hour = local_hour(ARRIVAL, zone).eqNullSafe(local_hour("start", zone))
-    return starts.withColumn(ARRIVAL, around).where(same_hour).select(ARRIVAL).distinct()
-
-
-def counts_in_hours(counts: DataFrame, hours: DataFrame) -> DataFrame:
-    """The part of :func:`hourly_delay_counts` that lies in the given :func:`arrival_hours`."""
-    return counts.join(hours.toDF("start"), F.expr(f"{ARRIVAL} <=> start"), "left_semi")
-
-
-def without_hours(summary: DataFrame, hours: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The rows of a summary that lie outside the given :func:`arrival_hours`."""
-    listed = hours.select(local_date(ARRIVAL, zone), local_hour(ARRIVAL, zone)).toDF("day", "hour")
-    same = F.expr(f"{ARRIVAL_DATE} <=> day AND {ARRIVAL_HOUR} <=> hour")
-    return summary.join(listed, same, "left_anti")

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACTION = "merge_action"
+REFUSED = "refused"
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -13,14 +14,32 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
-def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], many_copies: bool = False
+) -> DataFrame:
     """All rows after an upsert, with a ``merge_action`` of ``inserted``, ``updated`` or ``kept``.
 
-    ``incoming`` must hold each key at most once. Its row replaces every stored row of that
-    key; other stored rows stay.
+    An incoming row overwrites every stored copy of its key and removes none. Incoming rows that
+    share a key change nothing, and follow as ``refused``. Both sides go through one shuffle.
+    With ``many_copies``, equal rows are first counted on the map side, and pass it as one.
     """
-    key = list(key)
-    stored_keys = stored.select(*key).distinct().withColumn(ACTION, F.lit("updated"))
-    written = incoming.join(stored_keys, key, "left").fillna("inserted", [ACTION])
-    kept = stored.join(incoming, key, "left_anti").withColumn(ACTION, F.lit("kept"))
-    return written.unionByName(kept).select(*incoming.columns, ACTION)
+    columns = incoming.columns
+    rows = stored.select(columns).withColumn("is_new", F.lit(False))
+    rows = rows.unionByName(incoming.withColumn("is_new", F.lit(True)))
+    rows = rows.groupBy(rows.columns).count() if many_copies else rows.withColumn("count", F.lit(1))
+    is_new, same_key = F.col("is_new"), Window.partitionBy(*key)
+    new_rows = F.sum(F.when(is_new, F.col("count")).otherwise(0)).over(same_key)
+    old_rows = F.sum(F.when(is_new, 0).otherwise(F.col("count"))).over(same_key)
+    action = F.expr(f"""
+        CASE
+            WHEN NOT is_new THEN 'kept'
+            WHEN new_rows > 1 THEN '{REFUSED}'
+            ELSE if(old_rows > 0, 'updated', 'inserted')
+        END
+    """)
+    copies = F.expr("int(if(new_rows = 1, if(is_new, greatest(old_rows, 1), 0), count))")
+    return (
+        rows.withColumns({"new_rows": new_rows, "old_rows": old_rows})
+        .select(*columns, action.alias(ACTION), F.explode(F.array_repeat(F.lit(True), copies)))
+        .select(*columns, ACTION)
+    )

@@ -1,6 +1,6 @@
 """The nineteen models that lead from raw tables to the dashboard's summaries."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -9,8 +9,9 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railclock.frames import union_all
 from railclock.operators import delays, dimensions, matching, services, staging, summaries
-from railclock.operators.skew import hot_keys
+from railclock.operators.skew import ROWS_PER_SALT, hot_keys
 from railclock.settings import TOLERANCE_SECONDS
 from railclock.sources.partitions import captured_from
 from railclock.sources.schemas import SUPPLEMENTED
@@ -18,23 +19,36 @@ from railclock.sources.tables import RawTables
 from railclock.storage.scratch import materialize
 
 UPDATES = "stage_stop_updates"
+TRIPS = "realtime_trips"
 COMPARISONS = "prediction_comparisons"
 FACT = "fact_full_refresh"
 SCOPE = "route_scope_seed"
 SUMMARIES = ("route_delay_summary", "stop_route_delay_summary", "stop_delay_summary")
 
+# Not a model, but planned like one: the fact rows of the dashboard's routes.
+SCOPED_FACT = "scoped_fact"
+
 # Beyond this many service dates, listing them in a filter is not worth it.
 MOST_LISTED_DATES = 1_000
 
 
 @dataclass(frozen=True)
 class Model:
-    """An operator and what it is called with: raw tables, then other models, then options."""
+    """An operator and what it is called with: raw tables, then other models, then options.
+
+    A model depends on its ``inputs``. Where fewer rows give the same result, the operator is
+    called with what it ``reads`` instead.
+    """
 
     operator: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ()
     raw: tuple[str, ...] = ()
     options: tuple[str, ...] = ()
+    reads: tuple[str, ...] = ()
+
+
+def _summary(operator: Callable[..., DataFrame]) -> Model:
+    return Model(operator, (FACT, SCOPE), options=("tolerance",), reads=(SCOPED_FACT,))
 
 
 MODELS = {
@@ -49,28 +63,22 @@ MODELS = {
     "dim_routes": Model(dimensions.dim_routes, ("stage_routes",)),
     "dim_stops": Model(dimensions.dim_stops, ("stage_stops",)),
     "dim_trips": Model(dimensions.dim_trips, ("stage_trips",)),
-    "realtime_trips": Model(matching.realtime_trips, (UPDATES,)),
+    TRIPS: Model(matching.realtime_trips, (UPDATES,)),
     "active_services": Model(
-        services.active_services, ("realtime_trips", "stage_calendar", "stage_calendar_dates")
-    ),
-    "trip_matches": Model(
-        matching.trip_matches, ("realtime_trips", "active_services", "stage_trips")
+        services.active_services,
+        (UPDATES, "stage_calendar", "stage_calendar_dates"),
+        reads=(TRIPS, "stage_calendar", "stage_calendar_dates"),
     ),
+    "trip_matches": Model(matching.trip_matches, (TRIPS, "active_services", "stage_trips")),
     COMPARISONS: Model(
         delays.prediction_comparisons,
         ("trip_matches", UPDATES, "stage_stop_times"),
         options=("own_route_only", "hot_trips"),
     ),
     FACT: Model(delays.with_delay, (COMPARISONS,)),
-    "route_delay_summary": Model(
-        summaries.route_delay_summary, (FACT, SCOPE), options=("tolerance",)
-    ),
-    "stop_route_delay_summary": Model(
-        summaries.stop_route_delay_summary, (FACT, SCOPE), options=("tolerance",)
-    ),
-    "stop_delay_summary": Model(
-        summaries.stop_delay_summary, (FACT, SCOPE), options=("tolerance",)
-    ),
+    "route_delay_summary": _summary(summaries.route_delay_summary),
+    "stop_route_delay_summary": _summary(summaries.stop_route_delay_summary),
+    "stop_delay_summary": _summary(summaries.stop_delay_summary),
 }
 
 
@@ -90,7 +98,8 @@ class Models(dict):
 
     A model is planned on first use. Assigning to a name, for instance the model's stored
     table, makes the models planned afterwards read that instead. ``stop_updates`` stands in
-    for the raw history, for instance with its recent end.
+    for the raw history, for instance with its recent end. All models see one timetable, even
+    if another is loaded meanwhile.
     """
 
     def __init__(
@@ -102,15 +111,18 @@ class Models(dict):
         own_route_only: bool = False,
     ):
         super().__init__()
-        self.tables = tables
+        self.tables = tables.pinned()
         self.variant = variant
         self.stop_updates = stop_updates
         self.tolerance = tolerance
         self.own_route_only = own_route_only
+        self.rows_per_salt = ROWS_PER_SALT
 
     def __missing__(self, name: str) -> DataFrame:
-        if name == "realtime_trips":
-            self[name] = self.trip_sizes.drop("update_rows")
+        if name == TRIPS:
+            self[name] = self.trip_sizes.select(*matching.TRIP_COLUMNS)
+        elif name == SCOPED_FACT:
+            self[name] = self.scoped_fact()
         else:
             self[name] = self.plan(name)
         return self[name]
@@ -122,16 +134,50 @@ class Models(dict):
 
     @cached_property
     def hot_trips(self) -> DataFrame | None:
-        """The trips with so many updates that their join is salted."""
-        sizes = self.trip_sizes.drop("route_id").toDF(*delays.TRIP_KEY, "update_rows")
-        return hot_keys(sizes, "update_rows")
+        """The trips with so many updates, or so many matches, that their join is salted."""
+        if "trip_matches" not in self:
+            self.materialized("trip_matches")
+        sizes = delays.joined_sizes(self.trip_sizes, self["trip_matches"])
+        return hot_keys(sizes, "joined_rows", self.rows_per_salt)
 
     def plan(self, name: str) -> DataFrame:
         """Plan a model afresh from its inputs."""
         model = MODELS[name]
-        inputs = [*map(self.raw, model.raw), *(self[other] for other in model.inputs)]
         options = {option: getattr(self, option) for option in model.options}
-        return model.operator(*inputs, **options)
+        others = (self[other] for other in model.reads or model.inputs)
+        return model.operator(*map(self.raw, model.raw), *others, **options)
+
+    def is_given(self, name: str) -> bool:
+        """Whether a model's rows are settled, so that nothing can be pushed into its plan."""
+        return name in self
+
+    def scoped_fact(self, history: DataFrame | None = None) -> DataFrame:
+        """The fact rows of the dashboard's routes. Other routes never reach the history join.
+
+        ``history`` is a part of the raw history that holds all predictions of interest. Trips
+        are still found in all of it.
+        """
+        if self.is_given(FACT):
+            return dimensions.in_scope(self[FACT], self[SCOPE])
+        updates = self[UPDATES] if history is None else staging.stage_stop_updates(history)
+        return union_all(self._fact_branches(updates, self[SCOPE]))
+
+    def per_trip(self, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``reduce(fact)`` for a function that treats each trip by itself.
+
+        Ordinary and hot trips are reduced apart, so the former keep the partitioning of their join.
+        """
+        if self.is_given(FACT):
+            return reduce(self[FACT])
+        return union_all(map(reduce, self._fact_branches(self[UPDATES])))
+
+    def replacing(self, given: Mapping[str, DataFrame], without: str) -> "Models":
+        """A copy that plans one model anew, and has the ``given`` rows for some."""
+        other = Models(self.tables, self.variant, self.tolerance, self.stop_updates)
+        other.update(self.copy())
+        other.pop(without, None)
+        other.update(given)
+        return other
 
     def materialized(self, name: str) -> DataFrame:
         """Compute a model once, for a caller that reads it several times."""
@@ -156,12 +202,20 @@ class Models(dict):
         history = self.raw("stop_updates")
         recent = captured_from(history, start)
         window = Models(self.tables, self.variant, self.tolerance, recent, self.own_route_only)
-        trips = window["realtime_trips"]
+        trips = window[TRIPS]
         as_text = services.service_dates(trips).selectExpr("replace(string(service_date), '-')")
         dates = [text for (text,) in as_text.take(MOST_LISTED_DATES + 1)]
         if len(dates) <= MOST_LISTED_DATES:
             history = history.where(F.col("start_date").isin(dates))
         older = staging.stage_stop_updates(history.where(F.col("ingested_at_utc") < start))
         before = matching.realtime_trips(older).join(trips, ["trip_id", "start_date"], "left_semi")
-        window["realtime_trips"] = materialize(trips.unionByName(before).distinct())
+        window[TRIPS] = materialize(trips.unionByName(before).distinct())
         return window
+
+    def _fact_branches(self, updates: DataFrame, scope: DataFrame | None = None) -> list[DataFrame]:
+        options = {option: getattr(self, option) for option in MODELS[COMPARISONS].options}
+        matches, stop_times = self["trip_matches"], self["stage_stop_times"]
+        if scope is not None:
+            matches = dimensions.in_scope(matches, scope)
+        branches = delays.comparison_branches(matches, updates, stop_times, **options)
+        return [delays.with_delay(branch) for branch in branches]

@@ -1,6 +1,7 @@
 """Runs of the jobs that build the fact and the warehouse around it."""
 
 import logging
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,24 +9,23 @@ from pyspark.sql import functions as F
 
 from railclock.diagnostics.fact import reconcile_counts
 from railclock.frames import literal_frame
-from railclock.jobs.fact import backfill_fact, fact_after, merge_fact, rebuild_fact
-from railclock.jobs.refresh import ingest_and_refresh, refresh
+from railclock.jobs.build import OUTCOME_SCHEMA
+from railclock.jobs.fact import backfill_fact, merge_fact, models_after, rebuild_fact
+from railclock.jobs.refresh import NoTimetableError, ingest_and_refresh, refresh, set_up
+from railclock.jobs.timetable import load_timetable
 from railclock.jobs.validation import validate_build
 from railclock.plans.models import FACT, Models
 from railclock.quality.freshness import StaleSourceError
-from railclock.queries.defaults import AS_OF, TIMETABLE_CHANGED_AT
+from railclock.quality.suite import RESULT_SCHEMA
+from railclock.queries.defaults import AS_OF, LOADED_AT, TIMETABLE_CHANGED_AT
 from railclock.queries.opening import Source, open_tables, open_warehouse
 from railclock.settings import TOLERANCE_SECONDS
-from railclock.sources.schemas import REGULAR
+from railclock.sources.schemas import REGULAR, RELEASE
 from railclock.storage.scratch import scratch_folder
 from railclock.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-OUTCOME_SCHEMA = (
-    "model string, status string, row_count bigint, checks bigint, failed_checks bigint"
-)
-
 
 def fact_full_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Rebuild the stored fact from all history, and return it."""
@@ -42,7 +42,7 @@ def incremental_lookback(
 ) -> DataFrame:
     """The rows that the first merge after a change of timetable would read, as a dry run."""
     warehouse = _merge_before_change(spark, source, target, changed_at)
-    return fact_after(Models(warehouse), warehouse.fact.lookback_bound())
+    return models_after(Models(warehouse), warehouse.fact.lookback_bound())[FACT]
 
 
 def fact_incremental_merge(
@@ -93,6 +93,55 @@ def scheduled_refresh(
     return literal_frame(spark, outcomes, OUTCOME_SCHEMA).drop("status")
 
 
+def incremental_refresh(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    as_of: datetime = AS_OF,
+    loaded_at: datetime = LOADED_AT,
+) -> DataFrame:
+    """Refresh, take in the landed captures and the next timetable release, and refresh again.
+
+    Returns the recorded checks of the second run, with the checked model's size after each run.
+    There are no rows if the source is stale at ``as_of``, the time of the first run.
+    """
+    warehouse = open_warehouse(spark, source, target)
+    first, second = uuid.uuid4().hex, uuid.uuid4().hex
+    try:
+        refresh(warehouse, as_of, run_id=first)
+        load_timetable(warehouse.release_files(), warehouse, loaded_at, RELEASE)
+        ingest_and_refresh(warehouse.captures(), warehouse, run_id=second)
+    except StaleSourceError as error:
+        log.error("nothing was built: %s", error)
+
+    def recorded(report: str, schema: str, run_id: str) -> DataFrame:
+        rows = warehouse.report(report, f"{schema}, run_id string").read()
+        return rows.where(F.col("run_id") == run_id).drop("run_id")
+
+    results = recorded("check_results", RESULT_SCHEMA, second)
+    for name, run_id in (("rows_before", first), ("rows_after", second)):
+        sizes = recorded("model_outcomes", OUTCOME_SCHEMA, run_id)
+        results = results.join(sizes.selectExpr("model", f"row_count AS {name}"), "model")
+    return results
+
+
+def files_to_dashboard(
+    spark: SparkSession, source: Source, target: str | None = None, loaded_at: datetime = LOADED_AT
+) -> DataFrame:
+    """Set up a warehouse from a timetable release, captures and a route list alone.
+
+    Returns the stop and route summary, which is empty without a timetable or a capture.
+    """
+    delivered = open_tables(spark, source)
+    warehouse = Warehouse(spark, target or scratch_folder(spark))
+    inputs = delivered.release_files(), delivered.captures(), delivered.route_scope()
+    try:
+        set_up(warehouse, *inputs, loaded_at)
+    except (NoTimetableError, StaleSourceError) as error:
+        log.error("nothing was built: %s", error)
+    return warehouse.model("stop_route_delay_summary").read()
+
+
 def capture_to_dashboard(
     spark: SparkSession,
     source: Source,

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from railclock.jobs.publish import publish
 from railclock.operators import dashboard, metrics, summaries
 from railclock.operators.dashboard import RANKING_SIZE, Filters, most_delayed
-from railclock.plans.models import FACT
+from railclock.plans.models import FACT, SCOPED_FACT
 from railclock.queries.defaults import RELAXED_TOLERANCE_SECONDS, RUSH_HOURS
 from railclock.queries.opening import Source, open_models, open_warehouse, scoped_fact
 from railclock.settings import LOCAL_ZONE, TOLERANCE_SECONDS
@@ -79,7 +79,11 @@ def top_stops(spark: SparkSession, source: Source, size: int = RANKING_SIZE) ->
 
 def summary_slice(spark: SparkSession, source: Source, filters: Filters = RUSH_HOURS) -> DataFrame:
     """The stop and route summary under the dashboard's route, date and hour filters."""
-    return dashboard.summary_slice(open_models(spark, source)["stop_route_delay_summary"], filters)
+    models, name = open_models(spark, source), "stop_route_delay_summary"
+    if not models.is_given(name):
+        within_dates = dashboard.arriving_within(models.raw("stop_updates"), filters)
+        models[SCOPED_FACT] = models.scoped_fact(within_dates)
+    return dashboard.summary_slice(models[name], filters)
 
 
 def top_stops_filtered(

@@ -12,7 +12,7 @@ from railclock.sources.schemas import REGULAR, SUPPLEMENTED, VARIANTS
 
 def schedule_source_select(spark: SparkSession, source: Source) -> DataFrame:
     """Which variant and load each of the six timetable tables is taken from, with its size."""
-    return timetable.timetable_loads(open_tables(spark, source))
+    return timetable.timetable_loads(open_tables(spark, source).pinned())
 
 
 def staging_cast_losses(spark: SparkSession, source: Source) -> DataFrame:
@@ -33,7 +33,7 @@ def timetable_time_faults(spark: SparkSession, source: Source) -> DataFrame:
 
 def timetable_variant_diff(spark: SparkSession, source: Source) -> DataFrame:
     """The trips that the supplemented timetable adds, drops, changes or keeps."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source).pinned()
     return timetable.variant_diff(
         tables.timetable("trips", REGULAR),
         tables.timetable("stop_times", REGULAR),

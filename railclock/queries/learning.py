@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railclock.learning import arrival_correction, effects, late_trips, stop_patterns
 from railclock.learning.training import split_by_date
-from railclock.plans.models import FACT
 from railclock.queries.defaults import FIRST_SCORED_DATE
 from railclock.queries.opening import Source, latest_calls, open_models, open_warehouse
 from railclock.storage.scratch import materialize
@@ -31,7 +30,8 @@ def arrival_correction_model(
 ) -> DataFrame:
     """Learn from earlier dates how first predictions change, and correct those of later dates."""
     warehouse = open_warehouse(spark, source, target)
-    examples = materialize(arrival_correction.correction_examples(open_models(spark, source)[FACT]))
+    models = open_models(spark, source)
+    examples = materialize(models.per_trip(arrival_correction.correction_examples))
     earlier, later = split_by_date(examples, first_scored)
     model = arrival_correction.train_correction(earlier, warehouse.fitted("arrival_correction"))
     return arrival_correction.corrected_arrivals(later, model)
@@ -45,7 +45,7 @@ def late_trip_classifier(
 ) -> DataFrame:
     """Learn from earlier dates which trips end late, and rate the trips of later dates."""
     warehouse = open_warehouse(spark, source, target)
-    examples = materialize(late_trips.trip_examples(open_models(spark, source)[FACT]))
+    examples = materialize(open_models(spark, source).per_trip(late_trips.trip_examples))
     earlier, later = split_by_date(examples, first_scored)
     model = late_trips.train_classifier(earlier, warehouse.fitted("late_trips"))
     return late_trips.late_probabilities(later, model)

@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railclock.diagnostics.coverage import daily_volumes
 from railclock.frames import union_all
+from railclock.jobs.compaction import TARGET_FILE_BYTES, compact_history
 from railclock.jobs.ingest import ingest_captures, plan_ingest
 from railclock.jobs.retry import with_retries
 from railclock.jobs.timetable import load_timetable
@@ -14,6 +16,7 @@ from railclock.queries.opening import Source, open_tables, open_warehouse
 from railclock.sources.deliveries import check_files
 from railclock.sources.feed import decode_captures, flatten_captures
 from railclock.sources.schemas import REGULAR, TIMETABLE_COLUMNS
+from railclock.streaming.replay import capture_span
 
 
 def timetable_file_check(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,7 +30,8 @@ def timetable_load(
     """Load the delivered timetable folders, and list the stored records of all six tables."""
     warehouse = open_warehouse(spark, source, target)
     load_timetable(warehouse.delivered_files(), warehouse, loaded_at)
-    stored = {name: warehouse.timetable_table(name, REGULAR).read() for name in TIMETABLE_COLUMNS}
+    loads = warehouse.timetables.loads()
+    stored = {name: warehouse.timetables.read(loads, REGULAR, name) for name in TIMETABLE_COLUMNS}
     return union_all(
         records.select(
             "folder_id",
@@ -69,3 +73,20 @@ def realtime_ingest(spark: SparkSession, source: Source, target: str | None = No
     warehouse = open_warehouse(spark, source, target)
     with_retries(lambda: ingest_captures(warehouse.captures(), warehouse))
     return warehouse.history.read()
+
+
+def history_compaction(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    target_file_bytes: int = TARGET_FILE_BYTES,
+    runs: int = 4,
+) -> DataFrame:
+    """Ingest the landed captures in several runs, compact the closed days, and count the history."""
+    warehouse = open_warehouse(spark, source, target)
+    captures = warehouse.captures()
+    span = capture_span(captures, runs)
+    for run in range(runs):
+        ingest_captures(captures.where(span == run), warehouse)
+    compact_history(warehouse, target_file_bytes)
+    return daily_volumes(warehouse.history.read())

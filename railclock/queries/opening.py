@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from railclock.analysis.predictions import latest_predictions
-from railclock.operators.dimensions import in_scope
-from railclock.plans.models import FACT, SCOPE, Models
+from railclock.plans.models import SCOPED_FACT, Models
 from railclock.settings import TOLERANCE_SECONDS
 from railclock.sources.tables import RawTables, SourceFolder
 from railclock.storage.scratch import scratch_folder
@@ -32,9 +31,9 @@ def open_warehouse(spark: SparkSession, source: Source, target: str | None) -> W
 
 def scoped_fact(models: Models) -> DataFrame:
     """The fact rows of the dashboard's routes."""
-    return in_scope(models[FACT], models[SCOPE])
+    return models[SCOPED_FACT]
 
 
 def latest_calls(models: Models) -> DataFrame:
     """The last usable prediction per trip and stop."""
-    return latest_predictions(models[FACT])
+    return models.per_trip(latest_predictions)

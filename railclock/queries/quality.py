@@ -31,8 +31,11 @@ def check_suite(
     spark: SparkSession, source: Source, severities: dict[str, str] | None = None
 ) -> DataFrame:
     """The results of all declared checks over all history, with any ``severities`` overridden."""
-    models = _computed(open_models(spark, source), *MATCHING, (FACT, SCOPE), SUMMARIES)
-    models[COMPARISONS] = models[FACT].drop(DELAY)
+    models = open_models(spark, source)
+    # A stored fact may lack late rows. One that is computed here has those of the comparisons.
+    is_stored = models.is_given(FACT)
+    _computed(models, *MATCHING, (FACT, SCOPE), SUMMARIES)
+    models[COMPARISONS] = models.materialized(COMPARISONS) if is_stored else models[FACT].drop(DELAY)
     return run_checks(models, with_severities(ALL_CHECKS, severities))
 
 

@@ -1,11 +1,13 @@
 """Typed tables, dimensions and the route list."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railclock.jobs.publish import publish, record_checks
-from railclock.operators.dimensions import route_names
+from railclock.jobs.publish import publish, record_results
+from railclock.operators.dimensions import faulty_ids, route_names
 from railclock.plans.models import SCOPE, Models
 from railclock.quality.declared import checks_on
+from railclock.quality.suite import run_checks
 from railclock.queries.opening import Source, open_models, open_warehouse
 
 
@@ -60,8 +62,9 @@ def dim_trips(spark: SparkSession, source: Source, target: str | None = None) ->
 
 
 def route_scope_seed(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Publish the dashboard's route list, with a verdict on each entry."""
+    """Replace the dashboard's stored route list with the source's, and give each entry a verdict."""
     warehouse = open_warehouse(spark, source, target)
+    warehouse.route_list.replace(warehouse.source.route_scope())
     return publish(warehouse, SCOPE, Models(warehouse)[SCOPE])
 
 
@@ -76,5 +79,8 @@ def _publish_checked(
 ) -> DataFrame:
     warehouse = open_warehouse(spark, source, target)
     stored = publish(warehouse, name, Models(warehouse)[name])
-    record_checks(warehouse, {name: stored}, checks_on(name))
+    checks = checks_on(name)
+    faulty = faulty_ids(stored, checks[0].column).select(F.lit(name).alias("model"), "*")
+    results = run_checks({name: stored}, checks).collect()
+    record_results(warehouse, results, beside={"faulty_ids": faulty})
     return stored

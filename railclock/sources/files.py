@@ -1,37 +1,33 @@
 """Reading loose files, as an agency or a poller delivers them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railclock.functions import csv_text
 from railclock.functions.casts import to_integer
 from railclock.sources import schemas
+from railclock.storage.folders import hadoop_path
 from railclock.storage.scratch import materialize
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 CAPTURE_FILE = r"/(\d+)/(\d+)\.pb$"
 TIMETABLE_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.txt"}
 
-# A timetable file larger than this is read by many tasks, in parts of so many lines.
-WHOLE_FILE_BYTES = 64 << 20
 LINES_PER_PART = 10_000
+CAPTURES_PER_BATCH = 100_000
 
+# By default a stream passes over files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-def read_delivered_files(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+
+def read_delivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.txt`` files in and below ``folder``. Each folder is a delivery.
 
-    A folder named by a number has that as its id, and any other a hash of its path. A large
-    file comes as several rows that each start with its header. Only if it has quoted line
-    breaks must it be read whole, which limits it to 2 GB.
+    A folder named by a number has that as its id, and any other a hash of its path. Files of
+    any size are read by many tasks. A long one comes as several rows of whole records, each of
+    which starts with its header.
     """
-    path, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > whole_file_bytes
-    lines = spark.read.text(folder, **TIMETABLE_FILES).where(is_large)
-    running_on = lines.where(~csv_text.is_whole_record(F.col("value"))).select(path).distinct()
-    is_split = is_large & ~path.isin([file_path for (file_path,) in running_on.collect()])
-    whole = spark.read.load(folder, "binaryFile", **TIMETABLE_FILES).where(~is_split)
-    files = whole.select(path, "content").unionByName(_in_parts(lines.where(is_split)))
+    files = _in_parts(spark.read.text(folder, lineSep="\n", **TIMETABLE_FILES))
     number = to_integer("split_part(file_path, '/', -2)")
     hashed = F.xxhash64(F.regexp_replace("file_path", "[^/]*$", ""))
     return files.select(
@@ -47,7 +43,8 @@ def read_capture_files(spark: SparkSession, folder: str, streaming: bool = False
 
     The capture time comes from the name and not from a clock, so a replay gives the same rows.
     """
-    reader = spark.readStream if streaming else spark.read
+    stream = spark.readStream.options(maxFilesPerTrigger=CAPTURES_PER_BATCH, **ANY_FILE_AGE)
+    reader = stream if streaming else spark.read
     files = reader.load(
         folder, "binaryFile", BINARY_FILES, recursiveFileLookup=True, pathGlobFilter="*.pb"
     )
@@ -61,6 +58,16 @@ def read_capture_files(spark: SparkSession, folder: str, streaming: bool = False
     )
 
 
+def read_parquet_stream(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+    """A Parquet file, or all files in and below a folder whatever their age, as a stream."""
+    file_system, location = hadoop_path(spark, path)
+    if file_system.getFileStatus(location).isFile():
+        # A stream reads a folder or a pattern, so a single file is named by a pattern.
+        path = f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(schema).options(**ANY_FILE_AGE, **options)
+    return reader.parquet(path, recursiveFileLookup=True)
+
+
 def read_route_list(spark: SparkSession, path: str) -> DataFrame:
     """The dashboard's routes from a CSV file whose only column is ``route_id``."""
     return spark.read.csv(path, schemas.ROUTE_SCOPE, header=True, escape='"', enforceSchema=False)
@@ -68,20 +75,47 @@ def read_route_list(spark: SparkSession, path: str) -> DataFrame:
 
 def _in_parts(lines: DataFrame) -> DataFrame:
     """The lines of text files, gathered into parts whose ``content`` can be parsed on its own."""
-    numbered = lines.where("value != ''").select(
+    numbered = lines.select(
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("line"),
-        "value",
+        F.col("value").alias("text"),
     )
-    place = F.struct("file_block_start", F.expr(f"line div {LINES_PER_PART}"))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n")
-    parts = materialize(numbered.groupBy("file_path", place.alias("place")).agg(text.alias("text")))
-    openings = parts.groupBy("file_path").agg(
-        F.min("place").alias("first_place"),
-        F.min_by(csv_text.header_record(F.col("text")), "place").alias("header"),
-    )
-    header = F.when(F.col("place") != F.col("first_place"), F.col("header"))
+    place = F.struct("file_block_start", F.expr(f"line div {LINES_PER_PART}")).alias("place")
+    runs = numbered.groupBy("file_path", place).agg(_joined_in_order("line"))
+    ends = {
+        "opens": csv_text.ends_in_quotes(F.col("text")),
+        "stays_open": csv_text.ends_in_quotes(F.concat(F.lit('"'), "text")),
+    }
+    runs = materialize(runs.withColumns(ends))
+    placed = runs.join(_record_starts(runs.drop("text")), ["file_path", "place"])
+    parts = materialize(placed.groupBy("file_path", "start").agg(_joined_in_order("place")))
+    first_record = F.nullif(csv_text.header_record(F.col("text")), F.lit(""))
+    opening = F.min(F.when(first_record.isNotNull(), F.struct("start", first_record.alias("text"))))
+    headed = parts.join(parts.groupBy("file_path").agg(opening.alias("header")), "file_path")
+    header = F.when(F.col("start") != F.col("header.start"), F.col("header.text"))
     content = F.concat_ws("\n", header, "text").cast("binary")
-    headed = parts.join(materialize(openings), "file_path")
     return headed.select("file_path", content.alias("content"))
+
+
+def _record_starts(runs: DataFrame) -> DataFrame:
+    """For each run of lines, the ``start``: the last run up to it that begins outside quotes.
+
+    A run either decides whether a quoted value is open at its end, or it keeps or flips what
+    held at its beginning. So only the flips since the last deciding run have to be counted.
+    """
+    in_file = Window.partitionBy("file_path").orderBy("place")
+    stretch = F.count_if(F.col("opens") == F.col("stays_open")).over(in_file)
+    flips = F.count_if("opens").over(Window.partitionBy("file_path", "stretch").orderBy("place"))
+    start = F.max(F.when(~F.col("begins_open"), F.col("place"))).over(in_file)
+    return (
+        runs.withColumn("stretch", stretch)
+        .withColumn("ends_open", flips % 2 == 1)
+        .withColumn("begins_open", F.lag("ends_open", default=False).over(in_file))
+        .select("file_path", "place", start.alias("start"))
+    )
+
+
+def _joined_in_order(order: str) -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct(order, "text")))["text"]
+    return F.array_join(in_order, "\n").alias("text")

@@ -5,12 +5,13 @@ capture nearly always fall on the same day, so partitioning by both makes few ex
 Rows that lack the partition columns are filtered by their Parquet statistics alone.
 """
 
+from collections.abc import Collection
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railclock.functions.times import DAY, local_date
+from railclock.functions.times import DAY, HOUR, local_date
 from railclock.sources.schemas import EPOCH
 
 PARTITION_COLUMNS = {"capture_date": "date", "header_day": "bigint"}
@@ -22,6 +23,11 @@ def day_partition(day: Column) -> Column:
     return F.pmod(day, DAY_PARTITIONS)
 
 
+def date_partition(day: Column) -> Column:
+    """The partition of a date. Null has one of its own."""
+    return F.coalesce(day_partition(F.unix_date(day)), F.lit(DAY_PARTITIONS))
+
+
 def header_day() -> Column:
     """The partition of the day of a snapshot's header epoch."""
     return day_partition(F.expr(f"{EPOCH} div {DAY}"))
@@ -40,6 +46,19 @@ def captured_from(history: DataFrame, start: datetime) -> DataFrame:
     return _in_partitions(recent, F.col("capture_date") >= start.astimezone(timezone.utc).date())
 
 
+def captured_in_hours(history: DataFrame, hours: Collection[int]) -> DataFrame:
+    """The rows captured in the given hours since 1970, by a range for each run of them."""
+    firsts = sorted(hour for hour in hours if hour - 1 not in hours)
+    lasts = sorted(hour for hour in hours if hour + 1 not in hours)
+    ranges = [
+        f"ingested_at_utc >= timestamp_seconds({first * HOUR})"
+        f" AND ingested_at_utc < timestamp_seconds({(last + 1) * HOUR})"
+        for first, last in zip(firsts, lasts, strict=True)
+    ]
+    on_their_days = F.unix_date("capture_date").isin([*{hour // 24 for hour in hours}])
+    return _in_partitions(history.where(" OR ".join(["false", *ranges])), on_their_days)
+
+
 def near_epochs(history: DataFrame, headers: DataFrame) -> DataFrame:
     """A part of the history that holds every row with one of the headers' epochs.
 

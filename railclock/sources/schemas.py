@@ -30,6 +30,8 @@ TIMETABLE_COLUMNS = {
 REGULAR = "regular"
 SUPPLEMENTED = "supplemented"
 VARIANTS = (REGULAR, SUPPLEMENTED)
+# A release is a new supplemented timetable that brings its own routes and stops.
+RELEASE = "release"
 VARIANT_TABLES = ("trips", "stop_times", "calendar", "calendar_dates")
 
 # The prediction history: one row per capture, trip and upcoming stop.

@@ -1,25 +1,51 @@
 """The raw tables that every model is built from."""
 
 from abc import ABC, abstractmethod
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railclock.session import apply_defaults
 from railclock.sources import schemas
+from railclock.sources.files import read_parquet_stream
+from railclock.storage.folders import change_stamp
+
+
+class Stamps(NamedTuple):
+    """Texts that differ whenever the rows behind them may. Ingestion changes none of them."""
+
+    archive: str
+    timetable: str
+    route_list: str
 
 
 class RawTables(ABC):
     """A prediction history, a timetable in two variants, a route list, and what awaits loading."""
 
-    def __init__(self, spark: SparkSession):
-        apply_defaults(spark)
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.root = str(root)
+
+    def pinned(self) -> Self:
+        """These tables with the timetable as it is now, whatever is loaded later."""
+        return self
+
+    @abstractmethod
+    def stamps(self) -> Stamps:
+        """What a build compares in order to tell whether its inputs have been replaced."""
+
+    def history_stamp(self) -> str:
+        """A text that differs whenever the history may, ingestion included."""
+        return self.stamps().archive
 
     @abstractmethod
     def stop_updates(self) -> DataFrame:
         """The raw prediction history."""
 
+    @abstractmethod
+    def stream_stop_updates(self, start_note: str) -> DataFrame:
+        """All of that history as a stream, which may note in a file how it first started."""
+
     @abstractmethod
     def timetable(self, table: str, variant: str = schemas.SUPPLEMENTED) -> DataFrame:
         """One raw timetable table. A variant replaces the other; the two are never mixed."""
@@ -36,17 +62,25 @@ class RawTables(ABC):
     def delivered_files(self) -> DataFrame:
         """Delivered timetable files that await loading, one file per row."""
 
+    @abstractmethod
+    def release_files(self) -> DataFrame:
+        """The files of the next timetable release, whose folders together are one timetable."""
+
 
 class SourceFolder(RawTables):
     """A read-only folder that holds each raw table as ``<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark)
-        self.path = str(path)
+    def stamps(self) -> Stamps:
+        timetable = [f"gtfs_{table}" for table in schemas.TIMETABLE_COLUMNS]
+        groups = ["rt_stop_updates"], timetable, ["route_scope"]
+        return Stamps(*(change_stamp(self.spark, map(self._path, names)) for names in groups))
 
     def stop_updates(self) -> DataFrame:
         return self._read("rt_stop_updates", schemas.STOP_UPDATES)
 
+    def stream_stop_updates(self, start_note: str) -> DataFrame:
+        return read_parquet_stream(self.spark, self._path("rt_stop_updates"), schemas.STOP_UPDATES)
+
     def timetable(self, table: str, variant: str = schemas.SUPPLEMENTED) -> DataFrame:
         schema = schemas.timetable_schema(table)
         if table not in schemas.VARIANT_TABLES:
@@ -63,5 +97,11 @@ class SourceFolder(RawTables):
     def delivered_files(self) -> DataFrame:
         return self._read("timetable_files", schemas.DELIVERED_FILES)
 
+    def release_files(self) -> DataFrame:
+        return self._read("timetable_release", schemas.DELIVERED_FILES)
+
     def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.root}/{name}.parquet"

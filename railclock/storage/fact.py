@@ -1,21 +1,22 @@
 """The stored fact of predicted delay per trip, stop and capture."""
 
 import logging
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railclock.frames import ddl
-from railclock.functions.times import HOUR, epoch_day, epoch_hour
+from railclock.functions.times import HOUR, epoch_day, epoch_hour, local_date
 from railclock.operators.delays import DELAY, FACT_COLUMNS, FACT_KEY
 from railclock.operators.histograms import FREQUENCY
 from railclock.operators.summaries import ARRIVAL, hourly_delay_counts
-from railclock.operators.upsert import ACTION, repeated_keys, upsert
+from railclock.operators.upsert import ACTION, REFUSED, upsert
 from railclock.quality.freshness import newest_capture
 from railclock.settings import LOOKBACK
-from railclock.storage.scratch import materialize, scratch_scope
-from railclock.storage.table import Table
+from railclock.sources.partitions import date_partition
+from railclock.storage.table import Piece, Table
 
 log = logging.getLogger(__name__)
 
@@ -26,27 +27,25 @@ COUNTS_SCHEMA = (
     f" {DELAY} bigint, {FREQUENCY} bigint"
 )
 
+# A merge writes the rows that it refuses under this impossible hour, which is never published.
+REFUSED_HOUR = -(2**62)
+
 
 class StoredFact:
     """Fact rows partitioned by capture hour, so a merge rewrites only the hours it looks at."""
 
     def __init__(self, spark: SparkSession, path: str):
-        hour, day = epoch_hour("ingested_at_utc"), epoch_day("ingested_at_utc")
+        is_refused = F.col(ACTION) == REFUSED
+        hour = F.when(is_refused, REFUSED_HOUR).otherwise(epoch_hour("ingested_at_utc"))
+        day, arrival_date = epoch_day("ingested_at_utc"), date_partition(local_date(ARRIVAL))
         self.table = Table(spark, f"{path}/rows", ROWS_SCHEMA, hour)
         self.quarantine = Table(spark, f"{path}/quarantine", QUARANTINE_SCHEMA, day)
-        self.counts = Table(spark, f"{path}/delay_counts", COUNTS_SCHEMA, F.col("capture_hour"))
+        self.counts = Table(spark, f"{path}/delay_counts", COUNTS_SCHEMA, arrival_date)
         self.backfill_changes = Table(spark, f"{path}/backfill_changes")
 
-    def read(self) -> DataFrame:
-        """All stored rows."""
-        return self.table.read().drop(ACTION)
-
-    def read_from(self, bound: datetime | None) -> DataFrame:
-        """The capture hours that a merge after ``bound`` rewrites; all of them without one."""
-        if bound is None:
-            return self.read()
-        first_hour = bound.timestamp() // HOUR
-        return self.table.read(lambda piece: piece.partition >= first_hour).drop(ACTION)
+    def read(self, hours: Collection[int] | None = None) -> DataFrame:
+        """All stored rows, or those of some capture hours since 1970."""
+        return self.table.read_partitions(hours).drop(ACTION)
 
     def read_with_actions(self) -> DataFrame:
         """All stored rows, with the ``merge_action`` that the last merge took on each."""
@@ -58,56 +57,84 @@ class StoredFact:
         """The capture time after which the next merge reads; ``None`` if nothing is stored."""
         version = self.table.current()
         hours = {piece.partition for piece in version.pieces} - {None} if version else set()
-        if (last_hour := max(hours, default=None)) is None:
-            return None
-        newest_rows = self.table.read(lambda piece: piece.partition == last_hour)
-        return newest_capture(newest_rows) - lookback
+        return newest_capture(self.read([max(hours)])) - lookback if hours else None
 
     def rebuild(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole fact, repeated keys included, and return it."""
-        return self.table.replace(rows.withColumn(ACTION, F.lit("inserted"))).drop(ACTION)
-
-    @scratch_scope()
-    def merge(self, rows: DataFrame, bound: datetime | None) -> DataFrame:
-        """Upsert the rows captured strictly after ``bound``, and return the hours rewritten.
+        """Replace the whole fact and return it. Repeated keys stay in, so none is set aside."""
+        stored = self.table.replace(rows.withColumn(ACTION, F.lit("inserted")))
+        if self.quarantine.exists():
+            self.quarantine.replace(self.quarantine.read_partitions([]))
+        return stored.drop(ACTION)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        bound: datetime | None,
+        late_hours: Collection[int] = (),
+        many_copies: bool = False,
+    ) -> DataFrame:
+        """Upsert the rows captured strictly after ``bound``, or in one of the ``late_hours``.
 
         Nothing is deleted. Rows that share a key cannot all be right, and picking one would
         hide the fault upstream. They all go to the quarantine, and the stored rows of that
-        key stay. ``rows`` is read several times, so it should be materialized.
+        key stay. ``rows`` are read once and written once; :func:`upsert` explains
+        ``many_copies``. Returns the hours that were rewritten.
         """
+
+        def is_in_reach(piece: Piece) -> bool:
+            hour = piece.partition
+            return bound is None or hour in late_hours or hour >= bound.timestamp() // HOUR
+
         if bound is not None:
-            rows = rows.where(F.col("ingested_at_utc") > bound)
-        conflicts = materialize(repeated_keys(rows, FACT_KEY))
-        if refused := conflicts.agg(F.sum("row_count")).first()[0]:
-            log.warning("%d rows with a repeated key go to %s", refused, self.quarantine.path)
-            self._set_aside(rows, conflicts)
-            rows = rows.join(conflicts, list(FACT_KEY), "left_anti")
-        merged = upsert(self.read_from(bound), rows, FACT_KEY)
-        return self.table.replace_partitions(merged.select(*FACT_COLUMNS, ACTION)).drop(ACTION)
+            is_late = epoch_hour("ingested_at_utc").isin([*late_hours])
+            rows = rows.where((F.col("ingested_at_utc") > bound) | is_late)
+        stored, incoming = self.table.read(is_in_reach), rows.select(*FACT_COLUMNS)
+        written = self.table.prepare(upsert(stored, incoming, FACT_KEY, many_copies))
+        merged = [piece for piece in written.pieces if piece.partition != REFUSED_HOUR]
+        if refused := set(written.pieces).difference(merged):
+            log.warning("rows with a repeated key go to %s", self.quarantine.path)
+            self._set_aside(self.table.read_pieces(refused, written.schema))
+        return self.table.publish_over_current(written._replace(pieces=merged)).drop(ACTION)
 
     def delay_counts(self) -> DataFrame:
         """The fact as a histogram per stop, route and arrival hour, for building summaries.
 
-        The histogram is stored too. Only the capture hours written since the last call are
-        counted again, so summaries over all history do not have to reread all of it.
+        The histogram is stored too, by arrival date. Only the capture hours written since the
+        last call are counted again, and only the dates of their old and new rows are rewritten.
         """
         last, counted = self.table.current(), self.counts.progress() or 0
-        if last and last.number > counted:
-            fresh = self.table.read(lambda piece: piece.version > counted)
-            fresh = fresh.withColumn("capture_hour", self.table.partition_by)
-            counts = hourly_delay_counts(fresh, "capture_hour", "stop_id", "route_id")
-            if all(piece.version > counted for piece in last.pieces):
-                return self.counts.replace(counts, last.number)
-            self.counts.replace_partitions(counts, last.number)
+        if last is None or last.number == counted:
+            return self.counts.read()
+        if (replaced := self._replaced_since(counted)) is None:
+            return self.counts.replace(_histogram(self.read()), last.number)
+        hours = self.table.changed_since(counted)
+        dates = self.counts.partitions_of(replaced.unionByName(self.read(hours)))
+        others = self.counts.read_partitions(dates).where(~F.col("capture_hour").isin([*hours]))
+        cells = others.unionByName(_histogram(self.read(hours)))
+        self.counts.replace_partitions(cells, last.number, also=dates)
         return self.counts.read()
 
-    def _set_aside(self, rows: DataFrame, conflicts: DataFrame) -> None:
-        """Quarantine the distinct rows of the conflicting keys, with their number of ``copies``.
+    def _replaced_since(self, number: int) -> DataFrame | None:
+        """The rows of a version that are gone from the fact; ``None`` if all, or if unknown."""
+        then = self.table.version(number)
+        gone = set(then.pieces).difference(self.table.current().pieces) if then else set()
+        if then is None or len(gone) == len(then.pieces):
+            return None
+        if not all(map(self.table.version, {piece.version for piece in gone})):
+            return None
+        return self.table.read_pieces(gone, then.schema).drop(ACTION)
+
+    def _set_aside(self, refused: DataFrame) -> None:
+        """Quarantine the distinct refused rows, with their number of ``copies``.
 
         Every merge within the lookback meets a conflict again, so its rows are replaced.
         """
-        key = list(FACT_KEY)
-        refused = rows.join(conflicts, key, "left_semi").groupBy(*FACT_COLUMNS)
-        others = self.quarantine.read_partitions_of(conflicts).join(conflicts, key, "left_anti")
-        together = refused.agg(F.count("*").alias("copies")).unionByName(others)
-        self.quarantine.replace_partitions(together)
+        earlier = self.quarantine.read_partitions_of(refused)
+        others = earlier.join(refused.select(*FACT_KEY).distinct(), list(FACT_KEY), "left_anti")
+        distinct = refused.groupBy(*FACT_COLUMNS).agg(F.count("*").alias("copies"))
+        self.quarantine.replace_partitions(distinct.unionByName(others))
+
+
+def _histogram(fact: DataFrame) -> DataFrame:
+    by_capture = fact.withColumn("capture_hour", epoch_hour("ingested_at_utc"))
+    return hourly_delay_counts(by_capture, "capture_hour", "stop_id", "route_id")

@@ -1,8 +1,10 @@
 """Folders and small files on whichever file system a path belongs to."""
 
+import hashlib
+from collections.abc import Iterable
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple:
@@ -11,12 +13,42 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path that means the same in any working folder and with any default file system."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    entries = file_system.listStatus(location)
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    return sorted(entry.rpartition("/")[2] for entry in _as_texts(spark, paths))
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The files that Spark listed when it opened a table."""
+    return _as_texts(rows.sparkSession, rows._jdf.inputFiles())
+
+
+def change_stamp(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A short text that differs once one of the files or folders is replaced or grows."""
+    facts = []
+    for path in paths:
+        file_system, location = hadoop_path(spark, path)
+        if file_system.exists(location):
+            status = file_system.getFileStatus(location)
+            size = file_system.getContentSummary(location).getLength()
+            facts.append((status.getPath().toString(), status.getModificationTime(), size))
+    return digest_of(facts)
+
+
+def digest_of(value: object) -> str:
+    """A short text that stands for a plain Python value."""
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:16]
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -31,8 +63,20 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, which appears whole or not at all."""
     file_system, location = hadoop_path(spark, path)
-    draft = location.suffix(".draft")
-    with closing(file_system.create(draft, False)) as stream:
-        stream.write(text.encode())
-    if not file_system.rename(draft, location):
+    rewrite_text(spark, f"{path}.draft", text)
+    if not file_system.rename(location.suffix(".draft"), location):
         raise OSError(f"could not create {path}")
+
+
+def rewrite_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file in place. A reader may find it incomplete meanwhile."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def _as_texts(spark: SparkSession, java_array) -> list[str]:
+    """The elements of a Java array, fetched in one call rather than one each."""
+    elements = getattr(spark._jvm, "scala.Predef").genericWrapArray(java_array)
+    joined = elements.mkString("\0")
+    return joined.split("\0") if joined else []

@@ -1,27 +1,65 @@
 """The append-only prediction history."""
 
+import json
+from collections import Counter
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railclock.frames import ddl
+from railclock.frames import ddl, literal_frame, union_all
+from railclock.sources.files import read_parquet_stream
 from railclock.sources.partitions import PARTITION_COLUMNS, with_partitions
 from railclock.sources.schemas import STOP_UPDATE_COLUMNS, STOP_UPDATES
-from railclock.storage.folders import hadoop_path
+from railclock.sources.tables import RawTables
+from railclock.storage.folders import hadoop_path, input_files, list_names, read_text, write_text
 from railclock.storage.journal import Journal
+from railclock.storage.versions import Versions
+
+SCHEMA = ddl(STOP_UPDATE_COLUMNS | PARTITION_COLUMNS)
+
+# An appended file is known by its two partition folders and its name.
+NAME_PARTS = 3
+
+
+@dataclass(frozen=True)
+class Listing:
+    """The ingested part of the history at one moment. Days are capture dates as ISO text.
+
+    ``compacted`` tells for a day which ``pass`` rewrote it, how many appended files that stands
+    for (``merged``), and which of them may still be there (``covers``).
+    """
+
+    rows: DataFrame
+    appended: dict[str, list[str]]
+    compacted: dict[str, dict]
+
+    def loose(self, day: str) -> list[str]:
+        """The appended files of a day that no compaction has rewritten."""
+        return _uncovered(self.appended.get(day, []), self.compacted.get(day))
+
+    def appends_per_day(self) -> dict[str, int]:
+        """How many files each day has ever received. Only an append changes these numbers."""
+        merged = Counter({day: entry["merged"] for day, entry in self.compacted.items()})
+        return dict(merged + Counter({day: len(self.loose(day)) for day in self.appended}))
 
 
 class History:
     """Raw stop updates in a plain Parquet folder, partitioned by capture date and header day.
 
-    Files are only ever added, so the folder can also be read as a stream. An ``archive``
-    of earlier captures counts as part of the history and is read where it lies.
+    Files are only ever added to it, so it can also be read as a stream. Compacted days lie in a
+    folder beside it, and a published list says which appended files they stand in for. The
+    history of an ``archive`` counts as the beginning of this one, and is read where it lies.
     """
 
-    def __init__(self, spark: SparkSession, path: str, archive: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, path: str, archive: RawTables | None = None):
         self.spark = spark
         self.path = path
         self.archive = archive
-        schema = ddl(STOP_UPDATE_COLUMNS | PARTITION_COLUMNS)
-        self.journal = Journal(spark, path, schema, list(PARTITION_COLUMNS))
+        self.journal = Journal(spark, path, SCHEMA, list(PARTITION_COLUMNS))
+        self.compactions = Versions(spark, f"{path}_compacted/passes")
+        self.compacted_path = f"{path}_compacted/rows"
 
     def read(self) -> DataFrame:
         """The whole history."""
@@ -29,17 +67,59 @@ class History:
 
     def read_with_partitions(self) -> DataFrame:
         """The whole history with its partition columns, null where an archive has none."""
-        rows = self.journal.read()
+        return self.with_archive(self.listing().rows)
+
+    def with_archive(self, ingested: DataFrame) -> DataFrame:
+        """Rows of a listing together with those of the archive."""
         if self.archive is None:
-            return rows
-        return rows.unionByName(self.archive, allowMissingColumns=True)
+            return ingested
+        return ingested.unionByName(self.archive.stop_updates(), allowMissingColumns=True)
 
-    def read_stream(self) -> DataFrame:
-        """The appended rows as a stream, without the archive."""
-        file_system, location = hadoop_path(self.spark, self.path)
-        file_system.mkdirs(location)
-        reader = self.spark.readStream.schema(STOP_UPDATES)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+    def listing(self) -> Listing:
+        """List the folder once. Each row is in the result once, whatever is being compacted."""
+        rows = self.journal.read()
+        appended: dict[str, list[str]] = {}
+        for path in input_files(rows):
+            parts = path.split("/")[-NAME_PARTS:]
+            appended.setdefault(parts[0].partition("=")[2], []).append("/".join(parts))
+        _, compacted = self.compactions.current()
+        if compacted:
+            late = [n for day in compacted for n in _uncovered(appended.get(day, []), compacted[day])]
+            rows = union_all(
+                [
+                    rows.where(~F.col("capture_date").isin([*map(date.fromisoformat, compacted)])),
+                    self.read_compacted({day: entry["pass"] for day, entry in compacted.items()}),
+                    self._read_below(self.path, late),
+                ]
+            )
+        return Listing(rows, appended, compacted)
+
+    def read_compacted(self, passes: dict[str, int]) -> DataFrame:
+        """What the given passes wrote for some days, whether published or not."""
+        folders = [compacted_folder(number, day) for day, number in passes.items()]
+        return self._read_below(self.compacted_path, folders)
+
+    def read_stream(self, start_note: str) -> DataFrame:
+        """The whole history as a stream that delivers each row once.
+
+        A stream takes the days that were compacted when it first started, as recorded in the file
+        ``start_note``, and all appended files but theirs. It ignores later compactions.
+        """
+        if read_text(self.spark, start_note) is None:
+            write_text(self.spark, start_note, json.dumps(self.compactions.current()[1]))
+        compacted = json.loads(read_text(self.spark, start_note))
+        covered = [(name,) for entry in compacted.values() for name in entry["covers"]]
+        folders = [compacted_folder(entry["pass"], day) for day, entry in compacted.items()]
+        path = F.col("_metadata.file_path")
+        named = self._stream(self.path).withColumn("file", F.substring_index(path, "/", -NAME_PARTS))
+        folder = F.substring_index(F.substring_index(path, "/", -NAME_PARTS - 1), "/", 2)
+        streams = [
+            named.join(literal_frame(self.spark, covered, "file string"), "file", "left_anti"),
+            self._stream(self.compacted_path).where(folder.isin(["", *folders])),
+        ]
+        if self.archive is not None:
+            streams.append(self.archive.stream_stop_updates(f"{start_note}.archive"))
+        return union_all(stream.select(*STOP_UPDATE_COLUMNS) for stream in streams)
 
     def append(self, rows: DataFrame) -> None:
         """Add snapshots, each of which must lie within one partition of ``rows``.
@@ -48,3 +128,37 @@ class History:
         appears whole or not at all, wherever the write is interrupted.
         """
         self.journal.append(with_partitions(rows.select(*STOP_UPDATE_COLUMNS)))
+
+    def superseded(self) -> list[str]:
+        """The files and folders that compactions have replaced. Streams must be past them."""
+        number, _ = self.compactions.current()
+        listing, replaced = self.listing(), []
+        for day, entry in listing.compacted.items():
+            covered = set(entry["covers"]).intersection(listing.appended.get(day, []))
+            replaced += [f"{self.path}/{name}" for name in sorted(covered)]
+        in_use = {compacted_folder(entry["pass"], day) for day, entry in listing.compacted.items()}
+        for earlier in (f"pass={earlier}" for earlier in range(1, number)):
+            days = list_names(self.spark, f"{self.compacted_path}/{earlier}")
+            unused = {f"{earlier}/{name}" for name in days if "=" in name} - in_use
+            replaced += [f"{self.compacted_path}/{folder}" for folder in sorted(unused)]
+        return replaced + self.compactions.folders_before(number, in_use=set())
+
+    def _read_below(self, base: str, names: list[str]) -> DataFrame:
+        if not names:
+            return literal_frame(self.spark, [], SCHEMA)
+        reader = self.spark.read.schema(SCHEMA).option("basePath", base)
+        return reader.parquet(*(f"{base}/{name}" for name in names)).drop("pass")
+
+    def _stream(self, folder: str) -> DataFrame:
+        file_system, location = hadoop_path(self.spark, folder)
+        file_system.mkdirs(location)
+        return read_parquet_stream(self.spark, folder, STOP_UPDATES)
+
+
+def compacted_folder(number: int, day: str) -> str:
+    """Where, among the compacted rows, a pass puts a day."""
+    return f"pass={number}/capture_date={day}"
+
+
+def _uncovered(names: list[str], compacted: dict | None) -> list[str]:
+    return sorted(set(names).difference(compacted["covers"] if compacted else ()))

@@ -1,31 +1,28 @@
 """A Parquet table that can be replaced while it is being read.
 
-Each write goes to a new numbered folder. It is published by adding a small file there that
-says which write holds each partition::
+Each write is one of the table's :class:`Versions`, and says which write holds each partition::
 
     00000001/  _published.json  part=497001/  part=497002/
     00000002/  _published.json                part=497002/  part=497003/
 
-A write that fails changes nothing, and a reader that started on an earlier version can
-finish on it. Nothing is overwritten or deleted. A table has one writer at a time.
+No rows are ever overwritten or deleted.
 """
 
-import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from railclock.frames import literal_frame
-from railclock.storage.folders import list_names, read_text, write_text
+from railclock.storage.folders import list_names
+from railclock.storage.versions import Versions
 
-PUBLISHED = "_published.json"
 PARTITION = "part"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # What a writer wants to know on its next run about the rows it published, such as their batch.
-Progress = int | str | None
+Progress = int | str | dict | None
 
 
 class Piece(NamedTuple):
@@ -67,16 +64,15 @@ class Table:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.versions = Versions(spark, path)
 
     def current(self) -> Version | None:
         """The newest published version."""
-        for number in reversed(self._attempts()):
-            if text := read_text(self.spark, f"{self.folder(number)}/{PUBLISHED}"):
-                fields = json.loads(text)
-                schema = StructType.fromJson(fields["schema"])
-                pieces = [Piece(*piece) for piece in fields["pieces"]]
-                return Version(number, fields["progress"], schema, pieces)
-        return None
+        return _version(*self.versions.current())
+
+    def version(self, number: int) -> Version | None:
+        """An earlier version, if it is still there."""
+        return _version(number, self.versions.fields(number))
 
     def exists(self) -> bool:
         """Whether any write has been published."""
@@ -90,7 +86,7 @@ class Table:
     def read(self, keep: Callable[[Piece], bool] | None = None) -> DataFrame:
         """The current rows, or those in the pieces chosen by ``keep``."""
         if version := self.current():
-            return self._read(list(filter(keep, version.pieces)), version.schema)
+            return self.read_pieces(list(filter(keep, version.pieces)), version.schema)
         if self.schema is None:
             raise FileNotFoundError(f"no rows have been published at {self.path}")
         return literal_frame(self.spark, [], self.schema)
@@ -100,27 +96,47 @@ class Table:
         version = self.current()
         return self.read(lambda piece: piece.version == version.number)
 
+    def read_partitions(self, partitions: Collection[int | None] | None) -> DataFrame:
+        """The stored rows of some partitions, or with ``None`` of all."""
+        return self.read(lambda piece: partitions is None or piece.partition in partitions)
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of every partition that ``rows`` fall into."""
-        if not self.exists():
-            return self.read()
-        touched = {row[0] for row in rows.select(self.partition_by).distinct().collect()}
-        return self.read(lambda piece: piece.partition in touched)
+        return self.read_partitions(self.partitions_of(rows) if self.exists() else None)
+
+    def read_pieces(self, pieces: Collection[Piece], schema: StructType) -> DataFrame:
+        """The rows of pieces of any version, published or not."""
+        if not pieces:
+            return literal_frame(self.spark, [], schema)
+        paths = (f"{self.folder(piece.version)}/{piece.folder}" for piece in pieces)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def partitions_of(self, rows: DataFrame) -> set[int | None]:
+        """The partitions that rows fall into."""
+        return {partition for (partition,) in rows.select(self.partition_by).distinct().collect()}
+
+    def changed_since(self, number: int) -> set[int | None] | None:
+        """The partitions written or emptied after a version; ``None`` if that is not known."""
+        if (then := self.version(number)) is None:
+            return None
+        return {piece.partition for piece in set(then.pieces) ^ set(self.current().pieces)}
 
     def replace(self, rows: DataFrame, progress: Progress = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         return self.publish(self.prepare(rows, progress))
 
-    def replace_partitions(self, rows: DataFrame, progress: Progress = None) -> DataFrame:
-        """Make ``rows`` the content of the partitions they fall into, and return them as stored."""
-        new, old = self.prepare(rows, progress), self.current()
-        replaced = {piece.folder for piece in new.pieces}
-        kept = [piece for piece in old.pieces if piece.folder not in replaced] if old else []
-        return self.publish(new._replace(pieces=new.pieces + kept))
+    def replace_partitions(
+        self, rows: DataFrame, progress: Progress = None, also: Collection[int | None] = ()
+    ) -> DataFrame:
+        """Make ``rows`` the content of the partitions they fall into, and return them as stored.
+
+        The partitions in ``also`` are replaced even if no row falls into them.
+        """
+        return self.publish_over_current(self.prepare(rows, progress), also)
 
     def prepare(self, rows: DataFrame, progress: Progress = None) -> Version:
         """Write ``rows`` as a version that readers do not see until it is published."""
-        number = max(self._attempts(), default=0) + 1
+        number = self.versions.begin()
         path = self.folder(number)
         if self.partition_by is None:
             rows.write.parquet(path)
@@ -136,27 +152,30 @@ class Table:
         """Make a prepared version the current one, and return the rows written for it."""
         number, progress, schema, pieces = version
         fields = {"progress": progress, "schema": schema.jsonValue(), "pieces": pieces}
-        write_text(self.spark, f"{self.folder(number)}/{PUBLISHED}", json.dumps(fields))
-        return self._read([piece for piece in pieces if piece.version == number], schema)
+        self.versions.publish(number, fields)
+        return self.read_pieces([piece for piece in pieces if piece.version == number], schema)
+
+    def publish_over_current(self, new: Version, also: Collection[int | None] = ()) -> DataFrame:
+        """Publish a prepared version together with the partitions that it does not replace."""
+        old, replaced = self.current(), {*also, *(piece.partition for piece in new.pieces)}
+        kept = [piece for piece in old.pieces if piece.partition not in replaced] if old else []
+        return self.publish(new._replace(pieces=new.pieces + kept))
 
     def superseded(self) -> list[str]:
         """The folders of earlier writes that hold no current rows, for a retention job."""
         version = self.current()
         if version is None:
             return []
-        unused = set(self._attempts()) - {piece.version for piece in version.pieces}
-        return [self.folder(number) for number in sorted(unused) if number < version.number]
+        in_use = {piece.version for piece in version.pieces}
+        return self.versions.folders_before(version.number, in_use)
 
     def folder(self, number: int) -> str:
         """The folder of a write."""
-        return f"{self.path}/{number:08d}"
+        return self.versions.folder(number)
 
-    def _read(self, pieces: list[Piece], schema: StructType) -> DataFrame:
-        if not pieces:
-            return literal_frame(self.spark, [], schema)
-        paths = (f"{self.folder(piece.version)}/{piece.folder}" for piece in pieces)
-        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _attempts(self) -> list[int]:
-        """The numbers of all writes in order, failed ones included."""
-        return [int(name) for name in list_names(self.spark, self.path) if name.isdecimal()]
+def _version(number: int, fields: dict | None) -> Version | None:
+    if not fields:
+        return None
+    pieces = [Piece(*piece) for piece in fields["pieces"]]
+    return Version(number, fields["progress"], StructType.fromJson(fields["schema"]), pieces)

@@ -1,71 +1,96 @@
 """The layout of a target folder."""
 
 from collections.abc import Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from railclock.frames import ddl
-from railclock.operators.delays import DELAY
+from railclock.operators.delays import prediction_comparisons
+from railclock.operators.matching import TRIP_COLUMNS
 from railclock.operators.staging import stage_stop_updates
-from railclock.plans.models import COMPARISONS, FACT, MODELS, UPDATES, Models
+from railclock.plans.models import COMPARISONS, FACT, MODELS, TRIPS, UPDATES, Models
+from railclock.plans.slices import SLICINGS
 from railclock.quality.declared import SUMMARY_SCHEMAS
 from railclock.sources import schemas
 from railclock.sources.partitions import day_partition
-from railclock.sources.tables import RawTables
+from railclock.sources.tables import RawTables, SourceFolder, Stamps
 from railclock.storage.fact import StoredFact
-from railclock.storage.folders import list_names
+from railclock.storage.folders import digest_of, list_names, qualified
 from railclock.storage.history import History
 from railclock.storage.journal import Journal
+from railclock.storage.ledger import Ledger
 from railclock.storage.table import Table
+from railclock.storage.timetable import Loads, TimetableStore
+from railclock.storage.versions import Versions
+
+# These models are computed when read. Storing them would add two copies of the history.
+VIEWS = (UPDATES, COMPARISONS)
 
 
 class Warehouse(RawTables):
     """Everything the jobs store, under one root::
 
-        history/                     ingested predictions
-        timetable/<variant>_<table>  loaded timetable
-        seeds/route_scope            loaded route list
-        fact/                        delay fact, its quarantine and its histogram
-        models/<name>                the other models, but for two views
-        reports/<name>               check results, ingestion decisions, rejected deliveries
-        streams/<name>               tables kept by streaming jobs
-        checkpoints/<name>           progress of streaming jobs
-        fitted/<name>                fitted statistical models
+        history/, history_compacted/  ingested predictions
+        timetable/                    loaded timetable
+        seeds/route_scope             loaded route list
+        source/                       where the source lies
+        fact/                         delay fact, its quarantine and its histogram
+        models/<name>                 the other models, but for two views
+        quality/ledger                counts behind the checks, and what the last build read
+        reports/<name>                check results, ingestion decisions, rejected deliveries
+        streams/<name>                tables kept by streaming jobs
+        checkpoints/<name>            progress of streaming jobs
+        fitted/<name>                 fitted statistical models
 
     A read-only ``source`` supplies the history up to now, and any timetable table or route
-    list that has not been loaded here.
+    list that has not been loaded here. If none is named, that of the last build is used.
     """
 
     def __init__(self, spark: SparkSession, root: str, source: RawTables | None = None):
-        super().__init__(spark)
-        self.root = str(root)
-        self.source = source
-        archive = source.stop_updates() if source else None
-        self.history = History(spark, f"{root}/history", archive)
-        self.fact = StoredFact(spark, f"{root}/fact")
+        super().__init__(spark, root)
+        self.sources = Versions(spark, f"{root}/source")
+        self.source = source or self._recorded_source()
+        self.history = History(spark, f"{root}/history", self.source)
+        self.timetables = TimetableStore(spark, f"{root}/timetable")
         self.route_list = Table(spark, f"{root}/seeds/route_scope", schemas.ROUTE_SCOPE)
+        self.fact = StoredFact(spark, f"{root}/fact")
+        self.ledger = Ledger(spark, f"{root}/quality/ledger")
+        self.pinned_loads: Loads | None = None
+
+    def record_source(self) -> None:
+        """Note where the source lies, so that the warehouse can be opened without naming it."""
+        if self.source is not None:
+            root = qualified(self.spark, self.source.root)
+            note = {"root": root, "is_warehouse": isinstance(self.source, Warehouse)}
+            if note != self.sources.current()[1]:
+                self.sources.publish(self.sources.begin(), note)
 
     def model(self, name: str) -> Table:
-        """The table that holds a model."""
-        if name in (FACT, COMPARISONS):
+        """The table that holds a model, with a partition per slice if the model grows."""
+        if name == FACT:
             return self.fact.table
         schema = ddl(SUMMARY_SCHEMAS[name]) if name in SUMMARY_SCHEMAS else None
-        return Table(self.spark, f"{self.root}/models/{name}", schema)
+        partition_by = SLICINGS[name].number() if name in SLICINGS else None
+        return Table(self.spark, f"{self.root}/models/{name}", schema, partition_by)
 
     def has_model(self, name: str) -> bool:
-        """Whether a model has been published."""
-        return name == UPDATES or self.model(name).exists()
+        """Whether a model has been published. The comparisons are published with the fact."""
+        if name == COMPARISONS:
+            return all(map(self.has_model, (*MODELS[name].inputs, FACT)))
+        if name == UPDATES:
+            return self.source is not None or self.history.journal.exists()
+        return self.model(name).exists()
 
     def read_model(self, name: str) -> DataFrame:
-        """A model as published.
-
-        The staged updates are a view of the history, and the comparisons a view of the
-        fact. Storing them would double the warehouse.
-        """
+        """A model as published. The two views always cover the whole history."""
         if name == UPDATES:
             return stage_stop_updates(self.stop_updates())
         if name == COMPARISONS:
-            return self.fact.read().drop(DELAY)
+            return prediction_comparisons(*map(self.read_model, MODELS[name].inputs))
+        if name == TRIPS:
+            return self.model(name).read().select(*TRIP_COLUMNS)
         return self.fact.read() if name == FACT else self.model(name).read()
 
     def register_views(self) -> None:
@@ -97,28 +122,44 @@ class Warehouse(RawTables):
         """The folder for the fits of a statistical model."""
         return f"{self.root}/fitted/{name}"
 
-    def timetable_table(self, table: str, variant: str) -> Table:
-        """A loaded raw timetable table."""
-        schema = f"folder_id bigint, {schemas.timetable_schema(table)}"
-        return Table(self.spark, f"{self.root}/timetable/{variant}_{table}", schema)
-
     def superseded(self) -> list[str]:
-        """The folders that no table reads any more, for a retention job to remove."""
-        return [
+        """The files and folders that nothing reads any more, for a retention job to remove."""
+        of_tables = [
             path
-            for area in ("timetable", "seeds", "fact", "models", "streams")
+            for area in ("seeds", "fact", "models", "quality", "streams")
             for name in list_names(self.spark, f"{self.root}/{area}")
             for path in Table(self.spark, f"{self.root}/{area}/{name}").superseded()
         ]
+        return [*self.history.superseded(), *self.timetables.superseded(), *of_tables]
+
+    def pinned(self) -> Self:
+        pinned = copy(self)
+        pinned.pinned_loads = self._loads()
+        pinned.source = self.source and self.source.pinned()
+        return pinned
+
+    def stamps(self) -> Stamps:
+        below = self.source.stamps() if self.source else Stamps("", "", "")
+        return Stamps(
+            archive=self.source.history_stamp() if self.source else "",
+            timetable=digest_of([self._loads(), below.timetable]),
+            route_list=digest_of(self.route_list.versions.current()[0] or below.route_list),
+        )
+
+    def history_stamp(self) -> str:
+        appends = self.history.listing().appends_per_day()
+        return digest_of([self.stamps().archive, sorted(appends.items())])
 
     def stop_updates(self) -> DataFrame:
         return self.history.read_with_partitions()
 
+    def stream_stop_updates(self, start_note: str) -> DataFrame:
+        return self.history.read_stream(start_note)
+
     def timetable(self, table: str, variant: str = schemas.SUPPLEMENTED) -> DataFrame:
-        variant = schemas.variant_of(table, variant)
-        loaded = self.timetable_table(table, variant)
-        if loaded.exists():
-            return loaded.read().drop("folder_id")
+        loads, variant = self._loads(), schemas.variant_of(table, variant)
+        if table in loads.get(variant, {}):
+            return self.timetables.read(loads, variant, table).drop("folder_id")
         return self._source_of(f"{variant} {table}").timetable(table, variant)
 
     def route_scope(self) -> DataFrame:
@@ -132,6 +173,17 @@ class Warehouse(RawTables):
     def delivered_files(self) -> DataFrame:
         return self._source_of("delivered timetable files").delivered_files()
 
+    def release_files(self) -> DataFrame:
+        return self._source_of("timetable release").release_files()
+
+    def _loads(self) -> Loads:
+        return self.timetables.loads() if self.pinned_loads is None else self.pinned_loads
+
+    def _recorded_source(self) -> RawTables | None:
+        if not (note := self.sources.current()[1]):
+            return None
+        return (Warehouse if note["is_warehouse"] else SourceFolder)(self.spark, note["root"])
+
     def _source_of(self, missing: str) -> RawTables:
         if self.source is None:
             raise FileNotFoundError(f"{self.root} has no {missing}, and no source was named")
@@ -144,10 +196,16 @@ class PublishedModels(Models):
     tables: Warehouse
 
     def __missing__(self, name: str) -> DataFrame:
-        if not self.tables.has_model(name):
+        if not self._is_stored(name):
             return super().__missing__(name)
         self[name] = self.tables.read_model(name)
         return self[name]
 
+    def is_given(self, name: str) -> bool:
+        return name in self or self._is_stored(name)
+
     def materialized(self, name: str) -> DataFrame:
-        return self[name] if self.tables.has_model(name) else super().materialized(name)
+        return self[name] if self._is_stored(name) else super().materialized(name)
+
+    def _is_stored(self, name: str) -> bool:
+        return name in MODELS and name not in VIEWS and self.tables.has_model(name)

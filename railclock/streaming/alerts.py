@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railclock.functions.times import epoch_hour
 from railclock.operators.delays import DELAY, FACT_KEY, TRIP_KEY
+from railclock.plans.models import FACT
 from railclock.settings import TOLERANCE_SECONDS
 from railclock.storage.journal import Journal
 from railclock.storage.scratch import materialize
 from railclock.storage.warehouse import Warehouse
-from railclock.streaming.batches import batch_fact, staged_predictions, start_batches
+from railclock.streaming.batches import batch_models, staged_predictions, start_batches
 
 STREAK = 3
 DATE = "realtime_trip_start_date"
@@ -44,7 +45,7 @@ def start_late_trip_alerts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         if carried.progress() == batch_id:
             return
-        new = materialize(trip_readings(batch_fact(batch, warehouse)))
+        new = materialize(trip_readings(batch_models(batch, warehouse)[FACT]))
         readings = carried.read_partitions_of(new).unionByName(new)
         streaks = first_late_streaks(readings, tolerance)
         first_date, last_date = new.agg(F.min(DATE), F.max(DATE)).first()

@@ -10,6 +10,7 @@ from railclock.frames import ddl
 from railclock.functions.times import epoch_day
 from railclock.jobs.publish import record_checks
 from railclock.operators.delays import DELAY
+from railclock.operators.dimensions import in_scope
 from railclock.operators.histograms import FREQUENCY
 from railclock.operators.summaries import (
     ARRIVAL,
@@ -17,7 +18,7 @@ from railclock.operators.summaries import (
     hourly_delay_counts,
     route_delay_summary,
 )
-from railclock.plans.models import FACT, Models
+from railclock.plans.models import FACT
 from railclock.quality.declared import SUMMARY_SCHEMAS, checks_on
 from railclock.quality.freshness import newest_capture, require_recent
 from railclock.quality.schema_guard import require_schema
@@ -25,7 +26,7 @@ from railclock.settings import REFRESH_LAG, TOLERANCE_SECONDS
 from railclock.storage.scratch import materialize
 from railclock.storage.table import Table
 from railclock.storage.warehouse import Warehouse
-from railclock.streaming.batches import batch_fact, staged_predictions, start_batches
+from railclock.streaming.batches import batch_models, staged_predictions, start_batches
 
 ROUTE_SUMMARY_SCHEMA = SUMMARY_SCHEMAS["route_delay_summary"]
 COUNTS_SCHEMA = f"route_id string, {ARRIVAL} timestamp, {DELAY} bigint, {FREQUENCY} bigint"
@@ -49,9 +50,10 @@ def start_fact_refresh(
         as_of = clock() if clock else newest + REFRESH_LAG
         require_recent(newest, as_of)
         bound = warehouse.fact.lookback_bound()
-        tables = Models(warehouse)
-        tables[FACT] = warehouse.fact.merge(materialize(batch_fact(batch, warehouse)), bound)
-        record_checks(warehouse, tables, checks_on(FACT), as_of)
+        models = batch_models(batch, warehouse)
+        skewed = models.hot_trips is not None
+        models[FACT] = warehouse.fact.merge(models[FACT], bound, many_copies=skewed)
+        record_checks(warehouse, models, checks_on(FACT), as_of)
 
     return start_batches(staged_predictions(updates), handle, warehouse, "fact_refresh", every)
 
@@ -79,10 +81,12 @@ def start_hourly_summary(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if counts.progress() != batch_id:
-            added = materialize(hourly_delay_counts(batch_fact(batch, warehouse), "route_id"))
+            fact = batch_models(batch, warehouse)[FACT]
+            added = materialize(hourly_delay_counts(fact, "route_id"))
             together = counts.read_partitions_of(added).unionByName(added)
             counts.replace_partitions(hourly_delay_counts(together, "route_id"), batch_id)
-        rows = route_delay_summary(counts.read_last_write(), warehouse.route_scope(), tolerance)
+        listed = in_scope(counts.read_last_write(), warehouse.route_scope())
+        rows = route_delay_summary(listed, tolerance)
         require_schema(rows, ROUTE_SUMMARY_SCHEMA)
         summary.replace_partitions(rows, batch_id)
 

@@ -10,8 +10,16 @@ from zoneinfo import ZoneInfo
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from railclock.frames import literal_frame
 from railclock.functions.casts import FIRST_EPOCH, LAST_EPOCH
-from railclock.sources.schemas import STOP_UPDATE_COLUMNS, TIMETABLE_COLUMNS, VARIANT_TABLES
+from railclock.jobs.ingest import ingest_captures
+from railclock.sources.schemas import (
+    CAPTURES,
+    STOP_UPDATE_COLUMNS,
+    TIMETABLE_COLUMNS,
+    VARIANT_TABLES,
+)
+from railclock.storage.warehouse import Warehouse
 from tests.support import utc
 from tests.wire import feed_message
 
@@ -32,6 +40,7 @@ class Network:
     updates: list[dict] = field(default_factory=list)
     captures: list[tuple] = field(default_factory=list)
     files: list[tuple] = field(default_factory=list)
+    release: list[tuple] = field(default_factory=list)
 
     def write(self, folder: Path) -> str:
         """Write the folder. The regular timetable equals the other except as in ``regular``."""
@@ -58,6 +67,7 @@ class Network:
         save("rt_snapshots", {**landed, "content": "binary"}, self.captures)
         delivered = {"file_path": "string", "folder_id": "bigint", "file_name": "string"}
         save("timetable_files", {**delivered, "content": "binary"}, self.files)
+        save("timetable_release", {**delivered, "content": "binary"}, self.release)
         return str(folder)
 
     def delivery(self, folder_id: int, **replaced: bytes | None) -> list[tuple]:
@@ -119,6 +129,22 @@ def captures_of(updates: list[dict], first_id: int = 1) -> list[tuple]:
     ]
 
 
+def land(folder: Path, updates: list[dict]) -> list[Path]:
+    """Write captures with these history rows as a poller would, and return the files."""
+    files = []
+    for _, feed, captured, content in captures_of(updates):
+        files.append(folder / str(feed) / f"{captured.timestamp() * 1000:.0f}.pb")
+        files[-1].parent.mkdir(parents=True, exist_ok=True)
+        files[-1].write_bytes(content)
+    return files
+
+
+def ingest(warehouse: Warehouse, *updates: dict) -> int:
+    """Ingest captures with these history rows, and tell how many snapshots were new."""
+    captures = literal_frame(warehouse.spark, captures_of(list(updates)), CAPTURES)
+    return ingest_captures(captures, warehouse).snapshots_loaded
+
+
 def awkward_network(seed: int) -> Network:
     """A random network around the night the clocks go back, with deliberately corrupted values.
 

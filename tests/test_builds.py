@@ -11,7 +11,7 @@ from railclock.jobs.refresh import refresh
 from railclock.jobs.validation import validate_build
 from railclock.plans.models import COMPARISONS, FACT, MODELS, SUMMARIES, UPDATES, Models
 from railclock.quality.declared import checks_on
-from railclock.queries import analysis, builds, dashboard, quality
+from railclock.queries import analysis, builds, dashboard, quality, staging
 from railclock.queries.opening import open_tables, open_warehouse
 from railclock.storage.warehouse import Warehouse
 from tests.networks import EIGHT, Network, captures_of, small_network, update
@@ -32,13 +32,13 @@ def first_refresh(spark, awkward, tmp_path_factory):
 
 def test_a_first_refresh_publishes_every_model_and_records_every_check(awkward, first_refresh):
     warehouse, report = first_refresh
-    assert_models_follow(warehouse, awkward)
+    assert_models_follow(Warehouse(warehouse.spark, warehouse.root), awkward)
 
     layers = "staging", "intermediate", "marts"
     due = [
         r for layer in layers for r in defined_result(f"check_suite_{layer}", awkward).to_pylist()
     ]
-    assert bag(warehouse.report("check_results").read().drop("checked_at")) == bag(due)
+    assert bag(warehouse.report("check_results").read().drop("checked_at", "run_id")) == bag(due)
     checks = Counter(result["model"] for result in due)
     failed = Counter(result["model"] for result in due if result["status"] != "pass")
     sizes = {name: defined_result(name, awkward).num_rows for name in MODELS}
@@ -76,7 +76,7 @@ def test_a_later_refresh_equals_a_full_one_but_leaves_old_hours_alone(spark, tmp
     assert [report for report in reports if report.failed_checks] == []
     assert Counter(piece.version for piece in warehouse.fact.table.current().pieces) == {1: 1, 2: 3}
     sizes = {report.model: report.row_count for report in reports}
-    assert sizes[UPDATES] == sizes[COMPARISONS] == 4
+    assert sizes[UPDATES] == sizes[COMPARISONS] == sizes[FACT] == 6
 
 
 def test_summaries_are_patched_where_the_fact_changed_and_rebuilt_for_new_settings(spark, tmp_path):
@@ -172,6 +172,29 @@ def test_an_error_blocks_the_models_downstream_and_no_others(spark, tmp_path):
     assert MODELS.keys() - set(filter(Warehouse(spark, trial).has_model, MODELS)) == {*skipped}
 
 
+def test_services_are_built_although_the_trips_fail_their_checks(spark, tmp_path):
+    source = small_network(updates=[update(), update(-5, start_date="")]).write(tmp_path / "source")
+    checks = checks_on("realtime_trips")
+    outcomes = validate_build(open_tables(spark, source), str(tmp_path / "trial"), checks=checks)
+    status = {outcome.model: outcome.status for outcome in outcomes}
+    assert (status["realtime_trips"], status["active_services"]) == ("error", "pass")
+    assert status["trip_matches"] == "skipped"
+
+
+def test_seeding_replaces_the_stored_route_list(spark, tmp_path):
+    source, target = small_network(scope=["A", "Z"]).write(tmp_path / "source"), tmp_path / "target"
+    warehouse = open_warehouse(spark, source, target)
+    warehouse.route_list.replace(spark.sql("SELECT 'OLD' AS route_id"))
+    assert bag(staging.route_scope_seed(spark, source, target)) == bag([("A", "ok"), ("Z", "unknown")])
+    assert bag(warehouse.route_list.read()) == bag(zip("AZ"))
+
+
+def test_a_dimension_reports_its_null_and_repeated_ids(spark, awkward, tmp_path):
+    staging.dim_stops(spark, awkward, tmp_path)
+    reported = Warehouse(spark, tmp_path).report("faulty_ids").read().drop("checked_at", "run_id")
+    assert bag(reported) == bag([("dim_stops", "aS", 2), ("dim_stops", None, 1)])
+
+
 def test_a_validation_build_refuses_a_folder_in_use(spark, silent):
     with pytest.raises(FileExistsError):
         validate_build(open_tables(spark, silent), silent)

@@ -6,7 +6,7 @@ import pytest
 
 from railclock.cli import main
 from railclock.storage.warehouse import Warehouse
-from tests.networks import captures_of, small_network, update
+from tests.networks import land, small_network, update
 from tests.support import bag, defined_result
 
 
@@ -15,11 +15,6 @@ def save(path, content: bytes) -> None:
     path.write_bytes(content)
 
 
-def land(folder, updates: list[dict]) -> None:
-    for _, feed, captured, content in captures_of(updates):
-        save(folder / str(feed) / f"{captured.timestamp() * 1000:.0f}.pb", content)
-
-
 def test_loose_files_reach_the_dashboard(spark, tmp_path, capsys):
     network = small_network(updates=[update(-20, 30), update(-10, 90), update(-10, 75, "S2")])
     for name, _, _, content in network.delivery(1):
@@ -91,6 +86,27 @@ def test_a_late_capture_reaches_a_monitor_and_on_request_the_fact(spark, silent,
     assert bag(spark.read.parquet(str(tmp_path / "found"))) == bag([(12_000,), (1,), (2,)])
 
 
+def test_a_monitor_follows_the_archive_too(spark, tmp_path):
+    source = small_network(updates=[update(-100), update(-50)]).write(tmp_path / "source")
+    where = ["--warehouse", str(tmp_path / "warehouse"), "--source", source]
+    land(tmp_path / "landing", [update(-30)])
+    for command in (["ingest", "--landing", str(tmp_path / "landing")], ["follow", "capture-gaps"]):
+        assert main(command + where, spark) == 0
+    gaps = Warehouse(spark, tmp_path / "warehouse").stream_table("capture_gaps").read()
+    assert bag(gaps.select("gap_seconds")) == bag([(3000,), (1200,)])
+
+
+def test_a_cut_over_shows_what_it_changed(spark, silent, tmp_path, capsys):
+    network = small_network()
+    del network.timetable["trips"][0]
+    for _, _, name, content in network.delivery(1):
+        save(tmp_path / "release" / name, content)
+    where = ["--warehouse", str(tmp_path / "warehouse"), "--source", silent]
+    assert main(["cut-over", str(tmp_path / "release"), *where], spark) == 0
+    assert "|trips|2|1|0|1|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["compact", *where], spark) == 0
+
+
 def test_a_single_folder_is_one_delivery_and_fails_if_incomplete(spark, tmp_path):
     *others, (_, _, last_name, last_content) = small_network().delivery(1)
     for _, _, name, content in others:

@@ -55,6 +55,14 @@ def test_rows_with_a_repeated_key_are_quarantined_and_leave_the_stored_row(wareh
     assert bag(set_aside) == bag([(2, 2), (3, 1), (4, 1)])
 
 
+def test_a_rebuild_empties_the_quarantine_and_a_merge_keeps_its_repeated_keys(warehouse, models_of):
+    merge_fact(models_of(update(-10, 1), update(-10, 2)), warehouse)
+    rebuild_fact(models_of(update(-10, 1), update(-10, 2)), warehouse)
+    assert warehouse.fact.quarantine.read().isEmpty()
+    merge_fact(models_of(update(-10, 3)), warehouse)
+    assert actions(warehouse) == {(3, "updated"): 2}
+
+
 def test_a_conflict_that_later_merges_meet_again_is_quarantined_once(warehouse, models_of):
     earlier = update(-200, 1), update(-200, 2), update(-10, 3), update(-10, 4), update(-9, 5)
     merge_fact(models_of(*earlier), warehouse)

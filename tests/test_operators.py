@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from railclock.frames import literal_frame
 from railclock.operators import summaries
 from railclock.operators.dashboard import Filters, most_delayed, summary_slice
-from railclock.operators.delays import DELAY, TRIP_KEY
+from railclock.operators.delays import DELAY
 from railclock.operators.matching import trip_matches
 from railclock.operators.metrics import delay_metrics
 from railclock.operators.skew import hot_keys, salted_join, with_previous
 from railclock.operators.upsert import upsert
 from railclock.plans.models import FACT
-from railclock.queries.opening import open_models
+from railclock.queries.opening import latest_calls, open_models
 from tests.networks import small_network, update
 from tests.support import bag, defined_result, utc
 
@@ -105,22 +105,14 @@ def test_only_the_route_summary_splits_the_repeated_hour(spark):
         [("S", "A", utc("2026-11-01 05:30"), 0), ("S", "A", utc("2026-11-01 06:30"), 1)],
         f"stop_id string, route_id string, predicted_arrival_time timestamp, {DELAY} bigint",
     )
-    scope = literal_frame(spark, [("A",), ("A",)], "route_id string")
     for rows in (fact, summaries.hourly_delay_counts(fact, "stop_id", "route_id")):
         shown = summaries.ARRIVAL_HOUR, "prediction_count", "median_predicted_delay_seconds"
-        by_route = summaries.route_delay_summary(rows, scope).select(*shown)
-        by_stop = summaries.stop_delay_summary(rows, scope).select(*shown)
+        by_route = summaries.route_delay_summary(rows).select(*shown)
+        by_stop = summaries.stop_delay_summary(rows).select(*shown)
         assert bag(by_route) == bag([(1, 1, 0), (1, 1, 1)])
         assert bag(by_stop) == bag([(1, 2, Decimal("0.5"))])
 
 
-def test_an_arrival_in_the_repeated_hour_bears_on_both_its_passes(spark):
-    arrivals = utc("2026-11-01 06:30"), utc("2026-11-02 06:30"), None
-    fact = literal_frame(spark, zip(arrivals), "predicted_arrival_time timestamp")
-    starts = utc("2026-11-01 05:00"), utc("2026-11-01 06:00"), utc("2026-11-02 06:00"), None
-    assert bag(summaries.arrival_hours(fact)) == bag(zip(starts))
-
-
 def test_rankings_weight_by_count_break_ties_by_id_and_put_unknown_last(spark):
     summary = literal_frame(
         spark,
@@ -140,11 +132,14 @@ def test_an_unset_filter_passes_everything_and_an_empty_one_nothing(spark):
     assert summary_slice(summary, Filters(routes=[])).count() == 0
 
 
-def test_an_upsert_replaces_every_stored_copy_of_a_key(spark):
-    stored = literal_frame(spark, [(1, "a"), (1, "b"), (2, "c"), (2, "c")], "k int, v string")
-    incoming = literal_frame(spark, [(1, "new"), (3, "new")], "k int, v string")
-    assert bag(upsert(stored, incoming, ["k"])) == bag(
-        [(1, "new", "updated"), (3, "new", "inserted"), (2, "c", "kept"), (2, "c", "kept")]
+@pytest.mark.parametrize("many_copies", [False, True])
+def test_an_upsert_overwrites_every_stored_copy_and_refuses_a_repeated_key(spark, many_copies):
+    schema = "k int, v string"
+    stored = literal_frame(spark, [(1, "a"), (1, "b"), (2, "c"), (2, "c"), (4, "d")], schema)
+    incoming = literal_frame(spark, [(1, "new"), (3, "new"), (4, "x"), (4, "x"), (4, "y")], schema)
+    assert bag(upsert(stored, incoming, ["k"], many_copies)) == bag(
+        [(1, "new", "updated"), (2, "c", "kept"), (4, "x", "refused")] * 2
+        + [(3, "new", "inserted"), (4, "d", "kept"), (4, "y", "refused")]
     )
 
 
@@ -168,11 +163,22 @@ def test_no_key_is_hot_in_even_data(spark):
 
 def test_salting_the_busiest_trips_changes_no_fact_row(spark, awkward):
     models = open_models(spark, awkward)
-    sizes = models.trip_sizes.drop("route_id").toDF(*TRIP_KEY, "update_rows")
-    models.hot_trips = hot_keys(sizes, "update_rows", rows_per_salt=4)
+    models.rows_per_salt = 12
+    assert 10 < models.hot_trips.count() < models["trip_matches"].count()
+    assert bag(latest_calls(models)) == bag(defined_result("latest_prediction", awkward))
     assert bag(models[FACT]) == bag(defined_result(FACT, awkward))
 
 
+def test_a_trip_is_hot_by_all_its_routes_and_by_its_number_of_matches(spark, tmp_path):
+    on_30_routes = [update(route_id=route) for route in ("A", *map(str, range(29)))] * 4
+    blank = [update(trip_id="", route_id="B")] * 5
+    network = small_network(updates=[*on_30_routes, *blank, update(trip_id="0800_B", route_id="B")])
+    network.timetable["trips"] += [("B", f"EXTRA_{n}", "daily", "", "0", "") for n in range(39)]
+    models = open_models(spark, network.write(tmp_path))
+    models.rows_per_salt = 50
+    assert bag(models.hot_trips) == bag([("0800_A", MONDAY, 3), ("", MONDAY, 4)])
+
+
 def test_the_previous_row_is_found_across_blocks_and_their_gaps(spark):
     rng = random.Random(2)
     series = {key: sorted(rng.sample(range(-200, 200), n)) for key, n in enumerate((1, 9, 90))}

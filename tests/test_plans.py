@@ -4,16 +4,13 @@ import re
 
 import pytest
 
-from railclock.frames import literal_frame
-from railclock.jobs.ingest import ingest_captures
-from railclock.plans.models import FACT, MODELS, build_order
+from railclock.plans.models import FACT, MODELS, SCOPE, SUMMARIES, UPDATES, build_order
 from railclock.quality.freshness import require_fresh
 from railclock.queries.catalog import entry_points
-from railclock.queries.opening import open_models
+from railclock.queries.opening import latest_calls, open_models, scoped_fact
 from railclock.sources.partitions import captured_from
-from railclock.sources.schemas import CAPTURES
 from railclock.storage.warehouse import Warehouse
-from tests.networks import EIGHT, captures_of, update
+from tests.networks import EIGHT, ingest, update
 
 
 @pytest.fixture
@@ -29,6 +26,64 @@ def history_scans(plan: str) -> list[str]:
     return [node for node in plan.split("\n\n") if "rt_stop_updates.parquet" in node]
 
 
+def paths_to(rows, table: str) -> list[list[str]]:
+    """For each scan of a table, the names of the plan's nodes above it, from the scan upward."""
+
+    def walk(node, above: list[str]) -> list[list[str]]:
+        if node.nodeName().startswith("Scan parquet"):
+            return [above] * (table in node.relation().location().rootPaths().toString())
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        return [path for child in children for path in walk(child, [node.nodeName(), *above])]
+
+    return walk(rows._jdf.queryExecution().executedPlan(), [])
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """A session that plans every table as a large one, and plans it up front."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def test_every_model_has_its_declared_inputs():
+    with_inputs = {
+        **{f"dim_{table}": {f"stage_{table}"} for table in ("routes", "stops", "trips")},
+        "realtime_trips": {UPDATES},
+        "active_services": {UPDATES, "stage_calendar", "stage_calendar_dates"},
+        "trip_matches": {"realtime_trips", "active_services", "stage_trips"},
+        "prediction_comparisons": {"trip_matches", UPDATES, "stage_stop_times"},
+        FACT: {"prediction_comparisons"},
+        **dict.fromkeys(SUMMARIES, {FACT, SCOPE}),
+    }
+    assert {name: set(model.inputs) for name, model in MODELS.items() if model.inputs} == with_inputs
+
+
+def test_ordinary_trips_are_shuffled_once_while_a_hot_one_exists(without_broadcasts, awkward):
+    models = open_models(without_broadcasts, awkward)
+    models.rows_per_salt = 12
+    ordinary, hot = paths_to(latest_calls(models), "rt_stop_updates")
+    assert ordinary.count("Exchange") == 1 < hot.count("Exchange")
+
+
+def test_the_route_list_is_applied_below_the_history_join(without_broadcasts, awkward):
+    fact = scoped_fact(open_models(without_broadcasts, awkward))
+    (above_history,) = paths_to(fact, "rt_stop_updates")
+    assert sum("Join" in node for node in above_history) == 1 and paths_to(fact, "route_scope")
+
+
+def test_the_dates_of_a_slice_reach_the_scan_of_the_history(spark, awkward, plan_of):
+    (scan,) = history_scans(plan_of(entry_points()["summary_slice"](spark, awkward)))
+    assert "GreaterThanOrEqual(arrival_time_epoch" in scan
+    assert "LessThanOrEqual(arrival_time_epoch" in scan
+
+
+def test_the_staging_checks_scan_each_large_table_twice(without_broadcasts, awkward):
+    results = entry_points()["check_suite_staging"](without_broadcasts, awkward)
+    assert [len(paths_to(results, t)) for t in ("rt_stop_updates", "gtfs_stop_times")] == [2, 2]
+
+
 def test_models_are_built_after_their_inputs():
     built: set[str] = set()
     for layer in build_order():
@@ -76,15 +131,10 @@ def test_ingestion_looks_for_stored_snapshots_by_epoch_range(spark, sample, plan
 
 def test_recent_work_opens_no_file_of_an_older_day(spark, tmp_path):
     warehouse, old, new = Warehouse(spark, tmp_path), update(-3000), update(5)
-
-    def ingest(*rows: dict) -> int:
-        captures = literal_frame(spark, captures_of(list(rows)), CAPTURES)
-        return ingest_captures(captures, warehouse).snapshots_loaded
-
-    assert ingest(old, update(0)) == 2
+    assert ingest(warehouse, old, update(0)) == 2
     (old_file,) = tmp_path.glob("history/capture_date=2026-10-31/*/*.parquet")
     # Deliberately corrupted for the test: opening this file fails the query.
     old_file.write_bytes(b"no Parquet")
-    assert ingest(update(0), new) == 1
+    assert ingest(warehouse, update(0), new) == 1
     require_fresh(warehouse.stop_updates(), EIGHT)
     assert captured_from(warehouse.stop_updates(), EIGHT).count() == 2

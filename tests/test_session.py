@@ -1,9 +1,10 @@
-"""The tuning settings that opening a source fills in."""
+"""The tuning settings that a session can be given."""
 
 import pytest
 
 from railclock import session
 from railclock.session import apply_defaults
+from railclock.sources.tables import SourceFolder
 
 HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
 
@@ -16,6 +17,13 @@ def test_settings_that_the_session_has_chosen_stay(spark):
     assert chosen.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
+def test_opening_a_source_changes_no_setting(spark, silent):
+    plain = spark.newSession()
+    before = plain.conf.getAll
+    SourceFolder(plain, silent).stop_updates()
+    assert plain.conf.getAll == before
+
+
 @pytest.mark.parametrize(("memory", "cores", "megabytes"), [("16g", 4, 64), ("1000m", 5, 10)])
 def test_hash_joins_shrink_to_fit_an_executor(spark, monkeypatch, memory, cores, megabytes):
     cluster = spark.newSession()

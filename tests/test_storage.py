@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from railclock.frames import literal_frame
+from railclock.storage import versions
 from railclock.storage.journal import Journal
 from railclock.storage.scratch import materialize, scratch_folder, scratch_scope
-from railclock.storage.table import PUBLISHED, Table
+from railclock.storage.table import Table
+from railclock.storage.versions import LAST_ATTEMPT, PUBLISHED
 from tests.support import bag
 
 SCHEMA = "day bigint, label string"
@@ -46,6 +48,25 @@ def test_a_failed_write_changes_nothing_and_does_not_block_the_next(table):
     assert bag(table.read()) == bag([(1, "retried")])
 
 
+def test_the_current_version_is_found_without_a_listing_unless_its_note_is_torn(table, monkeypatch):
+    for label in "abc":
+        table.replace(rows(table, (1, label)))
+    table.versions.begin()
+    with monkeypatch.context() as patched:
+        patched.setattr(versions, "list_names", None)
+        assert table.current().number == 3
+        assert table.versions.begin() == 5
+    Path(table.path, LAST_ATTEMPT).write_text("000")
+    assert table.current().number == 3
+
+
+def test_a_table_tells_which_partitions_were_written_or_emptied(table):
+    table.replace(rows(table, (1, "a"), (2, "a"), (3, "a")))
+    table.replace_partitions(rows(table, (2, "b"), (4, "b")), also=[3])
+    assert bag(table.read()) == bag([(1, "a"), (2, "b"), (4, "b")])
+    assert [table.changed_since(number) for number in range(3)] == [None, {2, 3, 4}, set()]
+
+
 def test_a_reader_finishes_on_the_version_it_started_with(table):
     table.replace(rows(table, (1, "old")))
     reading = table.read()

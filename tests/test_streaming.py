@@ -1,5 +1,7 @@
 """Streaming jobs across restarts, replayed batches and late data."""
 
+import os
+import time
 from datetime import timedelta
 from pathlib import Path
 
@@ -7,16 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from railclock.frames import literal_frame
-from railclock.jobs.ingest import ingest_captures
+from railclock.jobs.build import Build
 from railclock.operators.delays import DELAY
 from railclock.queries import loading, streams
 from railclock.queries.opening import open_warehouse
 from railclock.sources.files import read_capture_files
 from railclock.sources.schemas import CAPTURES, STOP_UPDATES
-from railclock.storage.table import PUBLISHED
+from railclock.storage.versions import PUBLISHED
 from railclock.streaming import alerts, captures, delays, monitors
-from railclock.streaming.operation import operating, start_refresh
-from tests.networks import EIGHT, captures_of, small_network, update
+from railclock.streaming.operation import WITHOUT_PAUSES, Refresher, operating
+from tests.networks import EIGHT, captures_of, ingest, land, small_network, update
 from tests.support import bag, defined_result, records
 
 
@@ -159,8 +161,8 @@ def test_a_refresh_put_off_as_stale_is_made_up_for_by_the_next(spark, silent, tm
     warehouse = open_warehouse(spark, silent, tmp_path)
 
     def land_and_refresh(row: dict, now: float) -> set:
-        ingest_captures(literal_frame(spark, captures_of([row]), CAPTURES), warehouse)
-        start_refresh(warehouse, clock=lambda: at(now), retry_delay=timedelta(0)).awaitTermination()
+        ingest(warehouse, row)
+        Refresher(warehouse, clock=lambda: at(now), retry_delay=timedelta(0), checks=[])()
         return {delay for (delay,) in warehouse.fact.read().select(DELAY).collect()}
 
     assert land_and_refresh(update(0, 1), now=3) == {1}
@@ -168,6 +170,45 @@ def test_a_refresh_put_off_as_stale_is_made_up_for_by_the_next(spark, silent, tm
     assert land_and_refresh(update(70, 3), now=75) == {1, 2, 3}
 
 
+def test_a_file_with_a_month_old_time_is_ingested_once(spark, silent, tmp_path):
+    warehouse, landing = open_warehouse(spark, silent, tmp_path / "warehouse"), tmp_path / "landing"
+    for row, days_old in ((update(0), 0), (update(-5), 30), (update(5), 0)):
+        (file,) = land(landing, [row])
+        os.utime(file, (0, time.time() - days_old * 86_400))
+        landed = read_capture_files(spark, str(landing), streaming=True)
+        captures.start_ingest(landed, warehouse).awaitTermination()
+    assert bag(warehouse.history.read()) == bag([update(0), update(-5), update(5)])
+
+
+def test_the_clock_brings_new_routes_to_a_dashboard_that_is_read_during_a_retry(
+    spark, tmp_path, monkeypatch
+):
+    updates = [update(), update(trip_id="0800_B", route_id="B")]
+    source = small_network(updates=updates).write(tmp_path / "source")
+    warehouse = open_warehouse(spark, source, tmp_path / "warehouse")
+    (tmp_path / "landing").mkdir()
+    landed = read_capture_files(spark, str(tmp_path / "landing"), streaming=True)
+    failures, build_fact = [OSError("a store that is briefly unreachable")], Build._build_fact
+
+    def failing_once(build: Build):
+        if failures:
+            raise failures.pop()
+        return build_fact(build)
+
+    def shown_routes() -> str:
+        summary = warehouse.read_model("route_delay_summary")
+        return "".join(sorted(row.route_id for row in summary.collect()))
+
+    with operating(landed, warehouse, WITHOUT_PAUSES, checks=[]) as operation:
+        operation.catch_up()
+        monkeypatch.setattr(Build, "_build_fact", failing_once)
+        warehouse.route_list.replace(literal_frame(spark, zip("AB"), "route_id string"))
+        seen, deadline = set(), time.monotonic() + 300
+        while "AB" not in seen and time.monotonic() < deadline:
+            seen.add(shown_routes())
+    assert seen == {"A", "AB"} and not failures
+
+
 def test_an_operation_reports_feeds_that_have_fallen_silent(spark, silent, tmp_path, caplog):
     session = spark.newSession()
     warehouse = open_warehouse(session, silent, tmp_path / "warehouse")

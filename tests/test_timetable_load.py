@@ -8,13 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from railclock.diagnostics.timetable import timetable_changes
 from railclock.frames import literal_frame
 from railclock.functions import csv_text
 from railclock.jobs.timetable import load_timetable
+from railclock.plans.models import Models
 from railclock.queries.loading import timetable_file_check, timetable_load
 from railclock.sources.deliveries import check_files, parse_table
 from railclock.sources.files import read_delivered_files
-from railclock.sources.schemas import DELIVERED_FILES, REGULAR, TIMETABLE_COLUMNS
+from railclock.sources.schemas import DELIVERED_FILES, REGULAR, RELEASE, TIMETABLE_COLUMNS
 from railclock.storage.warehouse import Warehouse
 from tests.networks import small_network
 from tests.support import bag, evaluate, utc
@@ -88,10 +90,13 @@ def test_a_large_file_is_cut_between_records_only(spark):
     assert bag(parsed.drop("folder_id")) == bag(parsed_by_python(text.encode(), "calendar_dates"))
 
 
-def test_large_loose_files_are_split_over_tasks_unless_a_value_spans_lines(spark, tmp_path):
+def test_loose_files_are_split_over_tasks_even_if_values_span_lines(spark, tmp_path):
     header = '\ufeff"date",service_id,exception_type\r\n'
     body = "".join(f'"a, ""b"" {n}",5" nail,\r\n\r\nshort {n}\n' for n in range(9_000))
-    contents = [text.encode() for text in (header + body + header, f'{header}{body}"x\ny"', header)]
+    spanning = "".join(f'"x\r\n\n""y"" {n}",5" nail,"\n"\nshort\n' for n in range(12_000))
+    blank_lines = '"' + "\n" * 25_000 + '",after\n'
+    texts = header + body + header, header + spanning + blank_lines + spanning, header
+    contents = [text.encode() for text in texts]
     contents.append(contents[0] + b"\xff")
     for folder, content in enumerate(contents):
         (tmp_path / "with space" / str(folder)).mkdir(parents=True)
@@ -99,9 +104,9 @@ def test_large_loose_files_are_split_over_tasks_unless_a_value_spans_lines(spark
 
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "250k")
-    files = read_delivered_files(session, str(tmp_path), whole_file_bytes=1000)
+    files = read_delivered_files(session, str(tmp_path))
     parts = dict(files.groupBy("folder_id").count().collect())
-    assert parts[1] == parts[2] == 1 and min(parts[0], parts[3]) >= 3
+    assert parts[2] == 1 and min(parts[0], parts[1], parts[3]) >= 3
     found = check_files(files).where("status != 'missing_file'").select("folder_id", "status")
     assert bag(found) == bag(enumerate(["ok", "ok", "ok", "bad_encoding"]))
     assert bag(parse_table(files.where("folder_id < 3"), "calendar_dates")) == bag(
@@ -133,9 +138,8 @@ def test_a_load_replaces_the_tables_unless_every_folder_is_rejected(spark, tmp_p
         return load_timetable(literal_frame(spark, files, DELIVERED_FILES), warehouse, LOADED_AT)
 
     def stored_routes():
-        return bag(
-            warehouse.timetable_table("routes", REGULAR).read().select("folder_id", "route_id")
-        )
+        store = warehouse.timetables
+        return bag(store.read(store.loads(), REGULAR, "routes").select("folder_id", "route_id"))
 
     assert load(network.delivery(1)) == 1
     assert load(network.delivery(2) + network.delivery(3, stops=None)) == 1
@@ -148,11 +152,32 @@ def test_a_load_replaces_the_tables_unless_every_folder_is_rejected(spark, tmp_p
     )
 
 
-def test_a_load_that_cannot_write_one_table_publishes_none(spark, tmp_path):
-    warehouse = Warehouse(spark, tmp_path)
-    (tmp_path / "timetable").mkdir()
-    (tmp_path / "timetable" / "regular_stop_times").write_text("a file where the folder should be")
-    files = literal_frame(spark, small_network().delivery(1), DELIVERED_FILES)
-    with pytest.raises(Exception, match="regular_stop_times"):
-        load_timetable(files, warehouse, LOADED_AT)
-    assert not any(warehouse.timetable_table(name, REGULAR).exists() for name in TIMETABLE_COLUMNS)
+def test_readers_get_six_old_or_six_new_tables_whenever_a_load_stops(spark, tmp_path, monkeypatch):
+    warehouse, old, new = Warehouse(spark, tmp_path), small_network(), small_network()
+    new.timetable["routes"] = [old.timetable["routes"][0]] * 3
+    new.timetable["calendar_dates"] = []
+
+    def load(network, day: str) -> None:
+        files = literal_frame(spark, network.delivery(1), DELIVERED_FILES)
+        load_timetable(files, warehouse, utc(day), RELEASE)
+
+    def load_days(models: Models) -> set[str]:
+        tables = map(models.raw, TIMETABLE_COLUMNS)
+        return {row.loaded_at_utc[:10] for table in tables for row in table.collect()}
+
+    load(old, "2026-11-01")
+    reading = Models(warehouse)
+    (tmp_path / "timetable/00000002").mkdir()
+    (tmp_path / "timetable/00000002/supplemented_stop_times").write_text("a file is in the way")
+    with pytest.raises(Exception, match="supplemented_stop_times"):
+        load(new, "2026-11-02")
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(warehouse.timetables.versions, "publish", lambda *_: 1 / 0)
+        load(new, "2026-11-03")
+    assert load_days(Models(warehouse)) == {"2026-11-01"}
+
+    load(new, "2026-11-04")
+    assert (load_days(reading), load_days(Models(warehouse))) == ({"2026-11-01"}, {"2026-11-04"})
+    changes = timetable_changes(reading.tables, warehouse).where("rows_added + rows_removed > 0")
+    assert bag(changes) == bag([("routes", 2, 3, 2, 1), ("calendar_dates", 1, 0, 0, 1)])
+    assert len(warehouse.superseded()) == 3
