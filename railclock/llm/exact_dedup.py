@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from railclock.llm.columns import or_empty
 from railclock.llm.relational import attach, session_settings, stored
-from railclock.storage.folders import hadoop_path
+from railclock.sources.files import read_parquet_stream
 from railclock.storage.scratch import scratch_folder, scratch_scope
 from railclock.storage.table import Table
 
@@ -82,7 +82,9 @@ class CopyRegister:
 
     def catch_up(self) -> None:
         """Register the files that have arrived since the last call. A failed call can be repeated."""
-        arriving = self._stream(self.source, DOCUMENTS, maxFilesPerTrigger=FILES_PER_BATCH)
+        arriving = read_parquet_stream(
+            self.spark, self.source, DOCUMENTS, maxFilesPerTrigger=FILES_PER_BATCH
+        )
         sightings = arriving.select(
             "doc_id",
             self.digest(normalised("text")).alias("digest"),
@@ -93,7 +95,7 @@ class CopyRegister:
         self._drain(sightings.writeStream.format("parquet").option("path", log), "reading")
 
         entries = (
-            self._stream(log, SIGHTINGS)
+            read_parquet_stream(self.spark, log, SIGHTINGS)
             .groupBy("digest")
             .agg(
                 *_group_figures(),
@@ -172,15 +174,6 @@ class CopyRegister:
             entries = state.select("key.digest", F.col("value").cast(ENTRY).alias("entry"))
             return stored(entries.select("digest", "entry.keeper", "entry.group_size"))
 
-    def _stream(self, path: str, schema: str, **options) -> DataFrame:
-        file_system, location = hadoop_path(self.spark, path)
-        if file_system.getFileStatus(location).isFile():
-            # A stream reads a folder or a pattern, so a single file is named by a pattern.
-            path = f"{path[:-1]}[{path[-1]}]"
-        # By default, files much older than the newest one would be passed over.
-        reader = self.spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
-        return reader.parquet(path, recursiveFileLookup=True)
-
     def _drain(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", f"{self.store}/{name}")
         writer.trigger(availableNow=True).start().awaitTermination()
