@@ -112,7 +112,7 @@ def capture_gaps(
 
 
 def daily_volumes(history: DataFrame) -> DataFrame:
-    """Rows and snapshots per feed and UTC capture date. A date is ``closed`` once a later exists."""
+    """Rows and snapshots per feed and UTC capture date. All dates but the last are ``closed``."""
     newest = newest_capture(history)
     day = local_date("ingested_at_utc", "UTC").alias("capture_date")
     closed = F.col("capture_date") < F.lit(newest and newest.date()).cast("date")

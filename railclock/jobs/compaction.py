@@ -66,13 +66,17 @@ def compact_history(
     tasks = sum(math.ceil(files.size / target_file_bytes) for files in before.values())
     order = *PARTITION_COLUMNS, "ingested_at_utc", "feed_id", "trip_id", "stop_id"
     ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    ordered.write.parquet(f"{history.compacted_path}/pass={number}", partitionBy=[*PARTITION_COLUMNS])
+    writer = ordered.write.partitionBy(*PARTITION_COLUMNS)
+    writer.parquet(f"{history.compacted_path}/pass={number}")
 
     written, contents = dict.fromkeys(before, number), _contents(rows)
     if _contents(history.read_compacted(written)) != contents:
         raise CompactionError(f"pass {number} differs from the history and was not published")
     appends = listing.appends_per_day()
-    entries = {d: {"pass": number, "merged": appends[d], "covers": listing.appended[d]} for d in before}
+    entries = {
+        day: {"pass": number, "merged": appends[day], "covers": listing.appended[day]}
+        for day in before
+    }
     history.compactions.publish(number, listing.compacted | entries)
 
     after = _files_per_day(history, _folders(history, written), target_file_bytes)
@@ -80,7 +84,8 @@ def compact_history(
         CompactedDay(date.fromisoformat(day), before[day].count, after[day].count, contents[day][0])
         for day in sorted(before)
     ]
-    warehouse.report("history_compaction").append(literal_frame(history.spark, report, REPORT_SCHEMA))
+    recorded = literal_frame(history.spark, report, REPORT_SCHEMA).coalesce(1)
+    warehouse.report("history_compaction").append(recorded)
     log.info("compacted %s", report)
     return report
 

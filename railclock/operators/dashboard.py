@@ -42,7 +42,7 @@ def summary_slice(summary: DataFrame, filters: Filters) -> DataFrame:
 
 
 def arriving_within(history: DataFrame, filters: Filters, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The raw updates whose arrival lies within the filters' dates, by tests that reach the scan."""
+    """The raw updates that arrive within the filters' dates, by tests that reach the scan."""
 
     def epoch(day: date, clock: time) -> int:
         return int(datetime.combine(day, clock, ZoneInfo(zone)).timestamp())

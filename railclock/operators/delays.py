@@ -130,11 +130,14 @@ def comparison_branches(
 
 
 def joined_sizes(trip_sizes: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per trip and date, the ``joined_rows`` to expect: its updates times its matches."""
-    updates = trip_sizes.groupBy("trip_id", "start_date").sum("update_rows").toDF(*TRIP_KEY, "updates")
-    matched = matches.dropna(subset="static_trip_id").groupBy(*TRIP_KEY).count()
-    both = updates.join(matched, list(TRIP_KEY))
-    return both.selectExpr(*TRIP_KEY, "updates * count AS joined_rows")
+    """Per trip and date, the ``joined_rows`` to expect: its updates times its matches.
+
+    The updates of an unmatched trip join nothing, but they are shuffled all the same.
+    """
+    updates = trip_sizes.select("trip_id", "start_date", "update_rows").toDF(*TRIP_KEY, "updates")
+    matched = matches.select(*TRIP_KEY, "static_trip_id")
+    trips = updates.unionByName(matched, allowMissingColumns=True).groupBy(*TRIP_KEY)
+    return trips.agg(F.expr("sum(updates) * greatest(count(static_trip_id), 1) AS joined_rows"))
 
 
 def with_delay(comparisons: DataFrame) -> DataFrame:

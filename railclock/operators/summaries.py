@@ -6,7 +6,6 @@ of them that :func:`hourly_delay_counts` makes. Both come restricted to the list
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from railclock.functions.times import local_date, local_hour, local_hour_start
 from railclock.operators.delays import DELAY

@@ -55,7 +55,8 @@ def tally(model: str, rows: DataFrame, checks: Sequence[Check], by: Column | Non
     found = [counted.selectExpr("slice", f"inline(array({', '.join(entries)}))")]
     for check in of_kind(UniqueGrain, checks):
         repeated = repeated_keys(sliced, ["slice", *check.key])
-        found.append(repeated.selectExpr("slice", f"{check.name!r} measure", "NULL value", "1L tally"))
+        entry = f"{check.name!r} AS measure", "NULL AS value", "1L AS tally"
+        found.append(repeated.selectExpr("slice", *entry))
     return union_all(found).where("tally > 0").selectExpr(f"{model!r} AS model", "*")
 
 

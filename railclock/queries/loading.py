@@ -82,7 +82,7 @@ def history_compaction(
     target_file_bytes: int = TARGET_FILE_BYTES,
     runs: int = 4,
 ) -> DataFrame:
-    """Ingest the landed captures in several runs, compact the closed days, and count the history."""
+    """Ingest the landed captures in several runs, compact the closed days, and count all rows."""
     warehouse = open_warehouse(spark, source, target)
     captures = warehouse.captures()
     span = capture_span(captures, runs)

@@ -35,7 +35,10 @@ def check_suite(
     # A stored fact may lack late rows. One that is computed here has those of the comparisons.
     is_stored = models.is_given(FACT)
     _computed(models, *MATCHING, (FACT, SCOPE), SUMMARIES)
-    models[COMPARISONS] = models.materialized(COMPARISONS) if is_stored else models[FACT].drop(DELAY)
+    if is_stored:
+        models.materialized(COMPARISONS)
+    else:
+        models[COMPARISONS] = models[FACT].drop(DELAY)
     return run_checks(models, with_severities(ALL_CHECKS, severities))
 
 

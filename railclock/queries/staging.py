@@ -62,7 +62,7 @@ def dim_trips(spark: SparkSession, source: Source, target: str | None = None) ->
 
 
 def route_scope_seed(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Replace the dashboard's stored route list with the source's, and give each entry a verdict."""
+    """Replace the stored route list with the source's, and give each entry a verdict."""
     warehouse = open_warehouse(spark, source, target)
     warehouse.route_list.replace(warehouse.source.route_scope())
     return publish(warehouse, SCOPE, Models(warehouse)[SCOPE])

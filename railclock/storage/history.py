@@ -84,7 +84,8 @@ class History:
             appended.setdefault(parts[0].partition("=")[2], []).append("/".join(parts))
         _, compacted = self.compactions.current()
         if compacted:
-            late = [n for day in compacted for n in _uncovered(appended.get(day, []), compacted[day])]
+            loose = (_uncovered(appended.get(day, []), entry) for day, entry in compacted.items())
+            late = [name for names in loose for name in names]
             rows = union_all(
                 [
                     rows.where(~F.col("capture_date").isin([*map(date.fromisoformat, compacted)])),
@@ -111,7 +112,8 @@ class History:
         covered = [(name,) for entry in compacted.values() for name in entry["covers"]]
         folders = [compacted_folder(entry["pass"], day) for day, entry in compacted.items()]
         path = F.col("_metadata.file_path")
-        named = self._stream(self.path).withColumn("file", F.substring_index(path, "/", -NAME_PARTS))
+        name = F.substring_index(path, "/", -NAME_PARTS)
+        named = self._stream(self.path).withColumn("file", name)
         folder = F.substring_index(F.substring_index(path, "/", -NAME_PARTS - 1), "/", 2)
         streams = [
             named.join(literal_frame(self.spark, covered, "file string"), "file", "left_anti"),

@@ -34,7 +34,7 @@ class TimetableStore:
     def replace(self, tables: Mapping[tuple[str, str], DataFrame]) -> None:
         """Write tables, each under its variant and name, and then publish them all at once."""
         loads, number = dict(self.loads()), self.versions.begin()
-        map_concurrently(self.spark, lambda place: self.write(number, *place, tables[place]), tables)
+        map_concurrently(self.spark, lambda key: self.write(number, *key, tables[key]), tables)
         for variant, table in tables:
             loads[variant] = {**loads.get(variant, {}), table: number}
         self.versions.publish(number, loads)

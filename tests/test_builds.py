@@ -185,7 +185,8 @@ def test_seeding_replaces_the_stored_route_list(spark, tmp_path):
     source, target = small_network(scope=["A", "Z"]).write(tmp_path / "source"), tmp_path / "target"
     warehouse = open_warehouse(spark, source, target)
     warehouse.route_list.replace(spark.sql("SELECT 'OLD' AS route_id"))
-    assert bag(staging.route_scope_seed(spark, source, target)) == bag([("A", "ok"), ("Z", "unknown")])
+    verdicts = staging.route_scope_seed(spark, source, target)
+    assert bag(verdicts) == bag([("A", "ok"), ("Z", "unknown")])
     assert bag(warehouse.route_list.read()) == bag(zip("AZ"))
 
 

@@ -51,9 +51,10 @@ def test_only_closed_days_with_several_small_files_are_rewritten_and_only_once(w
 
     late = update(-1450)
     ingest(warehouse, late)
-    assert bag(warehouse.history.read()) == streamed(warehouse, "started_later") == bag([*ROWS, late])
+    grown = bag([*ROWS, late])
+    assert bag(warehouse.history.read()) == streamed(warehouse, "started_later") == grown
     assert compact_history(warehouse) == [(SUNDAY, 2, 1, 4)]
-    assert streamed(warehouse, "running") == streamed(warehouse, "started_later") == bag([*ROWS, late])
+    assert streamed(warehouse, "running") == streamed(warehouse, "started_later") == grown
 
 
 def test_the_history_is_whole_without_its_superseded_files(spark, warehouse, tmp_path):

@@ -35,7 +35,8 @@ def assert_whole(warehouse: Warehouse, run_id: str, everything: str, merged: str
         assert bag(alone.read_model(name)) == bag(expected[name]), name
 
     def recorded(report: str):
-        return alone.report(report).read().where(f"run_id = '{run_id}'").drop("checked_at", "run_id")
+        of_the_run = alone.report(report).read().where(f"run_id = '{run_id}'")
+        return of_the_run.drop("checked_at", "run_id")
 
     sizes = recorded("model_outcomes").select("model", "row_count")
     assert bag(sizes) == bag((name, rows.num_rows) for name, rows in expected.items())

@@ -57,7 +57,7 @@ def test_every_model_has_its_declared_inputs():
         FACT: {"prediction_comparisons"},
         **dict.fromkeys(SUMMARIES, {FACT, SCOPE}),
     }
-    assert {name: set(model.inputs) for name, model in MODELS.items() if model.inputs} == with_inputs
+    assert {name: set(m.inputs) for name, m in MODELS.items() if m.inputs} == with_inputs
 
 
 def test_ordinary_trips_are_shuffled_once_while_a_hot_one_exists(without_broadcasts, awkward):

@@ -44,7 +44,8 @@ def test_a_connection_holds_to_the_second_and_is_missed_one_second_later(result)
     }
     for trip, (leaves, stop, arrives) in onward.items():
         add_trip(network, trip, ("S1", "07:59:59"), ("S2", leaves), (stop, arrives))
-        for call, seconds in (("S1", -1), ("S2", 60 * int(leaves[3:5])), (stop, 60 * int(arrives[3:5]))):
+        after_eight = [60 * int(time[3:5]) for time in (leaves, arrives)]
+        for call, seconds in zip(("S1", "S2", stop), (-1, *after_eight)):
             network.updates.append(update(delay=seconds, trip_id=trip, stop_id=call))
     types = "date string timestamp timestamp bigint"
     assert result(analysis.journey_delay_from_hub, network, types) == bag(
@@ -126,7 +127,8 @@ def test_filter_totals_tell_a_pooled_dimension_from_a_missing_arrival(result):
 def test_a_horizon_is_rounded_down_and_an_error_of_a_minute_is_tolerated(result):
     updates = [update(-4, 60), update(-5, 61), update(-5, -1), update(1, -61), update(2, 0)]
     types = "string bigint bigint double double double"
-    assert result(analysis.prediction_error_by_horizon, small_network(updates=updates), types) == bag(
+    network = small_network(updates=updates)
+    assert result(analysis.prediction_error_by_horizon, network, types) == bag(
         [("A", 5, 2, 60.5, 60.5, 0.5), ("A", 0, 2, -31, 31, 0.5)]
     )
 
@@ -156,7 +158,8 @@ def test_an_unmatched_trip_gets_the_first_reason_that_applies(result):
     for trip, day, route, _ in cases:
         start_date = f"{day:%Y%m%d}" if day else ""
         network.updates.append(update(trip_id=trip, start_date=start_date, route_id=route))
-    assert result(diagnostics.unmatched_trip_reasons, network, "string date string string") == bag(cases)
+    types = "string date string string"
+    assert result(diagnostics.unmatched_trip_reasons, network, types) == bag(cases)
 
 
 def test_times_may_stand_still_or_pass_midnight_but_not_run_backward(result):
