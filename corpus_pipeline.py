@@ -21,7 +21,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id among texts that differ only in white space, and one of repeated rows."""
+    """Keep one row, with the smallest id, of texts that differ only in runs of white space."""
     return exact_dedup.drop_exact_copies(docs)
 
 
