@@ -94,7 +94,8 @@ class StoredFact:
         if refused := set(written.pieces).difference(merged):
             log.warning("rows with a repeated key go to %s", self.quarantine.path)
             self._set_aside(self.table.read_pieces(refused, written.schema))
-        return self.table.publish_over_current(written._replace(pieces=merged)).drop(ACTION)
+        version = self.table.over_current(written._replace(pieces=merged))
+        return self.table.publish(version).drop(ACTION)
 
     def delay_counts(self) -> DataFrame:
         """The fact as a histogram per stop, route and arrival hour, for building summaries.

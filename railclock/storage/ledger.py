@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from railclock.frames import union_all
 from railclock.plans.slices import SLICINGS, Slices
 from railclock.quality.tallies import ROWS, TALLY_SCHEMA, add_up
-from railclock.storage.table import Table
+from railclock.storage.table import Table, Version
 
 TOTALS = -1
 
@@ -43,8 +43,8 @@ class Ledger:
         taken_off = stale.withColumn("tally", -F.col("tally"))
         return add_up(union_all(rows.drop("day") for rows in (kept, taken_off, fresh)))
 
-    def commit(self, fresh: DataFrame, recounted: Mapping[str, Slices], basis: dict) -> DataFrame:
-        """Store new tallies, their totals and their ``basis`` as one version; return the totals."""
+    def prepare(self, fresh: DataFrame, recounted: Mapping[str, Slices]) -> Version:
+        """Write new tallies and their totals, which do not count until they are committed."""
         sliced = {model: recounted[model] for model in recounted if model in SLICINGS}
         day = F.coalesce(*(F.when(F.col("model") == m, s.day()) for m, s in SLICINGS.items()))
         of_all = {"slice": F.lit(None).cast("long"), "day": F.lit(TOTALS)}
@@ -53,11 +53,12 @@ class Ledger:
             self._slices_among(sliced).where(~_among(sliced)),
             self.totals_with(fresh, recounted).withColumns(of_all),
         ]
-        if (days := _days(sliced)) is None:
-            self.table.replace(union_all(rows), basis)
-        else:
-            self.table.replace_partitions(union_all(rows), basis, also={TOTALS, *days})
-        return self.table.read_partitions([TOTALS])
+        written, days = self.table.prepare(union_all(rows)), _days(sliced)
+        return written if days is None else self.table.over_current(written, also={TOTALS, *days})
+
+    def commit(self, prepared: Version, basis: dict) -> None:
+        """Publish prepared tallies, together with the ``basis`` that they were counted on."""
+        self.table.publish(prepared._replace(progress=basis))
 
     def _slices_among(self, recounted: Mapping[str, Slices]) -> DataFrame:
         """All tallies of the days that hold the given slices."""

@@ -132,7 +132,7 @@ class Table:
 
         The partitions in ``also`` are replaced even if no row falls into them.
         """
-        return self.publish_over_current(self.prepare(rows, progress), also)
+        return self.publish(self.over_current(self.prepare(rows, progress), also))
 
     def prepare(self, rows: DataFrame, progress: Progress = None) -> Version:
         """Write ``rows`` as a version that readers do not see until it is published."""
@@ -155,11 +155,11 @@ class Table:
         self.versions.publish(number, fields)
         return self.read_pieces([piece for piece in pieces if piece.version == number], schema)
 
-    def publish_over_current(self, new: Version, also: Collection[int | None] = ()) -> DataFrame:
-        """Publish a prepared version together with the partitions that it does not replace."""
+    def over_current(self, new: Version, also: Collection[int | None] = ()) -> Version:
+        """A prepared version together with the current partitions that it does not replace."""
         old, replaced = self.current(), {*also, *(piece.partition for piece in new.pieces)}
         kept = [piece for piece in old.pieces if piece.partition not in replaced] if old else []
-        return self.publish(new._replace(pieces=new.pieces + kept))
+        return new._replace(pieces=new.pieces + kept)
 
     def superseded(self) -> list[str]:
         """The folders of earlier writes that hold no current rows, for a retention job."""
