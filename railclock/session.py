@@ -57,10 +57,9 @@ def apply_defaults(spark: SparkSession) -> None:
     They affect speed only: results are the same without them.
     """
     listing_tasks = str(spark.sparkContext.defaultParallelism)
-    hash_join_bytes = min(HASH_JOIN_BYTES, _heap_per_task(spark) // HEAP_PER_SHUFFLED_BYTE)
     defaults = {
         **RUNTIME_DEFAULTS,
-        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(hash_join_bytes),
+        **hash_join_setting(spark),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
     }
     for key, value in defaults.items():
@@ -68,6 +67,12 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def hash_join_setting(spark: SparkSession) -> dict[str, str]:
+    """The setting that spares a join its sorts where one side is measured to fit a task's heap."""
+    most_bytes = min(HASH_JOIN_BYTES, _heap_per_task(spark) // HEAP_PER_SHUFFLED_BYTE)
+    return {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": str(most_bytes)}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
