@@ -180,4 +180,17 @@ def _verified(pairs: DataFrame, contents: DataFrame, likeness: LineLikeness) ->
     longer = "bigint(greatest(length(left_content), length(right_content)))"
     most_edits = f"int({longer} * {share.numerator} div {share.denominator})"
     is_similar = f"levenshtein(left_content, right_content, {most_edits}) >= 0"
-    return filled.where(is_similar).select(*pairs.columns)
+    bound = _edits_word_by_word(F.col("left_content"), F.col("right_content"))
+    return filled.where((bound <= F.expr(most_edits)) | F.expr(is_similar)).select(*pairs.columns)
+
+
+def _edits_word_by_word(one: Column, other: Column) -> Column:
+    """An upper bound on the edit distance that takes linear time, where that takes quadratic."""
+
+    def edits(word: Column, opposite: Column) -> Column:
+        unmatched = F.length(F.coalesce(word, opposite)) + 1
+        differing = F.coalesce(F.levenshtein(word, opposite), unmatched)
+        return F.when(word == opposite, 0).otherwise(differing)
+
+    per_word = F.zip_with(F.split(one, " "), F.split(other, " "), edits)
+    return F.aggregate(per_word, F.lit(0), lambda total, more: total + more)
