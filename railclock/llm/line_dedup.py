@@ -45,7 +45,7 @@ def dedup_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> Dat
     removals = stored_alone(docs.sparkSession, lambda: _removals(texts, likeness))
     record = docs.drop("removed_lines")
     rows = record.select(document_key().alias("document"), F.struct("*").alias("record"))
-    joined = rows.join(removals, "document", "left").dropDuplicates(["document"])
+    joined = rows.dropDuplicates(["document"]).join(removals, "document", "left")
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed_lines")
