@@ -9,6 +9,7 @@ is first verified against a few partners. After that only pairs that are still i
 groups are looked at, so no link is lost and no large group is expanded into all its pairs.
 """
 
+import unicodedata
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -19,8 +20,16 @@ from railclock.llm.columns import document_key, let
 from railclock.llm.relational import attach, merge_components, stored, stored_alone
 from railclock.llm.simhash import near_pairs, simhash
 
-# Whatever is not a letter, a mark or a digit separates words.
-SEPARATORS = r"[^a-z\p{L}\p{M}\p{N}]+"
+# Besides spaces, whatever is not a letter, a mark or a digit separates words. For lines within
+# Latin-1 the same characters are spelled out, which makes the pattern a table lookup.
+SEPARATORS = r"[^ \p{L}\p{M}\p{N}]+"
+WITHIN_LATIN_1 = r"\A[\x00-\xFF]*\z"
+LATIN_1_SEPARATORS = "".join(
+    rf"\x{code:02X}"
+    for code in range(256)
+    if code != ord(" ") and unicodedata.category(chr(code))[0] not in "LMN"
+)
+
 FIRST_PARTNERS = 3
 
 
@@ -61,7 +70,10 @@ def dedup_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> Dat
 
 def line_words(line: Column) -> Column:
     """The words by which a line is compared."""
-    return F.array_remove(F.split(F.lower(line), SEPARATORS), "")
+    quickly = F.regexp_replace(F.lower(line), f"[{LATIN_1_SEPARATORS}]", " ")
+    generally = F.regexp_replace(F.lower(line), SEPARATORS, " ")
+    spaced = F.when(line.rlike(WITHIN_LATIN_1), quickly).otherwise(generally)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def line_signatures(texts: DataFrame) -> DataFrame:
