@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.llm.columns import document_key, let
-from railclock.llm.relational import attach, merge_components, stored, stored_alone
+from railclock.llm.relational import attach, merge_components, sieved_join, stored, stored_alone
 from railclock.llm.simhash import near_pairs, simhash
 
 # Besides spaces, whatever is not a letter, a mark or a digit separates words. For lines within
@@ -153,11 +153,11 @@ def _connect(
 
 
 def _fetch(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The normalised ``content`` of some lines. A leader ``is_shared_by`` all its variants."""
+    """The normalised ``content`` of some lines. A leader is ``shared_by`` all its variants."""
     shared_by = F.when(F.col("node") == F.col("leader"), F.col("variants")).otherwise(1)
     wish = F.struct("place.number", "node", shared_by.alias("shared_by"))
-    wishes = lines.groupBy("place.document").agg(F.collect_list(wish).alias("wishes"))
-    split = texts.join(wishes, "document").select(_lines(F.col("text")).alias("lines"), "wishes")
+    wishes = stored(lines.groupBy("place.document").agg(F.collect_list(wish).alias("wishes")))
+    split = sieved_join(texts, wishes, "document").withColumn("lines", _lines(F.col("text")))
     content = F.array_join(line_words(F.get("lines", "number")), " ").alias("content")
     return split.select("lines", F.inline("wishes")).select("node", "shared_by", content)
 

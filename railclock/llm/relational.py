@@ -11,6 +11,7 @@ from railclock.storage.scratch import materialize, scratch_folder, scratch_scope
 
 HOT_KEY_ROWS = 200
 MOST_HOT_KEYS = 10_000
+SIEVE_WORDS = 1 << 20
 
 # Once rows are written to shared storage, nothing reads the shuffle files behind them again.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -70,6 +71,19 @@ def attach(
     return joined.select(*rows.columns, "entry.*")
 
 
+def sieved_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """An inner join that shuffles few of the wide ``rows`` that are not ``wanted``.
+
+    They first pass a Bloom filter of the wanted keys, which has a fixed size and can therefore be
+    broadcast. The more keys it holds, the more rows it lets through to the exact join.
+    """
+    word = F.pmod(F.xxhash64(key), SIEVE_WORDS).alias("sieve_word")
+    bits = " | ".join(f"shiftleft(1L, hash({key}) >> {shift} & 63)" for shift in (0, 6, 12))
+    sieve = wanted.groupBy(word).agg(F.expr(f"bit_or({bits}) AS sieve_bits"))
+    tested = rows.select("*", word).join(F.broadcast(sieve), "sieve_word")
+    return tested.where(f"({bits}) & ~sieve_bits = 0").select(rows.columns).join(wanted, key)
+
+
 def number_in_blocks(
     rows: DataFrame, name: str, within: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
