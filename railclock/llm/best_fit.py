@@ -40,7 +40,8 @@ def fewest_bins(sizes: np.ndarray, capacity: int) -> int:
     volume_below = np.concatenate([[0], np.cumsum(counts * size)])
     margin = np.arange(capacity // 2 + 1)
     large = capacity - margin + 1
-    volume = (len(sizes) - items_below[large]) * capacity + volume_below[large] - volume_below[margin]
+    whole_bins = len(sizes) - items_below[large]
+    volume = whole_bins * capacity + volume_below[large] - volume_below[margin]
     bounds = [_ceil_div(volume.max(), capacity)]
 
     # For each staircase: a size between two of its k + 1 steps counts for 1 / k per step below it.

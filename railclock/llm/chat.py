@@ -55,7 +55,7 @@ def format_conversations(
         .agg(
             F.count("json").alias("n_messages"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
-            F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
+            F.format_string('{"messages":[%s]}', F.array_join(in_order, ",")).alias("json"),
         )
     )
 
@@ -129,13 +129,15 @@ def _place(layer: Column | int, slot: Column | int) -> Column:
 
 def _said(subject: Column, faults: Mapping[str, Column]) -> Column:
     """The texts ``subject: fault`` for the faults that hold."""
-    texts = [F.when(holds, F.format_string(f"%s: {fault}", subject)) for fault, holds in faults.items()]
+    texts = (
+        F.when(holds, F.format_string(f"%s: {fault}", subject)) for fault, holds in faults.items()
+    )
     return F.array_compact(F.array(*texts))
 
 
 def _ledger(spoken: DataFrame, results: DataFrame) -> DataFrame:
     """One row per conversation and id: how often it is called and answered, and where first."""
-    calls = spoken.select("conv_id", "moment", "layer", F.posexplode("calls").alias("index", "made"))
+    calls = spoken.select("*", F.posexplode("calls").alias("index", "made"))
     origin = F.struct(_place(F.col("layer"), F.col("index") + 1).alias("place"), "made.name")
     needs = calls.select("conv_id", "moment", F.explode("made.depends_on").alias("id"))
     mentions = [

@@ -25,7 +25,7 @@ def count_vectors(sets: Sequence[np.ndarray]) -> np.ndarray:
 
 
 class CountTree:
-    """A bulk-loaded R-tree, in which box ``i`` holds entries ``FANOUT * i`` onward of the level below."""
+    """A bulk-loaded R-tree. Each box holds ``FANOUT`` consecutive entries of the level below."""
 
     def __init__(self, points: np.ndarray):
         self.order = _leaf_order(points, np.arange(len(points)))

@@ -81,7 +81,7 @@ class CopyRegister:
         self.collisions = Table(spark, f"{store}/collisions", COLLISIONS)
 
     def catch_up(self) -> None:
-        """Register the files that have arrived since the last call. A failed call can be repeated."""
+        """Register the files that are new since the last call. A failed call can be repeated."""
         arriving = read_parquet_stream(
             self.spark, self.source, DOCUMENTS, maxFilesPerTrigger=FILES_PER_BATCH
         )
@@ -126,7 +126,8 @@ class CopyRegister:
             .withColumn("variant", F.struct("digest", "content"))
         )
         variants = by_content.groupBy("variant").agg(*_group_figures())
-        regular = _decide(sightings.join(collisions, "digest", "left_anti"), self._entries(), "digest")
+        by_digest = sightings.join(collisions, "digest", "left_anti")
+        regular = _decide(by_digest, self._entries(), "digest")
         return regular.unionByName(_decide(by_content, variants, "variant"))
 
     @scratch_scope()
@@ -156,7 +157,7 @@ class CopyRegister:
         self.collisions.replace(known, progress=newest)
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
-        """Add the normalised ``content`` at each locator. If few files are named, only they open."""
+        """Add the ``content`` at each locator. If they name few files, only those open."""
         rows = self.spark.read.schema(DOCUMENTS).parquet(self.source, recursiveFileLookup=True)
         files = wanted.select("locator.file").distinct().take(MOST_NAMED_FILES + 1)
         if len(files) <= MOST_NAMED_FILES:

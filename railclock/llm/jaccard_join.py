@@ -33,7 +33,7 @@ from railclock.llm.batches import text_slices
 from railclock.llm.columns import document_key
 from railclock.llm.count_tree import CountTree, count_vectors
 from railclock.llm.relational import attach, merge_components, stored, stored_alone
-from railclock.llm.shingles import is_similar, routes, shingle_sets
+from railclock.llm.shingles import Route, is_similar, routes, shingle_sets
 
 SETS_SCHEMA = (
     "document struct<unnamed: boolean, doc_id: long, text_hash: long>, n_shingles long,"
@@ -67,7 +67,10 @@ def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     by sharing an id. Other columns are ignored.
     """
     return _grouped_documents(docs, similarity).select(
-        "document.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "component_size"
+        "document.doc_id",
+        "n_shingles",
+        F.col("first.doc_id").alias("component_id"),
+        "component_size",
     )
 
 
@@ -122,9 +125,11 @@ def _grouped_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return stored_alone(docs.sparkSession, build)
 
 
-def _describe(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _describe(
+    batches: Iterator[pa.RecordBatch], similarity: Similarity
+) -> Iterator[pa.RecordBatch]:
     """Each text's set size and digest. Only the first text with a set in this task has routes."""
-    route_type = pa.struct({"level": pa.int32(), "spare": pa.int32(), "cells": pa.list_(pa.int64())})
+    route_type = pa.struct(zip(Route._fields, [pa.int32(), pa.int32(), pa.list_(pa.int64())]))
     seen: set[bytes] = set()
     for batch in text_slices(batches):
         if len(seen) > MOST_REMEMBERED_SETS:
@@ -231,7 +236,7 @@ def _all_of(part: str) -> Column:
 
 
 def _link(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Search a tree of the ``indexed`` sets for each that ``probes``; return the merged components."""
+    """Search a tree of the ``indexed`` sets for each that ``probes``, and merge what links."""
     sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
     points = count_vectors(sets)
     indexed = np.flatnonzero(tile["indexed"].to_numpy())

@@ -46,7 +46,8 @@ def violations(value: Column, schema: Column, depth: int) -> Column:
     """What a variant gets wrong, as texts such as ``$.limit is out of range``, level by level."""
 
     def state(nodes: Column, found: Column) -> Column:
-        return F.struct(nodes.cast(NODES).alias("nodes"), found.cast("array<string>").alias("found"))
+        found = found.cast("array<string>")
+        return F.struct(nodes.cast(NODES).alias("nodes"), found.alias("found"))
 
     def descend(level: Column, _: Column) -> Column:
         found = F.concat(level["found"], F.flatten(F.transform(level["nodes"], _own_violations)))
@@ -93,7 +94,8 @@ def _own_violations(node: Column) -> Column:
     """What is wrong with a value itself, whatever its members or elements hold."""
 
     def about(names: Column, fault: str) -> Column:
-        return F.transform(names, lambda name: F.format_string(f"%s.%s {fault}", node["path"], name))
+        template = f"%s.%s {fault}"
+        return F.transform(names, lambda name: F.format_string(template, node["path"], name))
 
     def of_text(text: Column) -> Column:
         types = F.create_map(*(F.lit(part) for pair in TYPE_BY_OPENING.items() for part in pair))
@@ -101,15 +103,18 @@ def _own_violations(node: Column) -> Column:
         number = text.try_cast("double")
         # As text, one type and a list of types can be searched alike.
         allowed = _keyword(node, "type", "string")
-        is_whole = F.coalesce(number == F.rint(number), F.lit(False))
+        as_integer = allowed.contains("integer") & (number == F.rint(number)).eqNullSafe(True)
         listed = F.transform(_keyword(node, "enum", "array<variant>"), _as_json)
         too_small = number < _keyword(node, "minimum", "double")
         faults = {
-            "has the wrong type": ~(allowed.contains(kind) | allowed.contains("integer") & is_whole),
+            "has the wrong type": ~(allowed.contains(kind) | as_integer),
             "is not a listed value": ~F.array_contains(listed, text),
             "is out of range": too_small | (number > _keyword(node, "maximum", "double")),
         }
-        said = [F.when(holds, F.concat(node["path"], F.lit(f" {fault}"))) for fault, holds in faults.items()]
+        said = (
+            F.when(holds, F.format_string(f"%s {fault}", node["path"]))
+            for fault, holds in faults.items()
+        )
         return F.array_compact(F.array(*said))
 
     given = F.map_keys(node["value"].try_cast(MEMBERS))

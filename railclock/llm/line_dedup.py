@@ -125,7 +125,7 @@ def _connect(
 ) -> DataFrame:
     """Add to each distinct line its ``component``."""
     leaders = stored(
-        lines.groupBy("signature").agg(F.min("node").alias("leader"), F.count("*").alias("variants"))
+        lines.groupBy("signature").agg(F.expr("min(node) leader"), F.expr("count(*) variants"))
     )
     led = attach(lines, leaders, "signature", "variants", spread_by="node")
     same = leaders.where("variants > 1").selectExpr("signature AS low", "signature AS high")

@@ -13,12 +13,12 @@ from railclock.llm.batches import split_words
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, MIX_1, MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
-# A set is cut into this many groups per shingle by which a similar set may differ from it.
-GROUPS_PER_DIFFERENCE = Fraction(5, 4)
+# A set is cut into at least this many groups per shingle by which a similar set may differ.
+GROUPS_PER_DIFFERENCE = 1.25
 
 
 class Route(NamedTuple):
-    """The ``cells`` of a set cut into ``2 ** level`` groups, of which any ``spare`` may be left out."""
+    """The ``cells`` of a set cut into ``2 ** level`` groups. Any ``spare`` may be left out."""
 
     level: int
     spare: int
@@ -77,7 +77,7 @@ def routes(shingles: np.ndarray, threshold: Fraction) -> Iterator[Route]:
 
 def _level(size: int, threshold: Fraction) -> int:
     differences = size * threshold.denominator // threshold.numerator - size
-    groups = (differences + 1) * GROUPS_PER_DIFFERENCE.numerator // GROUPS_PER_DIFFERENCE.denominator
+    groups = int((differences + 1) * GROUPS_PER_DIFFERENCE)
     return groups.bit_length()
 
 

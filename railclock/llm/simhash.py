@@ -62,7 +62,8 @@ def near_pairs(
     A crowded bucket is joined in tiles by many tasks. Its size is estimated from every 32nd
     signature, which decides how it is joined and not what is found.
     """
-    masks = [F.lit(mask).cast("long") for mask in pigeonhole_masks(max_distance, signatures.count())]
+    layout = pigeonhole_masks(max_distance, signatures.count())
+    masks = [F.lit(mask).cast("long") for mask in layout]
 
     def bucket(side: str = "") -> Column:
         return F.expr(f"xxhash64({side}mask, {side}signature & {side}mask)")

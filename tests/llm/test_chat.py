@@ -11,11 +11,13 @@ from railclock.llm.queries import formatted_conversations
 from tests.llm.corpora import table_rows
 from tests.support import evaluate, records
 
-MESSAGES = f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string"
+MESSAGES = (
+    f"conv_id long, turn long, role string, text string, tool_calls {CALLS}, tool_call_id string"
+)
 TOOLS = {"echo": {"type": "object", "properties": {"n": {"type": "integer"}}}}
 
 
-def call(call_id: str | None, *needs: str, name: str = "echo", arguments: str | None = "{}") -> dict:
+def call(call_id: str | None, *needs: str, name: str = "echo", arguments: str | None = "{}"):
     return {"id": call_id, "name": name, "arguments": arguments, "depends_on": list(needs) or None}
 
 
@@ -49,10 +51,11 @@ def test_calls_follow_the_results_they_need_and_results_follow_their_calls(spark
         made = [{"id": id_, "name": "echo", "arguments": given.get(id_, {})} for id_ in ids]
         return [
             {"role": "assistant", "content": content, "tool_calls": made},
-            *({"role": "tool", "name": "echo", "tool_call_id": i, "content": f"for {i}"} for i in ids),
+            *(dict(role="tool", name="echo", tool_call_id=i, content=f"for {i}") for i in ids),
         ]
 
-    opening, closing = {"role": "user", "content": 'say "é"\n'}, {"role": "assistant", "content": "done"}
+    opening = {"role": "user", "content": 'say "é"\n'}
+    closing = {"role": "assistant", "content": "done"}
     expected = [opening, *step("on it", "a", "d"), *step("", "b"), *step("", "c"), closing]
     assert formatted(spark, rows) == [
         {"conv_id": 1, "part": 0, "n_messages": 9, "problems": [], "json": canonical(expected)}
@@ -69,7 +72,10 @@ def test_every_fault_is_named_and_no_message_is_dropped(spark):
         (answered(2, 1, call("a")) * 2, ["a: repeated call id", "a: repeated result"]),
         (answered(3, 1, call("a", "b"), call("b", "a")), [f"{i}: dependency cycle" for i in "ab"]),
         (answered(4, 1, call("a", "x")), ["x: needed but never called"]),
-        (answered(5, 1, call("a", "b")) + answered(5, 2, call("b")), ["b: needed before it is called"]),
+        (
+            answered(5, 1, call("a", "b")) + answered(5, 2, call("b")),
+            ["b: needed before it is called"],
+        ),
         (answered(6, 1, call("a")) + answered(6, 2, call("b", "a")), []),
         (answered(7, 1, call("a", name="other")), ["a: unknown tool"]),
         (answered(8, 1, call("a", arguments='{"n": 1} x')), ["a: arguments are not JSON"]),
@@ -128,7 +134,8 @@ def test_a_long_conversation_continues_in_further_rows(spark):
 def test_sample_conversations_survive_the_round_trip(spark, sample):
     expected: dict[int, list] = {}
     for row in sorted(table_rows(sample, "conversations"), key=lambda row: row["turn"]):
-        expected.setdefault(row["conv_id"], []).append({"role": row["role"], "content": row["text"]})
+        message = {"role": row["role"], "content": row["text"]}
+        expected.setdefault(row["conv_id"], []).append(message)
     found = formatted_conversations(spark, sample).select("conv_id", "json").collect()
     assert dict(found) == {conv_id: canonical(messages) for conv_id, messages in expected.items()}
 

@@ -38,7 +38,8 @@ def test_state_outlives_restarts_and_shared_digests_are_told_apart(spark, tmp_pa
     reopened().catch_up()
 
     late = tmp_path / "in coming" / "late.parquet"
-    write_documents(late, [(1, "c  d"), (2, ""), (10, "a b"), (10, "a b"), (None, "a b"), (3, "e f")])
+    copies = [(10, "a b"), (10, "a b"), (None, "a b")]
+    write_documents(late, [(1, "c  d"), (2, ""), (3, "e f"), *copies])
     os.utime(late, (0, 86_400))
     with monkeypatch.context() as broken, pytest.raises(Exception, match="ZeroDivisionError"):
         broken.setattr(CopyRegister, "_fetch", lambda *_: 1 / 0)
@@ -59,7 +60,8 @@ def test_one_row_of_each_text_stays_with_its_columns(spark):
     rows = [(1, " a"), (2, "a"), (3, "\n a"), (4, "A"), (5, long), (6, long + " "), (7, long + "x")]
     rows += [(8, "twice"), (8, "twice"), (None, "unnamed"), (9, "a\xa0")]
     rows += [(100 + copy, "hot") for copy in range(500)]
-    docs = documents(spark, [(*row, 1, 2, 3) for row in rows], "locator int, kept int, _metadata int")
+    clashing = "locator int, kept int, _metadata int"
+    docs = documents(spark, [(*row, 1, 2, 3) for row in rows], clashing)
     kept = drop_exact_copies(docs)
     assert kept.dtypes == docs.dtypes
     staying = (1, 2, 4, 5, 7, 8, None, 9, 100)

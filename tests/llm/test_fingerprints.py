@@ -12,7 +12,7 @@ from tests.support import bag, evaluate, records
 
 def estimates(spark, pairs: list[tuple]) -> list[list]:
     texts = documents(spark, [(n, *pair) for n, pair in enumerate(pairs)], "other string")
-    sketched = texts.repartition(1).select("doc_id", sketch("text").alias("a"), sketch("other").alias("b"))
+    sketched = texts.repartition(1).withColumns({"a": sketch("text"), "b": sketch("other")})
     a, b = F.col("a"), F.col("b")
     found = sketched.select("doc_id", resemblance(a, b), containment(a, b), distinct_shingles(a))
     return [list(row[1:]) for row in sorted(found.collect())]
@@ -25,7 +25,7 @@ def exact(text: str | None, other: str | None) -> list[float]:
 
 def test_sets_smaller_than_a_sketch_give_exact_figures(spark):
     words = prose(1, 100)
-    texts = [*ODD_TEXTS, "One two three", " ".join(words), " ".join(words[30:]), " ".join(words[:5])]
+    texts = [*ODD_TEXTS, "One two three", *map(" ".join, (words, words[30:], words[:5]))]
     pairs = [(text, other) for text in texts for other in texts]
     assert estimates(spark, pairs) == [pytest.approx(exact(*pair)) for pair in pairs]
 
@@ -60,8 +60,9 @@ def test_a_sketch_survives_being_written_as_text(spark):
 
 def test_sample_fingerprints_follow_the_texts_and_merge_by_source(spark, sample):
     docs = table_rows(sample)
-    found = {row["doc_id"]: row["fingerprint"] for row in records(document_fingerprints(spark, sample))}
-    assert len({(doc["text"], found[doc["doc_id"]]) for doc in docs}) == len({d["text"] for d in docs})
+    found = dict(document_fingerprints(spark, sample).select("doc_id", "fingerprint").collect())
+    pairs = {(doc["text"], found[doc["doc_id"]]) for doc in docs}
+    assert len(pairs) == len({doc["text"] for doc in docs})
     for row in records(source_fingerprints(spark, sample)):
         texts = [doc["text"] for doc in docs if doc["source"] == row["source"]]
         size = len(set().union(*(shingles_of(text, 5) for text in texts)))

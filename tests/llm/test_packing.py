@@ -21,7 +21,8 @@ def optimum(sizes: list[int], capacity: int, rooms: tuple[int, ...] = ()) -> int
     if not sizes:
         return len(rooms)
     size, *rest = sizes
-    choices = {(*rooms[:n], room - size, *rooms[n + 1 :]) for n, room in enumerate([*rooms, capacity])}
+    open_or_new = enumerate([*rooms, capacity])
+    choices = {(*rooms[:n], room - size, *rooms[n + 1 :]) for n, room in open_or_new}
     return min(optimum(rest, capacity, choice) for choice in choices if min(choice) >= 0)
 
 
@@ -99,7 +100,8 @@ def test_sample_pieces_equal_those_of_the_library_and_are_packed_tightly(spark,
 
 
 def test_sequences_give_back_the_ids_of_odd_documents(spark):
-    docs = [*enumerate(ODD_TEXTS), (None, "a <|endoftext|> b"), *[(50, "a " * 63)] * 2, (51, "a " * 64)]
+    docs = [*enumerate(ODD_TEXTS), (None, "a <|endoftext|> b")]
+    docs += [(50, "a " * 63), (50, "a " * 63), (51, "a " * 64)]
     pieces = token_pieces(documents(spark, docs), tokenizer_path(PACKING_TOKENIZER), 64, end_id=1)
     expected = pieces_by_library(docs, 64)
     assert bag(pieces) == bag(expected)

@@ -39,7 +39,8 @@ def test_every_word_is_in_one_passage_and_features_are_shares():
 def test_the_gradient_equals_finite_differences():
     draw = np.random.default_rng(1)
     bags, labels = passage_bags(pa.array([with_junk(1, 3), "short", None])), np.array([0, 1, 1])
-    model = AttentionModel(*(draw.normal(size=w.shape) / 2 for w in fit_attention(bags, labels[:1])))
+    shapes = [weights.shape for weights in fit_attention(bags, labels[:1])]
+    model = AttentionModel(*(draw.normal(size=shape) / 2 for shape in shapes))
 
     def loss(name: str, change: np.ndarray) -> float:
         score = model._replace(**{name: getattr(model, name) + change}).forward(bags).score
@@ -47,13 +48,14 @@ def test_the_gradient_equals_finite_differences():
 
     for name, slope in model.gradient(bags, labels)._asdict().items():
         step = 1e-6 * draw.normal(size=slope.shape)
-        assert loss(name, step) - loss(name, -step) == pytest.approx(2 * (slope * step).sum(), rel=1e-4)
+        difference = loss(name, step) - loss(name, -step)
+        assert difference == pytest.approx(2 * (slope * step).sum(), rel=1e-4)
 
 
 def test_document_labels_teach_the_model_which_passage_matters():
     draw = random.Random(2)
     spoiled = [draw.choice([None, draw.randrange(10)]) for _ in range(200)]
-    bags = passage_bags(pa.array([with_junk(seed, passage) for seed, passage in enumerate(spoiled)]))
+    bags = passage_bags(pa.array([with_junk(*case) for case in enumerate(spoiled)]))
     labels = np.array([passage is None for passage in spoiled], float)
     model = fit_attention(bags.select(np.arange(150)), labels[:150])
     unseen = model.forward(bags.select(np.arange(150, 200)))
@@ -97,6 +99,7 @@ def test_odd_rows_are_scored_by_their_text_alone_also_by_a_stored_model(spark, t
 @pytest.mark.parametrize(("known", "expected"), [([], 0.5), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_classes_every_text_gets_the_same_score(spark, known, expected):
     docs = documents(spark, [(1, "a"), (2, "B!!"), (3, None)])
-    score = quality.quality_score(quality.fit_quality_model(docs, literal_frame(spark, known, LABELS)))
+    model = quality.fit_quality_model(docs, literal_frame(spark, known, LABELS))
+    score = quality.quality_score(model)
     assert bag(docs.select(score)) == {(expected,): 3}
     assert documents(spark, []).select(score).isEmpty()

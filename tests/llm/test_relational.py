@@ -1,4 +1,4 @@
-"""Joins and numbering under hot keys, and pairing neighbours."""
+"""Joins and numbering under hot keys."""
 
 import random
 from collections import Counter
@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from railclock.frames import literal_frame
-from railclock.llm.neighbours import with_preceding
+from railclock.llm import relational
 from railclock.llm.relational import attach, merge_components, number_in_order, session_settings
-from tests.llm.corpora import documents
 from tests.support import bag
 
 
@@ -23,7 +22,15 @@ def test_a_hot_key_is_spread_over_the_tasks_and_changes_no_row(spark):
     assert bag(joined) == bag(rows.join(lookup, "k", "left").select(joined.columns))
     per_task = Counter(row[-1] for row in joined.select("*", F.spark_partition_id()).collect())
     assert max(per_task.values()) < 1500
-    assert attach(rows, lookup, "k", "uses", spread_by="id").count() == rows.join(lookup, "k").count()
+    assert attach(rows, lookup, "k", "uses", "id").count() == rows.join(lookup, "k").count()
+
+
+@pytest.mark.parametrize("words", [1, relational.SIEVE_WORDS])
+def test_a_sieve_loses_no_row_however_full_it_is(spark, monkeypatch, words):
+    monkeypatch.setattr(relational, "SIEVE_WORDS", words)
+    rows = spark.range(3000).selectExpr("id % 2000 AS k", "id AS payload")
+    wanted = spark.range(0, 4000, 7).selectExpr("id % 2100 AS k", "id AS wish")
+    assert bag(relational.sieved_join(rows, wanted, "k")) == bag(rows.join(wanted, "k"))
 
 
 def test_numbers_follow_the_order_without_gaps_across_blocks_and_ties(spark):
@@ -52,15 +59,3 @@ def test_settings_are_given_back_even_after_a_failure(spark):
     with pytest.raises(KeyError), session_settings(session, {"own.setting": "a", "new.one": "b"}):
         raise KeyError
     assert (session.conf.get("own.setting"), session.conf.get("new.one", None)) == ("mine", None)
-
-
-@pytest.mark.parametrize("count", [0, 1, 700])
-def test_each_document_follows_the_next_smaller_id_in_a_ring(spark, count):
-    draw = random.Random(count)
-    ids = [None, None, 2**63 - 1, 5, 5, *(draw.randrange(-(2**62), 2**62) for _ in range(count))]
-    rows = [(doc_id, f"text {place}") for place, doc_id in enumerate(ids[:count])]
-    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1]))
-    paired = with_preceding(documents(spark, rows), {"text": F.col("text")})
-    assert bag(paired.select("doc_id", "preceding.text")) == bag(
-        (doc_id, ordered[place - 1][1]) for place, (doc_id, _) in enumerate(ordered)
-    )

@@ -25,7 +25,8 @@ from tests.support import bag, records
 # Made-up fragments at whose joints pre-tokenizers and normalisers have special rules.
 FRAGMENTS = [
     *(" ", "  ", "\n", "\t", "\r\n", "\xa0", "\x85", " ", "　", "\x1c", "\x00"),
-    *("'", "'re", "'ll", "'s", "r", "e", "l", "the", "ing", "A", "7", "00", ".", "!", "--", "<", "|>"),
+    *("'", "'re", "'ll", "'s", "r", "e", "l", "the", "ing", "A", "7", "00"),
+    *(".", "!", "--", "<", "|>"),
     *("é", "à", "́", "̸", "İ", "Σ", "中", "😀", "<|endoftext|>", "<|startoftext|>"),
 ]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(max_size=20)
@@ -77,7 +78,8 @@ def test_segments_encode_as_the_whole_text_does(cutting, text):
 def test_texts_stay_whole_for_a_tokenizer_that_cutting_would_change():
     tokenizer = Tokenizer.from_file(tokenizer_path(COUNTING_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
-    assert Segmenter(tokenizer).split(pa.array(["a b, c", None, "d"]))[0].to_pylist() == ["a b, c", "d"]
+    parts, _ = Segmenter(tokenizer).split(pa.array(["a b, c", None, "d"]))
+    assert parts.to_pylist() == ["a b, c", "d"]
 
 
 def test_a_full_memo_starts_afresh_with_the_same_results(memo, monkeypatch):
@@ -96,7 +98,8 @@ def test_slices_keep_every_row_in_order(monkeypatch):
 
 
 def test_tables_answer_truncation_and_budget_questions(spark, tokenizer):
-    texts = [text and text[:300] for text in ODD_TEXTS] + ["unquestionably <|endoftext|>'re\n\nx"] * 2
+    texts = [text and text[:300] for text in ODD_TEXTS]
+    texts += ["unquestionably <|endoftext|>'re\n\nx"] * 2
     docs = documents(spark, [(None, text, 1) for text in texts], "prefix_tokens int")
     table, cuts, budgets = F.col("prefix_tokens"), (-1, 0, 9, 10**6), range(12)
     found = prefix_token_counts(docs, tokenizer_path(COUNTING_TOKENIZER)).select(
