@@ -1,13 +1,57 @@
-"""The shared Spark session and data sets."""
+"""The shared Spark session and data sets.
 
+A test on a few rows leaves most cores idle. Those that need nothing but a session, the data sets
+and a folder therefore run first and side by side, each in a session of its own.
+"""
+
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from railclock.session import build_session
+from railclock.session import apply_defaults, build_session
 from tests.networks import awkward_network, extreme_network, small_network
 
+DATA_SETS = {"sample", "awkward", "extreme", "silent"}
+TESTS_AT_A_TIME = 5
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: not _stands_alone(item))
+    for item in filter(_stands_alone, items):
+        item.fixturenames.append("side_by_side")
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Wait for a test that is already running, and leave all others to pytest."""
+    if not _stands_alone(pyfuncitem):
+        return None
+    pyfuncitem.funcargs["side_by_side"][pyfuncitem].result()
+    return True
+
+
+@pytest.fixture(scope="session")
+def side_by_side(request, spark, tmp_path_factory):
+    """A running call of each selected test that stands alone."""
+
+    def argument(name: str):
+        if name in DATA_SETS:
+            return request.getfixturevalue(name)
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        session = spark.newSession()
+        apply_defaults(session)
+        return session
+
+    pool, calls = ThreadPoolExecutor(TESTS_AT_A_TIME), {}
+    for item in filter(_stands_alone, request.session.items):
+        fixtures = {name: argument(name) for name in _fixtures_of(item)}
+        calls[item] = pool.submit(item.function, **_parameters_of(item), **fixtures)
+    yield calls
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,3 +89,16 @@ def extreme(tmp_path_factory) -> str:
 def silent(tmp_path_factory) -> str:
     """A source folder with a timetable, but no realtime data and no deliveries."""
     return small_network().write(tmp_path_factory.mktemp("silent"))
+
+
+def _stands_alone(item: pytest.Function) -> bool:
+    is_here = item.path.is_relative_to(Path(__file__).parent)
+    return is_here and _fixtures_of(item) - DATA_SETS - {"tmp_path"} == {"spark"}
+
+
+def _fixtures_of(item: pytest.Function) -> set[str]:
+    return inspect.signature(item.function).parameters.keys() - _parameters_of(item).keys()
+
+
+def _parameters_of(item: pytest.Function) -> dict:
+    return item.callspec.params if hasattr(item, "callspec") else {}
