@@ -3,7 +3,8 @@
 Pieces are dealt to partitions of bounded size and packed by best-fit decreasing. A partition
 whose number of sequences equals its lower bound is packed optimally, and is done. Partitions
 with a gap exchange the documents of their unfilled sequences and pack them again, until no gap
-is left or an exchange saves nothing. Only lengths take part; token ids are joined on at the end.
+is left or an exchange saves next to nothing. Only lengths take part; token ids are joined on at
+the end.
 """
 
 import math
@@ -26,6 +27,9 @@ SEGMENTS_PER_CALL = 1024
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
+# Another exchange follows only if the last saved at least this share of the sequences it moved.
+LEAST_SAVING = 0.001
+
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 PLACES_SCHEMA = (
     "item long, tie_break long, length long, sequence_id long, offset long,"
@@ -140,7 +144,7 @@ def _place(items: DataFrame, capacity: int, pieces_per_partition: int) -> DataFr
         sequences, released, released_sequences = placed.agg(
             F.count_if(opens), F.count_if("released"), F.count_if(opens & F.col("released"))
         ).first()
-        if not released or sequences == sequences_before:
+        if not released or sequences > sequences_before * (1 - LEAST_SAVING):
             return union_all([*settled, placed]).select("item", "sequence_id", "offset", "gap")
         settled.append(placed.where("NOT released"))
         exchange, sequences_before = exchange + 1, released_sequences
