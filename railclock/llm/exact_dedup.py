@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from railclock.llm.columns import or_empty
-from railclock.llm.relational import attach, session_settings, stored
+from railclock.llm.relational import attach, session_settings, stored, stored_alone
 from railclock.sources.files import read_parquet_stream
 from railclock.storage.scratch import scratch_folder, scratch_scope
 from railclock.storage.table import Table
@@ -88,7 +88,7 @@ class CopyRegister:
         sightings = arriving.select(
             "doc_id",
             self.digest(normalised("text")).alias("digest"),
-            _locator(),
+            _locator(arriving),
             F.unix_micros(F.current_timestamp()).alias("logged_at"),
         )
         log = f"{self.store}/sightings"
@@ -162,7 +162,7 @@ class CopyRegister:
         files = wanted.select("locator.file").distinct().take(MOST_NAMED_FILES + 1)
         if len(files) <= MOST_NAMED_FILES:
             rows = rows.where(F.col("_metadata.file_path").isin([row.file for row in files]))
-        located = rows.select(_locator(), "text").join(_broadcast_if_few(wanted), "locator")
+        located = rows.select(_locator(rows), "text").join(_broadcast_if_few(wanted), "locator")
         return located.select(*wanted.columns, normalised("text").alias("content"))
 
     def _sightings(self) -> DataFrame:
@@ -190,23 +190,32 @@ def find_exact_copies(spark: SparkSession, source: str) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """One row of each group of equal texts, with all its columns. An empty table stays empty.
 
-    The rows are first landed in the shared checkpoint folder, which gives each its locator.
+    Rows need a locator. Unless they come straight from a Parquet table, they are therefore first
+    landed in the shared checkpoint folder.
     """
-    spark = docs.sparkSession
-    landing = f"{scratch_folder(spark)}/documents"
-    # Numbered names keep other columns from clashing with the file metadata.
-    names = [name if name in ("doc_id", "text") else f"c{i}" for i, name in enumerate(docs.columns)]
-    renamed = docs.toDF(*names)
-    renamed.write.parquet(landing)
-    dropped = stored(find_exact_copies(spark, landing).where("NOT kept").select("locator"))
-    landed = spark.read.schema(renamed.schema).parquet(landing).select("*", _locator())
-    kept = landed.join(_broadcast_if_few(dropped), "locator", "left_anti")
-    return kept.select(*names).toDF(*docs.columns)
-
-
-def _locator() -> Column:
-    file, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    return F.struct(file.alias("file"), row.alias("row")).alias("locator")
+    if _parquet_path(docs) is None:
+        docs = stored(docs)
+    spark, source = docs.sparkSession, _parquet_path(docs)
+    dropped = stored_alone(
+        spark, lambda: find_exact_copies(spark, source).where("NOT kept").select("locator")
+    )
+    located = docs.select(F.struct("*").alias("record"), _locator(docs))
+    return located.join(_broadcast_if_few(dropped), "locator", "left_anti").select("record.*")
+
+
+def _parquet_path(rows: DataFrame) -> str | None:
+    """The path of the one unpartitioned Parquet table that ``rows`` are a plain scan of, if any."""
+    plan = rows._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return None
+    paths = plan.relation().location().rootPaths()
+    is_plain = paths.size() == 1 and plan.relation().partitionSchema().isEmpty()
+    return paths.head().toString() if is_plain and plan.relation().options().size() <= 1 else None
+
+
+def _locator(scan: DataFrame) -> Column:
+    origin = scan.metadataColumn("_metadata")
+    return F.struct(origin.file_path.alias("file"), origin.row_index.alias("row")).alias("locator")
 
 
 def _group_figures() -> tuple[Column, Column]:
