@@ -42,6 +42,8 @@ STATE_SETTINGS = {
     f"{STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A call runs one batch, so a partition's store is closed as soon as it has been committed.
+    f"{STATE_STORE}.unloadOnCommit": "true",
     # All partitions on an executor share one allowance of memory, and reserve no disk in advance.
     f"{STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
