@@ -58,10 +58,9 @@ def fit_quality_model(
     )
     so_far = F.sum("passages").over(Window.orderBy("lot"))
     within = examples.withColumn("so_far", so_far).where(F.col("so_far") <= most_passages)
-    sample = within.toArrow().sort_by("lot")
-    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
-    bags = Bags(features, running_starts(sample["passages"].to_numpy()))
-    return fit_attention(bags, sample["label"].to_numpy())
+    model = _fit_sample(within.toArrow().sort_by("lot"))
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def quality_score(model: AttentionModel, text: Column | str = "text") -> Column:
@@ -97,6 +96,12 @@ def load_model(spark: SparkSession, path: str) -> AttentionModel:
     return AttentionModel(**{row.name: np.reshape(row.weights, row.shape) for row in rows})
 
 
+def _fit_sample(sample: pa.Table) -> AttentionModel:
+    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+    bags = Bags(features, running_starts(sample["passages"].to_numpy()))
+    return fit_attention(bags, sample["label"].to_numpy())
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         features, starts = passage_bags(batch["text"])
