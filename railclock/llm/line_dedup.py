@@ -77,20 +77,16 @@ def line_words(line: Column) -> Column:
 
 
 def line_signatures(texts: DataFrame) -> DataFrame:
-    """Each line with a word: its ``document``, ``number``, 128-bit ``digest`` and ``signature``."""
+    """Each line with a word: its ``document``, ``number``, ``digest`` and ``signature``.
+
+    Lines are taken as equal if they agree in all 128 bits of the last two.
+    """
     lines = texts.select("document.*", F.posexplode(_lines(F.col("text"))).alias("number", "line"))
-    # Through a generator, the words are computed once and not again for every use.
-    split = lines.select("*", F.explode(F.array(line_words(F.col("line")))).alias("words"))
-    halves = {"upper": F.xxhash64("words"), "lower": F.xxhash64(F.lit("lower"), "words")}
-    keys = [*lines.drop("line").columns, *halves]
-    each_word = split.withColumns(halves).select(*keys, F.explode(F.array_distinct("words")))
-    signed = simhash(each_word.withColumn("feature", F.xxhash64("col")), keys)
-    return signed.select(
-        F.struct(*texts.select("document.*").columns).alias("document"),
-        "number",
-        F.struct(*halves).alias("digest"),
-        "signature",
-    )
+    split = lines.withColumn("words", line_words(F.col("line")))
+    described = {"digest": F.xxhash64("words"), "features": F.array_distinct("words")}
+    document = texts.select("document.*").columns
+    signed = simhash(split.withColumns(described), [*document, "number", "digest"])
+    return signed.select(F.struct(*document).alias("document"), "number", "digest", "signature")
 
 
 def _lines(text: Column) -> Column:

@@ -14,7 +14,11 @@ from railclock.llm.relational import MOST_HOT_KEYS, stored
 
 BITS = 64
 
-# One sum counts the votes for two bits, in the two halves of a long.
+# The votes of this many features are first added up in the 4-bit fields of four longs.
+FEATURES_PER_BUNDLE = 7
+NIBBLES = 0x1111111111111111
+
+# One sum then counts the votes for two bits, in the two halves of a long.
 SUMS = 32
 LANES = 1 | 1 << SUMS
 MAJORITY_BIT = 30
@@ -27,14 +31,33 @@ SIGNATURES_PER_TILE = 2048
 SIZE_ESTIMATE_STRIDE = 32
 
 
-def simhash(features: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of ``keys``, the ``signature`` with the bits that most ``feature`` hashes have."""
-    sums = [F.expr(f"sum(feature >> {bit} & {LANES}) AS votes_{bit}") for bit in range(SUMS)]
+def simhash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of ``keys``, the ``signature`` with the bits that most of its ``features`` hash to.
+
+    ``features`` is an array without nulls. A group with no feature gives no row.
+    """
+    step, places = FEATURES_PER_BUNDLE, range(FEATURES_PER_BUNDLE)
+    starts = f"if(size(features) > 0, sequence(0, size(features) - 1, {step}), NULL)"
+    hashes = (f"if({n} < voters, xxhash64(get(features, start + {n})), 0) hash_{n}" for n in places)
+    nibbles = (
+        " + ".join(f"(hash_{n} >> {shift} & {NIBBLES})" for n in places) + f" AS nibbles_{shift}"
+        for shift in range(4)
+    )
+    bundles = (
+        rows.selectExpr(*keys, "features", f"explode({starts}) AS start")
+        .withColumn("voters", F.expr(f"least(size(features) - start, {step})"))
+        .selectExpr(*keys, "voters", *hashes)
+        .selectExpr(*keys, "voters", *nibbles)
+    )
+    sums = [
+        F.expr(f"sum(nibbles_{bit % 4} >> {bit - bit % 4} & {0xF * LANES}) AS votes_{bit}")
+        for bit in range(SUMS)
+    ]
     # Raised by this bias, a count sets its majority bit exactly if it is above half of all.
-    bias = F.expr(f"({(1 << MAJORITY_BIT) - 1} - count(*) div 2) * {LANES} AS bias")
+    bias = F.expr(f"({(1 << MAJORITY_BIT) - 1} - sum(voters) div 2) * {LANES} AS bias")
     bits = (f"((votes_{bit} + bias) >> {MAJORITY_BIT} & {LANES}) << {bit}" for bit in range(SUMS))
     signature = F.expr(" | ".join(f"({bit})" for bit in bits)).alias("signature")
-    return features.groupBy(*keys).agg(bias, *sums).select(*keys, signature)
+    return bundles.groupBy(*keys).agg(bias, *sums).select(*keys, signature)
 
 
 def pigeonhole_masks(max_distance: int, signatures: int) -> list[int]:

@@ -36,11 +36,12 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def test_a_signature_has_the_bits_of_the_majority(spark):
-    draw = random.Random(1)
-    groups = [[draw.getrandbits(64) for _ in range(size)] for size in (1, 2, 3, 10, 999)]
-    rows = [(n, signed(value)) for n, hashes in enumerate(groups) for value in hashes]
-    found = simhash(literal_frame(spark, rows, "n int, feature long"), ["n"])
-    assert bag(found) == bag((n, signed(majority(hashes))) for n, hashes in enumerate(groups))
+    words, sizes = ["same"] * 20 + prose(1, 999), (1, 2, 6, 7, 8, 14, 25, 60, 999)
+    hashes = evaluate(spark, F.xxhash64("word"), "word string", words)
+    spans = [slice(start, start + size) for start in (0, 20) for size in sizes]
+    rows = [(-1, []), *((n, words[span]) for n, span in enumerate(spans))]
+    found = simhash(literal_frame(spark, rows, "n int, features array<string>"), ["n"])
+    assert bag(found) == bag((n, signed(majority(hashes[span]))) for n, span in enumerate(spans))
 
 
 @pytest.mark.parametrize("signatures", [0, 10**6, 10**12])
