@@ -89,6 +89,25 @@ def line_signatures(texts: DataFrame) -> DataFrame:
     return signed.select(F.struct(*document).alias("document"), "number", "digest", "signature")
 
 
+def similar_pairs(pairs: DataFrame, contents: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The pairs of nodes, ``left`` and ``right``, whose lines are similar enough.
+
+    ``contents`` has each ``node``, about how many pairs it is ``shared_by``, and its ``content``.
+    """
+    filled = pairs
+    for side, other in (("right", "left"), ("left", "right")):
+        lookup = contents.toDF(side, "shared_by", f"{side}_content")
+        filled = attach(filled, lookup, side, "shared_by", spread_by=other).drop("shared_by")
+    share = 1 - likeness.min_similarity
+    longer = "bigint(greatest(length(left_content), length(right_content)))"
+    most_edits = F.expr(f"int({longer} * {share.numerator} div {share.denominator})")
+    left, right = F.split("left_content", " "), F.split("right_content", " ")
+    # With a limit, the distance is -1 if it is greater.
+    distance = F.call_function("levenshtein", *_without_common_ends(left, right), most_edits)
+    is_similar = (_edits_word_by_word(left, right) <= most_edits) | (distance >= 0)
+    return filled.where(is_similar).select(*pairs.columns)
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -138,12 +157,12 @@ def _connect(
         )
     )
     alone = lines.select("signature", "node", "place", F.col("node").alias("component"))
-    grouped = stored(merge_components(alone, _verified(tried, contents, likeness)))
+    grouped = stored(merge_components(alone, similar_pairs(tried, contents, likeness)))
 
     untried = stored(_unconnected(comparable, grouped).join(tried, ["left", "right"], "left_anti"))
     if untried.isEmpty():
         return grouped
-    found = _verified(untried, contents, likeness)
+    found = similar_pairs(untried, contents, likeness)
     links = found.selectExpr("low_component AS left", "high_component AS right")
     return merge_components(grouped, links)
 
@@ -178,20 +197,6 @@ def _unconnected(comparable: DataFrame, grouped: DataFrame) -> DataFrame:
     return apart.drop("low", "high")
 
 
-def _verified(pairs: DataFrame, contents: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """The pairs of nodes, ``left`` and ``right``, whose lines are similar enough."""
-    filled = pairs
-    for side, other in (("right", "left"), ("left", "right")):
-        lookup = contents.toDF(side, "shared_by", f"{side}_content")
-        filled = attach(filled, lookup, side, "shared_by", spread_by=other).drop("shared_by")
-    share = 1 - likeness.min_similarity
-    longer = "bigint(greatest(length(left_content), length(right_content)))"
-    most_edits = f"int({longer} * {share.numerator} div {share.denominator})"
-    is_similar = f"levenshtein(left_content, right_content, {most_edits}) >= 0"
-    bound = _edits_word_by_word(F.col("left_content"), F.col("right_content"))
-    return filled.where((bound <= F.expr(most_edits)) | F.expr(is_similar)).select(*pairs.columns)
-
-
 def _edits_word_by_word(one: Column, other: Column) -> Column:
     """An upper bound on the edit distance that takes linear time, where that takes quadratic."""
 
@@ -200,5 +205,18 @@ def _edits_word_by_word(one: Column, other: Column) -> Column:
         differing = F.coalesce(F.levenshtein(word, opposite), unmatched)
         return F.when(word == opposite, 0).otherwise(differing)
 
-    per_word = F.zip_with(F.split(one, " "), F.split(other, " "), edits)
-    return F.aggregate(per_word, F.lit(0), lambda total, more: total + more)
+    return F.aggregate(F.zip_with(one, other, edits), F.lit(0), lambda total, more: total + more)
+
+
+def _without_common_ends(one: Column, other: Column) -> list[Column]:
+    """Two lines without the words that both begin and end with. That keeps their edit distance."""
+
+    def common(words: Column, opposite: Column) -> Column:
+        same = F.zip_with(words, opposite, lambda word, match: word.eqNullSafe(match))
+        return F.array_position(F.array_append(same, False), False).cast("int") - 1
+
+    start = common(one, other)
+    end = common(F.reverse(one), F.reverse(other))
+    cut = F.least(start + end, F.size(one), F.size(other))
+    middles = (F.slice(words, start + 1, F.size(words) - cut) for words in (one, other))
+    return [F.array_join(F.array_append(middle, ""), " ") for middle in middles]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railclock.frames import literal_frame
-from railclock.llm.line_dedup import LineLikeness, dedup_lines
+from railclock.llm.line_dedup import LineLikeness, dedup_lines, similar_pairs
 from railclock.llm.simhash import near_pairs, pigeonhole_masks, simhash
 from tests.llm.corpora import connected, documents, edited, prose
 from tests.support import bag, evaluate
@@ -104,6 +104,19 @@ def test_the_first_line_of_each_connected_group_stays(spark):
     assert bag(dedup_lines(docs, LineLikeness(7, Fraction(7, 8)))) == bag(expected)
 
 
+def test_the_shortcuts_of_the_verification_agree_with_the_plain_distance(spark):
+    draw = random.Random(5)
+    lines = {" ".join(draw.choices(["a", "ab", "bcd"], k=draw.randint(1, 6))) for _ in range(90)}
+    nodes = [(node, 1, line) for node, line in enumerate(sorted(lines))]
+    contents = literal_frame(spark, nodes, "node long, shared_by long, content string")
+    pairs = literal_frame(spark, combinations(range(len(nodes)), 2), "left long, right long")
+    assert bag(similar_pairs(pairs, contents, LineLikeness(min_similarity=Fraction(3, 4)))) == bag(
+        (left, right)
+        for (left, _, one), (right, _, other) in combinations(nodes, 2)
+        if 4 * edit_distance(one, other) <= max(len(one), len(other))
+    )
+
+
 def test_odd_rows_have_their_defined_results(spark):
     long = prose(4, 3000)
     cases = [
