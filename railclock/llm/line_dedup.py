@@ -17,8 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.llm.columns import document_key, let
-from railclock.llm.relational import attach, merge_components, sieved_join, stored, stored_alone
+from railclock.llm.relational import (
+    attach,
+    merge_components,
+    session_settings,
+    sieved_join,
+    stored,
+    stored_alone,
+)
 from railclock.llm.simhash import near_pairs, simhash
+from railclock.session import hash_join_setting
 
 # Besides spaces, whatever is not a letter, a mark or a digit separates words. For lines within
 # Latin-1 the same characters are spelled out, which makes the pattern a table lookup.
@@ -50,8 +58,9 @@ def dedup_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> Dat
     with the same id and text count as one and give one row. An empty table gives no rows. Other
     columns pass through, unless one is named ``removed_lines``.
     """
-    texts = docs.select(document_key().alias("document"), "text")
-    removals = stored_alone(docs.sparkSession, lambda: _removals(texts, likeness))
+    spark, texts = docs.sparkSession, docs.select(document_key().alias("document"), "text")
+    with session_settings(spark, hash_join_setting(spark)):
+        removals = stored_alone(spark, lambda: _removals(texts, likeness))
     record = docs.drop("removed_lines")
     rows = record.select(document_key().alias("document"), F.struct("*").alias("record"))
     joined = rows.dropDuplicates(["document"]).join(removals, "document", "left")
