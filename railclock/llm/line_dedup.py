@@ -46,7 +46,7 @@ class LineLikeness:
     """When two lines link. Edit similarity is 1 minus the edits per character of the longer."""
 
     max_distance: int = 3
-    min_similarity: Fraction = Fraction(9, 10)
+    min_similarity: Fraction | float = 0.9
 
 
 def dedup_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
@@ -107,7 +107,7 @@ def similar_pairs(pairs: DataFrame, contents: DataFrame, likeness: LineLikeness)
     for side, other in (("right", "left"), ("left", "right")):
         lookup = contents.toDF(side, "shared_by", f"{side}_content")
         filled = attach(filled, lookup, side, "shared_by", spread_by=other).drop("shared_by")
-    share = 1 - likeness.min_similarity
+    share = 1 - Fraction(str(likeness.min_similarity))
     longer = "bigint(greatest(length(left_content), length(right_content)))"
     most_edits = F.expr(f"int({longer} * {share.numerator} div {share.denominator})")
     left, right = F.split("left_content", " "), F.split("right_content", " ")
