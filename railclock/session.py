@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Otherwise the whole plan is formatted for that page again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
