@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from railclock.llm.batches import text_slices
 from railclock.llm.columns import document_key
 from railclock.llm.count_tree import CountTree, count_vectors
-from railclock.llm.relational import attach, merge_components, stored, stored_alone
+from railclock.llm.relational import attach, merge_components, sieved_join, stored, stored_alone
 from railclock.llm.shingles import Route, is_similar, routes, shingle_sets
 
 SETS_SCHEMA = (
@@ -178,8 +178,8 @@ def _neighbourhoods(sets: DataFrame, distinct_sets: DataFrame) -> DataFrame:
 
 def _link_neighbourhoods(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node`` that is in a neighbourhood."""
-    nodes = members.select("node", "document").distinct()
-    node_texts = stored(texts.join(nodes, "document").dropDuplicates(["document"]).drop("document"))
+    fetched = sieved_join(texts, members.select("node", "document").distinct(), "document")
+    node_texts = stored(fetched.dropDuplicates(["document"]).drop("document"))
 
     def links(tiles: DataFrame) -> DataFrame:
         filled = tiles.select("pivot", "block", "batch", "node", "component", "indexed", "probes")
