@@ -51,10 +51,12 @@ class Similarity:
     """When two documents link, and about how many shingles one task compares at a time."""
 
     shingle_words: int = 5
-    threshold: Fraction = Fraction(4, 5)
+    threshold: Fraction | float = 0.8
     shingles_per_block: int = 500_000
 
     def __post_init__(self):
+        # As a fraction, the threshold also decides the pairs that lie exactly on it.
+        object.__setattr__(self, "threshold", Fraction(str(self.threshold)))
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("shingles need a word, and the threshold must lie in (0, 1]")
 
