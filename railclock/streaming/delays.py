@@ -74,7 +74,8 @@ def start_hourly_summary(
 
     Hours never close: predictions lie in the future, so one wild value would push a
     watermark past live hours. Each batch is instead added to a stored histogram of delays,
-    and the days that it touched are summarized again.
+    and the days that it touched are summarized again. The histogram covers unlisted routes
+    too, so the first batch after a change of the route list can summarize all days anew.
     """
     summary = hourly_summary(warehouse)
     counts = warehouse.stream_table("route_delay_counts", COUNTS_SCHEMA, epoch_day(ARRIVAL))
@@ -85,9 +86,12 @@ def start_hourly_summary(
             added = materialize(hourly_delay_counts(fact, "route_id"))
             together = counts.read_partitions_of(added).unionByName(added)
             counts.replace_partitions(hourly_delay_counts(together, "route_id"), batch_id)
-        listed = in_scope(counts.read_last_write(), warehouse.route_scope())
-        rows = route_delay_summary(listed, tolerance)
+        route_list = warehouse.stamps().route_list
+        same_routes = summary.progress() == route_list
+        due = counts.read_last_write() if same_routes else counts.read()
+        rows = route_delay_summary(in_scope(due, warehouse.route_scope()), tolerance)
         require_schema(rows, ROUTE_SUMMARY_SCHEMA)
-        summary.replace_partitions(rows, batch_id)
+        write = summary.replace_partitions if same_routes else summary.replace
+        write(rows, route_list)
 
     return start_batches(staged_predictions(updates), handle, warehouse, "hourly_summary", every)

@@ -106,6 +106,18 @@ def test_the_summary_counts_late_rows_and_no_batch_twice(spark, silent, tmp_path
     assert bag(summary.read()) == bag(defined_result("route_delay_summary", whole))
 
 
+def test_a_new_route_list_reaches_the_days_that_no_batch_touches(spark, silent, tmp_path):
+    job = Harness(spark, silent, tmp_path, delays.start_hourly_summary)
+    on_b, days_later = {"trip_id": "0800_B", "route_id": "B"}, 3 * 86_400
+    job.deliver(update(0, 10), update(0, 20, **on_b))
+    summary = delays.hourly_summary(job.warehouse)
+    assert bag(summary.read().select("route_id")) == bag([("A",)])
+    job.warehouse.route_list.replace(literal_frame(spark, zip("B"), "route_id string"))
+    job.deliver(update(5, days_later, **on_b))
+    shown = summary.read().select("route_id", "avg_predicted_delay_seconds")
+    assert bag(shown) == bag([("B", 20), ("B", days_later)])
+
+
 def test_a_late_capture_does_not_overwrite_a_newer_arrival(spark, silent, tmp_path):
     job = Harness(spark, silent, tmp_path, monitors.start_current_arrivals)
     job.deliver(update(-5, 120), update(-5, 60), update(-1, None))
