@@ -44,6 +44,11 @@ MONITORS = {
     "late-trip-alerts": alerts.start_late_trip_alerts,
 }
 
+# A backlog is taken in batches of about this size, and progress is saved after each. Files are
+# not in capture order, so a monitor that needs that order takes all that has arrived at once.
+BYTES_PER_BATCH = 32 << 30
+IN_CAPTURE_ORDER = {"late-trip-alerts"}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
@@ -141,7 +146,9 @@ def _catch_up(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _follow(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Bring a monitor up to date with the whole history, the source's part included."""
-    updates = warehouse.stream_stop_updates(f"{warehouse.root}/checkpoints/{options.monitor}.start")
+    start_note = f"{warehouse.root}/checkpoints/{options.monitor}.start"
+    bound = {} if options.monitor in IN_CAPTURE_ORDER else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    updates = warehouse.stream_stop_updates(start_note, **bound)
     MONITORS[options.monitor](updates, warehouse, options.every).awaitTermination()
 
 

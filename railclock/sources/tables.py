@@ -43,8 +43,11 @@ class RawTables(ABC):
         """The raw prediction history."""
 
     @abstractmethod
-    def stream_stop_updates(self, start_note: str) -> DataFrame:
-        """All of that history as a stream, which may note in a file how it first started."""
+    def stream_stop_updates(self, start_note: str, **options) -> DataFrame:
+        """All of that history as a stream, which may note in a file how it first started.
+
+        ``options`` are those of Spark's file source, such as a bound on a batch.
+        """
 
     @abstractmethod
     def timetable(self, table: str, variant: str = schemas.SUPPLEMENTED) -> DataFrame:
@@ -78,8 +81,9 @@ class SourceFolder(RawTables):
     def stop_updates(self) -> DataFrame:
         return self._read("rt_stop_updates", schemas.STOP_UPDATES)
 
-    def stream_stop_updates(self, start_note: str) -> DataFrame:
-        return read_parquet_stream(self.spark, self._path("rt_stop_updates"), schemas.STOP_UPDATES)
+    def stream_stop_updates(self, start_note: str, **options) -> DataFrame:
+        path = self._path("rt_stop_updates")
+        return read_parquet_stream(self.spark, path, schemas.STOP_UPDATES, **options)
 
     def timetable(self, table: str, variant: str = schemas.SUPPLEMENTED) -> DataFrame:
         schema = schemas.timetable_schema(table)

@@ -100,7 +100,7 @@ class History:
         folders = [compacted_folder(number, day) for day, number in passes.items()]
         return self._read_below(self.compacted_path, folders)
 
-    def read_stream(self, start_note: str) -> DataFrame:
+    def read_stream(self, start_note: str, **options) -> DataFrame:
         """The whole history as a stream that delivers each row once.
 
         A stream takes the days that were compacted when it first started, as recorded in the file
@@ -113,14 +113,14 @@ class History:
         folders = [compacted_folder(entry["pass"], day) for day, entry in compacted.items()]
         path = F.col("_metadata.file_path")
         name = F.substring_index(path, "/", -NAME_PARTS)
-        named = self._stream(self.path).withColumn("file", name)
+        named = self._stream(self.path, options).withColumn("file", name)
         folder = F.substring_index(F.substring_index(path, "/", -NAME_PARTS - 1), "/", 2)
         streams = [
             named.join(literal_frame(self.spark, covered, "file string"), "file", "left_anti"),
-            self._stream(self.compacted_path).where(folder.isin(["", *folders])),
+            self._stream(self.compacted_path, options).where(folder.isin(["", *folders])),
         ]
         if self.archive is not None:
-            streams.append(self.archive.stream_stop_updates(f"{start_note}.archive"))
+            streams.append(self.archive.stream_stop_updates(f"{start_note}.archive", **options))
         return union_all(stream.select(*STOP_UPDATE_COLUMNS) for stream in streams)
 
     def append(self, rows: DataFrame) -> None:
@@ -151,10 +151,10 @@ class History:
         reader = self.spark.read.schema(SCHEMA).option("basePath", base)
         return reader.parquet(*(f"{base}/{name}" for name in names)).drop("pass")
 
-    def _stream(self, folder: str) -> DataFrame:
+    def _stream(self, folder: str, options: dict) -> DataFrame:
         file_system, location = hadoop_path(self.spark, folder)
         file_system.mkdirs(location)
-        return read_parquet_stream(self.spark, folder, STOP_UPDATES)
+        return read_parquet_stream(self.spark, folder, STOP_UPDATES, **options)
 
 
 def compacted_folder(number: int, day: str) -> str:

@@ -153,8 +153,8 @@ class Warehouse(RawTables):
     def stop_updates(self) -> DataFrame:
         return self.history.read_with_partitions()
 
-    def stream_stop_updates(self, start_note: str) -> DataFrame:
-        return self.history.read_stream(start_note)
+    def stream_stop_updates(self, start_note: str, **options) -> DataFrame:
+        return self.history.read_stream(start_note, **options)
 
     def timetable(self, table: str, variant: str = schemas.SUPPLEMENTED) -> DataFrame:
         loads, variant = self._loads(), schemas.variant_of(table, variant)

@@ -96,6 +96,18 @@ def test_a_monitor_follows_the_archive_too(spark, tmp_path):
     assert bag(gaps.select("gap_seconds")) == bag([(3000,), (1200,)])
 
 
+def test_a_monitor_takes_a_backlog_in_bounded_batches(spark, silent, tmp_path, monkeypatch):
+    monkeypatch.setattr("railclock.cli.BYTES_PER_BATCH", 1)
+    where = ["--warehouse", str(tmp_path / "warehouse"), "--source", silent]
+    for minute in (-100, -30, -50):
+        land(tmp_path / "landing", [update(minute)])
+        assert main(["ingest", "--landing", str(tmp_path / "landing"), *where], spark) == 0
+    assert main(["follow", "capture-gaps", *where], spark) == 0
+    gaps = Warehouse(spark, tmp_path / "warehouse").stream_table("capture_gaps")
+    assert gaps.progress() >= 2
+    assert bag(gaps.read().select("gap_seconds")) == bag([(3000,), (1200,)])
+
+
 def test_a_cut_over_shows_what_it_changed(spark, silent, tmp_path, capsys):
     network = small_network()
     del network.timetable["trips"][0]
