@@ -1,11 +1,13 @@
 """64-bit SimHash signatures, and all pairs of them within a Hamming distance.
 
-The search follows Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling". All
-of it is built from Spark's own functions.
+The search follows Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling", with
+the two-level blocks of Arasu, Ganti and Kaushik, "Efficient Exact Set-Similarity Joins". All of
+it is built from Spark's own functions.
 """
 
 from collections.abc import Sequence
 from itertools import combinations
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +25,8 @@ SUMS = 32
 LANES = 1 | 1 << SUMS
 MAJORITY_BIT = 30
 
-# Keys have this many more bits than it takes to number the signatures, so few meet by chance.
-SPARE_KEY_BITS = 2
+# Shuffling a signature into one more bucket costs about as much as this many chance meetings.
+MEETINGS_PER_ENTRY = 4
 MOST_BLOCKS = 12
 
 SIGNATURES_PER_TILE = 2048
@@ -63,17 +65,31 @@ def simhash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def pigeonhole_masks(max_distance: int, signatures: int) -> list[int]:
     """Bit masks such that two signatures within ``max_distance`` agree under at least one.
 
-    Signatures are cut into blocks, of which the differing bits spoil at most ``max_distance``.
-    Each choice of the others is a mask. More signatures call for more blocks, which gives longer
-    keys and more masks. That changes the cost of the search, never its result.
+    Signatures are cut into parts, one of which has no more than its share of the differing bits.
+    Parts are cut into blocks, of which those bits spoil at most as many. Each choice of the others
+    is a mask. More signatures call for longer keys and so for more masks. The cheapest layout is
+    taken, which changes the cost of the search, never its result.
     """
-    blocks = max_distance + 1
-    wanted_bits = signatures.bit_length() + SPARE_KEY_BITS
-    while blocks < MOST_BLOCKS and BITS * (blocks - max_distance) < wanted_bits * blocks:
-        blocks += 1
-    edges = [BITS * block // blocks for block in range(blocks + 1)]
+
+    def cost(layout: tuple[int, int]) -> float:
+        parts, blocks = layout
+        intact = blocks - max_distance // parts
+        meetings = signatures / 2 ** (BITS * intact / (parts * blocks))
+        return parts * comb(blocks, intact) * (MEETINGS_PER_ENTRY + meetings)
+
+    layouts = (
+        (parts, blocks)
+        for parts in range(1, max_distance + 2)
+        for blocks in range(max_distance // parts + 1, min(MOST_BLOCKS, BITS // parts) + 1)
+    )
+    parts, blocks = min(layouts, key=cost)
+    edges = [BITS * block // (parts * blocks) for block in range(parts * blocks + 1)]
     spans = [(1 << end) - (1 << start) for start, end in zip(edges, edges[1:])]
-    masks = (sum(chosen) for chosen in combinations(spans, blocks - max_distance))
+    masks = (
+        sum(chosen)
+        for part in range(parts)
+        for chosen in combinations(spans[part::parts], blocks - max_distance // parts)
+    )
     return [mask - (1 << BITS) if mask >> BITS - 1 else mask for mask in masks]
 
 

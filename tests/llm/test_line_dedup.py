@@ -52,6 +52,16 @@ def test_some_mask_avoids_any_three_bits(signatures):
         assert any(mask & differing == 0 for mask in masks)
 
 
+@pytest.mark.parametrize("max_distance", range(9))
+def test_some_mask_avoids_the_differing_bits_in_every_layout(max_distance):
+    draw = random.Random(max_distance)
+    for signatures in (10**power for power in range(13)):
+        masks = pigeonhole_masks(max_distance, signatures)
+        for _ in range(300):
+            differing = sum(1 << bit for bit in draw.sample(range(64), max_distance))
+            assert any(mask & differing == 0 for mask in masks)
+
+
 @pytest.mark.parametrize("per_tile", [2048, 40])
 def test_every_near_pair_is_found_once_with_or_without_tiles(spark, per_tile):
     draw = random.Random(2)
