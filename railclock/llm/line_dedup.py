@@ -110,11 +110,13 @@ def similar_pairs(pairs: DataFrame, contents: DataFrame, likeness: LineLikeness)
     share = 1 - Fraction(str(likeness.min_similarity))
     longer = "bigint(greatest(length(left_content), length(right_content)))"
     most_edits = F.expr(f"int({longer} * {share.numerator} div {share.denominator})")
-    left, right = F.split("left_content", " "), F.split("right_content", " ")
-    # With a limit, the distance is -1 if it is greater.
-    distance = F.call_function("levenshtein", *_without_common_ends(left, right), most_edits)
-    is_similar = (_edits_word_by_word(left, right) <= most_edits) | (distance >= 0)
-    return filled.where(is_similar).select(*pairs.columns)
+
+    def is_similar(words: Column) -> Column:
+        surely = _edits_word_by_word(words[0], words[1]) <= most_edits
+        return surely | _within_edits(words[0], words[1], most_edits)
+
+    both_lines = F.array(F.split("left_content", " "), F.split("right_content", " "))
+    return filled.where(let(both_lines, is_similar)).select(*pairs.columns)
 
 
 def _lines(text: Column) -> Column:
@@ -217,15 +219,18 @@ def _edits_word_by_word(one: Column, other: Column) -> Column:
     return F.aggregate(F.zip_with(one, other, edits), F.lit(0), lambda total, more: total + more)
 
 
-def _without_common_ends(one: Column, other: Column) -> list[Column]:
-    """Two lines without the words that both begin and end with. That keeps their edit distance."""
+def _within_edits(one: Column, other: Column, most_edits: Column) -> Column:
+    """The exact test. Words that both lines begin or end with are cut off, as they need no edit."""
 
     def common(words: Column, opposite: Column) -> Column:
         same = F.zip_with(words, opposite, lambda word, match: word.eqNullSafe(match))
         return F.array_position(F.array_append(same, False), False).cast("int") - 1
 
-    start = common(one, other)
-    end = common(F.reverse(one), F.reverse(other))
-    cut = F.least(start + end, F.size(one), F.size(other))
-    middles = (F.slice(words, start + 1, F.size(words) - cut) for words in (one, other))
-    return [F.array_join(F.array_append(middle, ""), " ") for middle in middles]
+    def between(ends: Column) -> Column:
+        cut = F.least(ends[0] + ends[1], F.size(one), F.size(other))
+        middles = (F.slice(words, ends[0] + 1, F.size(words) - cut) for words in (one, other))
+        texts = (F.array_join(F.array_append(middle, ""), " ") for middle in middles)
+        # With a limit, the distance is -1 if it is greater.
+        return F.call_function("levenshtein", *texts, most_edits) >= 0
+
+    return let(F.array(common(one, other), common(F.reverse(one), F.reverse(other))), between)
