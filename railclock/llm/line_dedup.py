@@ -38,6 +38,13 @@ LATIN_1_SEPARATORS = "".join(
     if code != ord(" ") and unicodedata.category(chr(code))[0] not in "LMN"
 )
 
+# Most prose has no other punctuation than this, which is then replaced without a pattern.
+PLAIN_PUNCTUATION = ".,"
+LATIN_1_LETTERS = "".join(
+    rf"\x{code:02X}" for code in range(256) if unicodedata.category(chr(code))[0] in "LMN"
+)
+PLAIN_PROSE = rf"\A[ {PLAIN_PUNCTUATION}{LATIN_1_LETTERS}]*\z"
+
 FIRST_PARTNERS = 3
 
 
@@ -79,10 +86,13 @@ def dedup_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> Dat
 
 def line_words(line: Column) -> Column:
     """The words by which a line is compared."""
+    plainly = F.lower(line)
+    for mark in PLAIN_PUNCTUATION:
+        plainly = F.replace(plainly, F.lit(mark), F.lit(" "))
     quickly = F.regexp_replace(F.lower(line), f"[{LATIN_1_SEPARATORS}]", " ")
     generally = F.regexp_replace(F.lower(line), SEPARATORS, " ")
-    spaced = F.when(line.rlike(WITHIN_LATIN_1), quickly).otherwise(generally)
-    return F.array_remove(F.split(spaced, " "), "")
+    spaced = F.when(line.rlike(PLAIN_PROSE), plainly).when(line.rlike(WITHIN_LATIN_1), quickly)
+    return F.array_remove(F.split(spaced.otherwise(generally), " "), "")
 
 
 def line_signatures(texts: DataFrame) -> DataFrame:

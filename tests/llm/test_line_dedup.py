@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railclock.frames import literal_frame
-from railclock.llm.line_dedup import LineLikeness, dedup_lines, similar_pairs
+from railclock.llm.line_dedup import LineLikeness, dedup_lines, line_words, similar_pairs
 from railclock.llm.simhash import near_pairs, pigeonhole_masks, simhash
 from tests.llm.corpora import connected, documents, edited, prose
 from tests.support import bag, evaluate
@@ -35,6 +36,16 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def test_words_do_not_depend_on_the_other_characters_of_their_line(spark):
+    lines = [f"A{chr(code)}b, Ét.é{end}" for code in range(256) for end in ("", "?", "—中")]
+    spaced = (
+        "".join(sign if unicodedata.category(sign)[0] in "LMN" else " " for sign in line.lower())
+        for line in lines
+    )
+    found = evaluate(spark, line_words(F.col("line")), "line string", lines)
+    assert found == [line.split() for line in spaced]
+
+
 def test_a_signature_has_the_bits_of_the_majority(spark):
     words, sizes = ["same"] * 20 + prose(1, 999), (1, 2, 6, 7, 8, 14, 25, 60, 999)
     hashes = evaluate(spark, F.xxhash64("word"), "word string", words)
