@@ -1,8 +1,9 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Two lines link if the SimHash signatures of their distinct words differ in few bits and their
-edit similarity is high enough. Of each connected group the first occurrence stays, by document
-id and line number. All of it is built from Spark's own functions.
+Two lines link if their edit similarity is high enough. They are compared if the SimHash signatures
+of their distinct words differ in few bits, or if they share a bucket of character n-grams, as
+short lines and lines with edits in many words do too. Of each connected group the first occurrence
+stays, by document id and line number. All of it is built from Spark's own functions.
 
 Equal lines are one node, and the search for near signatures sees each signature once. Each node
 is first verified against a few partners. After that only pairs that are still in different
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.llm.columns import document_key, let
+from railclock.llm.gram_buckets import shared_buckets
 from railclock.llm.relational import (
     attach,
     merge_components,
@@ -50,7 +52,10 @@ FIRST_PARTNERS = 3
 
 @dataclass(frozen=True)
 class LineLikeness:
-    """When two lines link. Edit similarity is 1 minus the edits per character of the longer."""
+    """When two lines link. Edit similarity is 1 minus the edits per character of the longer.
+
+    Lines within ``max_distance`` SimHash bits are compared even if they share no n-gram bucket.
+    """
 
     max_distance: int = 3
     min_similarity: Fraction | float = 0.9
@@ -138,9 +143,13 @@ def _removals(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
     occurrences = stored(line_signatures(texts).withColumn("node", F.monotonically_increasing_id()))
     signatures = stored(occurrences.groupBy("signature").agg(F.count("*").alias("uses")))
     near = stored(near_pairs(signatures, likeness.max_distance))
+    buckets = stored_alone(texts.sparkSession, lambda: _line_buckets(texts, likeness))
 
-    # Most lines are alone under their signature and have no near one. They take no further part.
-    paired = near.select(F.explode(F.array("low", "high")).alias("signature"))
+    # A line that shares no bucket or signature, and has no near one, takes no further part.
+    distinct = occurrences.select("digest", "signature").distinct()
+    in_buckets = distinct.join(buckets.select("digest").distinct(), "digest", "left_semi")
+    ends = near.select(F.explode(F.array("low", "high")).alias("signature"))
+    paired = ends.unionByName(in_buckets.select("signature"))
     single = signatures.where("uses = 1").join(paired, "signature", "left_semi")
     involved = stored(signatures.where("uses > 1").unionByName(single))
     suspects = stored(attach(occurrences, involved, "signature", "uses", spread_by="node"))
@@ -149,13 +158,23 @@ def _removals(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
             F.min("node").alias("node"), F.min(F.struct("document", "number")).alias("place")
         )
     )
-    grouped = _connect(lines, near, texts, likeness)
+    grouped = _connect_in_buckets(_connect(lines, near, texts, likeness), buckets, texts, likeness)
     staying = grouped.groupBy("component").agg(F.min("place").alias("place")).select("place.*")
     removed = suspects.join(staying, ["document", "number"], "left_anti")
     numbers = F.sort_array(F.collect_list("number")).alias("removed_lines")
     return removed.groupBy("document").agg(numbers)
 
 
+def _line_buckets(texts: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The n-gram buckets that several distinct lines share."""
+    lines = texts.select(F.explode(_lines(F.col("text"))).alias("line"))
+    split = lines.select(F.explode(F.array(line_words(F.col("line")))).alias("words"))
+    contents = split.where(F.size("words") > 0).select(
+        F.xxhash64("words").alias("digest"), F.array_join("words", " ").alias("content")
+    )
+    return shared_buckets(contents, Fraction(str(likeness.min_similarity)))
+
+
 def _connect(
     lines: DataFrame, near: DataFrame, texts: DataFrame, likeness: LineLikeness
 ) -> DataFrame:
@@ -167,7 +186,9 @@ def _connect(
     same = leaders.where("variants > 1").selectExpr("signature AS low", "signature AS high")
     comparable = near.unionByName(same)
     compared = comparable.select(F.explode(F.array("low", "high")).alias("signature"))
-    contents = stored(_fetch(led.join(compared, "signature", "left_semi"), texts))
+    shared_by = F.when(F.col("node") == F.col("leader"), F.col("variants")).otherwise(1)
+    wanted = led.join(compared, "signature", "left_semi").withColumn("shared_by", shared_by)
+    contents = stored(_fetch(wanted, texts))
 
     nearest = Window.partitionBy("high").orderBy(F.expr("bit_count(low ^ high)"), "low")
     few = near.withColumn("rank", F.row_number().over(nearest)).where(f"rank <= {FIRST_PARTNERS}")
@@ -177,7 +198,7 @@ def _connect(
             led.where("node != leader").selectExpr("leader AS left", "node AS right")
         )
     )
-    alone = lines.select("signature", "node", "place", F.col("node").alias("component"))
+    alone = lines.withColumn("component", F.col("node"))
     grouped = stored(merge_components(alone, similar_pairs(tried, contents, likeness)))
 
     untried = stored(_unconnected(comparable, grouped).join(tried, ["left", "right"], "left_anti"))
@@ -188,10 +209,50 @@ def _connect(
     return merge_components(grouped, links)
 
 
+def _connect_in_buckets(
+    grouped: DataFrame, buckets: DataFrame, texts: DataFrame, likeness: LineLikeness
+) -> DataFrame:
+    """Merge the components of similar lines that share a bucket, trying its leader first."""
+    least = Fraction(str(likeness.min_similarity))
+    lengths_allow = F.expr(
+        f"least(one.length, other.length) * {least.denominator}L"
+        f" >= greatest(one.length, other.length) * {least.numerator}L"
+    )
+    line = F.struct("component", "node", "length")
+
+    def members(lines: DataFrame) -> DataFrame:
+        return buckets.join(lines, "digest").select("bucket", "component", line.alias("other"))
+
+    def merged(lines: DataFrame, meetings: DataFrame) -> DataFrame:
+        nodes = "one.node AS left", "other.node AS right"
+        components = "one.component AS low", "other.component AS high"
+        pairs = stored(meetings.where(lengths_allow).selectExpr(*nodes, *components).distinct())
+        if pairs.isEmpty():
+            return lines
+        ends = pairs.select(F.explode(F.array("left", "right")).alias("node"))
+        uses = ends.groupBy("node").agg(F.count("*").alias("shared_by"))
+        found = similar_pairs(pairs, stored(_fetch(lines.join(uses, "node"), texts)), likeness)
+        return stored(merge_components(lines, found.selectExpr("low AS left", "high AS right")))
+
+    def unsettled(rows: DataFrame) -> DataFrame:
+        """The members of buckets with several components, each beside ``one``, their leader."""
+        figures = "min(other) one", "max(component) highest", "count(*) uses"
+        leaders = rows.groupBy("bucket").agg(*map(F.expr, figures)).where("one.component < highest")
+        return attach(rows, stored(leaders), "bucket", "uses", spread_by="other")
+
+    grouped = stored(grouped)
+    led = unsettled(members(grouped))
+    grouped = merged(grouped, led.where("one.component < other.component"))
+
+    rest = stored(unsettled(members(grouped)).select("bucket", "component", "other"))
+    parts = rest.select("bucket", F.col("component").alias("low")).distinct()
+    apart = rest.join(parts, "bucket").where("low < component")
+    return merged(grouped, apart.join(rest.toDF("bucket", "low", "one"), ["bucket", "low"]))
+
+
 def _fetch(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """The normalised ``content`` of some lines. A leader is ``shared_by`` all its variants."""
-    shared_by = F.when(F.col("node") == F.col("leader"), F.col("variants")).otherwise(1)
-    wish = F.struct("place.number", "node", shared_by.alias("shared_by"))
+    """The normalised ``content`` of some lines, each ``shared_by`` about so many pairs."""
+    wish = F.struct("place.number", "node", "shared_by")
     wishes = stored(lines.groupBy("place.document").agg(F.collect_list(wish).alias("wishes")))
     split = sieved_join(texts, wishes, "document").withColumn("lines", _lines(F.col("text")))
     content = F.array_join(line_words(F.get("lines", "number")), " ").alias("content")

@@ -5,6 +5,7 @@ import re
 import unicodedata
 from fractions import Fraction
 from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,13 +105,9 @@ def test_the_first_line_of_each_connected_group_stays(spark):
         return " ".join(re.findall(r"\w+", line.lower()))
 
     distinct = sorted(set(map(plain, lines)))
-    words = sorted({word for line in distinct for word in line.split()})
-    hash_of = dict(zip(words, evaluate(spark, F.xxhash64("word"), "word string", words)))
-    signature = {line: majority([hash_of[word] for word in set(line.split())]) for line in distinct}
 
     def linked(one: str, other: str) -> bool:
-        near = (signature[one] ^ signature[other]).bit_count() <= 7
-        return near and 8 * edit_distance(one, other) <= max(len(one), len(other))
+        return 8 * edit_distance(one, other) <= max(len(one), len(other))
 
     group, seen, expected = connected(distinct, linked), set(), []
     assert 5 < len({min(members) for members in group.values()}) < len(distinct) - 30
@@ -125,6 +122,28 @@ def test_the_first_line_of_each_connected_group_stays(spark):
     assert bag(dedup_lines(docs, LineLikeness(7, Fraction(7, 8)))) == bag(expected)
 
 
+def test_the_default_settings_find_misspelt_lines_of_every_length(spark):
+    # The lines and their misspellings are made up for the test.
+    draw, rows, kinds = random.Random(6), [], {}
+    for length in (10, 20, 29, 40, 59, 80, 99, 199, 300):
+        for edits in sorted({1, length // 10}):
+            for _ in range(50):
+                signs = draw.choices(ascii_lowercase, k=length)
+                signs[5:-4:6] = " " * len(signs[5:-4:6])
+                line = "".join(signs)
+                for place in draw.sample(range(length), edits):
+                    signs[place] = draw.choice(["", "é", signs[place] + "7"])
+                misspelt = " ".join("".join(signs).split())
+                assert 10 * edit_distance(line, misspelt) <= max(len(line), len(misspelt))
+                kinds.setdefault((length, edits), []).append(len(rows))
+                rows.append((len(rows), f"{line}\n{misspelt}"))
+    removed = dict(dedup_lines(documents(spark, rows)).select("doc_id", "removed_lines").collect())
+    assert all(numbers in ([], [1]) for numbers in removed.values())
+    for (length, edits), doc_ids in kinds.items():
+        recall = sum(removed[doc_id] == [1] for doc_id in doc_ids) / len(doc_ids)
+        assert recall >= (1 if edits == 1 else 0.9), (length, edits)
+
+
 def test_the_shortcuts_of_the_verification_agree_with_the_plain_distance(spark):
     draw = random.Random(5)
     lines = {" ".join(draw.choices(["a", "ab", "bcd"], k=draw.randint(1, 6))) for _ in range(90)}
