@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from railclock.frames import union_all
 from railclock.llm.columns import let, or_empty
-from railclock.llm.json_schema import parse_strictly, schema_depth, violations
+from railclock.llm.json_schema import parse_strictly, schema_depth, unchecked_parts, violations
 from railclock.llm.relational import attach, number_in_order, stored
 
 ROLES = ("system", "user", "assistant", "tool")
@@ -40,7 +40,14 @@ def format_conversations(
     null role is ``unknown``, and messages without a turn come last. Messages in the same turn are
     ordered by a hash of their content, and repeated rows all stay. Rows without a ``conv_id``
     form one conversation. An empty table gives no rows, and other columns are ignored.
+
+    Schemas may use ``type``, ``enum``, ``minimum``, ``maximum``, ``required``, ``properties``,
+    ``additionalProperties``, ``items`` and annotations. Anything else raises a ``ValueError``,
+    because invalid arguments would otherwise pass without a problem.
     """
+    unchecked = [place for name, schema in tools.items() for place in unchecked_parts(schema, name)]
+    if unchecked:
+        raise ValueError(f"tool schemas have parts that cannot be checked: {', '.join(unchecked)}")
     rows = _normalised(messages)
     spoken = rows.where("NOT is_result").select("*", F.inline(_layers(F.col("tool_calls"))))
     results = rows.where("is_result").withColumn("call", _call_key(F.col("tool_call_id")))

@@ -1,10 +1,11 @@
 """Checking JSON values against JSON Schemas with Spark's variant functions.
 
 The keywords that are checked, at any depth, are ``type``, ``enum``, ``minimum``, ``maximum``,
-``required``, ``properties``, ``additionalProperties`` and ``items``. Others are ignored.
+``required``, ``properties``, ``additionalProperties`` and ``items``. A schema that asks for more
+is recognised by :func:`unchecked_parts`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,16 @@ from railclock.llm.columns import let
 NODES = "array<struct<path: string, value: variant, schema: variant>>"
 MEMBERS = "map<string, variant>"
 
+CHECKED_KEYWORDS = frozenset(
+    "type enum minimum maximum required properties additionalProperties items".split()
+)
+
+# These make no value invalid, and neither do extensions whose names begin with ``x-``.
+ANNOTATIONS = frozenset(
+    "$schema $id $anchor $comment $defs definitions title description default examples deprecated"
+    " readOnly writeOnly format contentEncoding contentMediaType".split()
+)
+
 # The type of a JSON value by its first character. Any other value is a number.
 TYPE_BY_OPENING = {
     "{": "object",
@@ -42,6 +53,23 @@ def schema_depth(schema: Mapping) -> int:
     return 1 + max((schema_depth(part) for part in inner if isinstance(part, Mapping)), default=0)
 
 
+def unchecked_parts(schema: object, path: str) -> Iterator[str]:
+    """The places in a schema, below ``path``, whose demands :func:`violations` would not check."""
+    if not isinstance(schema, Mapping):
+        if schema is not True:
+            yield path
+        return
+    for keyword, setting in schema.items():
+        place = f"{path}.{keyword}"
+        if keyword == "properties":
+            for name, inner in setting.items():
+                yield from unchecked_parts(inner, f"{place}.{name}")
+        elif keyword == "items" or (keyword == "additionalProperties" and setting is not False):
+            yield from unchecked_parts(setting, place)
+        elif keyword not in CHECKED_KEYWORDS | ANNOTATIONS and not keyword.startswith("x-"):
+            yield place
+
+
 def violations(value: Column, schema: Column, depth: int) -> Column:
     """What a variant gets wrong, as texts such as ``$.limit is out of range``, level by level."""
 

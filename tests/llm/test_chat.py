@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from railclock.frames import literal_frame
@@ -121,6 +122,23 @@ def test_arguments_are_checked_at_every_depth(spark):
     assert evaluate(spark, found, "text string", expected) == list(expected.values())
 
 
+def test_a_schema_is_refused_unless_all_of_it_is_checked(spark):
+    messages = literal_frame(spark, [calling(1, 1, call("a")), result(1, 2, "a")], MESSAGES)
+    demands = {"$ref": "#", "const": 1, "pattern": "a", "items": [{}], "exclusiveMinimum": 0}
+    demands |= dict.fromkeys(("anyOf", "oneOf", "allOf"), [{}])
+    demands |= dict.fromkeys(("minLength", "maxLength", "minItems", "maxItems"), 1)
+    for keyword, setting in [*demands.items(), ("items", False)]:
+        part = {keyword: setting}
+        nested = {"properties": {"n": {"items": {"additionalProperties": part}}}}
+        with pytest.raises(ValueError) as refusal:
+            format_conversations(messages, {"flat": part, "deep": nested})
+        places = f"flat.{keyword}, deep.properties.n.items.additionalProperties.{keyword}"
+        assert str(refusal.value).endswith(places)
+
+    described = {"title": "Echo", "x-group": 1, "properties": {"pattern": {"default": {"not": 1}}}}
+    assert format_conversations(messages, {"echo": described}).first()["problems"] == []
+
+
 def test_a_long_conversation_continues_in_further_rows(spark):
     texts = [f"turn {turn}" for turn in range(94)] + ["long " * 100_000]
     rows = [(None, turn, "user", text, None, None) for turn, text in enumerate(texts)]
