@@ -12,7 +12,7 @@ from railclock.frames import literal_frame
 from railclock.quality.freshness import newest_capture
 from railclock.sources.partitions import PARTITION_COLUMNS, captured_from
 from railclock.sources.schemas import STOP_UPDATE_COLUMNS
-from railclock.storage.history import History, Listing, compacted_folder
+from railclock.storage.history import History, Listing, compacted_folder, file_name
 from railclock.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,10 +54,11 @@ def compact_history(
     are also recorded in the report ``history_compaction``.
     """
     history, listing = warehouse.history, warehouse.history.listing()
-    closed = [day for day in _closed_days(history, listing) if listing.loose(day)]
-    paths = [f"{history.path}/{name}" for day in closed for name in listing.loose(day)]
+    closed = _closed_days(history, listing)
+    appended = _files(history, [f"{history.path}/capture_date={day}" for day in closed])
+    loose = appended.join(listing.loose, file_name("path") == F.col("file"), "left_semi")
     passes = {day: listing.compacted[day]["pass"] for day in closed if day in listing.compacted}
-    found = _files_per_day(history, paths + _folders(history, passes), target_file_bytes)
+    found = _files_per_day(loose.union(_compacted_files(history, passes)), target_file_bytes)
     if not (before := {day: files for day, files in found.items() if files.small > 1}):
         return []
 
@@ -72,14 +73,9 @@ def compact_history(
     written, contents = dict.fromkeys(before, number), _contents(rows)
     if _contents(history.read_compacted(written)) != contents:
         raise CompactionError(f"pass {number} differs from the history and was not published")
-    appends = listing.appends_per_day()
-    entries = {
-        day: {"pass": number, "merged": appends[day], "covers": listing.appended[day]}
-        for day in before
-    }
-    history.compactions.publish(number, listing.compacted | entries)
-
-    after = _files_per_day(history, _folders(history, written), target_file_bytes)
+    history.publish_compaction(number, listing, [*before])
+
+    after = _files_per_day(_compacted_files(history, written), target_file_bytes)
     report = [
         CompactedDay(date.fromisoformat(day), before[day].count, after[day].count, contents[day][0])
         for day in sorted(before)
@@ -91,23 +87,28 @@ def compact_history(
 
 
 def _closed_days(history: History, listing: Listing) -> list[str]:
-    """The days with appended files that lie before the newest of the whole history."""
-    if not listing.appended:
+    """The days with loose files that lie before the newest of the whole history."""
+    if not (days := listing.loose_per_day):
         return []
-    midnight = datetime.fromisoformat(max(listing.appended)).replace(tzinfo=timezone.utc)
+    midnight = datetime.fromisoformat(max(days)).replace(tzinfo=timezone.utc)
     newest = newest_capture(captured_from(history.with_archive(listing.rows), midnight))
-    return [day for day in listing.appended if day < newest.date().isoformat()]
+    return [day for day in days if day < newest.date().isoformat()]
+
+
+def _compacted_files(history: History, passes: dict[str, int]) -> DataFrame:
+    folders = (compacted_folder(number, day) for day, number in passes.items())
+    return _files(history, [f"{history.compacted_path}/{folder}" for folder in folders])
 
 
-def _folders(history: History, passes: dict[str, int]) -> list[str]:
-    return [f"{history.compacted_path}/{compacted_folder(n, day)}" for day, n in passes.items()]
+def _files(history: History, folders: list[str]) -> DataFrame:
+    """The ``path`` and ``length`` of the files below some folders, from the listing alone."""
+    if not folders:
+        return literal_frame(history.spark, [], "path string, length bigint")
+    files = history.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length")
 
 
-def _files_per_day(history: History, paths: list[str], target_bytes: int) -> dict[str, DayFiles]:
-    """The files at and below some paths, from the listing alone."""
-    if not paths:
-        return {}
-    files = history.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+def _files_per_day(files: DataFrame, target_bytes: int) -> dict[str, DayFiles]:
     day = F.regexp_extract("path", r".*/capture_date=([^/]+)/", 1)
     figures = F.count("*"), F.count_if(2 * F.col("length") < target_bytes), F.sum("length")
     return {day: DayFiles(*rest) for day, *rest in files.groupBy(day).agg(*figures).collect()}

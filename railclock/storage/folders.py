@@ -29,9 +29,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in _as_texts(spark, paths))
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """The files that Spark listed when it opened a table."""
-    return _as_texts(rows.sparkSession, rows._jdf.inputFiles())
+def input_files(rows: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark listed when it opened a table. None enters Python."""
+    spark = rows.sparkSession
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).toSeq()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark).toDF("path")
 
 
 def change_stamp(spark: SparkSession, paths: Iterable[str]) -> str:

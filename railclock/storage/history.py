@@ -4,8 +4,9 @@ import json
 from collections import Counter
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railclock.frames import ddl, literal_frame, union_all
@@ -21,35 +22,39 @@ SCHEMA = ddl(STOP_UPDATE_COLUMNS | PARTITION_COLUMNS)
 
 # An appended file is known by its two partition folders and its name.
 NAME_PARTS = 3
+COVERS_SCHEMA = "file string"
 
 
 @dataclass(frozen=True)
 class Listing:
     """The ingested part of the history at one moment. Days are capture dates as ISO text.
 
-    ``compacted`` tells for a day which ``pass`` rewrote it, how many appended files that stands
-    for (``merged``), and which of them may still be there (``covers``).
+    ``appended`` has the ``day`` and the name of each appended ``file``, and ``loose`` those that
+    no compaction has rewritten. ``compacted`` tells for a day which ``pass`` rewrote it, and how
+    many appended files that stands for (``merged``).
     """
 
     rows: DataFrame
-    appended: dict[str, list[str]]
+    appended: DataFrame
+    loose: DataFrame
     compacted: dict[str, dict]
 
-    def loose(self, day: str) -> list[str]:
-        """The appended files of a day that no compaction has rewritten."""
-        return _uncovered(self.appended.get(day, []), self.compacted.get(day))
+    @cached_property
+    def loose_per_day(self) -> dict[str, int]:
+        """How many loose files each day has, if any."""
+        return dict(sorted(self.loose.groupBy("day").count().collect()))
 
     def appends_per_day(self) -> dict[str, int]:
         """How many files each day has ever received. Only an append changes these numbers."""
         merged = Counter({day: entry["merged"] for day, entry in self.compacted.items()})
-        return dict(merged + Counter({day: len(self.loose(day)) for day in self.appended}))
+        return dict(merged + Counter(self.loose_per_day))
 
 
 class History:
     """Raw stop updates in a plain Parquet folder, partitioned by capture date and header day.
 
     Files are only ever added to it, so it can also be read as a stream. Compacted days lie in a
-    folder beside it, and a published list says which appended files they stand in for. The
+    folder beside it, and a table per pass says which appended files they stand in for. The
     history of an ``archive`` counts as the beginning of this one, and is read where it lies.
     """
 
@@ -60,6 +65,7 @@ class History:
         self.journal = Journal(spark, path, SCHEMA, list(PARTITION_COLUMNS))
         self.compactions = Versions(spark, f"{path}_compacted/passes")
         self.compacted_path = f"{path}_compacted/rows"
+        self.covers_path = f"{path}_compacted/covers"
 
     def read(self) -> DataFrame:
         """The whole history."""
@@ -78,14 +84,14 @@ class History:
     def listing(self) -> Listing:
         """List the folder once. Each row is in the result once, whatever is being compacted."""
         rows = self.journal.read()
-        appended: dict[str, list[str]] = {}
-        for path in input_files(rows):
-            parts = path.split("/")[-NAME_PARTS:]
-            appended.setdefault(parts[0].partition("=")[2], []).append("/".join(parts))
+        named = input_files(rows).select(file_name("path").alias("file"))
+        appended = named.withColumn("day", F.regexp_extract("file", "=([^/]*)", 1))
         _, compacted = self.compactions.current()
+        loose = appended
         if compacted:
-            loose = (_uncovered(appended.get(day, []), entry) for day, entry in compacted.items())
-            late = [name for names in loose for name in names]
+            loose = appended.join(self._covered(compacted), "file", "left_anti")
+            # Files that came after their day's compaction are opened by name, so no covered one is.
+            late = [row["file"] for row in loose.where(F.col("day").isin([*compacted])).collect()]
             rows = union_all(
                 [
                     rows.where(~F.col("capture_date").isin([*map(date.fromisoformat, compacted)])),
@@ -93,7 +99,15 @@ class History:
                     self._read_below(self.path, late),
                 ]
             )
-        return Listing(rows, appended, compacted)
+        return Listing(rows, appended, loose, compacted)
+
+    def publish_compaction(self, number: int, listing: Listing, days: list[str]) -> None:
+        """Let what a pass wrote for some days stand in for their files in ``listing``."""
+        covers = listing.appended.where(F.col("day").isin(days)).select("file")
+        covers.hint("rebalance").write.parquet(f"{self.covers_path}/{number}")
+        appends = listing.appends_per_day()
+        entries = {day: {"pass": number, "merged": appends[day]} for day in days}
+        self.compactions.publish(number, listing.compacted | entries)
 
     def read_compacted(self, passes: dict[str, int]) -> DataFrame:
         """What the given passes wrote for some days, whether published or not."""
@@ -109,14 +123,12 @@ class History:
         if read_text(self.spark, start_note) is None:
             write_text(self.spark, start_note, json.dumps(self.compactions.current()[1]))
         compacted = json.loads(read_text(self.spark, start_note))
-        covered = [(name,) for entry in compacted.values() for name in entry["covers"]]
         folders = [compacted_folder(entry["pass"], day) for day, entry in compacted.items()]
         path = F.col("_metadata.file_path")
-        name = F.substring_index(path, "/", -NAME_PARTS)
-        named = self._stream(self.path, options).withColumn("file", name)
+        named = self._stream(self.path, options).withColumn("file", file_name(path))
         folder = F.substring_index(F.substring_index(path, "/", -NAME_PARTS - 1), "/", 2)
         streams = [
-            named.join(literal_frame(self.spark, covered, "file string"), "file", "left_anti"),
+            named.join(self._covered(compacted), "file", "left_anti"),
             self._stream(self.compacted_path, options).where(folder.isin(["", *folders])),
         ]
         if self.archive is not None:
@@ -134,10 +146,9 @@ class History:
     def superseded(self) -> list[str]:
         """The files and folders that compactions have replaced. Streams must be past them."""
         number, _ = self.compactions.current()
-        listing, replaced = self.listing(), []
-        for day, entry in listing.compacted.items():
-            covered = set(entry["covers"]).intersection(listing.appended.get(day, []))
-            replaced += [f"{self.path}/{name}" for name in sorted(covered)]
+        listing = self.listing()
+        covered = listing.appended.join(self._covered(listing.compacted), "file", "left_semi")
+        replaced = sorted(f"{self.path}/{row['file']}" for row in covered.collect())
         in_use = {compacted_folder(entry["pass"], day) for day, entry in listing.compacted.items()}
         for earlier in (f"pass={earlier}" for earlier in range(1, number)):
             days = list_names(self.spark, f"{self.compacted_path}/{earlier}")
@@ -145,6 +156,20 @@ class History:
             replaced += [f"{self.compacted_path}/{folder}" for folder in sorted(unused)]
         return replaced + self.compactions.folders_before(number, in_use=set())
 
+    def _covered(self, compacted: dict[str, dict]) -> DataFrame:
+        """Each appended ``file`` that the compacted days stand in for.
+
+        A pass's table is never superseded, as a stream that began under it reads it at every
+        restart. An entry of an older warehouse has no table, and lists its ``covers`` itself.
+        """
+        entries = compacted.values()
+        listed = [(name,) for entry in entries for name in entry.get("covers", ())]
+        covered = literal_frame(self.spark, listed, COVERS_SCHEMA)
+        if passes := {entry["pass"] for entry in entries if "covers" not in entry}:
+            tables = (f"{self.covers_path}/{number}" for number in sorted(passes))
+            return covered.union(self.spark.read.schema(COVERS_SCHEMA).parquet(*tables))
+        return covered
+
     def _read_below(self, base: str, names: list[str]) -> DataFrame:
         if not names:
             return literal_frame(self.spark, [], SCHEMA)
@@ -162,5 +187,6 @@ def compacted_folder(number: int, day: str) -> str:
     return f"pass={number}/capture_date={day}"
 
 
-def _uncovered(names: list[str], compacted: dict | None) -> list[str]:
-    return sorted(set(names).difference(compacted["covers"] if compacted else ()))
+def file_name(path: Column | str) -> Column:
+    """The name by which the appended file at ``path`` is known."""
+    return F.substring_index(path, "/", -NAME_PARTS)

@@ -66,6 +66,27 @@ def test_the_history_is_whole_without_its_superseded_files(spark, warehouse, tmp
     assert tidied.history_stamp() == warehouse.history_stamp()
 
 
+def test_covered_files_are_named_in_a_table_and_not_in_the_published_file(spark, warehouse):
+    compact_history(warehouse)
+    history = warehouse.history
+    assert history.compactions.current() == (1, {str(SUNDAY): {"pass": 1, "merged": 2}})
+    covers = spark.read.parquet(f"{history.covers_path}/1").collect()
+    assert sorted(f"{history.path}/{name}" for (name,) in covers) == history.superseded()
+    assert history.listing().loose_per_day == {str(SATURDAY): 1, str(MONDAY): 2}
+
+
+def test_a_published_file_that_names_its_covered_files_is_still_understood(warehouse):
+    compact_history(warehouse)
+    history = warehouse.history
+    names = [path.removeprefix(f"{history.path}/") for path in history.superseded()]
+    entries = {str(SUNDAY): {"pass": 1, "merged": 2, "covers": names}}
+    history.compactions.publish(history.compactions.begin(), entries)
+    assert bag(history.read()) == streamed(warehouse, "running") == bag(ROWS)
+    ingest(warehouse, late := update(-1450))
+    assert compact_history(warehouse) == [(SUNDAY, 2, 1, 4)]
+    assert bag(history.read()) == streamed(warehouse, "running") == bag([*ROWS, late])
+
+
 def test_a_pass_that_fails_its_verification_publishes_nothing(warehouse, monkeypatch):
     read_compacted = History.read_compacted
     with monkeypatch.context() as patched, pytest.raises(CompactionError):
