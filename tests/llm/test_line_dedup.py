@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from railclock.frames import literal_frame
+from railclock.llm import line_dedup
+from railclock.llm.letter_profiles import fewest_edits, frequent_letters, letter_profiles
 from railclock.llm.line_dedup import LineLikeness, dedup_lines, line_words, similar_pairs
 from railclock.llm.simhash import near_pairs, pigeonhole_masks, simhash
 from tests.llm.corpora import connected, documents, edited, prose
@@ -157,6 +159,38 @@ def test_the_shortcuts_of_the_verification_agree_with_the_plain_distance(spark):
     )
 
 
+def test_letter_profiles_never_overstate_the_edit_distance(spark):
+    draw = random.Random(7)
+    lines = {"".join(draw.choices("ab'é中", k=draw.randint(1, 9))) for _ in range(80)}
+    lines |= {"a" * size + "b" * more for size in (15, 16, 17, 33) for more in (0, 1, 16)}
+    texts = literal_frame(spark, zip(lines, lines), "line string, content string")
+    profiles = letter_profiles(texts, "line", frequent_letters(texts))
+    pairs = profiles.toDF("one", "first").crossJoin(profiles.toDF("other", "second"))
+    bounds = pairs.select("one", "other", fewest_edits("first", "second")).collect()
+    assert len(bounds) == len(lines) ** 2 and max(bound for *_, bound in bounds) >= 7
+    assert all(bound <= edit_distance(one, other) for one, other, bound in bounds)
+
+
+def test_lines_that_share_a_bucket_by_chance_are_not_verified(spark, monkeypatch):
+    # The lines and the misspelling are made up for the test.
+    draw, verified = random.Random(8), []
+    lines = ["".join(draw.choices(ascii_lowercase, k=40)) for _ in range(60)]
+    docs = documents(spark, list(enumerate([*lines, lines[30][:-1] + "7"])))
+
+    def one_bucket(contents, _):
+        return contents.selectExpr("1L AS bucket", "digest", "length(content) AS length")
+
+    def counted(pairs, contents, likeness):
+        verified.append(pairs.count())
+        return similar_pairs(pairs, contents, likeness)
+
+    monkeypatch.setattr(line_dedup, "shared_buckets", one_bucket)
+    monkeypatch.setattr(line_dedup, "similar_pairs", counted)
+    monkeypatch.setattr(line_dedup, "MEMBERS_PER_PASS", 40)
+    assert bag(dedup_lines(docs).where("text = ''").select("doc_id")) == bag([(60,)])
+    assert sum(verified) == 1
+
+
 def test_odd_rows_have_their_defined_results(spark):
     long = prose(4, 3000)
     cases = [
