@@ -16,6 +16,7 @@ from railclock.operators.delays import (
     as_predictions,
     matched_calls,
 )
+from railclock.operators.sizing import gathered
 from railclock.operators.upsert import repeated_keys
 from railclock.quality.freshness import newest_capture
 from railclock.settings import LOCAL_ZONE, LOOKBACK
@@ -38,9 +39,13 @@ def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     def smallest_delay(side: str) -> Column:
         return F.min(F.when(F.col(side) > 0, F.col(DELAY)))
 
+    old = before.select(*FACT_COLUMNS, F.lit(False).alias("is_new"))
+    both = old.unionByName(after.select(*FACT_COLUMNS, F.lit(True).alias("is_new")))
+    rows, grouping = gathered(both, FACT_KEY, both.count())
     keys = (
-        _count_sides(list(FACT_COLUMNS), before=before, after=after)
-        .groupBy(*FACT_KEY)
+        rows.groupBy(rows.drop("is_new").columns)
+        .agg(F.expr("count_if(NOT is_new) AS before"), F.expr("count_if(is_new) AS after"))
+        .groupBy(*grouping)
         .agg(
             F.expr("bool_or(before != after)").alias("differs"),
             F.sum("before").alias("rows_before"),

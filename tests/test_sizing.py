@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from railclock.diagnostics.fact import fact_changes
 from railclock.operators.delays import FACT_KEY
 from railclock.operators.upsert import upsert
 from railclock.plans.models import FACT
@@ -36,3 +37,10 @@ def test_a_merge_keeps_the_rows_of_a_trip_and_hour_together(spark, fact, size):
     rows = session.read.parquet(*fact.inputFiles())
     partitions = upsert(rows, rows, FACT_KEY).select(F.spark_partition_id()).collect()
     assert len(partitions) == size and len(set(partitions)) == 1
+
+
+def test_two_facts_are_compared_in_one_shuffle(fact, capsys):
+    changes = fact_changes(fact.where("predicted_delay_seconds > 0"), fact)
+    changes.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert [row.change_type for row in changes.collect()] == ["added"] * len(STOPS)
