@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from railclock.diagnostics.fact import fact_changes
+from railclock.operators import sizing
 from railclock.operators.delays import FACT_KEY
 from railclock.operators.upsert import upsert
 from railclock.plans.models import FACT
+from railclock.queries.catalog import entry_points
 from railclock.queries.opening import open_models
+from railclock.storage.fact import StoredFact
 from railclock.storage.scratch import materialize
 from tests.networks import STOPS, small_network, update
 
@@ -44,3 +47,27 @@ def test_two_facts_are_compared_in_one_shuffle(fact, capsys):
     changes.explain()
     assert capsys.readouterr().out.count("Exchange") == 1
     assert [row.change_type for row in changes.collect()] == ["added"] * len(STOPS)
+
+
+@pytest.fixture
+def one_row_per_task(monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1)
+
+
+@pytest.fixture
+def rebuild_partitions(spark, monkeypatch, one_row_per_task):
+    """The number of shuffle partitions that each rebuild of the fact starts with."""
+    seen, rebuild = [], StoredFact.rebuild
+
+    def watched(self, rows):
+        seen.append(int(spark.conf.get(sizing.FIRST_PARTITIONS, "1")))
+        return rebuild(self, rows)
+
+    monkeypatch.setattr(StoredFact, "rebuild", watched)
+    yield seen
+    assert spark.conf.get(sizing.FIRST_PARTITIONS, None) is None
+
+
+def test_a_refresh_has_tasks_for_the_rows_it_reads(spark, source, size, rebuild_partitions):
+    entry_points()["scheduled_refresh"](spark, source, as_of=update(0)["ingested_at_utc"])
+    assert rebuild_partitions == [size]
