@@ -14,6 +14,7 @@ from railclock.jobs.fact import backfill_fact, merge_fact, models_after, rebuild
 from railclock.jobs.refresh import NoTimetableError, ingest_and_refresh, refresh, set_up
 from railclock.jobs.timetable import load_timetable
 from railclock.jobs.validation import validate_build
+from railclock.operators.sizing import sized_for
 from railclock.plans.models import FACT, Models
 from railclock.quality.freshness import StaleSourceError
 from railclock.quality.suite import RESULT_SCHEMA
@@ -155,7 +156,8 @@ def capture_to_dashboard(
     """
     warehouse = open_warehouse(spark, source, target)
     if not warehouse.fact.table.exists():
-        warehouse.fact.rebuild(Models(warehouse)[FACT])
+        with sized_for(spark, warehouse.stop_updates().count()):
+            warehouse.fact.rebuild(Models(warehouse)[FACT])
     try:
         ingest_and_refresh(warehouse.captures(), warehouse, tolerance=tolerance)
     except StaleSourceError as error:

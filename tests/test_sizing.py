@@ -71,3 +71,11 @@ def rebuild_partitions(spark, monkeypatch, one_row_per_task):
 def test_a_refresh_has_tasks_for_the_rows_it_reads(spark, source, size, rebuild_partitions):
     entry_points()["scheduled_refresh"](spark, source, as_of=update(0)["ingested_at_utc"])
     assert rebuild_partitions == [size]
+
+
+def test_the_first_fact_of_a_dashboard_has_tasks_for_all_rows(
+    spark, source, size, rebuild_partitions, monkeypatch
+):
+    monkeypatch.setattr("railclock.queries.builds.ingest_and_refresh", lambda *_, **__: [])
+    entry_points()["capture_to_dashboard"](spark, source)
+    assert rebuild_partitions == [size]
