@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from railclock.diagnostics.fact import fact_changes
 from railclock.operators import sizing
@@ -10,8 +11,10 @@ from railclock.operators.upsert import upsert
 from railclock.plans.models import FACT
 from railclock.queries.catalog import entry_points
 from railclock.queries.opening import open_models
+from railclock.sources.schemas import STOP_UPDATES
 from railclock.storage.fact import StoredFact
 from railclock.storage.scratch import materialize
+from railclock.streaming.replay import deliveries
 from tests.networks import STOPS, small_network, update
 
 
@@ -79,3 +82,17 @@ def test_the_first_fact_of_a_dashboard_has_tasks_for_all_rows(
     monkeypatch.setattr("railclock.queries.builds.ingest_and_refresh", lambda *_, **__: [])
     entry_points()["capture_to_dashboard"](spark, source)
     assert rebuild_partitions == [size]
+
+
+def test_deliveries_are_written_without_sorting(spark, source, size, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def watched(self, path, **options):
+        assert "partitionBy" not in options
+        write(self, path, **options)
+        written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    history = open_models(spark, source).raw("stop_updates")
+    assert len(list(deliveries(history, STOP_UPDATES))) == 3 and sum(written) == size
+    assert not list(deliveries(history.limit(0), STOP_UPDATES))
