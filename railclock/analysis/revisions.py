@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railclock.functions.times import epoch_hour
+from railclock.operators.sizing import task_count
 from railclock.operators.skew import ROWS_PER_SALT, hot_keys
 from railclock.storage.scratch import materialize
 
@@ -26,14 +27,16 @@ def prediction_revisions(updates: DataFrame, hot_above: int = ROWS_PER_SALT) ->
     """
     timed = updates.dropna(subset=["start_date", "arrival_time"])
     hot = hot_keys(updates.groupBy("trip_id").count(), "count", hot_above)
+    tasks = task_count(updates.sparkSession, updates.count())
     if hot is None:
-        return _in_one_pass(timed)
+        return _in_one_pass(timed, tasks)
     ordinary, crowded = (timed.join(F.broadcast(hot), "trip_id", how) for how in ("anti", "semi"))
-    return _in_one_pass(ordinary).unionByName(_hour_by_hour(crowded))
+    return _in_one_pass(ordinary, tasks).unionByName(_hour_by_hour(crowded))
 
 
-def _in_one_pass(updates: DataFrame) -> DataFrame:
-    return _runs(_readings(updates.repartition(*KEY)), KEY).withColumnRenamed("run", "revision")
+def _in_one_pass(updates: DataFrame, tasks: int) -> DataFrame:
+    readings = _readings(updates.repartition(tasks, *KEY))
+    return _runs(readings, KEY).withColumnRenamed("run", "revision")
 
 
 def _hour_by_hour(updates: DataFrame) -> DataFrame:

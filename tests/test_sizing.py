@@ -96,3 +96,8 @@ def test_deliveries_are_written_without_sorting(spark, source, size, monkeypatch
     history = open_models(spark, source).raw("stop_updates")
     assert len(list(deliveries(history, STOP_UPDATES))) == 3 and sum(written) == size
     assert not list(deliveries(history.limit(0), STOP_UPDATES))
+
+
+def test_revisions_have_tasks_for_all_rows(spark, source, size, one_row_per_task):
+    revisions = entry_points()["prediction_revisions"](spark, source)
+    assert revisions.rdd.getNumPartitions() == revisions.count() == size
