@@ -9,6 +9,7 @@ from railclock.frames import literal_frame, union_all
 from railclock.functions.numbers import rounded_percent
 from railclock.operators.delays import TRIP_KEY
 from railclock.operators.matching import with_id_ending
+from railclock.operators.sizing import sized_for
 from railclock.storage.scratch import materialize
 
 FANOUT_BUCKETS = ("none", "one", "several")
@@ -85,12 +86,17 @@ def unmatched_reasons(
         "other_route": endings.select("realtime_trip_id"),
         "id_formatting": tidy_endings.selectExpr("realtime_trip_id AS tidy_id"),
     }
-    for reason, keys in evidence.items():
-        found = keys.distinct().withColumn(reason, F.lit(reason))
-        unmatched = unmatched.join(found, keys.columns, "left")
-    undated = F.when(F.isnull("realtime_trip_start_date"), "no_date")
-    first_reason = F.coalesce(undated, *evidence, F.lit("unknown_trip"))
-    return unmatched.select(*trip, first_reason.alias("reason"))
+    explained = {
+        "no_date": unmatched.where(F.isnull("realtime_trip_start_date")),
+        **{name: unmatched.join(keys, keys.columns, "semi") for name, keys in evidence.items()},
+        "unknown_trip": unmatched,
+    }
+    # Side by side, the lookups run in separate tasks. In a chain one task would hold them all.
+    ranked = union_all(
+        rows.select(*trip, F.lit(n).alias("rank")) for n, rows in enumerate(explained.values())
+    )
+    first_reason = F.lit(list(explained))[F.min("rank")]
+    return ranked.groupBy(*trip).agg(first_reason.alias("reason"))
 
 
 def unobserved_trips(active_trips: DataFrame, matches: DataFrame) -> DataFrame:
@@ -121,9 +127,14 @@ def drifting_trips(updates: DataFrame) -> DataFrame:
 
 
 def _endings(trips: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each trip with its id cut to every length that a wanted ``realtime_trip_id`` has.
+    """The ``route_id`` of each trip, with every wanted ``realtime_trip_id`` that its id ends with.
 
-    The list of lengths is no longer than the longest id, however many ids there are.
+    Ids are cut to every length that a wanted one has. That list is no longer than the longest id,
+    however many ids there are. Most cuts are not wanted, and go before anything groups them.
     """
-    id_lengths = wanted.select(F.collect_set(F.length("realtime_trip_id"))).scalar()
-    return with_id_ending(trips.withColumn("id_length", F.explode(id_lengths)))
+    ids = wanted.select("realtime_trip_id")
+    (lengths,) = ids.select(F.collect_set(F.length("realtime_trip_id"))).first()
+    cut = trips.withColumn("id_length", F.explode(F.lit(lengths).cast("array<int>")))
+    endings = with_id_ending(cut).select("realtime_trip_id", "route_id")
+    with sized_for(trips.sparkSession, trips.count() * len(lengths)):
+        return materialize(endings.join(ids, "realtime_trip_id", "left_semi"))

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
+from railclock.diagnostics import matching
 from railclock.diagnostics.fact import fact_changes
+from railclock.frames import literal_frame
 from railclock.operators import sizing
 from railclock.operators.delays import FACT_KEY
 from railclock.operators.upsert import upsert
@@ -16,6 +18,7 @@ from railclock.storage.fact import StoredFact
 from railclock.storage.scratch import materialize
 from railclock.streaming.replay import deliveries
 from tests.networks import STOPS, small_network, update
+from tests.support import bag
 
 
 @pytest.fixture(scope="module")
@@ -101,3 +104,10 @@ def test_deliveries_are_written_without_sorting(spark, source, size, monkeypatch
 def test_revisions_have_tasks_for_all_rows(spark, source, size, one_row_per_task):
     revisions = entry_points()["prediction_revisions"](spark, source)
     assert revisions.rdd.getNumPartitions() == revisions.count() == size
+
+
+def test_only_wanted_endings_of_trip_ids_are_kept(spark):
+    trips = literal_frame(spark, [("x_1A", "A"), ("x_2B", "B")], "trip_id string, route_id string")
+    wanted = literal_frame(spark, [("1A",), ("C",), (None,)], "realtime_trip_id string")
+    endings = matching._endings(trips, wanted).select("realtime_trip_id", "route_id")
+    assert bag(endings) == bag([("1A", "A")])
