@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 
 from railclock.diagnostics.fact import fact_changes, reconcile_counts
 from railclock.operators.delays import FACT_KEY
+from railclock.operators.sizing import sized_for
 from railclock.operators.upsert import repeated_keys
-from railclock.plans.models import FACT, Models
+from railclock.plans.models import FACT, UPDATES, Models
 from railclock.settings import LOOKBACK
 from railclock.storage.scratch import materialize, scratch_scope
 from railclock.storage.warehouse import Warehouse
@@ -22,7 +23,8 @@ class BackfillError(RuntimeError):
 
 def rebuild_fact(models: Models, warehouse: Warehouse) -> int:
     """Replace the fact with all of history. Returns how many of its keys repeat."""
-    stored = warehouse.fact.rebuild(models[FACT])
+    with sized_for(warehouse.spark, models[UPDATES].count()):
+        stored = warehouse.fact.rebuild(models[FACT])
     repeated = repeated_keys(stored, FACT_KEY).count()
     log.log(logging.WARNING if repeated else logging.INFO, "%d fact keys repeat", repeated)
     return repeated
@@ -38,7 +40,8 @@ def merge_fact(models: Models, warehouse: Warehouse, lookback: timedelta = LOOKB
     """
     bound = warehouse.fact.lookback_bound(lookback)
     recent = models_after(models, bound)
-    return warehouse.fact.merge(recent[FACT], bound, many_copies=recent.hot_trips is not None)
+    with sized_for(warehouse.spark, recent[UPDATES].count()):
+        return warehouse.fact.merge(recent[FACT], bound, many_copies=recent.hot_trips is not None)
 
 
 def models_after(models: Models, bound: datetime | None) -> Models:
@@ -59,7 +62,9 @@ def backfill_fact(models: Models, warehouse: Warehouse) -> DataFrame:
     The changes are also kept beside the fact, until the next backfill.
     """
     stale = warehouse.fact.read()
-    rebuilt = warehouse.fact.rebuild(models[FACT])
-    if gaps := stale_route_days(models, warehouse).count():
+    with sized_for(warehouse.spark, models[UPDATES].count()):
+        rebuilt = warehouse.fact.rebuild(models[FACT])
+        gaps = stale_route_days(models, warehouse).count()
+    if gaps:
         raise BackfillError(f"stored and recomputed counts differ for {gaps} route days")
     return warehouse.fact.backfill_changes.replace(fact_changes(stale, rebuilt))

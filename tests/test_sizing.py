@@ -111,3 +111,8 @@ def test_only_wanted_endings_of_trip_ids_are_kept(spark):
     wanted = literal_frame(spark, [("1A",), ("C",), (None,)], "realtime_trip_id string")
     endings = matching._endings(trips, wanted).select("realtime_trip_id", "route_id")
     assert bag(endings) == bag([("1A", "A")])
+
+
+def test_a_rebuild_has_tasks_for_all_rows(spark, source, size, rebuild_partitions):
+    assert entry_points()["fact_full_refresh"](spark, source).count() == size
+    assert rebuild_partitions == [size]
