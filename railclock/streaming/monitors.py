@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railclock.diagnostics.coverage import capture_gaps, capture_runs
+from railclock.operators.sizing import sized_for, task_count
 from railclock.settings import ERROR_AFTER, WARN_AFTER
 from railclock.storage.table import Table
 from railclock.storage.warehouse import Warehouse
@@ -38,8 +39,11 @@ def start_current_arrivals(
     table = current_arrivals(warehouse)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        together = table.read_partitions_of(batch).unionByName(batch)
-        table.replace_partitions(_newest_arrivals(together), batch_id)
+        per_date = dict(batch.groupBy(table.partition_by).count().collect())
+        stored = table.read_partitions(per_date)
+        size = stored.count() + sum(per_date.values())
+        with sized_for(stored.sparkSession, size):
+            table.replace_partitions(_newest_arrivals(stored.unionByName(batch), size), batch_id)
 
     arrivals = (
         staged_predictions(updates)
@@ -71,10 +75,17 @@ def start_gap_report(
     return start_batches(runs, handle, warehouse, "gap_report", every, "complete")
 
 
-def _newest_arrivals(arrivals: DataFrame) -> DataFrame:
+def _newest_arrivals(arrivals: DataFrame, size: int) -> DataFrame:
+    """Each task sorts the rows that it folds, so they are first dealt out in small shares.
+
+    A trip's rows stay together only within their partition, which keeps a hot trip spread out.
+    """
+    tasks = task_count(arrivals.sparkSession, size)
+    marked = arrivals.withColumn("origin", F.spark_partition_id())
+    shares = marked.repartition(tasks, "trip_id", "start_date", "origin")
     latest_first = (-F.unix_micros("ingested_at_utc")).alias("latest_first")
     newest = F.min(F.struct(latest_first, "arrival_time", "route_id"))
-    return arrivals.groupBy(*ARRIVAL_KEY).agg(
+    return shares.groupBy(*ARRIVAL_KEY).agg(
         newest["route_id"].alias("route_id"),
         F.max("ingested_at_utc").alias("ingested_at_utc"),
         newest["arrival_time"].alias("arrival_time"),

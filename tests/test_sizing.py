@@ -16,6 +16,7 @@ from railclock.queries.opening import open_models
 from railclock.sources.schemas import STOP_UPDATES
 from railclock.storage.fact import StoredFact
 from railclock.storage.scratch import materialize
+from railclock.storage.table import Table
 from railclock.streaming.replay import deliveries
 from tests.networks import STOPS, small_network, update
 from tests.support import bag
@@ -116,3 +117,16 @@ def test_only_wanted_endings_of_trip_ids_are_kept(spark):
 def test_a_rebuild_has_tasks_for_all_rows(spark, source, size, rebuild_partitions):
     assert entry_points()["fact_full_refresh"](spark, source).count() == size
     assert rebuild_partitions == [size]
+
+
+def test_arrivals_are_dealt_out_before_they_are_sorted(spark, source, monkeypatch, capsys):
+    prepare = Table.prepare
+
+    def watched(self, rows, progress=None):
+        rows.explain()
+        return prepare(self, rows, progress)
+
+    monkeypatch.setattr(Table, "prepare", watched)
+    assert entry_points()["stream_current_arrivals"](spark, source).count() == len(STOPS)
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert plans and all(plan.rindex("Exchange") > plan.rindex("Sort") for plan in plans)
