@@ -130,3 +130,13 @@ def test_arrivals_are_dealt_out_before_they_are_sorted(spark, source, monkeypatc
     assert entry_points()["stream_current_arrivals"](spark, source).count() == len(STOPS)
     plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
     assert plans and all(plan.rindex("Exchange") > plan.rindex("Sort") for plan in plans)
+
+
+def test_repeated_keys_are_counted_by_tasks_for_all_rows(
+    spark, source, size, one_row_per_task, capsys
+):
+    repeated = entry_points()["check_unique_grain"](spark, source)
+    repeated.explain()
+    above, below = capsys.readouterr().out.split("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below and f", {size})" in below
+    assert repeated.isEmpty()
