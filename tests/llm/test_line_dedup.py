@@ -39,6 +39,10 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def all_in_one_bucket(contents, _):
+    return contents.selectExpr("1L AS bucket", "digest", "length(content) AS length")
+
+
 def test_words_do_not_depend_on_the_other_characters_of_their_line(spark):
     lines = [f"A{chr(code)}b, Ét.é{end}" for code in range(256) for end in ("", "?", "—中")]
     spaced = (
@@ -191,6 +195,55 @@ def test_lines_that_share_a_bucket_by_chance_are_not_verified(spark, monkeypatch
     assert sum(verified) == 1
 
 
+def test_pairs_that_outgrow_the_corpus_are_verified_once_and_a_share_at_a_time(spark, monkeypatch):
+    # The lines are made up for the test, with the same letter counts. The last is a misspelling.
+    draw, verified = random.Random(9), []
+    lines = ["".join(draw.sample(ascii_lowercase, 26)) * 2 for _ in range(10)]
+    lines.append(lines[5][:-1] + "7")
+
+    def counted(pairs, contents, likeness):
+        verified.append(pairs.count())
+        return similar_pairs(pairs, contents, likeness)
+
+    monkeypatch.setattr(line_dedup, "shared_buckets", all_in_one_bucket)
+    monkeypatch.setattr(line_dedup, "similar_pairs", counted)
+    monkeypatch.setattr(line_dedup, "CHARACTERS_PER_PASS", 1, raising=False)
+    cleaned = dedup_lines(documents(spark, enumerate(lines)))
+    assert bag(cleaned.where("text = ''").select("doc_id")) == bag([(10,)])
+    assert max(verified) <= 3 * len(lines)
+    assert sum(verified) == len(list(combinations(lines, 2)))
+
+
+def test_a_line_links_to_a_crowd_through_a_member_other_than_its_leader(spark, monkeypatch):
+    # The line and its misspellings are made up for the test.
+    first = "".join(random.Random(10).choices(ascii_lowercase, k=40))
+    crowd = [first[:place] + "7" + first[place + 1 :] for place in range(30)]
+    lines = [first, *crowd, crowd[20][:-4] + "8888", first[:-5] + "99999"]
+    monkeypatch.setattr(line_dedup, "shared_buckets", all_in_one_bucket)
+    cleaned = dedup_lines(documents(spark, enumerate(lines)))
+    assert bag(cleaned.where("text != ''").select("doc_id")) == bag([(0,), (32,)])
+
+
+def test_the_verification_is_exact_for_shifted_lines_with_wide_characters(spark):
+    # The lines and their misspellings are made up for the test.
+    draw, lines = random.Random(11), []
+    for _ in range(600):
+        signs = draw.choices(draw.choice([ascii_lowercase, "abcé中𝒳"]), k=draw.randint(8, 60))
+        lines.append("".join(signs))
+        for place in draw.sample(range(len(signs)), len(signs) // 10 + draw.randrange(2)):
+            signs[place] = draw.choice(["", "文", "7" + signs[place], "𝒴" + signs[place]])
+        lines.append("".join(signs))
+    nodes = [(node, 1, line) for node, line in enumerate(lines)]
+    contents = literal_frame(spark, nodes, "node long, shared_by long, content string")
+    ends = [(node, node ^ 1) for node in range(len(lines))]
+    pairs = literal_frame(spark, ends, "left long, right long")
+    assert bag(similar_pairs(pairs, contents, LineLikeness())) == bag(
+        (left, right)
+        for left, right in ends
+        if 10 * edit_distance(lines[left], lines[right]) <= max(len(lines[left]), len(lines[right]))
+    )
+
+
 def test_odd_rows_have_their_defined_results(spark):
     long = prose(4, 3000)
     cases = [
@@ -210,5 +263,10 @@ def test_odd_rows_have_their_defined_results(spark):
     assert bag(cleaned) == bag((doc_id, text, 1, removed) for doc_id, _, text, removed in cases)
 
 
+def test_a_repeated_row_lists_each_removed_line_once(spark):
+    cleaned = dedup_lines(documents(spark, [(1, "again\nagain")] * 2))
+    assert bag(cleaned) == bag([(1, "again", [1])])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()

@@ -6,6 +6,7 @@ import pytest
 
 from railclock.queries.catalog import entry_points
 from railclock.queries.definitions import defined_names, definition
+from railclock.session import apply_defaults
 from railclock.storage.scratch import scratch_scope
 from tests.support import bag, defined_result
 
@@ -48,8 +49,11 @@ def results(request, spark):
     """The selected cases, computed several at a time since each leaves most cores idle."""
 
     def compute(name: str, source: str):
+        # Entry points change settings while they run, so each needs a session of its own.
+        session = spark.newSession()
+        apply_defaults(session)
         with scratch_scope():
-            return ENTRY_POINTS[name](spark, source).toArrow()
+            return ENTRY_POINTS[name](session, source).toArrow()
 
     selected = [
         (item.callspec.params["data"], item.callspec.params["name"])
